@@ -12,8 +12,14 @@ from tracecost.estimates.logistic import with_fitted_probability
 from tracecost.functions.draws import is_holdout
 from tracecost.functions.outcomes import CALL_FAILED, STATUS_OK
 from tracecost.functions.spans import span_value
-from tracecost.operators.repeats import once
-from tracecost.operators.running import in_start_order, place, previous, running_sum, with_running
+from tracecost.operators.running import (
+    drop_copies,
+    in_start_order,
+    place,
+    previous,
+    running_sum,
+    with_running,
+)
 from tracecost.operators.spans import with_instants
 from tracecost.sources.storage import materialize
 
@@ -31,7 +37,6 @@ def _doublings(size: str, typical: int) -> str:
 
 def call_failure_model(calls: DataFrame) -> DataFrame:
     """Each distinct call's failure probability, from its request and its task's earlier calls."""
-    timed = with_instants(calls)
     request = {
         "harness": "harness",
         "model": "model",
@@ -40,8 +45,7 @@ def call_failure_model(calls: DataFrame) -> DataFrame:
         "tools": "has_tool_definitions",
         "prompt_size": _doublings("input_message_length", 65_536),
     }
-    distinct = once(
-        timed,
+    described = with_instants(calls).selectExpr(
         "task_id",
         "call_id",
         "start_time",
@@ -54,7 +58,8 @@ def call_failure_model(calls: DataFrame) -> DataFrame:
         "previous_failed": previous("failed"),
         "previous_start": previous("start_time"),
     }
-    ordered = with_running(distinct, ["task_id"], in_start_order("call_id"), history, like=timed)
+    order = in_start_order("call_id")
+    ordered = with_running(described, ["task_id"], order, history, merge_ties=drop_copies)
 
     # A call that shares its start with the one before it, or has none, cannot have seen it.
     has_history = "previous_start < start_time"

@@ -56,7 +56,8 @@ CALL_FIELDS = {
     "has_tool_definitions": CallField(_TOOL_DEFINITIONS, template="coalesce({} <> '', false)"),
 }
 
-# Other readings of missing payloads, to pass to `flatten_spans` as overrides.
+# Other readings of missing values, to pass to `flatten_spans` as overrides.
+REQUEST_MODEL_ONLY = {"model": CALL_FIELDS["model_request"]}
 UNKNOWN_LENGTHS_STAY_NULL = {
     "input_message_length": CallField(_INPUT_MESSAGES, template="BIGINT(length({}))"),
     "output_message_length": CallField(_OUTPUT_MESSAGES, template="BIGINT(length({}))"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-# Spark's own cast also takes bare dates and times without a zone, and reads them as local times.
-_READABLE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
+# Spark's cast checks digits and ranges, but it also takes bare dates, short fields and times without
+# a zone. The pattern pins the layout only, which is nearly twice as fast as checking digits again.
+_READABLE = r"^(?!0000)....-..-..T..:..:.\d(?:\.\d{1,6}+)?+(?:Z|[+-]..:.\d)\z"
 
 
 def instant(text: str) -> str:
@@ -36,5 +37,13 @@ def shifted(timestamp: str, micros: str) -> Column:
 
 def iso_text(timestamp: str) -> Column:
     """An instant as ``2026-03-02T00:09:40.028016+00:00``, for tools that expect times as text."""
-    in_utc = f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
-    return F.date_format(F.expr(in_utc), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    # date_format would go through the session's zone, where some clock times do not exist.
+    micros = f"pmod(unix_micros({timestamp}), 86400000000)"
+    clock = f"""format_string(
+        'T%02d:%02d:%02d.%06d+00:00',
+        {micros} DIV 3600000000,
+        {micros} DIV 60000000 % 60,
+        {micros} DIV 1000000 % 60,
+        {micros} % 1000000
+    )"""
+    return F.expr(f"concat(STRING({utc_date(timestamp)}), {clock})")

@@ -6,7 +6,7 @@ runs within each slice, and each slice is then corrected by what the slices befo
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -83,26 +83,37 @@ def in_start_order(tie_break: str) -> list[str]:
     return ["start_time IS NULL", "start_time", tie_break]
 
 
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """The usual way to merge ties: rows with the same id are copies, and count once."""
+    return rows.distinct()
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Mapping[str, Running],
     *,
+    merge_ties: Callable[[DataFrame], DataFrame] | None = None,
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running ``columns`` within each key. The ascending ``order`` must leave no ties.
+    """Add running ``columns`` within each key, in ascending ``order``.
 
-    Finding hot keys takes a count and a sample. If ``rows`` come out of a shuffle, pass the rows
-    from before it as ``like``, so that the shuffle is not run for that.
+    If rows can tie in that order, ``merge_ties`` must aggregate them into one, grouping by any
+    columns that it does not know. That shares the window's shuffle, unless so many rows tie that
+    they must be thinned out first. ``like`` is a DataFrame that is cheaper to count and sample
+    than ``rows``, such as the same rows before a costly filter.
     """
     slices = Slices.plan(rows if like is None else like, keys, order)
+    partition = [*keys, SLICE] if slices else list(keys)
+    if slices:
+        rows = slices.assign(rows)
+    if merge_ties:
+        rows = merge_ties(rows if slices and slices.has_hot_ties else rows.repartition(*partition))
+
     carried = dict.fromkeys(columns, "NULL")
-    partition = list(keys)
     if slices:
         carried = {name: f"{name}_carried" for name in columns}
-        partition.append(SLICE)
-        rows = slices.assign(rows)
         # One row per slice of a hot key, so its size is bounded by MAX_SLICES.
         carries = F.broadcast(_carries(rows.where(IS_CUT), slices, columns, carried))
         rows = join_null_safe(rows, carries, partition, "left")

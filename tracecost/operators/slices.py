@@ -40,12 +40,16 @@ def sort_position(order: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Slices:
-    """The cut points of the hot keys: one row per key with a sorted array ``cuts``."""
+    """The cut points of the hot keys: one row per key with a sorted array ``cuts``.
+
+    ``has_hot_ties`` says that many rows share one position in the order, where no cut parts them.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cut_points: DataFrame
     most_cuts: int
+    has_hot_ties: bool
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
@@ -61,15 +65,25 @@ class Slices:
         found = (
             rows.sample(fraction=step / slice_rows, seed=0)
             .groupBy(*keys)
-            .agg(F.expr(f"sort_array(collect_set({sort_position(order)})) AS sampled"))
+            .agg(F.expr(f"sort_array(collect_list({sort_position(order)})) AS sampled"))
             .where(f"size(sampled) >= {step}")
-            .selectExpr(*keys, f"filter(sampled, (cut, n) -> n % {step} = {step - 1}) AS cuts")
+            .selectExpr(
+                *keys,
+                f"filter(sampled, (cut, n) -> n % {step} = {step - 1}) AS cuts",
+                f"size(filter(sampled, (cut, n) -> cut = get(sampled, n + {step}))) > 0 AS tied",
+            )
+            .limit(MAX_SLICES)
             .toArrow()
         )
         if found.num_rows == 0:
             return None
-        most_cuts = pc.max(pc.list_value_length(found["cuts"])).as_py()
-        return cls(keys, order, F.broadcast(spark.createDataFrame(found)), most_cuts)
+        return cls(
+            keys,
+            order,
+            cut_points=F.broadcast(spark.createDataFrame(found.drop_columns("tied"))),
+            most_cuts=pc.max(pc.list_value_length(found["cuts"])).as_py(),
+            has_hot_ties=pc.any(found["tied"]).as_py(),
+        )
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, the number of its key's cut points at or before it."""

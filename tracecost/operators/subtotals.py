@@ -1,4 +1,4 @@
-"""Subtotals that include the grand total even when there are no rows, which ROLLUP does not."""
+"""Arranging amounts that are already aggregated."""
 
 from __future__ import annotations
 
@@ -8,18 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    amounts = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in amounts))
+
+
+def side_by_side(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The amounts of both tables for every key that either has, null included; 0 where absent."""
+    return _sum_by(left.unionByName(right, allowMissingColumns=True), key)
+
+
 def with_subtotals(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every other column of already aggregated ``groups`` over each prefix of ``keys``.
 
-    ``depth`` is the number of keys that a row uses; it tells unused keys from real nulls.
+    ``depth`` is the number of keys that a row uses; it tells unused keys from real nulls. Unlike
+    with ROLLUP, the grand total is there even when there are no rows.
     """
     amounts = [name for name in groups.columns if name not in keys]
     levels = groups.selectExpr(f"explode(sequence(0, {len(keys)})) AS depth", "*").selectExpr(
         "depth", *(f"IF(depth > {n}, {key}, NULL) AS {key}" for n, key in enumerate(keys)), *amounts
     )
     grand_total = groups.sparkSession.sql("SELECT 0 AS depth")
-    return (
-        levels.unionByName(grand_total, allowMissingColumns=True)
-        .groupBy("depth", *keys)
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts))
-    )
+    return _sum_by(levels.unionByName(grand_total, allowMissingColumns=True), "depth", *keys)

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from tracecost import names
 from tracecost.functions.draws import Draws, XxHashDraws
 from tracecost.functions.money import COST
 from tracecost.functions.outcomes import REAL
+from tracecost.functions.spans import CallField
 from tracecost.operators.retries import (
     TABLE_POLICY,
     RetryPolicy,
     calibration_audit,
-    inject_retries,
     priced_attempts,
+    synthetic_retries,
 )
-from tracecost.operators.spans import BOTH_MODEL_NAMES, extract_calls, flatten_spans
+from tracecost.operators.spans import BOTH_MODEL_NAMES, LIGHT_FIELDS, extract_calls, flatten_spans
+from tracecost.plans.overlap import together
 from tracecost.quality.coverage import require_coverage
 from tracecost.quality.retries import TIMING_RULES
 from tracecost.quality.rules import not_null, require_row_count, require_rules
 from tracecost.quality.screening import ACCEPTED, REJECTED, screen_calls
 from tracecost.settings import FailureRates
-from tracecost.sources.files import read_stored_sessions
+from tracecost.sources.files import read_table
 from tracecost.sources.storage import materialize
 from tracecost.sources.tables import Table, Warehouse
 
@@ -38,6 +42,7 @@ def build_attempts(
     attempts_table: str = names.ATTEMPTS,
     audit_table: str = names.AUDIT,
     policy: RetryPolicy = TABLE_POLICY,
+    overrides: Mapping[str, CallField] | None = None,
     expected_rows: int | None = None,
 ) -> int:
     """Replace the attempts and audit tables, and return the number of attempts.
@@ -45,16 +50,24 @@ def build_attempts(
     Coverage, ids and retry times are checked before anything is written, and both row counts
     before either table is published. Payloads are read once, and no row is shuffled.
     """
-    sessions = warehouse.table(sessions_table)
-    deciding = flatten_spans(read_stored_sessions(sessions, DECIDING_FIELDS), DECIDING_FIELDS)
-    require_coverage(deciding, rates, card)
-    rules = {**not_null("call_id"), **TIMING_RULES}
-    require_rules(inject_retries(deciding, rates, policy), rules, attempts_table)
+    spark, sessions = warehouse.spark, warehouse.table(sessions_table)
+    without_payloads = read_table(sessions, DECIDING_FIELDS)
+    deciding = flatten_spans(without_payloads, DECIDING_FIELDS, overrides)
+    together(
+        spark,
+        lambda: require_coverage(deciding, rates, card),
+        lambda: require_rules(deciding, not_null("call_id"), sessions_table),
+        lambda: require_rules(synthetic_retries(deciding, rates, policy), TIMING_RULES, "retries"),
+    )
 
-    calls = extract_calls(sessions.read(), keep=BOTH_MODEL_NAMES)
+    with_payloads = read_table(sessions, LIGHT_FIELDS)
+    calls = extract_calls(with_payloads, keep=BOTH_MODEL_NAMES, overrides=overrides)
     attempts, audit = warehouse.table(attempts_table), warehouse.table(audit_table)
-    staged_attempts = attempts.stage(priced_attempts(calls, rates, card, policy))
-    staged_audit = audit.stage(calibration_audit(deciding, rates, policy.draws))
+    staged_attempts, staged_audit = together(
+        spark,
+        lambda: attempts.stage(priced_attempts(calls, rates, card, policy)),
+        lambda: audit.stage(calibration_audit(deciding, rates, policy.draws)),
+    )
     stored = require_row_count(staged_attempts.rows, expected_rows, attempts_table)
     require_row_count(staged_audit.rows, staged_attempts.rows.where(REAL).count(), audit_table)
 

@@ -16,7 +16,9 @@ from tracecost.functions.money import as_doubles
 from tracecost.functions.times import iso_text
 from tracecost.operators.pricing import price, with_known_tokens
 from tracecost.operators.retries import FILE_POLICY, RetryPolicy, inject_retries
-from tracecost.operators.spans import extract_calls
+from tracecost.operators.spans import LIGHT_FIELDS, extract_calls
+from tracecost.operators.subtotals import side_by_side
+from tracecost.plans.overlap import together
 from tracecost.quality.costs import COST_RULES
 from tracecost.quality.coverage import require_coverage
 from tracecost.quality.retries import TIMING_RULES
@@ -30,6 +32,7 @@ from tracecost.sources.tables import Table
 STAGE_FOLDERS = {"flatten": "calls", "inject": "augmented", "price": "final"}
 
 _BUILT_FROM = "input_version"
+_MIN_ROWS_PER_RANGE = 10_000
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,23 @@ def _write_shards(rows: DataFrame, source: str, target: str) -> DataFrame:
     return table.read()
 
 
+def _in_file_order(attempts: DataFrame, about_rows: int) -> DataFrame:
+    """Sort by shard, task and start, in ranges that split even a huge shard or task evenly."""
+    order = ["shard", "task_id", F.asc_nulls_last("start_time"), "attempt_id"]
+    most = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(about_rows // _MIN_ROWS_PER_RANGE + 1, most)
+    # Copies of one row tie on every column, so where they were read is the last tie-break.
+    spread = attempts.withColumn("input_split", F.spark_partition_id())
+    spread = spread.repartitionByRange(ranges, *order, "input_split").drop("input_split")
+    return spread.sortWithinPartitions(*order)
+
+
 def flatten_shards(spark: SparkSession, source: str, target: str) -> StageResult:
     """Turn nested session shards into light call files without payloads."""
-    sessions = read_stage(spark, source)
+    sessions = read_stage(spark, source, LIGHT_FIELDS)
     calls = _write_shards(extract_calls(sessions, keep=["shard"]), source, target)
-    counts = (
-        sessions.selectExpr("shard", "1 AS sessions", "0 AS calls")
-        .union(calls.selectExpr("shard", "0", "1"))
-        .groupBy("shard")
-        .agg(F.expr("sum(sessions) AS sessions"), F.expr("sum(calls) AS calls"))
+    counts = side_by_side(
+        sessions.selectExpr("shard", "1 AS sessions"), calls.selectExpr("shard", "1 AS calls"), "shard"
     )
     return StageResult(calls, {"sessions and calls by shard": counts.orderBy("shard")})
 
@@ -72,13 +83,12 @@ def inject_shards(
 ) -> StageResult:
     """Add synthetic retries to call files, and order each shard by task and start."""
     calls = read_stage(spark, source)
-    require_coverage(calls, rates)
-    require_rules(calls, not_null("call_id"), source)
-
-    # Ranges rather than hashes split even a huge shard or task evenly; the last key splits copies.
-    order = ["shard", "task_id", F.asc_nulls_last("start_time"), "attempt_id", "input_split"]
-    attempts = inject_retries(calls.withColumn("input_split", F.spark_partition_id()), rates, policy)
-    attempts = attempts.orderBy(*order).drop("input_split")
+    _, call_count = together(
+        spark,
+        lambda: require_coverage(calls, rates),
+        lambda: require_rules(calls, not_null("call_id"), source),
+    )
+    attempts = _in_file_order(inject_retries(calls, rates, policy), call_count)
     if times_as_text:
         times = ("start_time", "end_time", "original_start_time")
         attempts = attempts.withColumns({name: iso_text(name) for name in times})

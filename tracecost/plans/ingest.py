@@ -32,10 +32,10 @@ def ingest_sessions(
     table = warehouse.table(table_name)
     sessions = read_raw(warehouse.spark, source)
     constraints = {**table.current().constraints, **session_constraints(harness_rates)}
-    require_rules(sessions, constraints, source)
+    offered = require_rules(sessions, constraints, source)
 
     staged = table.stage(sessions)
-    expected = sessions.count() if expected_rows is None else expected_rows
+    expected = offered if expected_rows is None else expected_rows
     stored = require_row_count(staged.rows, expected, table_name)
     table.replace(staged, constraints=constraints)
     return stored

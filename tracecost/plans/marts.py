@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,7 @@ from tracecost import names
 from tracecost.functions.outcomes import outcome_state
 from tracecost.operators import marts
 from tracecost.operators.pricing import price
+from tracecost.plans.overlap import together
 from tracecost.quality.coverage import describe_gaps
 from tracecost.quality.marts import check_marts
 from tracecost.sources.tables import Table, Warehouse
@@ -66,10 +68,15 @@ def build_and_test_marts(
     priced = attempts if card is None else price_for_marts(attempts, card)
     # Reconciliation uses no cost, so it also counts the sessions of unpriced models.
     inputs = {**dict.fromkeys(MARTS, priced), names.RECONCILIATION_MART: attempts}
-    stored = {name: store_mart(warehouse, name, rows) for name, rows in inputs.items()}
-    if expected_sessions is None:
-        expected_sessions = attempts.select("task_id").distinct().count()
-    return check_marts(stored, expected_sessions)
+
+    def count_sessions() -> int:
+        if expected_sessions is None:
+            return attempts.select("task_id").distinct().count()
+        return expected_sessions
+
+    builds = [partial(store_mart, warehouse, name, rows) for name, rows in inputs.items()]
+    *stored, sessions = together(warehouse.spark, *builds, count_sessions)
+    return check_marts(dict(zip(inputs, stored)), sessions)
 
 
 def publish_analyst_view(attempts: Table, view_name: str) -> None:

@@ -14,7 +14,7 @@ from tracecost.plans.ingest import ingest_sessions
 from tracecost.plans.marts import build_and_test_marts
 from tracecost.quality.marts import require_passed
 from tracecost.settings import FailureRates
-from tracecost.sources.files import read_stored_sessions
+from tracecost.sources.files import read_table
 from tracecost.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Rebuild the marts from the stored attempts, which must cover every session with a call."""
-    sessions = read_stored_sessions(warehouse.table(names.SESSIONS), ["call_id"])
+    sessions = read_table(warehouse.table(names.SESSIONS), ["call_id"])
     expected = sessions.where("exists(spans, span -> span IS NOT NULL)").count()
     attempts = warehouse.table(names.ATTEMPTS).read()
     require_passed(build_and_test_marts(warehouse, attempts, expected_sessions=expected))

@@ -51,14 +51,13 @@ def count_violations(
     return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
-def require_rules(rows: DataFrame, rules: Mapping[str, str], subject: str) -> None:
-    """Refuse rows of which any breaks a rule, saying how many break which."""
-    if not rules:
-        return
-    broken = count_violations(rows, rules).where("violating_rows > 0").collect()
+def require_rules(rows: DataFrame, rules: Mapping[str, str], subject: str) -> int:
+    """Count the rows, and refuse them if any breaks a rule, saying how many break which."""
+    results = count_violations(rows, rules).collect()
+    broken = [f"{row.violating_rows} rows break {row.rule}" for row in results if row.violating_rows]
     if broken:
-        counts = ", ".join(f"{row.violating_rows} rows break {row.rule}" for row in broken)
-        raise Refused(f"{subject}: {counts}")
+        raise Refused(f"{subject}: {', '.join(broken)}")
+    return results[0].checked_rows
 
 
 def require_row_count(rows: DataFrame, expected: int | None, subject: str) -> int:

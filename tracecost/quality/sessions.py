@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tracecost.errors import Refused
 from tracecost.functions.spans import span_count, sum_over_spans
-from tracecost.operators.slices import join_null_safe
 from tracecost.operators.spans import flatten_spans
+from tracecost.operators.subtotals import side_by_side
 from tracecost.quality.rules import not_null, one_of, require_rules, sql_text
 from tracecost.sources.schemas import SESSION_RECORD
 
@@ -93,7 +93,7 @@ def span_conservation(sessions: DataFrame, calls: DataFrame | None = None) -> Da
     flat = calls.groupBy("shard").agg(
         F.expr("count(*) AS call_rows"), F.expr("count(DISTINCT call_id) AS distinct_call_ids")
     )
-    both = join_null_safe(nested, flat, ["shard"], "left").fillna(0)
+    both = side_by_side(nested, flat, "shard")
     return both.withColumn("conserved", F.expr("call_rows + null_spans = listed_spans"))
 
 

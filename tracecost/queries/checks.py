@@ -8,6 +8,7 @@ from tracecost.operators import marts
 from tracecost.operators.pricing import price
 from tracecost.operators.spans import with_time_state
 from tracecost.quality import costs, coverage, retries, sessions
+from tracecost.quality.rules import count_violations
 from tracecost.sources.files import read_raw
 from tracecost.sources.folder import ARRIVALS, SESSIONS, TraceFolder
 
@@ -28,6 +29,23 @@ def key_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.key_coverage(data.arrival_calls("model"), data.rates, data.card)
 
 
+def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The harnesses and models of the attempts, with their rows and sessions."""
+    return coverage.distinct_keys(TraceFolder(spark, data_dir).attempts())
+
+
+def unmapped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What must be added to the settings before the delivered sessions can pass the gates."""
+    data = TraceFolder(spark, data_dir)
+    return coverage.unmapped_keys(data.arrival_calls("model"), data.rates, data.card)
+
+
+def session_constraints_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered sessions would break each constraint, without storing any."""
+    data = TraceFolder(spark, data_dir)
+    return count_violations(data.arrivals(), sessions.session_constraints(data.rates.harnesses))
+
+
 def session_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both session tables have the expected columns and one row per session."""
     data = TraceFolder(spark, data_dir)

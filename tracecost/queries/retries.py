@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracecost.operators import retries
+from tracecost.operators import pairing, retries
+from tracecost.quality.coverage import require_coverage
+from tracecost.queries.support import gated
 from tracecost.reports import calibration
 from tracecost.sources.folder import TraceFolder
 
@@ -29,6 +31,31 @@ def synthetic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@gated(
+    """attempt_id string, call_id string, task_id string, harness string, model string,
+    start_time timestamp, end_time timestamp, original_start_time timestamp, status_code bigint,
+    status_message string, input_tokens double, output_tokens double, is_synthetic_retry boolean,
+    error_type string"""
+)
+def inject_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat calls together with their retries, drawn as the table build draws them."""
+    data = TraceFolder(spark, data_dir)
+    require_coverage(data.calls(), data.rates)
+    return retries.inject_retries(data.calls(), data.rates)
+
+
+def file_calibration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rates, probability and CRC-32 draw that decide each call's retry in the file stages."""
+    data = TraceFolder(spark, data_dir)
+    return retries.calibration_audit(data.calls(), data.rates, retries.FILE_POLICY.draws)
+
+
+def pair_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct retry beside the start of its real call."""
+    attempts = TraceFolder(spark, data_dir).attempts()
+    return pairing.pair_attempts(attempts, "start_time AS retry_start", "end_time AS retry_end")
+
+
 def injection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real and synthetic attempts and the retry rate, by shard and overall."""
     data = TraceFolder(spark, data_dir)
@@ -47,6 +74,17 @@ def drift_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.drift_by_model(data.attempts(), data.rates)
 
 
+def drift_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shard's drift from the expected retry rate, and whether chance explains it."""
+    data = TraceFolder(spark, data_dir)
+    return calibration.drift_by_shard(data.attempts(), data.rates)
+
+
+def error_type_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each harness's retries spread evenly over the error types."""
+    return calibration.error_type_spread(TraceFolder(spark, data_dir).attempts())
+
+
 def retry_hash_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls and cost of the CRC-32 and the xxHash64 samples, side by side."""
     data = TraceFolder(spark, data_dir)

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracecost.operators import spans
 from tracecost.plans import file_stages
 from tracecost.quality.costs import invalid_costs
 from tracecost.queries.support import gated
@@ -16,6 +17,13 @@ from tracecost.sources.storage import scratch_folder
 log = logging.getLogger(__name__)
 
 
+def extract_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered spans as flat calls, with their place, parent and both model names."""
+    keep = ("arrival_id", "span_index", "parent_span_id", *spans.BOTH_MODEL_NAMES)
+    arrivals = TraceFolder(spark, data_dir).arrivals(*spans.LIGHT_FIELDS, "parent_span_id")
+    return spans.extract_calls(arrivals, keep=keep)
+
+
 def flatten_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sessions' spans as light call files, shard by shard."""
     source = TraceFolder(spark, data_dir).path(SESSIONS)

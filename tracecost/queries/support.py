@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tracecost.errors import Refused
 from tracecost.functions.spans import message_chars, span_count
-from tracecost.sources.files import read_stored_sessions
+from tracecost.sources.files import read_table
 from tracecost.sources.frames import empty_frame
 from tracecost.sources.storage import scratch_folder
 from tracecost.sources.tables import Table, Warehouse
@@ -30,7 +30,7 @@ def with_session_sizes(table: Table) -> DataFrame:
     """A stored sessions table with each session's ``span_count`` and ``message_chars``."""
     fields = ("call_id", "input_message_length", "output_message_length")
     sizes = {"span_count": span_count(), "message_chars": message_chars()}
-    return read_stored_sessions(table, fields).withColumns(sizes)
+    return read_table(table, fields).withColumns(sizes)
 
 
 def gated(columns: str) -> Callable[[Query], Query]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracecost.operators import marts
 from tracecost.operators.pricing import price
 from tracecost.reports import timelines, trends
 from tracecost.sources.folder import TraceFolder
@@ -45,6 +46,11 @@ def provider_load_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.provider_load_peaks(TraceFolder(spark, data_dir).calls())
 
 
+def daily_cost_per_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's cost, retry cost and cost per success by day."""
+    return marts.daily_cost_per_success(TraceFolder(spark, data_dir).priced_attempts())
+
+
 def calendar_cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual daily cost per success against the calendar week before."""
     return trends.calendar_cost_anomalies(TraceFolder(spark, data_dir).priced_attempts())

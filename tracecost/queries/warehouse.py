@@ -13,6 +13,7 @@ from tracecost.operators.spans import LIGHT_FIELDS
 from tracecost.plans import attempts, increments, ingest, marts, refresh
 from tracecost.quality.sessions import session_constraints
 from tracecost.queries.support import gated, scratch_warehouse, with_session_sizes
+from tracecost.sources import schemas
 from tracecost.sources.files import read_raw
 from tracecost.sources.folder import ARRIVALS, SESSIONS, TraceFolder
 from tracecost.sources.frames import small_frame
@@ -51,7 +52,7 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the priced table of real and synthetic attempts, and its audit, behind their gates."""
     data, warehouse = TraceFolder(spark, data_dir), scratch_warehouse(spark)
-    warehouse.table(names.SESSIONS).replace(data.sessions())
+    warehouse.table(names.SESSIONS).adopt(data.path(SESSIONS), schemas.SESSIONS)
     attempts.build_attempts(warehouse, data.rates, data.card)
     return warehouse.table(names.ATTEMPTS).read()
 

@@ -13,6 +13,7 @@ from tracecost.functions.money import as_doubles, or_zero, ratio, token_cost, us
 from tracecost.functions.outcomes import CALL_FAILED, REAL, SYNTHETIC
 from tracecost.operators.pricing import join_prices
 from tracecost.operators.retries import (
+    ERROR_TYPES,
     FILE_POLICY,
     TABLE_POLICY,
     clipped,
@@ -70,6 +71,47 @@ def drift_by_model(attempts: DataFrame, rates: FailureRates) -> DataFrame:
     return _drift(attempts, rates, "model", "model_rate", *risks)
 
 
+def drift_by_shard(attempts: DataFrame, rates: FailureRates) -> DataFrame:
+    """Each shard's drift, and its size in standard errors.
+
+    Small shards drift by chance. A ``z_score`` beyond about 3 is more than chance explains.
+    """
+    pairs = _real_and_synthetic(attempts, "shard", "harness", "model")
+    expected = "sum(real_rows * injection_probability)"
+    variance = "sum(real_rows * injection_probability * (1 - injection_probability))"
+    return (
+        with_probability(pairs, rates)
+        .where(_RATED)
+        .groupBy("shard")
+        .agg(
+            F.expr("sum(real_rows) AS real_rows"),
+            F.expr("sum(synthetic_rows) AS synthetic_rows"),
+            F.expr(f"{expected} AS expected_retries"),
+            ratio(f"sum(synthetic_rows) - {expected}", "sum(real_rows)").alias("drift"),
+            ratio(f"sum(synthetic_rows) - {expected}", f"sqrt({variance})").alias("z_score"),
+        )
+        .where("real_rows > 0")
+    )
+
+
+def error_type_spread(attempts: DataFrame) -> DataFrame:
+    """How each harness's retries spread over the error types, which should be equally likely.
+
+    A ``chi_square`` above 13.8 has a chance of one in a thousand if they are. It exposes CRC-32
+    draws, which give a harness with few retries a single type.
+    """
+    counts = [F.expr(f"count_if(error_type = '{name}') AS {name}") for name in ERROR_TYPES]
+    total = " + ".join(ERROR_TYPES)
+    even = f"(({total}) / {len(ERROR_TYPES)})"
+    squares = " + ".join(f"pow({name} - {even}, 2)" for name in ERROR_TYPES)
+    return (
+        attempts.where(SYNTHETIC)
+        .groupBy("harness")
+        .agg(F.expr("count(*) AS retries"), *counts)
+        .withColumn("chi_square", ratio(squares, even))
+    )
+
+
 def retry_hash_comparison(calls: DataFrame, rates: FailureRates, card: DataFrame) -> DataFrame:
     """The samples of the file stages and of the table build: other calls, nearly the same cost."""
     draws = {

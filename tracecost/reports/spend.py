@@ -10,7 +10,7 @@ from tracecost.functions.outcomes import CALL_FAILED, REAL, SUCCESSFUL, SYNTHETI
 from tracecost.functions.times import micros_between
 from tracecost.operators.pairing import pair_attempts
 from tracecost.operators.spans import with_call_date
-from tracecost.operators.subtotals import with_subtotals
+from tracecost.operators.subtotals import side_by_side, with_subtotals
 
 
 def cost_summary(attempts: DataFrame) -> DataFrame:
@@ -147,6 +147,4 @@ def shard_summary(sessions: DataFrame, attempts: DataFrame) -> DataFrame:
         usd_sum().alias("total_cost_usd"),
         usd_sum(where=SYNTHETIC).alias("retry_cost_usd"),
     )
-    both = session_counts.unionByName(spend, allowMissingColumns=True)
-    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in both.columns[1:]]
-    return as_doubles(both.groupBy("shard").agg(*totals))
+    return as_doubles(side_by_side(session_counts, spend, "shard"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.functions.money import as_doubles, ratio, usd_sum, usd_total
@@ -12,13 +12,17 @@ from tracecost.operators.spans import with_instants
 from tracecost.sources.storage import materialize
 
 
-def _task_totals(attempts: DataFrame, *within: str) -> DataFrame:
-    return attempts.groupBy(*within, "task_id").agg(
+def _task_measures() -> list[Column]:
+    return [
         F.expr("count(*) AS attempts"),
         usd_sum().alias("total_cost_usd"),
         usd_sum(where=SYNTHETIC).alias("retry_cost_usd"),
         F.expr(f"bool_or({SOLVED}) AS solved"),
-    )
+    ]
+
+
+def _task_totals(attempts: DataFrame, *within: str) -> DataFrame:
+    return attempts.groupBy(*within, "task_id").agg(*_task_measures())
 
 
 def _solve_rates(attempts: DataFrame, *keys: str) -> DataFrame:
@@ -69,27 +73,22 @@ def costliest_tasks(attempts: DataFrame, count: int = 10) -> DataFrame:
 
 def run_cost_summary(attempts: DataFrame) -> DataFrame:
     """Each run's tasks, solves, models, spend, retry waste and time span."""
-    # One shuffle yields a run's tasks and its models; the amounts are taken from the models' rows.
     parts = (
         with_instants(attempts)
-        .groupingSets([["run_id", "task_id"], ["run_id", "model"]], "run_id", "task_id", "model")
+        .groupBy("run_id", "task_id", "model")
         .agg(
-            F.expr("grouping(task_id) = 0 AS is_task"),
-            F.expr(f"bool_or({SOLVED}) AS solved"),
-            F.expr("count(*) AS attempts"),
-            usd_sum().alias("cost"),
-            usd_sum(where=SYNTHETIC).alias("retry_cost"),
+            *_task_measures(),
             F.expr("min(start_time) AS first_start"),
             F.expr("max(end_time) AS last_end"),
         )
     )
     runs = parts.groupBy("run_id").agg(
-        F.expr("count_if(is_task) AS tasks"),
-        F.expr("count_if(is_task AND solved) AS solved_tasks"),
-        F.expr("count_if(NOT is_task) AS models"),
-        F.expr("sum(IF(is_task, 0, attempts)) AS attempts"),
-        usd_total("cost", where="NOT is_task").alias("total_cost_usd"),
-        usd_total("retry_cost", where="NOT is_task").alias("retry_cost_usd"),
+        F.expr("count(DISTINCT task_id) AS tasks"),
+        F.expr("count(DISTINCT task_id) FILTER (WHERE solved) AS solved_tasks"),
+        F.expr("count(DISTINCT model) AS models"),
+        F.expr("sum(attempts) AS attempts"),
+        usd_total("total_cost_usd").alias("total_cost_usd"),
+        usd_total("retry_cost_usd").alias("retry_cost_usd"),
         F.expr("min(first_start) AS first_start"),
         F.expr("max(last_end) AS last_end"),
     )

@@ -1,7 +1,6 @@
 """Reports that follow calls in time order within a task, a run or a provider.
 
-Copies of a row count once. Each report passes its rows from before that step as ``like``, so
-that looking for hot keys costs a scan but no shuffle.
+Copies of a row count once. All are built on `with_running`, so a huge task or run is split.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 from tracecost.functions.money import COST, as_doubles, known, or_zero, usd_sum, usd_total
 from tracecost.functions.outcomes import CALL_FAILED, SOLVED, SYNTHETIC, outcome_state
 from tracecost.functions.times import MICROS_PER_SECOND, micros_between, utc_date
-from tracecost.operators.repeats import once
 from tracecost.operators.running import (
     Running,
+    drop_copies,
     greatest_before,
     in_start_order,
     place,
@@ -34,9 +33,8 @@ def _follow(
     rows: DataFrame, keys: Sequence[str], row_id: str, columns: Sequence[str], **running: Running
 ) -> DataFrame:
     """Each key's distinct rows in start order, with the given columns and running values."""
-    timed = with_instants(rows)
-    distinct = once(timed, *keys, row_id, "start_time", *columns)
-    return with_running(distinct, keys, in_start_order(row_id), running, like=timed)
+    narrow = with_instants(rows).selectExpr(*keys, row_id, "start_time", *columns)
+    return with_running(narrow, keys, in_start_order(row_id), running, merge_ties=drop_copies)
 
 
 def attempt_timeline(attempts: DataFrame) -> DataFrame:
@@ -65,10 +63,11 @@ def run_spend_curve(attempts: DataFrame) -> DataFrame:
     """The running total of each run's spend, attempt by attempt."""
     placed = dated_calls(attempts.where("run_id IS NOT NULL"))
     curve = with_running(
-        once(placed, "run_id", "attempt_id", "start_time", COST),
+        placed.select("run_id", "attempt_id", "start_time", COST),
         ["run_id"],
         ["start_time", "attempt_id"],
         {"attempt_no": place(), "running_cost_usd": running_usd()},
+        merge_ties=drop_copies,
         like=with_instants(attempts),
     )
     return as_doubles(curve.selectExpr("run_id", "attempt_no", "* EXCEPT (run_id, attempt_no)"))
@@ -77,7 +76,7 @@ def run_spend_curve(attempts: DataFrame) -> DataFrame:
 def call_limit_tradeoff(calls: DataFrame, limits: Sequence[int] = CALL_LIMITS) -> DataFrame:
     """What a limit on calls per task would have saved, and the solved tasks it would have cut."""
     numbered = _follow(
-        calls, ["harness", "task_id"], "call_id", [f"{SOLVED} AS solved", COST], call_no=place()
+        calls, ["task_id", "harness"], "call_id", [f"{SOLVED} AS solved", COST], call_no=place()
     )
     savings = [usd_sum(where=f"call_no > {limit:d}") for limit in limits]
     tasks = numbered.groupBy("harness", "task_id").agg(
@@ -137,7 +136,7 @@ def context_growth(calls: DataFrame) -> DataFrame:
     """How prompt size and cost per call grow as each harness gets deeper into a task."""
     numbered = _follow(
         calls,
-        ["harness", "task_id"],
+        ["task_id", "harness"],
         "call_id",
         [f"{known('input_tokens')} AS tokens", COST],
         call_no=place(),
@@ -184,34 +183,35 @@ def provider_load_peaks(calls: DataFrame) -> DataFrame:
     A call raises the loads when it starts, and lowers them when it ends or is a minute old. So the
     loads are running sums over three events per call, and calls are never compared pairwise.
     """
-    moment = "unix_micros(start_time) AS moment"
-    distinct = once(
-        dated_calls(calls),
+    spans = dated_calls(calls).selectExpr(
         "provider",
         "call_id",
-        moment,
+        "unix_micros(start_time) AS starts",
         "unix_micros(greatest(start_time, end_time)) AS ends",
         f"{or_zero('input_tokens')} + {or_zero('output_tokens')} AS tokens",
     )
-    events = distinct.selectExpr(
+    changes = ("started", "in_flight", "recent_calls", "recent_tokens")
+    events = spans.selectExpr(
         "provider",
+        "call_id",
         f"""stack(3,
-            moment, 1, 1, 1, tokens,
+            starts, 1, 1, 1, tokens,
             ends, 0, -1, 0, 0D,
-            moment + {60 * MICROS_PER_SECOND}, 0, 0, -1, -tokens
-        ) AS (moment, started, in_flight, recent_calls, recent_tokens)""",
-    )
-    changes = events.groupBy("provider", "moment").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in events.columns[2:])
+            starts + {60 * MICROS_PER_SECOND}, 0, 0, -1, -tokens
+        ) AS (moment, {', '.join(changes)})""",
     )
+
+    def sum_each_moment(rows: DataFrame) -> DataFrame:
+        moments = drop_copies(rows).groupBy(rows.drop("call_id", *changes).columns)
+        return moments.agg(*(F.expr(f"sum({name}) AS {name}") for name in changes))
+
     peaks = {
         "peak_in_flight": running_sum("in_flight"),
         "peak_calls_per_minute": running_sum("recent_calls"),
         "peak_tokens_per_minute": running_sum("recent_tokens"),
     }
-    starts = with_instants(calls).selectExpr("provider", moment)
     return (
-        with_running(changes, ["provider"], ["moment"], peaks, like=starts)
+        with_running(events, ["provider"], ["moment"], peaks, merge_ties=sum_each_moment)
         .where("started > 0")
         .groupBy("provider", F.expr(f"{utc_date('timestamp_micros(moment)')} AS call_date"))
         .agg(F.expr("sum(started) AS calls"), *(F.expr(f"max({name}) AS {name}") for name in peaks))

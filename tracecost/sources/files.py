@@ -1,4 +1,7 @@
-"""Readers for shards of nested sessions and of flat calls."""
+"""Readers for shards of nested sessions and of flat calls.
+
+Those that take ``call_fields`` read only the span fields behind the named flat call columns.
+"""
 
 from __future__ import annotations
 
@@ -11,41 +14,48 @@ from pyspark.sql.types import StructType
 from tracecost.sources import schemas
 from tracecost.sources.tables import Table
 
-
-def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
-    """All rows and columns of Parquet files or folders; a field that a file lacks reads as null."""
-    return spark.read.option("mergeSchema", True).parquet(*paths)
+CallFields = Iterable[str] | None
 
 
-def read_shards(spark: SparkSession, *paths: str) -> DataFrame:
-    """`read_raw`, with the file's name as ``shard`` if the files carry no such column."""
-    rows = read_raw(spark, *paths)
-    if "shard" in rows.columns:
-        return rows
-    return rows.withColumn("shard", F.expr(r"regexp_replace(_metadata.file_name, r'\.[^.]*$', '')"))
-
-
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """The output of one of this library's jobs, or else plain Parquet shards from elsewhere."""
-    table = Table(spark, path)
-    return table.read() if table.exists() else read_shards(spark, path)
+def _narrowed(schema: StructType, call_fields: CallFields) -> StructType:
+    if call_fields is None or "spans" not in schema.names:
+        return schema
+    return schemas.narrow_spans(schema, call_fields)
 
 
 def read_sessions(
     spark: SparkSession,
     path: str,
-    call_fields: Iterable[str] | None = None,
+    call_fields: CallFields = None,
     schema: StructType = schemas.SESSIONS,
 ) -> DataFrame:
-    """Session files under the declared layout, whichever span fields each file happens to have.
+    """Session files under the declared layout, whichever span fields each file happens to have."""
+    return spark.read.schema(_narrowed(schema, call_fields)).parquet(path)
+
 
-    With ``call_fields``, only the span fields behind those flat call columns are read.
-    """
-    if call_fields is not None:
-        schema = schemas.narrow_spans(schema, call_fields)
-    return spark.read.schema(schema).parquet(path)
+def read_raw(spark: SparkSession, *paths: str, call_fields: CallFields = None) -> DataFrame:
+    """Parquet files or folders under the union of their layouts, absent fields reading as null."""
+    rows = spark.read.option("mergeSchema", True).parquet(*paths)
+    schema = _narrowed(rows.schema, call_fields)
+    return rows if schema == rows.schema else spark.read.schema(schema).parquet(*paths)
 
 
-def read_stored_sessions(table: Table, call_fields: Iterable[str]) -> DataFrame:
-    """A sessions table, reading only the span fields behind the named flat call columns."""
-    return table.read(schemas.narrow_spans(table.current().schema, call_fields))
+def read_shards(spark: SparkSession, *paths: str, call_fields: CallFields = None) -> DataFrame:
+    """`read_raw`, with the file's name as ``shard`` if the files carry no such column."""
+    rows = read_raw(spark, *paths, call_fields=call_fields)
+    if "shard" in rows.columns:
+        return rows
+    return rows.withColumn("shard", F.expr(r"regexp_replace(_metadata.file_name, r'\.[^.]*$', '')"))
+
+
+def read_table(table: Table, call_fields: CallFields = None) -> DataFrame:
+    """A stored table."""
+    return table.read(_narrowed(table.current().schema, call_fields))
+
+
+def read_stage(spark: SparkSession, path: str, call_fields: CallFields = None) -> DataFrame:
+    """The output of one of this library's jobs, or else plain Parquet shards from elsewhere."""
+    table = Table(spark, path)
+    if table.exists():
+        return read_table(table, call_fields)
+    return read_shards(spark, path, call_fields=call_fields)

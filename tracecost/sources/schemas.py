@@ -174,9 +174,11 @@ def narrow_spans(schema: StructType, call_fields: Iterable[str]) -> StructType:
     """A sessions schema whose spans hold only what the named flat call columns need.
 
     Spark reads whole spans, megabyte payloads included, once a query uses two of their fields after
-    an explode. Reading with this schema keeps the scan to the leaves that are used.
+    an explode. Reading with this schema keeps the scan to the leaves that are used. Leaves keep the
+    type that they have in ``schema``, and those it lacks get the declared one.
     """
-    return with_span_type(schema, _keep(SPAN, source_paths(call_fields)))
+    span = widen(schema["spans"].dataType.elementType, SPAN, strict=False)
+    return with_span_type(schema, _keep(span, source_paths(call_fields)))
 
 
 def _keep(struct: StructType, paths: Collection[FieldPath]) -> StructType:

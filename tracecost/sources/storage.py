@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +29,10 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def last_match(self) -> str | None:
-        """Of the files that this path matches as a pattern, the one that sorts last."""
-        matches = self._files.globStatus(self._path)
-        return matches[-1].getPath().toString() if matches else None
+    def matches(self) -> Iterator[str]:
+        """The files and folders that this path matches as a pattern, last name first."""
+        for status in reversed(self._files.globStatus(self._path) or []):
+            yield status.getPath().toString()
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

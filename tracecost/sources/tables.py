@@ -17,6 +17,7 @@ import dataclasses
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,7 @@ class Table:
         self.name = self.location.rsplit("/", 1)[-1]
 
     def current(self) -> Version:
-        latest = Location(self.spark, f"{self.location}/_versions/*.json").last_match()
+        latest = next(Location(self.spark, f"{self.location}/_versions/*.json").matches(), None)
         if latest is None:
             return Version()
         stored = json.loads(Location(self.spark, latest).read_text())
@@ -120,6 +121,11 @@ class Table:
             progress=progress or {},
         )
 
+    def adopt(self, source: str, schema: StructType) -> None:
+        """Replace the rows with existing Parquet files, where they lie. They are only ever read."""
+        uri = Location(self.spark, source).uri()
+        self.replace(Staged(uri, self._scan([uri], schema)))
+
     def append(self, rows: DataFrame | Staged, *, progress: Progress | None = None) -> None:
         """Add rows. New columns widen the table, and read as null on the older rows."""
         before = self.current()
@@ -154,6 +160,12 @@ class Table:
         staged = self.stage(self._scan(before.paths, before.schema).hint("rebalance"))
         self._publish(before, paths=[staged.folder])
 
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions and failed runs, which may go once no job is using the table."""
+        used = {f"{self.location}/{path.split('/')[0]}" for path in self.current().paths}
+        written = Location(self.spark, f"{self.location}/data-*").matches()
+        return [folder for folder in written if folder not in used]
+
     def keep_constraints(self, constraints: Mapping[str, str]) -> None:
         """Bind later writes by these rules too. The caller has checked the stored rows."""
         before = self.current()
@@ -169,26 +181,35 @@ class Table:
     def _checked(self, rows: DataFrame | Staged, constraints: Mapping[str, str]) -> Staged:
         # Checking the written files reads a few columns, where checking first would compute twice.
         staged = rows if isinstance(rows, Staged) else self.stage(rows)
-        require_rules(staged.rows, constraints, self.name)
+        if constraints:
+            require_rules(staged.rows, constraints, self.name)
         return staged
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).options(**_READ_OPTIONS)
-        return reader.parquet(*(f"{self.location}/{path}" for path in paths))
+        return reader.parquet(*map(self._full_path, paths))
+
+    def _full_path(self, path: str) -> str:
+        """The table's own paths are kept relative, so that its folder can be moved."""
+        return path if ":/" in path else f"{self.location}/{path}"
+
+    def _kept_path(self, file_uri: str) -> str:
+        return unquote(file_uri).replace(":///", ":/", 1).removeprefix(f"{self.location}/")
 
     def _paths_without(self, version: Version, keys: DataFrame) -> list[str]:
         """Paths that hold the version's rows except those with one of the keys."""
         stored = self._scan(version.paths, version.schema)
-        matches = stored.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "semi")
-        touched = {_relative(uri) for (uri,) in matches.select("file_path").distinct().collect()}
+        located = stored.select(*keys.columns, "_metadata.file_path")
+        holders = located.join(keys, keys.columns, "semi").select("file_path").distinct()
+        touched = {self._kept_path(row.file_path) for row in holders.collect()}
         if not touched:
             return list(version.paths)
-        opened = {path.split("/")[0] for path in touched}
-        kept = [path for path in version.paths if path.split("/")[0] not in opened]
-        files = {_relative(uri) for uri in stored.inputFiles()}
-        kept += sorted(path for path in files - touched if path.split("/")[0] in opened)
+        # A folder that loses a file is from now on listed by the files that it keeps.
+        opened = {path for file in touched for path in _with_parents(file)} & set(version.paths)
+        siblings = map(self._kept_path, self._scan(sorted(opened), version.schema).inputFiles())
+        kept = sorted({*version.paths, *siblings} - opened - touched)
 
         folder = f"data-{unique_name()}"
         survivors = self._scan(sorted(touched), version.schema).join(keys, keys.columns, "anti")
@@ -219,7 +240,9 @@ class Table:
 
     def _point_catalog_at(self, version: Version) -> None:
         name, catalog = version.catalog_name, self.spark.catalog
-        files = f"{self.location}/{{{','.join(version.paths)}}}"
+        # A catalog entry has one location, so several folders are named by a pattern.
+        paths = ",".join(version.paths) or "no-rows"
+        files = self._full_path(f"{{{paths}}}" if len(version.paths) > 1 else paths)
         if catalog.tableExists(name):
             if catalog.getTable(name).description != self._catalog_note():
                 raise Refused(f"the catalog name {name} belongs to another table")
@@ -239,9 +262,8 @@ class Table:
         return f"The current version of {self.location}"
 
 
-def _relative(file_uri: str) -> str:
-    """A data file's path below its table, from the URI that Spark reports for it."""
-    return unquote(file_uri[file_uri.rindex("/data-") + 1 :])
+def _with_parents(path: str) -> list[str]:
+    return list(accumulate(path.split("/"), "{}/{}".format))
 
 
 class Warehouse:

@@ -46,8 +46,10 @@ def _follow_new_attempts(
         if batch.is_in(ledger):
             return
         known = ledger.read_or_empty(attempts.schema)
-        # A copy has the date of its original, so only the batch's dates need to be searched.
-        unseen = batch.rows.distinct().join(_near(known, batch.rows), "attempt_id", "anti")
+        unseen = batch.rows.distinct()
+        if ledger.exists():
+            # A copy has the date of its original, so only the batch's dates need to be searched.
+            unseen = unseen.join(_near(known, batch.rows), "attempt_id", "anti")
         new = ledger.stage(unseen)
         if not batch.is_in(result):
             update(new.rows, known, batch.progress)
