@@ -7,6 +7,7 @@ from tests import made_up
 from tracecost.operators.slices import MIN_SLICE_ROWS_SETTING
 from tracecost.session import build_session
 from tracecost.sources.settings_files import failure_rates, rate_card
+from tracecost.sources.storage import Location
 from tracecost.sources.tables import Warehouse
 
 
@@ -33,8 +34,19 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return made_up.write_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(seed=1))
+def awkward_rows() -> dict[str, list[dict]]:
+    return made_up.awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows) -> str:
+    return made_up.write_folder(tmp_path_factory.mktemp("awkward"), **awkward_rows)
+
+
+@pytest.fixture(scope="session")
+def reordered_dir(tmp_path_factory, awkward_rows) -> str:
+    tables = {name: rows[::-1] for name, rows in awkward_rows.items()}
+    return made_up.write_folder(tmp_path_factory.mktemp("reordered"), **tables)
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +67,20 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Call it with a table's name to make that table's next publication fail, as a crash would."""
+    create_text, doomed = Location.create_text, []
+
+    def create_or_stop(location, text):
+        if doomed and f"/{doomed[0]}/_versions/" in location.uri():
+            raise OSError(f"stopped before publishing {doomed.pop(0)}")
+        create_text(location, text)
+
+    monkeypatch.setattr(Location, "create_text", create_or_stop)
+    return doomed.append
+
+
 @pytest.fixture(scope="session")
 def rates(spark):
     return failure_rates(spark, made_up.HARNESS_RATES, made_up.MODEL_RATES)

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tracecost.sources import schemas
+from tracecost.sources.frames import small_frame
 from tracecost.sources.schemas import INPUT_PRICE, LONG_INPUT_PRICE, LONG_OUTPUT_PRICE, OUTPUT_PRICE
 
 NAN = float("nan")
@@ -109,6 +111,22 @@ def costing(usd: float) -> dict:
     return {"input_tokens": float(round(usd * 1e6)), "output_tokens": 0.0}
 
 
+def sessions_frame(spark, rows) -> DataFrame:
+    return small_frame(spark, rows, schemas.SESSIONS)
+
+
+def arrivals_frame(spark, rows) -> DataFrame:
+    return small_frame(spark, rows, schemas.ARRIVALS)
+
+
+def calls_frame(spark, rows) -> DataFrame:
+    return small_frame(spark, rows, schemas.CALLS)
+
+
+def attempts_frame(spark, rows) -> DataFrame:
+    return small_frame(spark, rows, schemas.ATTEMPTS)
+
+
 def write_rows(path: Path, rows, schema) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
