@@ -7,7 +7,7 @@ from tests import made_up
 from tracecost.operators.slices import MIN_SLICE_ROWS_SETTING
 from tracecost.session import build_session
 from tracecost.sources.settings_files import failure_rates, rate_card
-from tracecost.sources.storage import Location
+from tracecost.sources.storage import CHECKPOINT_DIR, Location
 from tracecost.sources.tables import Warehouse
 
 
@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get(CHECKPOINT_DIR, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

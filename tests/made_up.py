@@ -18,7 +18,14 @@ NAN = float("nan")
 EPOCH = datetime(2026, 3, 20, tzinfo=timezone.utc)
 
 HARNESS_RATES = {"steady": 0.02, "shaky": 0.3, "it's {flaky}": 0.6, "never": 0.0}
-MODEL_RATES = {"small": 0.1, "large": 0.35, "safe": 0.0, "free": 0.05, "half-priced": 0.1, "new": 0.1}
+MODEL_RATES = {
+    "small": 0.1,
+    "large": 0.35,
+    "safe": 0.0,
+    "free": 0.05,
+    "half-priced": 0.1,
+    "new": 0.1,
+}
 RATE_CARD = {
     "small": {"provider": "north", INPUT_PRICE: 1.0, OUTPUT_PRICE: 2.0, LONG_INPUT_PRICE: 3.0},
     "large": {
@@ -308,7 +315,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     sizes = [250] + [make.pick(1, 1, 2, 3, 12) for _ in range(130)]
     attempts = [row for number, size in enumerate(sizes) for row in make.task(number, size)]
     make.random.shuffle(attempts)
-    unnamed = {row["call_id"]: make.mostly({}, {"harness": None}, {"model": None}) for row in attempts}
+    calls = [row for row in attempts if not row["is_synthetic_retry"]]
+    unnamed = {
+        row["call_id"]: make.mostly({}, {"harness": None}, {"model": None}) for row in attempts
+    }
     changes = [
         {
             "change_id": number,
@@ -322,7 +332,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "sessions": [make.session(number, dirty=False) for number in range(60)],
         "arrivals": [make.arrival(number) for number in range(80)],
-        "calls": [{**r, **unnamed[r["call_id"]]} for r in attempts if not r["is_synthetic_retry"]],
+        "calls": [{**row, **unnamed[row["call_id"]]} for row in calls],
         "attempts": attempts,
         "changes": changes,
     }

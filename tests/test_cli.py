@@ -6,6 +6,9 @@ import pytest
 
 from tests.made_up import arrival, call, retry, session, span, write_folder
 from tracecost.cli import main
+from tracecost.cli.inspection import ATTEMPT_REPORTS
+from tracecost.overlap import together
+from tracecost.sources.files import read_stage
 
 
 @pytest.fixture
@@ -14,7 +17,10 @@ def run(spark, tmp_path, capsys):
     data = write_folder(
         tmp_path / "data",
         sessions=[session("s1", [span("c1"), span("c2")])],
-        arrivals=[arrival(1, "s2", [span("c3")]), arrival(2, None, [span("c4", "new")], shard="bad")],
+        arrivals=[
+            arrival(1, "s2", [span("c3")]),
+            arrival(2, None, [span("c4", "new")], shard="bad"),
+        ],
         calls=[call("c1")],
         attempts=[call("c1"), retry("c1"), retry("alone", task_id="t2")],
     )
@@ -48,17 +54,18 @@ def test_building_a_warehouse_step_by_step(run, spark):
     run("check-grain {out}/sessions --expected-rows 1")
     run("publish-view {out} finance.spend")
     run("expose {out} cost_per_success_mart finance.cost_per_success")
-    assert spark.table("finance.spend").count() == spark.table("finance.cost_per_success").first().total_calls
+    mart = spark.table("finance.cost_per_success")
+    assert spark.table("finance.spend").count() == mart.first().total_calls
 
 
 def test_refreshing_and_then_applying_deliveries(run):
     assert "successful_calls" in run("refresh-warehouse {sessions} {out}")
     assert "graded: added" in run("add-constraint {out} sessions graded 'success IS NOT NULL'")
-    assert "1 stored rows break scored" in run("add-constraint {out} sessions scored 'score > 0'", 1)
+    assert "1 stored rows break" in run("add-constraint {out} sessions scored 'score > 0'", 1)
     assert "session_id_not_null" in run("upsert-sessions {arrivals} {out}")
     assert "false" in run("append-sessions {arrivals} {out}")
     assert "calls: 4 rows" in run("merge-calls {arrivals} {out} --start-from {sessions}")
-    assert "added_calls" in run("fold-daily-costs {arrivals} {out} --start-from {out}/sessions")
+    assert "0.0036" in run("fold-daily-costs {arrivals} {out} --start-from {out}/sessions")
     assert "null_id" in run("quarantine-calls {arrivals} {out}")
     run("compact {out} calls")
     assert run("list-unused {out} calls").count("/data-") == 2
@@ -72,6 +79,16 @@ def test_file_stages_one_by_one_and_together(run):
     resumed = run("run-file-stages {sessions} {out} --resume")
     assert "cost by model" in resumed and "drift by model" not in resumed
     assert "synthetic_pct" in run("price {attempts} {out}/priced")
+    assert "c1_attempt_1" in run("report attempt_timeline {out}/final")
+
+
+def test_every_report_fits_the_attempts_of_both_flows(run, spark, tmp_path):
+    run("run-file-stages {sessions} {out}")
+    run("ingest-sessions {sessions} {out}")
+    run("build-attempts {out}")
+    for table in ("final", "attempts"):
+        attempts = read_stage(spark, str(tmp_path / "out" / table))
+        together(spark, *(report(attempts).collect for report in ATTEMPT_REPORTS.values()))
 
 
 @pytest.mark.parametrize(

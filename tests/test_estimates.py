@@ -100,7 +100,8 @@ def test_distinct_counts_are_close(spark, data_dir):
         data_dir,
     )
     found = estimate(spark, "approx_active_tasks", data_dir)
-    found, expected = (df.set_index(["model", "call_date"]).sort_index() for df in (found, expected))
+    day = ["model", "call_date"]
+    found, expected = (rows.set_index(day).sort_index() for rows in (found, expected))
     assert found["calls"].equals(expected["calls"])
     assert np.allclose(found, expected, rtol=0.03)
 
@@ -146,7 +147,8 @@ def test_intervals_match_a_brute_force_bootstrap(spark, card, max_units):
     assert few[2:] == (29, pytest.approx(0.0012), None, None)
 
     drawn = np.random.default_rng(1).integers(1_500, size=(5_000, 1_500))
-    spent, won = (values.reshape(-1, 2).sum(axis=1)[drawn].sum(axis=1) for values in (costs, worked))
+    per_task = (values.reshape(-1, 2).sum(axis=1) for values in (costs, worked))
+    spent, won = (values[drawn].sum(axis=1) for values in per_task)
     *_, tasks, ratio, low, high = shaky
     assert (tasks, ratio) == (1_500, pytest.approx(costs.sum() / worked.sum()))
     assert 0.005 < np.mean(spent / won < low) < 0.06
@@ -166,7 +168,8 @@ def test_joint_rates_are_the_same_when_fitted_without_collecting(spark, awkward_
     calls = TraceFolder(spark, awkward_dir).calls()
     spread_out = joint_rates.joint_failure_rate_fit(calls, max_local_pairs=3, tolerance=1e-4)
     expected = rows_of(joint_rates.joint_failure_rate_fit(calls))
-    assert rows_of(spread_out) == [(*row[:-1], pytest.approx(row[-1], rel=1e-3)) for row in expected]
+    close_to_expected = [(*pair, pytest.approx(rate, rel=1e-3)) for *pair, rate in expected]
+    assert rows_of(spread_out) == close_to_expected
 
 
 def loss_against_the_base_rate(rows: pd.DataFrame, label: str, probability: str) -> pd.Series:
@@ -193,7 +196,7 @@ def test_the_failure_model_beats_the_base_rate(spark, data_dir):
 
 def test_the_failure_model_sees_only_statuses_of_calls_that_started_earlier(spark, awkward_rows):
     task = next(name for name in map("held-{}".format, range(99)) if is_holdout(name))
-    starts = {"first": text(0), "tie a": text(5), "tie b": text(5), "next": text(9), "undated": None}
+    starts = {"first": text(), "tie a": text(5), "tie b": text(5), "next": text(9), "undated": None}
 
     def probabilities(status):
         rows = [
@@ -209,7 +212,8 @@ def test_the_failure_model_sees_only_statuses_of_calls_that_started_earlier(spar
 
 def test_the_early_model_beats_the_base_rate(spark, data_dir):
     scored = estimate(spark, "early_task_success_model", data_dir)
-    assert sorted(scored.session_id) == sorted(exact("SELECT session_id FROM sessions", data_dir).session_id)
+    sessions = exact("SELECT session_id FROM sessions", data_dir)
+    assert sorted(scored.session_id) == sorted(sessions.session_id)
     assert (scored.is_holdout == scored.session_id.map(is_holdout)).all()
     loss = loss_against_the_base_rate(scored, "success", "solve_probability")
     assert loss[False] <= 1
@@ -219,10 +223,12 @@ def test_the_early_model_beats_the_base_rate(spark, data_dir):
 def test_the_early_model_ignores_later_calls_and_the_sessions_results(spark, awkward_rows):
     early = [None, span("a"), span("b", status=2), None, span("c")]
     short = session("short", early, success=None)
-    long = session("long", early + [span("d", "large", status=2)] * 9, success=None, score=1.0, steps=12)
+    later = [span("d", "large", status=2)] * 9
+    long = session("long", early + later, success=None, score=1.0, steps=12)
     sessions = sessions_frame(spark, [*awkward_rows["sessions"], short, long])
-    scored = dict(rows_of(outcomes.early_task_success_model(sessions), "session_id", "solve_probability"))
-    assert scored["short"] == scored["long"]
+    scored = outcomes.early_task_success_model(sessions)
+    probabilities = dict(rows_of(scored, "session_id", "solve_probability"))
+    assert probabilities["short"] == probabilities["long"]
 
 
 def test_imputed_tokens_beat_one_ratio_for_all_models(spark, data_dir):
@@ -239,7 +245,8 @@ def test_imputed_tokens_beat_one_ratio_for_all_models(spark, data_dir):
     known = rows.dropna(subset="input_tokens")
     training, held_out = known[~known.is_holdout], known[known.is_holdout]
     by_ratio = held_out.length * training.input_tokens.sum() / training.length.sum()
-    errors = [abs(guess - held_out.input_tokens).mean() for guess in (held_out.predicted_input_tokens, by_ratio)]
+    guesses = (held_out.predicted_input_tokens, by_ratio)
+    errors = [abs(guess - held_out.input_tokens).mean() for guess in guesses]
     assert errors[0] <= 0.6 * errors[1] or len(held_out) < 500
 
 
@@ -279,7 +286,10 @@ def test_the_forecast_beats_a_flat_mean_on_a_held_out_week_and_its_range_holds(s
         for model in range(40)
         for day in range(35)
     }
-    rows = [call("c", model=m, start_time=text(days=d), input_tokens=usd) for (m, d), usd in spend.items()]
+    rows = [
+        call("c", model=model, start_time=text(days=day), input_tokens=usd)
+        for (model, day), usd in spend.items()
+    ]
     attempts = attempts_frame(spark, rows).withColumnRenamed("input_tokens", "execution_cost_usd")
     week = forecast.daily_spend_forecast(attempts, as_of=at(days=27).date()).toArrow().to_pandas()
 

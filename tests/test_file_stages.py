@@ -1,5 +1,6 @@
 """The Parquet-to-Parquet stages."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,7 +34,8 @@ def test_all_stages_write_by_shard_and_report(spark, raw, tmp_path, rates, card)
     reports = {title: rows for result in results.values() for title, rows in result.reports.items()}
     by_shard = rows_of(reports["sessions and calls by shard"])
     assert by_shard == [("0000", 1, 30), ("0001", 1, 10), ("0002", 1, 0)]
-    (_, real, retries), *_ = rows_of(reports["retries by shard"], "shard", "real_rows", "synthetic_rows")
+    overall = reports["retries by shard"].where("shard IS NULL")
+    [(real, retries)] = rows_of(overall, "real_rows", "synthetic_rows")
     assert real == 40 and retries > 0
     total = rows_of(reports["total and synthetic share"], "total_cost_usd", "synthetic_cost_usd")
     assert total == [pytest.approx((real * 0.0012 + retries * 0.001, retries * 0.001))]
@@ -60,7 +62,9 @@ def test_resuming_runs_only_what_is_unfinished_or_out_of_date(
 
 
 @pytest.mark.parametrize("stage", ["inject", "price"])
-def test_a_fault_in_the_last_shard_stops_a_stage_before_it_writes(spark, tmp_path, rates, card, stage):
+def test_a_fault_in_the_last_shard_stops_a_stage_before_it_writes(
+    spark, tmp_path, rates, card, stage
+):
     for shard, model in enumerate(("small", "large", "mystery")):
         rows = [call(f"c{shard}-{n}", model=model, shard=str(shard)) for n in range(10)]
         write_rows(tmp_path / "in" / f"{shard}.parquet", rows, schemas.CALLS)
@@ -75,12 +79,12 @@ def test_a_fault_in_the_last_shard_stops_a_stage_before_it_writes(spark, tmp_pat
 
 def test_a_shard_is_ordered_by_task_and_start_across_its_files(spark, tmp_path, rates):
     rows = [
-        call(f"c{n}", task_id=f"t{n % 3}", start_time=text(n * 7919 % 30_000), shard=str(n % 10 == 0))
-        for n in range(30_000)
+        call(f"c{n}", task_id=f"t{n % 3}", start_time=text(n), shard="big" if n % 10 else "small")
+        for n in random.Random(0).sample(range(30_000), 30_000)
     ]
     source = write_rows(tmp_path / "in.parquet", rows, schemas.CALLS)
     file_stages.inject_shards(spark, source, str(tmp_path / "out"), rates)
-    files = sorted(Path(tmp_path / "out").glob("*/by_shard=False/*.parquet"))
+    files = sorted(Path(tmp_path / "out").glob("*/by_shard=big/*.parquet"))
     tables = (pq.read_table(path, columns=["task_id", "start_time"]) for path in files)
     order = [tuple(row.values()) for table in tables for row in table.to_pylist()]
     assert len(files) > 1
@@ -91,7 +95,8 @@ def test_times_written_as_text_read_back_as_the_same_instants(spark, tmp_path, r
     rows = [call("c1", start_time="2026-03-20T05:30:10+05:30"), call("c2", end_time="NaT")]
     source = write_rows(tmp_path / "in.parquet", rows, schemas.CALLS)
     as_instants = file_stages.inject_shards(spark, source, str(tmp_path / "a"), rates).rows
-    as_text = file_stages.inject_shards(spark, source, str(tmp_path / "b"), rates, times_as_text=True)
+    target = str(tmp_path / "b")
+    as_text = file_stages.inject_shards(spark, source, target, rates, times_as_text=True)
     assert ("2026-03-20T00:00:04.275995+00:00",) in rows_of(as_text.rows, "start_time")
     shown = ("attempt_id", "start_time", "end_time")
     assert rows_of(with_instants(as_text.rows), *shown) == rows_of(as_instants, *shown)

@@ -1,5 +1,6 @@
 """Times, money and keyed draws against plain Python."""
 
+import json
 import random
 import re
 import struct
@@ -39,7 +40,11 @@ def read_time(text):
 
 def test_every_small_corruption_of_a_time_is_read_as_python_reads_it(spark):
     # Made-up times, each with one character replaced, dropped or added at every position.
-    sound = ("2026-03-08T01:02:03Z", "2026-11-01T11:12:13.5+05:30", "2024-02-29T23:59:59.123456-08:00")
+    sound = (
+        "2026-03-08T01:02:03Z",
+        "2026-11-01T11:12:13.5+05:30",
+        "2024-02-29T23:59:59.123456-08:00",
+    )
     texts = [*sound, *UNREADABLE_TIMES] + [
         text[:at] + character + text[at + replaced :]
         for text in sound
@@ -62,7 +67,8 @@ def test_dates_and_text_are_utc_whatever_the_session_zone(spark):
     dates = evaluate(spark, F.expr(utc_date(instant("value"))), texts)
     assert dates == [date(2026, 3, 1), date(1969, 12, 31), date(2026, 4, 5), date(2026, 9, 27)]
     written = evaluate(spark, iso_text(instant("value")), [*texts, None])
-    assert written == [*(read_time(text).isoformat(timespec="microseconds") for text in texts), None]
+    expected = [read_time(text).isoformat(timespec="microseconds") for text in texts]
+    assert written == [*expected, None]
 
 
 @pytest.mark.parametrize(
@@ -133,5 +139,5 @@ def test_tool_names_are_only_text_names_of_tool_calls_in_valid_json(spark):
 
 def test_a_tool_use_at_the_end_of_a_huge_response_is_found(spark):
     # A made-up response of a million characters.
-    parts = f'{{"type": "text", "content": "{"x" * 10**6}"}}, {{"type": "tool_call", "name": "last"}}'
-    assert evaluate(spark, tool_names("value"), [f'[{{"parts": [{parts}]}}]']) == [["last"]]
+    parts = [{"type": "text", "content": "x" * 10**6}, {"type": "tool_call", "name": "last"}]
+    assert evaluate(spark, tool_names("value"), [json.dumps([{"parts": parts}])]) == [["last"]]

@@ -3,7 +3,16 @@
 import pytest
 
 from tests.compare import rows_of
-from tests.made_up import attempts_frame, call, calls_frame, retry, session, sessions_frame, span, text
+from tests.made_up import (
+    attempts_frame,
+    call,
+    calls_frame,
+    retry,
+    session,
+    sessions_frame,
+    span,
+    text,
+)
 from tracecost import names
 from tracecost.errors import Refused
 from tracecost.operators.marts import cost_per_success
@@ -20,7 +29,8 @@ from tracecost.quality.sessions import require_schema_and_grain, require_span_co
 
 def test_coverage_names_every_gap_in_order(spark, rates, card):
     models = ("half-priced", "new", "unrated", None, "small")
-    calls = calls_frame(spark, [call("c", model=model) for model in models] + [call("c", harness="Shaky")])
+    rows = [call("c", model=model) for model in models]
+    calls = calls_frame(spark, [*rows, call("c", harness="Shaky")])
     with pytest.raises(Refused) as refusal:
         require_coverage(calls, rates, card)
     assert str(refusal.value).endswith(
@@ -83,7 +93,8 @@ def test_schema_and_grain(spark):
 
 
 def test_span_conservation_notices_lost_and_invented_calls(spark):
-    sessions = sessions_frame(spark, [session("s", [span("a"), None, span("b")]), session("t", None)])
+    rows = [session("s", [span("a"), None, span("b")]), session("t", None)]
+    sessions = sessions_frame(spark, rows)
     calls = flatten_spans(sessions)
     require_span_conservation(sessions, calls)
     strays = calls.selectExpr("* EXCEPT (shard)", "'other' AS shard")
@@ -95,7 +106,8 @@ def test_span_conservation_notices_lost_and_invented_calls(spark):
 def test_listed_values_are_taken_literally(spark):
     odd = ["it's", "back\\slash", "${spark.app.name}", "') OR true --"]
     rows = spark.createDataFrame([(name,) for name in [*odd, "other", None]], "name string")
-    assert rows_of(count_violations(rows, {"known": one_of("name", odd)}), "violating_rows") == [(2,)]
+    counts = count_violations(rows, {"known": one_of("name", odd)})
+    assert rows_of(counts, "violating_rows") == [(2,)]
 
 
 def test_every_failed_mart_assertion_is_reported(spark, card):

@@ -24,7 +24,9 @@ def deliveries(data):
     return data.arrivals().where(is_early), data.arrivals().where(f"NOT {is_early}")
 
 
-def test_merging_in_steps_with_a_stop_and_a_repeat(data, deliveries, warehouse, stop_before_publishing):
+def test_merging_in_steps_with_a_stop_and_a_repeat(
+    data, deliveries, warehouse, stop_before_publishing
+):
     table, (early, late) = warehouse.table(names.CALLS), deliveries
     increments.start_calls_table(table, data.sessions())
     original_files = set(table.read().inputFiles())
@@ -69,7 +71,9 @@ def test_an_upsert_reports_what_it_keeps_out_and_a_failed_one_changes_nothing(
 
 
 @pytest.mark.parametrize("stopped_at", [names.COUNTED_SESSIONS, names.DAILY_COSTS])
-def test_folding_counts_no_session_twice(data, deliveries, warehouse, stop_before_publishing, stopped_at):
+def test_folding_counts_no_session_twice(
+    data, deliveries, warehouse, stop_before_publishing, stopped_at
+):
     daily, (early, late) = increments.DailyCosts(warehouse, data.card), deliveries
     daily.start(data.sessions())
     stop_before_publishing(stopped_at)
@@ -85,7 +89,8 @@ def test_folding_leaves_the_files_of_other_days_alone(spark, warehouse, card):
     history = [session(f"s{day}", [span("a", start_time=text(days=day))]) for day in range(3)]
     daily.start(sessions_frame(spark, history))
     before = set(table.read().inputFiles())
-    daily.fold_in(arrivals_frame(spark, [arrival(1, "late", [span("b")]), arrival(2, "s1", [span("c")])]))
+    delivery = [arrival(1, "late", [span("b")]), arrival(2, "s1", [span("c")])]
+    daily.fold_in(arrivals_frame(spark, delivery))
     assert rows_of(daily.read(), "day(call_date)", "calls", "added_calls") == [
         (20, 2, 1),
         (21, 1, 0),

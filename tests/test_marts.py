@@ -17,7 +17,7 @@ def priced(spark, card):
 def one_call_a_day(ratios, every=1):
     """A day whose ratio is None has a call, but no success."""
     return [
-        call(f"c{n}", start_time=text(days=n * every), status_code=1 if usd else 2, **costing(usd or 1))
+        call("c", start_time=text(days=n * every), status_code=1 if usd else 2, **costing(usd or 1))
         for n, usd in enumerate(ratios)
     ]
 
@@ -67,7 +67,14 @@ def test_the_mart_looks_back_six_rows_and_the_calendar_report_seven_days(priced)
 
 
 def test_reconciliation_ignores_synthetic_failures(priced):
-    outcomes = [(True, [1, 1]), (True, [1, 2]), (False, [2, 0]), (False, [1]), (None, [1]), (True, [1])]
+    outcomes = [
+        (True, [1, 1]),
+        (True, [1, 2]),
+        (False, [2, 0]),
+        (False, [1]),
+        (None, [1]),
+        (True, [1]),
+    ]
     rows = [
         call(f"c{task}-{n}", task_id=f"t{task}", success=success, status_code=status)
         for task, (success, statuses) in enumerate(outcomes)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tracecost.operators import lookups
 from tracecost.operators.marts import cost_anomalies, cost_per_success
 from tracecost.operators.retries import priced_attempts
 from tracecost.operators.slices import SLICE
@@ -11,7 +12,6 @@ from tracecost.operators.spans import LIGHT_FIELDS, extract_calls
 from tracecost.quality.coverage import unmapped_keys
 from tracecost.queries import checks, retries, spending, timing
 from tracecost.queries.catalog import QUERIES
-from tracecost.sources import storage
 from tracecost.sources.folder import TraceFolder
 
 REPORT_MODULES = {module.__name__ for module in (checks, retries, spending, timing)}
@@ -74,7 +74,7 @@ def test_start_times_are_parsed_once(data, plan_of):
 
 
 def test_settings_beyond_the_size_limit_are_not_broadcast(data, plan_of, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in plan_of(data.priced_attempts())
 
 
@@ -85,7 +85,13 @@ def test_top_tasks_are_limited_before_the_shuffle(data, plan_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["attempt_timeline", "run_spend_curve", "failure_streaks", "session_wall_clock", "provider_load_peaks"],
+    [
+        "attempt_timeline",
+        "run_spend_curve",
+        "failure_streaks",
+        "session_wall_clock",
+        "provider_load_peaks",
+    ],
 )
 class TestOrderedReports:
     def test_share_one_shuffle_when_no_key_is_hot(self, data, plan_of, name):

@@ -27,7 +27,9 @@ from tracecost.settings import Calibration
 from tracecost.sources.settings_files import failure_rates, load_failure_rates, load_rate_card
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
-both_policies = pytest.mark.parametrize("policy", [TABLE_POLICY, FILE_POLICY], ids=["table", "file"])
+both_policies = pytest.mark.parametrize(
+    "policy", [TABLE_POLICY, FILE_POLICY], ids=["table", "file"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +113,8 @@ def test_another_seed_selects_other_calls(calls, rates, draws):
 @both_policies
 def test_timing_follows_the_calibration(spark, calls, policy):
     slow = Calibration(retry_duration_seconds=(20, 21), retry_buffer_seconds=(40, 40))
-    retries = synthetic_retries(calls, failure_rates(spark, HARNESS_RATES, MODEL_RATES, slow), policy)
+    rates = failure_rates(spark, HARNESS_RATES, MODEL_RATES, slow)
+    retries = synthetic_retries(calls, rates, policy)
     for start, end, call_start in rows_of(retries, "start_time", "end_time", "original_start_time"):
         assert timedelta(seconds=20) <= end - start <= timedelta(seconds=21)
         assert call_start - end == timedelta(seconds=40)

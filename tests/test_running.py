@@ -11,15 +11,15 @@ from hypothesis import strategies as st
 from tests.compare import assert_same_rows, rows_of
 from tracecost.operators import slices as slicing
 from tracecost.operators.forest import NO_PARENT, roll_up
+from tracecost.operators.lookups import MAX_BROADCAST_KEYS_SETTING, look_up, sharing_key
 from tracecost.operators.running import (
-    drop_copies,
     greatest_before,
     place,
     previous,
     running_sum,
     with_running,
 )
-from tracecost.operators.slices import MIN_SLICE_ROWS_SETTING, SLICE, Slices, look_up
+from tracecost.operators.slices import MIN_SLICE_ROWS_SETTING, SLICE, Slices
 from tracecost.sources.frames import small_frame
 
 ORDER = ["moment IS NULL", "moment", "id"]
@@ -66,7 +66,7 @@ def test_running_values_do_not_depend_on_the_slices(spark, slice_rows, least, co
         "previous": previous("value"),
     }
     rows = small_frame(spark, records, "id int, key string, moment int, value int")
-    result = with_running(rows, ["key"], ORDER, running, merge_ties=drop_copies)
+    result = with_running(rows, Slices.plan(rows, ["key"], ORDER), running, drop_copies=True)
     assert result.columns == [*rows.columns, *running]
     assert rows_of(result, "id", *running) == sorted(brute_force(records))
 
@@ -89,7 +89,7 @@ def test_a_hot_key_is_cut_evenly_even_if_its_rows_share_one_time(spark, slice_ro
 
 def test_no_cuts_without_a_hot_key(spark, slice_rows):
     slice_rows(2_000)
-    assert Slices.plan(a_third_in_one_key(spark).where("key >= 0"), ["key"], ORDER) is None
+    assert not Slices.plan(a_third_in_one_key(spark).where("key >= 0"), ["key"], ORDER).are_needed
 
 
 def test_a_mass_of_copies_is_noticed(spark, slice_rows):
@@ -108,12 +108,27 @@ def test_a_spread_lookup_equals_a_plain_join(spark, slice_rows, how):
     slice_rows(20)
     rows = spark.range(900).selectExpr("array(0, 1, NULL, id)[INT(id % 4)] AS key", "id")
     values = spark.range(0, 900, 3).selectExpr("id AS key", "-id AS value")
-    spread = look_up(rows, values, "key", how, spread_by="id")
+    spread = look_up(rows, values, Slices.plan(rows, ["key"], ["id"]), how)
     assert_same_rows(spread, rows.join(values, "key", how))
 
 
+@pytest.mark.parametrize("most_keys", [0, 1_000], ids=["shuffled", "broadcast"])
+def test_rows_sharing_a_key_are_the_same_on_either_side_of_the_limit(spark, most_keys):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS_SETTING, 20)
+    session.conf.set(MAX_BROADCAST_KEYS_SETTING, most_keys)
+    rows = session.range(900).selectExpr("IF(id % 3 = 0, 0, id DIV 5) AS key", "id")
+    others = rows.where("id % 30 < 2")
+    shared = sharing_key(rows, others, "key", spread_by="id")
+    assert_same_rows(shared, rows.join(others, "key", "semi"))
+
+
+def parent_links(size: int):
+    return st.lists(st.integers(NO_PARENT, size - 1), min_size=size, max_size=size)
+
+
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.integers(1, 17).flatmap(lambda n: st.lists(st.integers(-1, n - 1), min_size=n, max_size=n)))
+@given(st.integers(1, 17).flatmap(parent_links))
 def test_rolling_up_any_parent_links_equals_walking_them(parents):
     depths, totals = [], [0] * len(parents)
     for node in range(len(parents)):

@@ -27,9 +27,10 @@ def test_only_non_null_spans_become_rows_and_keep_their_place(spark):
 
 
 def test_a_call_has_its_spans_and_its_sessions_values_but_no_payload(spark):
-    calls = extract_calls(sessions_frame(spark, [session("s1", [span("span1", "large", (42, 17))])]))
-    shown = ("task_id", "call_id", "attempt_id", "model", "input_tokens", "output_tokens", "harness")
-    assert rows_of(calls, *shown) == [("s1", "span1", "span1_attempt_1", "large", 42, 17, "shaky")]
+    calls = extract_calls(sessions_frame(spark, [session("s1", [span("a", "large", (42, 17))])]))
+    assert rows_of(calls, "task_id", "call_id", "attempt_id") == [("s1", "a", "a_attempt_1")]
+    shown = ("model", "input_tokens", "output_tokens", "harness")
+    assert rows_of(calls, *shown) == [("large", 42, 17, "shaky")]
     assert len(calls.columns) == 22
     assert {kind for _, kind in calls.dtypes} <= {"string", "int", "bigint", "double", "boolean"}
 
@@ -50,7 +51,11 @@ def test_null_empty_and_present_values(spark, column, overrides, expected):
         payloads = {"gen_ai.input.messages": messages, "gen_ai.tool.definitions": tools}
         return span("a", model, attributes={"gen_ai.response.model": "answered", **payloads})
 
-    listed = [made_up_span(None, None, None), made_up_span("", "", ""), made_up_span("asked", "é😀", "[]")]
+    listed = [
+        made_up_span(None, None, None),
+        made_up_span("", "", ""),
+        made_up_span("asked", "é😀", "[]"),
+    ]
     calls = flatten_spans(sessions_frame(spark, [session("s1", listed)]), overrides=overrides)
     assert [value for _, value in rows_of(calls, "span_index", column)] == expected
 

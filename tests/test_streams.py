@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import arrival, at, call, calls_frame, costing, retry, span, text, write_rows
+from tracecost.errors import Refused
 from tracecost.functions.money import as_doubles
 from tracecost.operators.spans import flatten_spans
 from tracecost.queries.support import sql_definition, with_session_sizes
@@ -51,7 +52,9 @@ def jobs(landing, warehouse, result, rates, card):
     return {
         "stream_ingest_sessions": lambda: sessions.ingest_stream(landing, result),
         "stream_unique_sessions": lambda: sessions.unique_sessions_stream(landing, result),
-        "stream_build_attempts": lambda: sessions.attempts_stream(landing, result, side, rates, card),
+        "stream_build_attempts": lambda: sessions.attempts_stream(
+            landing, result, side, rates, card
+        ),
         "stream_daily_cost_per_success": lambda: monitors.daily_cost_stream(landing, result, card),
         "stream_failure_alerts": lambda: monitors.failure_alerts_stream(landing, result, rates),
         "stream_run_bursts": lambda: bursts.run_bursts_stream(landing, result, card),
@@ -130,6 +133,30 @@ def test_new_columns_and_span_fields_widen_the_table(landing, land, result):
     assert found == [(0, None, None), (1, 0.5, "north"), (2, None, None)]
 
 
+def test_a_column_that_lands_while_the_stream_starts_is_kept(landing, land, result, monkeypatch):
+    land([arrival(0, "s")], StructType([f for f in schemas.ARRIVALS if f.name != "score"]))
+    read = Landing.read
+
+    def read_after_a_wider_file_lands(self, schema):
+        monkeypatch.setattr(Landing, "read", read)
+        land([arrival(1, "s", score=0.5)], schemas.ARRIVALS)
+        return read(self, schema)
+
+    monkeypatch.setattr(Landing, "read", read_after_a_wider_file_lands)
+    sessions.ingest_stream(landing, result)
+    assert rows_of(result.read(), "arrival_id", "score") == [(0, None), (1, 0.5)]
+
+
+def test_a_batch_that_breaks_a_constraint_stops_the_stream_with_its_reason(landing, land, result):
+    land([arrival(0, "s")], schemas.ARRIVALS)
+    sessions.ingest_stream(landing, result)
+    result.keep_constraints({"named": "session_id IS NOT NULL"})
+    land([arrival(1, None)], schemas.ARRIVALS)
+    with pytest.raises(Refused, match="1 rows break named"):
+        sessions.ingest_stream(landing, result)
+    assert result.read().count() == 1
+
+
 def test_unusable_calls_are_quarantined_and_the_stream_goes_on(jobs, land, warehouse, result):
     land([arrival(1, None, [span("c1"), span("c2", "new"), span(None)])], schemas.ARRIVALS)
     jobs["stream_build_attempts"]()
@@ -172,4 +199,5 @@ def test_an_alert_needs_enough_calls_and_more_than_the_margin(spark):
         for n in range(calls)
     ]
     alerts = monitors.failure_windows(calls_frame(spark, rows), rates).where("is_alert")
-    assert rows_of(alerts, "model", "window_start") == [("above", at(-900 * n)) for n in (3, 2, 1, 0)]
+    expected = [("above", at(seconds)) for seconds in (-2700, -1800, -900, 0)]
+    assert rows_of(alerts, "model", "window_start") == expected

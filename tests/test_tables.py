@@ -153,7 +153,7 @@ def test_a_catalog_name_in_use_is_not_taken_over(spark, table, things):
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):
-    shared = spark.conf.get(storage.CHECKPOINT_DIR)
+    shared = spark.conf.get(storage.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     first, second = (storage.scratch_folder(spark, "test") for _ in range(2))
     assert first != second
     assert Path(first).parent == Path(storage.Location(spark, shared).uri())

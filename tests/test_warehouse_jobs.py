@@ -21,7 +21,12 @@ from tracecost import names
 from tracecost.errors import Refused
 from tracecost.plans.attempts import build_attempts, quarantine_bad_calls
 from tracecost.plans.ingest import guarded_append, ingest_sessions
-from tracecost.plans.marts import ANALYST_COLUMNS, price_for_marts, publish_analyst_view
+from tracecost.plans.marts import (
+    ANALYST_COLUMNS,
+    price_for_marts,
+    publish_analyst_view,
+    store_marts,
+)
 from tracecost.plans.refresh import refresh_warehouse
 from tracecost.queries.catalog import QUERIES
 from tracecost.settings import Calibration
@@ -133,9 +138,11 @@ def test_a_refused_query_logs_why_and_returns_no_rows(spark, tmp_path, caplog, n
     assert f"{name} was refused" in caplog.text
 
 
-def test_unpriced_models_are_reported_when_left_out_of_the_marts(spark, card, caplog):
-    priced = price_for_marts(attempts_frame(spark, [call("a"), call("b", model="new")]), card)
-    assert rows_of(priced, "call_id") == [("a",)]
+def test_unpriced_models_are_reported_when_left_out_of_the_marts(spark, warehouse, card, caplog):
+    attempts = attempts_frame(spark, [call("a"), call("b", model="new", task_id="t2")])
+    stored = store_marts(warehouse, attempts, card=card)
+    assert rows_of(stored[names.COST_MART], "model") == [("small",)]
+    assert rows_of(stored[names.RECONCILIATION_MART], "total_sessions") == [(2,)]
     assert "unpriced_model: 'new'" in caplog.text
 
 
@@ -166,6 +173,8 @@ def test_a_second_quarantine_run_replaces_both_tables(spark, warehouse, rates, c
     delivery = arrivals_frame(spark, [arrival(1, "s1", [span("a"), span("b", start_time="soon")])])
     for _ in range(2):
         quarantine_bad_calls(warehouse, delivery, rates, card)
-    accepted, rejected = (warehouse.table(n).read() for n in (names.ACCEPTED_CALLS, names.QUARANTINE))
+    accepted = warehouse.table(names.ACCEPTED_CALLS).read()
+    rejected = warehouse.table(names.QUARANTINE).read()
     assert rows_of(accepted, "call_id", "execution_cost_usd") == [("a", 0.0012)]
-    assert rows_of(rejected, "call_id", "start_time", "reject_reason") == [("b", "soon", "bad_start")]
+    reasons = rows_of(rejected, "call_id", "start_time", "reject_reason")
+    assert reasons == [("b", "soon", "bad_start")]

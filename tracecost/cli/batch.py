@@ -21,8 +21,7 @@ from tracecost.operators.spans import LIGHT_FIELDS
 from tracecost.plans import attempts, file_stages, increments, ingest, marts, refresh
 from tracecost.quality.costs import require_valid_costs
 from tracecost.quality.marts import require_passed
-from tracecost.sources import schemas
-from tracecost.sources.files import read_raw, read_sessions, read_shards, read_stage
+from tracecost.sources.files import read_stage
 
 _SESSIONS_TABLE = argument("--table", "name of the sessions table", default=names.SESSIONS)
 _START_FROM = argument("--start-from", "first rebuild the table from these accepted sessions")
@@ -91,6 +90,7 @@ def publish_view(job: Context, options: Namespace) -> None:
 def _show_reports(job: Context, result: file_stages.StageResult) -> None:
     for title, report in result.reports.items():
         job.show(title, report)
+    print(f"written to {result.folder}")
 
 
 @command(SOURCE, TARGET)
@@ -116,7 +116,8 @@ def inject(job: Context, options: Namespace) -> None:
 @command(SOURCE, TARGET)
 def price(job: Context, options: Namespace) -> None:
     """File stage 3: add the cost to attempt files."""
-    _show_reports(job, file_stages.price_shards(job.spark, options.source, options.target, job.card))
+    result = file_stages.price_shards(job.spark, options.source, options.target, job.card)
+    _show_reports(job, result)
 
 
 @command(
@@ -149,7 +150,7 @@ def run_file_stages(job: Context, options: Namespace) -> None:
 def append_sessions(job: Context, options: Namespace) -> None:
     """Append the delivered files in which no row breaks a constraint."""
     table = job.warehouse.table(options.table)
-    verdicts = ingest.guarded_append(table, read_shards(job.spark, options.source))
+    verdicts = ingest.guarded_append(table, read_stage(job.spark, options.source))
     job.show("files", verdicts.orderBy("accepted", "shard"))
 
 
@@ -157,7 +158,7 @@ def append_sessions(job: Context, options: Namespace) -> None:
 def upsert_sessions(job: Context, options: Namespace) -> None:
     """Bring the sessions table up to the latest valid delivery of each session."""
     table = job.warehouse.table(options.table)
-    job.show("kept out", increments.upsert_sessions(table, read_raw(job.spark, options.source)))
+    job.show("kept out", increments.upsert_sessions(table, read_stage(job.spark, options.source)))
 
 
 @command(SOURCE, WAREHOUSE, _START_FROM)
@@ -165,10 +166,8 @@ def merge_calls(job: Context, options: Namespace) -> None:
     """Insert the delivered calls that the calls table lacks."""
     table = job.warehouse.table(names.CALLS)
     if options.start_from:
-        sessions = read_sessions(job.spark, options.start_from, LIGHT_FIELDS)
-        increments.start_calls_table(table, sessions)
-    arrivals = read_sessions(job.spark, options.source, LIGHT_FIELDS, schemas.ARRIVALS)
-    increments.merge_new_calls(table, arrivals)
+        increments.start_calls_table(table, read_stage(job.spark, options.start_from, LIGHT_FIELDS))
+    increments.merge_new_calls(table, read_stage(job.spark, options.source, LIGHT_FIELDS))
     print(f"{table.name}: {table.read().count()} rows")
 
 
@@ -177,15 +176,15 @@ def fold_daily_costs(job: Context, options: Namespace) -> None:
     """Add the delivered sessions that are not counted yet to the daily cost table."""
     daily, fields = increments.DailyCosts(job.warehouse, job.card), increments.DAILY_FIELDS
     if options.start_from:
-        daily.start(read_sessions(job.spark, options.start_from, fields))
-    daily.fold_in(read_sessions(job.spark, options.source, fields, schemas.ARRIVALS))
+        daily.start(read_stage(job.spark, options.start_from, fields))
+    daily.fold_in(read_stage(job.spark, options.source, fields))
     job.show(names.DAILY_COSTS, daily.read().orderBy("model", "call_date"))
 
 
 @command(SOURCE, WAREHOUSE)
 def quarantine_calls(job: Context, options: Namespace) -> None:
     """Split a delivery into priced sound calls and rejected calls with a reason."""
-    arrivals = read_sessions(job.spark, options.source, LIGHT_FIELDS, schemas.ARRIVALS)
+    arrivals = read_stage(job.spark, options.source, LIGHT_FIELDS)
     attempts.quarantine_bad_calls(job.warehouse, arrivals, job.rates, job.card)
     rejected = job.warehouse.table(names.QUARANTINE).read()
     job.show("rejected calls", rejected.groupBy("reject_reason").count())

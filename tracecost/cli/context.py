@@ -79,13 +79,15 @@ class Context:
 
     @cached_property
     def rates(self) -> FailureRates:
-        path = self._options.failure_rates
-        return load_failure_rates(self.spark, path) if path else self._folder("--failure-rates").rates
+        if self._options.failure_rates:
+            return load_failure_rates(self.spark, self._options.failure_rates)
+        return self._folder("--failure-rates").rates
 
     @cached_property
     def card(self) -> DataFrame:
-        path = self._options.rate_card
-        return load_rate_card(self.spark, path) if path else self._folder("--rate-card").card
+        if self._options.rate_card:
+            return load_rate_card(self.spark, self._options.rate_card)
+        return self._folder("--rate-card").card
 
     def _folder(self, alternative: str) -> TraceFolder:
         if not self._options.settings:

@@ -4,12 +4,54 @@ from __future__ import annotations
 
 from argparse import Namespace
 
+from pyspark.sql import DataFrame
+
 from tracecost.cli.context import WAREHOUSE, Context, argument, command
 from tracecost.errors import Refused
+from tracecost.estimates import forecast, intervals
+from tracecost.operators import marts
 from tracecost.plans.ingest import register_constraints
 from tracecost.queries.catalog import QUERIES
+from tracecost.reports import spend, tasks, timelines, trends
+from tracecost.sources.files import read_stage
 
 _TABLE = (WAREHOUSE, argument("table", "name of the table"))
+_OUTPUT = argument("--output", "new folder to write the whole result to as Parquet")
+
+# The reports that need nothing but priced attempts.
+ATTEMPT_REPORTS = {
+    function.__name__: function
+    for function in (
+        marts.cost_per_success,
+        marts.cost_anomalies,
+        marts.session_alignment,
+        spend.cost_summary,
+        spend.models_by_cost,
+        spend.top_cost_groups,
+        spend.spend_by_outcome,
+        spend.provider_spend_statement,
+        spend.retry_overhead_by_error,
+        tasks.cost_per_solved_task,
+        tasks.cost_success_frontier,
+        tasks.costliest_tasks,
+        tasks.run_cost_summary,
+        tasks.spend_concentration,
+        timelines.attempt_timeline,
+        timelines.run_spend_curve,
+        trends.anomaly_drivers,
+        trends.calendar_cost_anomalies,
+        trends.mismatch_rate_trend,
+        forecast.daily_spend_forecast,
+        intervals.cost_per_success_intervals,
+    )
+}
+
+
+def _deliver(job: Context, options: Namespace, result: DataFrame) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        job.show(options.name, result)
 
 
 @command()
@@ -22,15 +64,22 @@ def list_queries(job: Context, options: Namespace) -> None:
 @command(
     argument("name", "one of list-queries", choices=QUERIES, metavar="name"),
     argument("data_dir", "folder of trace and settings tables"),
-    argument("--output", "new folder to write the whole result to as Parquet"),
+    _OUTPUT,
 )
 def query(job: Context, options: Namespace) -> None:
     """Run a query on a data folder."""
-    result = QUERIES[options.name](job.spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        job.show(options.name, result)
+    _deliver(job, options, QUERIES[options.name](job.spark, options.data_dir))
+
+
+@command(
+    argument("name", "one of: %(choices)s", choices=ATTEMPT_REPORTS, metavar="name"),
+    argument("attempts", "a stored attempts table, or the output of the price stage"),
+    _OUTPUT,
+)
+def report(job: Context, options: Namespace) -> None:
+    """Run a report on attempts that a job has priced."""
+    attempts = read_stage(job.spark, options.attempts)
+    _deliver(job, options, ATTEMPT_REPORTS[options.name](attempts))
 
 
 @command(*_TABLE)
@@ -71,4 +120,4 @@ def list_unused(job: Context, options: Namespace) -> None:
         print(folder)
 
 
-COMMANDS = (list_queries, query, show, add_constraint, expose, compact, list_unused)
+COMMANDS = (list_queries, query, report, show, add_constraint, expose, compact, list_unused)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,9 +12,14 @@ from pyspark.sql import functions as F
 from tracecost.functions.money import or_zero
 from tracecost.functions.outcomes import CALL_FAILED
 from tracecost.operators.repeats import once
+from tracecost.overlap import together
 from tracecost.sources.storage import materialize
 
-_TASKS_PER_PARTITION = 200_000
+# Tasks within the same tenth of a standard deviation on every axis are fitted as one weighted
+# point. Their number levels off as tasks grow, and so does the cost of the iterations.
+_CELL_WIDTH = 0.1
+_POINTS_PER_PARTITION = 50_000
+_MAX_PARTITIONS = 256
 # Sizes span orders of magnitude, so they are compared on a log scale.
 _AXES = (
     "log1p(calls)",
@@ -43,30 +50,44 @@ def task_usage(calls: DataFrame) -> DataFrame:
     )
 
 
-def task_usage_clusters(calls: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
+def task_usage_clusters(calls: DataFrame, clusters: int = 5, restarts: int = 3) -> DataFrame:
     """`task_usage` with a k-means ``cluster``, numbered from the shortest tasks to the longest."""
     tasks = materialize(task_usage(calls), "task-usage")
     moments = [f"struct(round(avg({axis}), 9), round(stddev_pop({axis}), 9))" for axis in _AXES]
     count, *scales = tasks.selectExpr("count(*)", *moments).first()
-    if not any(deviation for _, deviation in scales):
+    axes = [
+        f"(({axis} - {mean!r}D) / {deviation!r}D)"
+        for axis, (mean, deviation) in zip(_AXES, scales)
+        if deviation
+    ]
+    if not axes:
         return tasks.withColumn("cluster", F.lit(0))
 
-    standardised = [
-        f"({axis} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for axis, (mean, deviation) in zip(_AXES, scales)
+    points = _weighted_points(tasks, axes, count)
+    tries = [
+        KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, weightCol="tasks")
+        for seed in range(restarts)
     ]
-    # Seeding draws rows by position, so a layout that depends only on the data makes it repeatable.
-    points = (
-        tasks.repartition(count // _TASKS_PER_PARTITION + 1, "task_id")
-        .sortWithinPartitions("task_id")
-        .select(array_to_vector(F.array(*map(F.expr, standardised))).alias("features"))
-    )
-    fitted = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    fits = together(calls.sparkSession, *(partial(kmeans.fit, points) for kmeans in tries))
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
 
     distances = ", ".join(
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(standardised, centre))
-        for centre in sorted(centre.tolist() for centre in fitted.clusterCenters())
+        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
+        for centre in sorted(centre.round(9).tolist() for centre in best.clusterCenters())
     )
     return tasks.selectExpr("*", f"array({distances}) AS distances").selectExpr(
         *tasks.columns, "INT(array_position(distances, array_min(distances)) - 1) AS cluster"
     )
+
+
+def _weighted_points(tasks: DataFrame, axes: list[str], count: int) -> DataFrame:
+    cell = [F.expr(f"floor({axis} / {_CELL_WIDTH})") for axis in axes]
+    centroid = f"array({', '.join(f'round(avg({axis}), 9)' for axis in axes)}) AS centroid"
+    # Seeding draws rows by position, so a layout that depends only on the data makes it repeatable.
+    return (
+        tasks.groupBy(*cell)
+        .agg(F.expr(centroid), F.expr("count(*) AS tasks"))
+        .repartition(min(count // _POINTS_PER_PARTITION + 1, _MAX_PARTITIONS), "centroid")
+        .sortWithinPartitions("centroid")
+        .select(array_to_vector(F.col("centroid")).alias("features"), "tasks")
+    )

@@ -51,10 +51,8 @@ def daily_spend_forecast(
     by_model = "OVER (PARTITION BY model)"
     by_weekday = "OVER (PARTITION BY model, dayofweek(forecast_date))"
     average_days = f"try_divide(sum(cost) {by_weekday}, avg(cost) {by_model})"
-    factor = f"""coalesce(
-        ({average_days} + {_WEEKDAY_PRIOR_DAYS}) / (count(cost) {by_weekday} + {_WEEKDAY_PRIOR_DAYS}),
-        1
-    )"""
+    seen, prior = f"count(cost) {by_weekday}", _WEEKDAY_PRIOR_DAYS
+    factor = f"coalesce(({average_days} + {prior}) / ({seen} + {prior}), 1)"
     level = f"try_divide(sum(weight * cost) {by_model}, sum(weight * factor) {by_model})"
     # The fit has seen the days that it is judged on, so their errors are scaled up.
     parameters = "least(history_days / 2, 7)"

@@ -1,57 +1,91 @@
-"""Logistic regression that passes over the large table once to fit and once to score."""
+"""Logistic regression that passes over the large table once to fit, and scores as an expression."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracecost.quality.rules import sql_text
 from tracecost.sources.storage import materialize
 
-# Categories are hashed into this many weights, so no vocabulary is collected or broadcast.
-_HASHED_FEATURES = 4_096
+# The most frequent values of all categories get a weight each; rarer ones are treated as unseen.
+MAX_CATEGORY_VALUES = 256
 _SMALLEST_PROBABILITY = 1e-6
 
 
-def with_fitted_probability(
-    rows: DataFrame,
-    name: str,
-    *,
+@dataclass(frozen=True)
+class LogisticModel:
+    """Log odds as an intercept plus a weight for each term, which is a SQL expression."""
+
+    intercept: float
+    weights: dict[str, float] = field(default_factory=dict)
+
+    def probability(self) -> Column:
+        """A value strictly between 0 and 1 for every row. Null and unseen values add nothing."""
+        terms = [f"{weight!r}D * {term}" for term, weight in self.weights.items()]
+        odds = _balanced_sum([f"{self.intercept!r}D", *terms])
+        low, high = _SMALLEST_PROBABILITY, 1 - _SMALLEST_PROBABILITY
+        return F.expr(f"least(greatest(1 / (1 + exp(-({odds}))), {low}D), {high}D)")
+
+
+def _balanced_sum(terms: Sequence[str]) -> str:
+    """A sum nested as a shallow tree, since Spark plans a long chain of additions recursively."""
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+
+
+def fit_logistic(
+    training: DataFrame,
     label: str,
-    features: Mapping[str, str],
-    train_where: str,
+    *,
+    categories: Sequence[str],
+    numbers: Sequence[str],
     prior_precision: float = 1.0,
-) -> DataFrame:
-    """Add column ``name``: the probability that ``label`` is true, strictly between 0 and 1.
+) -> LogisticModel:
+    """Fit the probability that the boolean column ``label`` is true.
 
-    ``features`` are SQL expressions: text and flags are categories, numbers are slopes, and null
-    or unseen values count for nothing. Keep numbers coarse, because the optimizer iterates over
-    the distinct combinations, each weighted by its rows. ``prior_precision`` pulls the weights of
-    rare categories towards 0.
+    The optimizer iterates over the distinct combinations of the columns, each weighted by its
+    rows, so keep ``numbers`` coarse. ``prior_precision`` pulls poorly supported weights towards 0.
     """
-    inputs = {f"feature_{feature}": F.expr(value) for feature, value in features.items()}
-    described = rows.withColumns(inputs)
-    combinations = described.where(train_where).groupBy(*inputs, F.expr(f"INT({label}) AS label"))
+    columns = [*categories, *numbers, label]
     # In a fixed order the optimizer adds up the same numbers the same way on every run.
-    cells = materialize(combinations.count().sortWithinPartitions(*inputs, "label"), "training")
-    total, positive = cells.selectExpr("sum(count)", "sum(count * label)").first()
+    cells = materialize(training.groupBy(columns).count().sortWithinPartitions(columns), "training")
+    total, positive = cells.selectExpr("sum(count)", f"sum(count * INT({label}))").first()
     if not positive or positive == total:
-        return rows.withColumn(name, F.lit(((positive or 0) + 0.5) / ((total or 0) + 1)))
+        # With one outcome or none there is nothing to learn; half a row of each keeps odds finite.
+        total, positive = total or 0, positive or 0
+        return LogisticModel(math.log((positive + 0.5) / (total - positive + 0.5)))
 
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=[*inputs], outputCol="features")
-    model = LogisticRegression(
+    terms = [f"coalesce(DOUBLE({name}), 0)" for name in numbers] + [
+        f"DOUBLE(STRING({row.category}) <=> {sql_text(row.value)})"
+        for row in _frequent_values(cells, categories)
+    ]
+    features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
+    fitted = LogisticRegression(
+        family="binomial",
         weightCol="count",
         regParam=prior_precision / total,
         standardization=False,
-        family="binomial",
         tol=1e-5,
-    ).fit(hasher.transform(cells))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    bounded = F.least(
-        F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)), F.lit(1 - _SMALLEST_PROBABILITY)
+    ).fit(cells.select(features, F.expr(f"DOUBLE({label}) AS label"), "count"))
+    # Rounding drops the digits that depend on the order in which tasks finish.
+    weights = fitted.coefficients.toArray().round(6).tolist()
+    return LogisticModel(round(fitted.intercept, 6), dict(zip(terms, weights)))
+
+
+def _frequent_values(cells: DataFrame, categories: Sequence[str]) -> list:
+    values = ", ".join(f"'{name}', STRING({name})" for name in categories)
+    return (
+        cells.selectExpr(f"explode(map({values})) AS (category, value)", "count")
+        .where("value IS NOT NULL")
+        .groupBy("category", "value")
+        .agg(F.expr("sum(count) AS count"))
+        .orderBy(F.desc("count"), "category", "value")
+        .take(MAX_CATEGORY_VALUES)
     )
-    return model.transform(hasher.transform(described)).select(*rows.columns, bounded.alias(name))

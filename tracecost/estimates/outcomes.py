@@ -8,19 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecost.estimates.logistic import with_fitted_probability
+from tracecost.estimates.logistic import fit_logistic
 from tracecost.functions.draws import is_holdout
 from tracecost.functions.outcomes import CALL_FAILED, STATUS_OK
 from tracecost.functions.spans import span_value
-from tracecost.operators.running import (
-    drop_copies,
-    in_start_order,
-    place,
-    previous,
-    running_sum,
-    with_running,
-)
-from tracecost.operators.spans import with_instants
+from tracecost.operators.running import in_start_order, place, previous, running_sum
 from tracecost.sources.storage import materialize
 
 EARLY_CALLS = 3
@@ -45,21 +37,16 @@ def call_failure_model(calls: DataFrame) -> DataFrame:
         "tools": "has_tool_definitions",
         "prompt_size": _doublings("input_message_length", 65_536),
     }
-    described = with_instants(calls).selectExpr(
-        "task_id",
+    ordered = in_start_order(
+        calls,
+        ["task_id"],
         "call_id",
-        "start_time",
-        f"{CALL_FAILED} AS failed",
-        *(f"{value} AS {name}" for name, value in request.items()),
+        [f"{CALL_FAILED} AS failed", *(f"{value} AS {name}" for name, value in request.items())],
+        call_no=place(),
+        failures=running_sum("INT(failed)"),
+        previous_failed=previous("failed"),
+        previous_start=previous("start_time"),
     )
-    history = {
-        "call_no": place(),
-        "failures": running_sum("INT(failed)"),
-        "previous_failed": previous("failed"),
-        "previous_start": previous("start_time"),
-    }
-    order = in_start_order("call_id")
-    ordered = with_running(described, ["task_id"], order, history, merge_ties=drop_copies)
 
     # A call that shares its start with the one before it, or has none, cannot have seen it.
     has_history = "previous_start < start_time"
@@ -72,15 +59,15 @@ def call_failure_model(calls: DataFrame) -> DataFrame:
         f"IF({has_history}, previous_failed, NULL) AS after_failure",
         f"IF({has_history}, rint(8 * {earlier_failures}) / 8, NULL) AS failing_share",
     )
-    features = {name: name for name in (*request, "after_failure", "failing_share")}
-    scored = with_fitted_probability(
-        materialize(examples, "call-features"),
-        "failure_probability",
-        label="failed",
-        features=features,
-        train_where="NOT is_holdout",
+    examples = materialize(examples, "call-features")
+    model = fit_logistic(
+        examples.where("NOT is_holdout"),
+        "failed",
+        categories=("harness", "model", "provider", "benchmark", "tools", "after_failure"),
+        numbers=("prompt_size", "failing_share"),
     )
-    return scored.drop(*features)
+    probability = model.probability().alias("failure_probability")
+    return examples.select("call_id", "failed", "is_holdout", probability)
 
 
 def early_task_success_model(sessions: DataFrame) -> DataFrame:
@@ -91,18 +78,23 @@ def early_task_success_model(sessions: DataFrame) -> DataFrame:
         return f"get(array_compact(transform(early, span -> {span_value(field)})), 0)"
 
     failed = f"NOT ({span_value('status_code')} <=> {STATUS_OK})"
-    scored = with_fitted_probability(
-        sessions.withColumns({"early": F.expr(early), "is_holdout": is_holdout("session_id")}),
-        "solve_probability",
-        label="success",
-        features={
-            "harness": "harness",
-            "benchmark": _BENCHMARK,
-            "subset": "benchmark_subset",
-            "model": first_known("model"),
-            "prompt_size": _doublings(first_known("input_tokens"), 8_192),
-            "failures": f"array_size(filter(early, span -> {failed}))",
-        },
-        train_where="NOT is_holdout AND success IS NOT NULL",
+    flagged = sessions.withColumns({"early": F.expr(early), "is_holdout": is_holdout("session_id")})
+    examples = flagged.selectExpr(
+        "session_id",
+        "success",
+        "is_holdout",
+        "harness",
+        "benchmark_subset",
+        f"{_BENCHMARK} AS benchmark",
+        f"{first_known('model')} AS model",
+        f"{_doublings(first_known('input_tokens'), 8_192)} AS prompt_size",
+        f"array_size(filter(early, span -> {failed})) AS failures",
+    )
+    model = fit_logistic(
+        examples.where("NOT is_holdout AND success IS NOT NULL"),
+        "success",
+        categories=("harness", "benchmark", "benchmark_subset", "model"),
+        numbers=("prompt_size", "failures"),
     )
-    return scored.select("session_id", "success", "is_holdout", "solve_probability")
+    probability = model.probability().alias("solve_probability")
+    return examples.select("session_id", "success", "is_holdout", probability)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracecost.functions.draws import is_holdout
 from tracecost.functions.money import known
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.pricing import standard_prices
 from tracecost.operators.repeats import once
 from tracecost.operators.slices import join_null_safe
@@ -16,14 +17,14 @@ MIN_CALLS_PER_LINE = 20
 
 # Tokenizers differ by model, and tool definitions add tokens that the messages do not show.
 _LINE_KEYS = ("model", "has_tool_definitions")
+_LENGTH = "IF(input_message_length > 0, input_message_length, NULL)"
 
 
 def _fit_lines(training: DataFrame) -> DataFrame:
-    """Tokens against characters by least squares: overall, per model, and per model and tool flag."""
-    length = "IF(input_message_length > 0, input_message_length, NULL)"
+    """Tokens against characters by least squares: overall, by model, and by model and tools."""
     line = f"""struct(
-        regr_slope(input_tokens, {length}) AS slope,
-        regr_intercept(input_tokens, {length}) AS intercept,
+        regr_slope(input_tokens, {_LENGTH}) AS slope,
+        regr_intercept(input_tokens, {_LENGTH}) AS intercept,
         avg(input_tokens) AS mean
     ) AS line"""
     depth = " + ".join(f"(1 - grouping({key}))" for key in _LINE_KEYS)
@@ -44,15 +45,15 @@ def impute_missing_usage(calls: DataFrame, card: DataFrame) -> DataFrame:
     columns = ("call_id", tokens, "is_holdout", "input_message_length", *_LINE_KEYS)
     distinct = materialize(once(flagged, *columns), "call-usage")
     training = distinct.where("NOT is_holdout AND input_tokens IS NOT NULL")
-    lines = materialize(_fit_lines(training), "usage-lines", as_lookup=True)
+    lines = materialize(_fit_lines(training), "usage-lines")
 
-    matched = distinct.join(standard_prices(card), "model", "left")
+    matched = distinct.join(standard_prices(broadcast_if_small(card)), "model", "left")
     for depth in (1, 2):
         keys = _LINE_KEYS[:depth]
         level = lines.where(f"depth = {depth}").selectExpr(*keys, f"line AS line_{depth}")
-        matched = join_null_safe(matched, level, keys, "left")
+        matched = join_null_safe(matched, broadcast_if_small(level), keys, "left")
     overall = lines.where("depth = 0").select("line").scalar()
-    on_line = "IF(input_message_length > 0, line.intercept + line.slope * input_message_length, NULL)"
+    on_line = f"line.intercept + line.slope * {_LENGTH}"
     return (
         matched.withColumn("line", F.coalesce("line_2", "line_1", overall))
         .withColumn("predicted", F.expr(f"greatest(coalesce({on_line}, line.mean), 0)"))

@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 COST = "execution_cost_usd"
 USD = "DECIMAL(28, 12)"
+HIGH_UNIT = 2**20
 
 
 def known(number: str) -> str:
@@ -50,17 +51,21 @@ def token_cost(*prices: str, **options: str | bool) -> Column:
     return F.expr(token_cost_sql(*prices, **options))
 
 
-def usd_sum(cost: str = COST, where: str | None = None) -> Column:
-    """Aggregate: the exact decimal sum of row costs, 0 over no rows.
+def picodollar_parts(cost: str) -> tuple[str, str]:
+    """SQL for a cost as two BIGINTs: its multiples of `HIGH_UNIT` picodollars, and the rest.
 
-    One BIGINT of picodollars would overflow at nine million dollars, and a decimal sum is about
-    four times slower. So the multiples of 2**20 and the remainders are summed as two BIGINTs.
+    One BIGINT of picodollars would overflow at nine million dollars, and casting each cost to a
+    decimal makes a sum about four times slower.
     """
-    value = f"IF({where}, {cost}, NULL)" if where else cost
-    picodollars = f"rint(({value}) * 1e12)"
-    high = f"floor({picodollars} / 1048576)"
-    low = f"CAST({picodollars} - {high} * 1048576D AS BIGINT)"
-    total = f"sum({high}) * 0.000001048576 + sum({low}) * 0.000000000001"
+    picodollars = f"rint(({cost}) * 1e12)"
+    high = f"floor({picodollars} / {HIGH_UNIT})"
+    return high, f"CAST({picodollars} - {high} * {HIGH_UNIT}D AS BIGINT)"
+
+
+def usd_sum(cost: str = COST, where: str | None = None) -> Column:
+    """Aggregate: the exact decimal sum of row costs, 0 over no rows."""
+    high, low = picodollar_parts(f"IF({where}, {cost}, NULL)" if where else cost)
+    total = f"sum({high}) * {HIGH_UNIT / 1e12:.12f} + sum({low}) * {1e-12:.12f}"
     return F.expr(f"CAST(coalesce({total}, 0) AS {USD})")
 
 
@@ -70,11 +75,6 @@ def usd_total(subtotal: str, where: str | None = None) -> Column:
     return F.expr(f"CAST(coalesce(sum({value}), 0) AS {USD})")
 
 
-def exact(cost: str = COST) -> str:
-    """SQL for one row's cost as the decimal that `usd_sum` counts it as."""
-    return f"CAST({cost} AS {USD})"
-
-
 def rounded_ratio(total: str, count: str) -> Column:
     """A decimal total over a count, half up to six places; null if the count is 0."""
     return F.expr(f"round(try_divide(CAST({total} AS {USD}), {count}), 6)")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-# Spark's cast checks digits and ranges, but it also takes bare dates, short fields and times without
-# a zone. The pattern pins the layout only, which is nearly twice as fast as checking digits again.
+# Spark's cast checks digits and ranges, but it also takes bare dates, short fields and times
+# without a zone. The pattern pins just the layout, which is faster than checking the digits again.
 _READABLE = r"^(?!0000)....-..-..T..:..:.\d(?:\.\d{1,6}+)?+(?:Z|[+-]..:.\d)\z"
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.functions.outcomes import REAL, SYNTHETIC
+from tracecost.operators.lookups import look_up
 from tracecost.operators.repeats import once
-from tracecost.operators.slices import look_up
+from tracecost.operators.slices import Slices
 from tracecost.operators.spans import with_instants
 
 
@@ -25,8 +26,6 @@ def pair_attempts(attempts: DataFrame, *columns: str) -> DataFrame:
         .groupBy("call_id")
         .agg(F.expr("min(start_time) AS real_start"), F.expr("true AS has_real_call"))
     )
-    distinct_retries = once(retries, "attempt_id", "call_id", *columns)
-    paired = look_up(
-        distinct_retries, real_calls, "call_id", "left", spread_by="attempt_id", like=retries
-    )
+    slices = Slices.plan(retries, ["call_id"], ["attempt_id"])
+    paired = look_up(once(retries, "attempt_id", "call_id", *columns), real_calls, slices, "left")
     return paired.fillna({"has_real_call": False})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tracecost.functions.money import COST, known, token_cost
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.spans import with_instants
 from tracecost.sources.schemas import INPUT_PRICE, OUTPUT_PRICE
 
@@ -30,7 +31,7 @@ def complete_prices(card: DataFrame, *also: str) -> DataFrame:
 
 def join_prices(calls: DataFrame, card: DataFrame, *, keep_unpriced: bool = False) -> DataFrame:
     """Add ``input_price`` and ``output_price``. Calls lacking either are left out or get nulls."""
-    prices = complete_prices(card).withColumnRenamed("model", "priced_model")
+    prices = complete_prices(broadcast_if_small(card)).withColumnRenamed("model", "priced_model")
     how = "left" if keep_unpriced else "inner"
     return calls.join(prices, F.expr("model = priced_model"), how).drop("priced_model")
 
@@ -73,7 +74,7 @@ def price_as_of(calls: DataFrame, card: DataFrame, changes: DataFrame) -> DataFr
 
     The rate card applies before a model's first revision, and where the start is unreadable.
     """
-    periods = price_periods(changes).withColumnsRenamed(
+    periods = price_periods(broadcast_if_small(changes)).withColumnsRenamed(
         {"model": "revised_model", "input_price": "revised_input", "output_price": "revised_output"}
     )
     in_force = F.expr(

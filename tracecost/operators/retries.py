@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracecost.errors import Refused
 from tracecost.functions.draws import Crc32Draws, Draws, XxHashDraws
 from tracecost.functions.outcomes import STATUS_ERROR, SYNTHETIC, outcome_state
 from tracecost.functions.spans import RETRY_ATTEMPT_SUFFIX
 from tracecost.functions.times import shifted
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.pricing import price, with_known_tokens
 from tracecost.operators.spans import with_instants
 from tracecost.settings import FailureRates
@@ -55,14 +57,20 @@ FILE_POLICY = RetryPolicy(Crc32Draws(), delay_real=True, label_failures=False)
 def join_failure_rates(calls: DataFrame, rates: FailureRates) -> DataFrame:
     """Add ``harness_rate`` and ``model_rate``, each null where none is configured."""
     for key, table in (("harness", rates.harnesses), ("model", rates.models)):
-        lookup = table.selectExpr(f"{key} AS rated_key", f"failure_rate AS {key}_rate")
-        calls = calls.join(lookup, F.expr(f"{key} = rated_key"), "left").drop("rated_key")
+        columns = (f"{key} AS rated", f"failure_rate AS {key}_rate")
+        rated = broadcast_if_small(table).selectExpr(*columns)
+        calls = calls.join(rated, F.expr(f"{key} = rated"), "left").drop("rated")
     return calls
 
 
 def raw_relative_risk(rates: FailureRates) -> str:
     """SQL for how many times the mean model's failure rate a row's ``model_rate`` is."""
-    return f"(model_rate / {rates.mean_model_rate!r}D)"
+    mean = rates.mean_model_rate
+    if mean is None:
+        return "DOUBLE(NULL)"
+    if not mean > 0:
+        raise Refused(f"the mean model failure rate must be positive, got {mean}")
+    return f"(model_rate / {mean!r}D)"
 
 
 def clipped(value: str, low: float, high: float) -> str:
@@ -178,4 +186,5 @@ def _as_attempts(copies: DataFrame, rates: FailureRates, policy: RetryPolicy) ->
         "retry_micros": draws.micros("call_id", "duration", choices.retry_duration_seconds),
         "buffer_micros": draws.micros("call_id", "buffer", choices.retry_buffer_seconds),
     }
-    return with_known_tokens(copies).withColumns(spans).withColumns(changes).drop(*spans, *_DECISION)
+    attempts = with_known_tokens(copies).withColumns(spans).withColumns(changes)
+    return attempts.drop(*spans, *_DECISION)

@@ -6,62 +6,76 @@ runs within each slice, and each slice is then corrected by what the slices befo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecost.functions.money import COST, USD, exact
-from tracecost.operators.slices import IS_CUT, SLICE, Slices, join_null_safe, sort_position
+from tracecost.functions.money import COST, HIGH_UNIT, picodollar_parts
+from tracecost.operators.slices import SLICE, Slices, join_null_safe, sort_position
+from tracecost.operators.spans import with_instants
 
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_UP_TO_HERE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_BEFORE_HERE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_THROUGH_TIES = "OVER ({window} RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
 
 @dataclass(frozen=True)
 class Running:
-    """A running value as four SQL templates.
+    """A running value as SQL templates.
 
     ``within`` computes it over a ``{window}`` of rows. ``summary`` condenses a whole slice.
-    ``carry`` folds the ``{summary}`` of earlier slices. ``combine`` merges ``{within}`` and
-    ``{carry}``.
+    ``carry`` folds the ``{summary}`` of earlier slices, and ``no_carry`` stands in for it when
+    nothing is sliced. ``combine`` merges ``{within}`` and ``{carry}``.
     """
 
     within: str
     summary: str
     carry: str
     combine: str
+    no_carry: str = "NULL"
 
 
-def running_sum(value: str) -> Running:
-    """The sum of a non-null value over this row and all before it."""
+def running_sum(value: str, *, with_ties: bool = False) -> Running:
+    """The sum of a non-null value up to this row, or up to the last row that ties with it."""
     return Running(
-        within=f"sum({value}) OVER ({{window}} {_UP_TO_HERE})",
+        within=f"sum({value}) {_THROUGH_TIES if with_ties else _UP_TO_HERE}",
         summary=f"sum({value})",
-        carry=f"sum({{summary}}) OVER ({{window}} {_BEFORE_HERE})",
+        carry=f"sum({{summary}}) {_BEFORE_HERE}",
         combine="{within} + coalesce({carry}, 0)",
     )
 
 
-def running_usd(cost: str = COST) -> Running:
-    """The exact decimal cost of this row and all before it."""
-    # Spark gives up a decimal place when it adds two sums of the greatest precision.
-    combine = f"CAST({{within}} AS {USD}) + CAST(coalesce({{carry}}, 0) AS {USD})"
-    return replace(running_sum(exact(cost)), combine=combine)
-
-
 def place() -> Running:
     """The row's place, from 1."""
     return running_sum("1")
 
 
+def running_usd(cost: str = COST) -> Running:
+    """The cost of this row and all before it: summed exactly, then given as a double."""
+
+    def sums(high: str, low: str, over: str = "") -> str:
+        return f"struct(sum({high}) {over} AS high, sum({low}) {over} AS low)"
+
+    def total(part: str) -> str:
+        return f"({{within}}.{part} + coalesce({{carry}}.{part}, 0))"
+
+    return Running(
+        within=sums(*picodollar_parts(cost), _UP_TO_HERE),
+        summary=sums(*picodollar_parts(cost)),
+        carry=sums("{summary}.high", "{summary}.low", _BEFORE_HERE),
+        combine=f"({total('high')} * {HIGH_UNIT}D + {total('low')}) / 1e12",
+        no_carry="struct(0 AS high, 0 AS low)",
+    )
+
+
 def greatest_before(value: str) -> Running:
     """The greatest value on the rows before this one; null if they have none."""
     return Running(
-        within=f"max({value}) OVER ({{window}} {_BEFORE_HERE})",
+        within=f"max({value}) {_BEFORE_HERE}",
         summary=f"max({value})",
-        carry=f"max({{summary}}) OVER ({{window}} {_BEFORE_HERE})",
+        carry=f"max({{summary}}) {_BEFORE_HERE}",
         combine="greatest({within}, {carry})",
     )
 
@@ -78,64 +92,52 @@ def previous(value: str) -> Running:
     )
 
 
-def in_start_order(tie_break: str) -> list[str]:
-    """The order of calls in time: by start, unreadable starts last, then by an id."""
-    return ["start_time IS NULL", "start_time", tie_break]
-
-
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """The usual way to merge ties: rows with the same id are copies, and count once."""
-    return rows.distinct()
-
-
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, Running],
-    *,
-    merge_ties: Callable[[DataFrame], DataFrame] | None = None,
-    like: DataFrame | None = None,
+    rows: DataFrame, slices: Slices, columns: Mapping[str, Running], *, drop_copies: bool = False
 ) -> DataFrame:
-    """Add running ``columns`` within each key, in ascending ``order``.
+    """Add running ``columns`` within the keys and in the ascending order of ``slices``.
 
-    If rows can tie in that order, ``merge_ties`` must aggregate them into one, grouping by any
-    columns that it does not know. That shares the window's shuffle, unless so many rows tie that
-    they must be thinned out first. ``like`` is a DataFrame that is cheaper to count and sample
-    than ``rows``, such as the same rows before a costly filter.
+    Dropping exact copies first shares the window's shuffle, unless one row has so many copies that
+    they must be thinned out before it.
     """
-    slices = Slices.plan(rows if like is None else like, keys, order)
-    partition = [*keys, SLICE] if slices else list(keys)
-    if slices:
-        rows = slices.assign(rows)
-    if merge_ties:
-        rows = merge_ties(rows if slices and slices.has_hot_ties else rows.repartition(*partition))
-
-    carried = dict.fromkeys(columns, "NULL")
-    if slices:
-        carried = {name: f"{name}_carried" for name in columns}
-        # One row per slice of a hot key, so its size is bounded by MAX_SLICES.
-        carries = F.broadcast(_carries(rows.where(IS_CUT), slices, columns, carried))
+    kept, partition = rows.columns, list(slices.keys)
+    if slices.are_needed:
+        rows, partition = slices.assign(rows), [*partition, SLICE]
+    if drop_copies:
+        rows = (rows if slices.has_hot_ties else rows.repartition(*partition)).distinct()
+    if slices.are_needed:
+        # One row per slice of a hot key, so as bounded in size as the cut points are.
+        carries = F.broadcast(_carries(slices.of_hot_keys(rows), slices, columns))
         rows = join_null_safe(rows, carries, partition, "left")
 
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
-    values = [
-        running.combine.format(within=running.within.format(window=window), carry=carried[name])
-        + f" AS {name}"
-        for name, running in columns.items()
-    ]
-    helpers = [SLICE, IS_CUT, *carried.values()] if slices else []
-    return rows.selectExpr("*", *values).drop(*helpers)
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(slices.order)}"
+    values = []
+    for name, running in columns.items():
+        within = running.within.format(window=window)
+        carry = f"{name}_carried" if slices.are_needed else running.no_carry
+        values.append(f"{running.combine.format(within=within, carry=carry)} AS {name}")
+    return rows.selectExpr(*kept, *values)
 
 
-def _carries(
-    rows: DataFrame, slices: Slices, columns: Mapping[str, Running], names: Mapping[str, str]
-) -> DataFrame:
+def _carries(rows: DataFrame, slices: Slices, columns: Mapping[str, Running]) -> DataFrame:
     """For each slice, what the earlier slices of its key add to each running column."""
     position = sort_position(slices.order)
     window = f"PARTITION BY {', '.join(slices.keys)} ORDER BY {SLICE}"
     summaries, carries = [], []
     for name, running in columns.items():
         summaries.append(F.expr(f"{running.summary.format(position=position)} AS {name}"))
-        carries.append(f"{running.carry.format(summary=name, window=window)} AS {names[name]}")
-    return rows.groupBy(*slices.keys, SLICE).agg(*summaries).selectExpr(*slices.keys, SLICE, *carries)
+        carries.append(f"{running.carry.format(summary=name, window=window)} AS {name}_carried")
+    summarised = rows.groupBy(*slices.keys, SLICE).agg(*summaries)
+    return summarised.selectExpr(*slices.keys, SLICE, *carries)
+
+
+def in_start_order(
+    calls: DataFrame, keys: Sequence[str], row_id: str, columns: Sequence[str], **running: Running
+) -> DataFrame:
+    """Each key's distinct calls or attempts, with the given columns and running values.
+
+    They are ordered by start, unreadable starts last, and then by ``row_id``.
+    """
+    narrow = with_instants(calls).selectExpr(*keys, row_id, "start_time", *columns)
+    slices = Slices.plan(narrow, keys, ["start_time IS NULL", "start_time", row_id])
+    return with_running(narrow, slices, running, drop_copies=True)

@@ -7,7 +7,7 @@ balance, never results. Where no key is hot there are none, and plans keep their
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE = "slice_no"
-IS_CUT = "key_is_cut"
 
-# Keys with fewer rows than this setting are never split.
+# Keys with fewer rows than this setting are not split.
 MIN_SLICE_ROWS_SETTING = "spark.tracecost.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 # Slices grow once there would be more of them than this, which bounds the sample, the cut points
@@ -40,30 +39,41 @@ def sort_position(order: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class Slices:
-    """The cut points of the hot keys: one row per key with a sorted array ``cuts``.
+    """How rows are grouped and ordered, and where their hot keys are cut.
 
-    ``has_hot_ties`` says that many rows share one position in the order, where no cut parts them.
+    ``cut_points`` has one row per hot key with a sorted array ``cuts``; it is None if no key is
+    hot. ``has_hot_ties`` says that many rows share one position, where no cut can part them.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cut_points: DataFrame
-    most_cuts: int
-    has_hot_ties: bool
+    cut_points: DataFrame | None = None
+    most_cuts: int = 0
+    has_hot_ties: bool = False
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
-        """Find cut points with a count and a sample of ``rows``; None if no key needs any."""
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+    ) -> Slices:
+        """Find cut points with a count and a sample of ``rows``.
+
+        If the rows to slice are costly to make, pass their source and the step that ``derive``s
+        them, which is then applied to the sample only.
+        """
         spark = rows.sparkSession
         total = rows.count()
         least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(least, total / MAX_SLICES)
         if total <= 2 * slice_rows:
-            return None
+            return cls(keys, order)
 
         step = min(_SAMPLES_PER_SLICE, int(slice_rows))
         found = (
-            rows.sample(fraction=step / slice_rows, seed=0)
+            derive(rows.sample(fraction=step / slice_rows, seed=0))
             .groupBy(*keys)
             .agg(F.expr(f"sort_array(collect_list({sort_position(order)})) AS sampled"))
             .where(f"size(sampled) >= {step}")
@@ -76,7 +86,7 @@ class Slices:
             .toArrow()
         )
         if found.num_rows == 0:
-            return None
+            return cls(keys, order)
         return cls(
             keys,
             order,
@@ -85,12 +95,15 @@ class Slices:
             has_hot_ties=pc.any(found["tied"]).as_py(),
         )
 
+    @property
+    def are_needed(self) -> bool:
+        return self.cut_points is not None
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice, the number of its key's cut points at or before it."""
         placed = join_null_safe(rows, self.cut_points, self.keys, "left").selectExpr(
             "*",
-            f"{sort_position(self.order)} AS sort_position",
-            f"cuts IS NOT NULL AS {IS_CUT}",
+            f"IF(cuts IS NULL, NULL, {sort_position(self.order)}) AS sort_position",
             f"0 AS {SLICE}",
         )
         # A binary search, one projection per bit, which compiles into the scan's generated code.
@@ -100,29 +113,13 @@ class Slices:
             placed = placed.withColumn(SLICE, F.expr(step))
         return placed.drop("cuts", "sort_position")
 
+    def of_hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is cut. Spark moves this filter down to the scan."""
+        return join_null_safe(rows, self.cut_points.select(*self.keys), self.keys, "semi")
+
     def replicate(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every slice of its key."""
         counts = self.cut_points.selectExpr(*self.keys, "size(cuts) AS last_slice")
         every_slice = F.expr("explode(sequence(0, coalesce(last_slice, 0)))")
         joined = join_null_safe(rows, counts, self.keys, "left")
         return joined.withColumn(SLICE, every_slice).drop("last_slice")
-
-
-def look_up(
-    rows: DataFrame,
-    values: DataFrame,
-    key: str,
-    how: str,
-    *,
-    spread_by: str,
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Join rows to ``values``, which has one row per key, spreading hot keys over many tasks.
-
-    ``spread_by`` is a column that varies within a key. ``like`` is a cheaper DataFrame to sample
-    in place of ``rows``, such as the same rows before a shuffle.
-    """
-    slices = Slices.plan(rows if like is None else like, [key], [spread_by])
-    if slices is None:
-        return rows.join(values, key, how)
-    return slices.assign(rows).join(slices.replicate(values), [key, SLICE], how).drop(SLICE, IS_CUT)

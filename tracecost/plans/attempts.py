@@ -19,7 +19,7 @@ from tracecost.operators.retries import (
     synthetic_retries,
 )
 from tracecost.operators.spans import BOTH_MODEL_NAMES, LIGHT_FIELDS, extract_calls, flatten_spans
-from tracecost.plans.overlap import together
+from tracecost.overlap import together
 from tracecost.quality.coverage import require_coverage
 from tracecost.quality.retries import TIMING_RULES
 from tracecost.quality.rules import not_null, require_row_count, require_rules

@@ -18,7 +18,7 @@ from tracecost.operators.pricing import price, with_known_tokens
 from tracecost.operators.retries import FILE_POLICY, RetryPolicy, inject_retries
 from tracecost.operators.spans import LIGHT_FIELDS, extract_calls
 from tracecost.operators.subtotals import side_by_side
-from tracecost.plans.overlap import together
+from tracecost.overlap import together
 from tracecost.quality.costs import COST_RULES
 from tracecost.quality.coverage import require_coverage
 from tracecost.quality.retries import TIMING_RULES
@@ -37,18 +37,19 @@ _MIN_ROWS_PER_RANGE = 10_000
 
 @dataclass(frozen=True)
 class StageResult:
-    """A stage's rows as written, and reports on them that are computed when they are shown."""
+    """A stage's new Parquet folder, its rows, and reports that are computed when shown."""
 
+    folder: str
     rows: DataFrame
     reports: Mapping[str, DataFrame]
 
 
-def _write_shards(rows: DataFrame, source: str, target: str) -> DataFrame:
+def _write_shards(rows: DataFrame, source: str, target: str) -> tuple[str, DataFrame]:
     spark = rows.sparkSession
     table = Table(spark, target)
-    built_from = {_BUILT_FROM: Table(spark, source).current().number}
-    table.replace(table.stage(rows, split_by="shard"), progress=built_from)
-    return table.read()
+    staged = table.stage(rows, split_by="shard")
+    table.replace(staged, progress={_BUILT_FROM: Table(spark, source).current().number})
+    return f"{table.location}/{staged.folder}", staged.rows
 
 
 def _in_file_order(attempts: DataFrame, about_rows: int) -> DataFrame:
@@ -65,11 +66,10 @@ def _in_file_order(attempts: DataFrame, about_rows: int) -> DataFrame:
 def flatten_shards(spark: SparkSession, source: str, target: str) -> StageResult:
     """Turn nested session shards into light call files without payloads."""
     sessions = read_stage(spark, source, LIGHT_FIELDS)
-    calls = _write_shards(extract_calls(sessions, keep=["shard"]), source, target)
-    counts = side_by_side(
-        sessions.selectExpr("shard", "1 AS sessions"), calls.selectExpr("shard", "1 AS calls"), "shard"
-    )
-    return StageResult(calls, {"sessions and calls by shard": counts.orderBy("shard")})
+    folder, calls = _write_shards(extract_calls(sessions, keep=["shard"]), source, target)
+    each_session = sessions.selectExpr("shard", "1 AS sessions")
+    counts = side_by_side(each_session, calls.selectExpr("shard", "1 AS calls"), "shard")
+    return StageResult(folder, calls, {"sessions and calls by shard": counts.orderBy("shard")})
 
 
 def inject_shards(
@@ -92,28 +92,28 @@ def inject_shards(
     if times_as_text:
         times = ("start_time", "end_time", "original_start_time")
         attempts = attempts.withColumns({name: iso_text(name) for name in times})
-    written = _write_shards(attempts, source, target)
+    folder, written = _write_shards(attempts, source, target)
     reports = {
         "retries by shard": calibration.injection_summary(written, rates).orderBy("shard"),
         "drift by harness": calibration.drift_by_harness(written, rates).orderBy("harness"),
         "drift by model": calibration.drift_by_model(written, rates).orderBy("model"),
         "retry timing": count_violations(written, TIMING_RULES),
     }
-    return StageResult(written, reports)
+    return StageResult(folder, written, reports)
 
 
 def price_shards(spark: SparkSession, source: str, target: str, card: DataFrame) -> StageResult:
     """Add the cost to every real and synthetic attempt, giving the final files."""
     attempts = read_stage(spark, source)
     require_coverage(attempts, card=card)
-    written = _write_shards(price(with_known_tokens(attempts), card), source, target)
+    folder, written = _write_shards(price(with_known_tokens(attempts), card), source, target)
     reports = {
         "cost by shard": as_doubles(spend.cost_by(written, "shard")).orderBy("shard"),
         "cost by model": spend.models_by_cost(written),
         "total and synthetic share": spend.cost_summary(written),
         "cost validity": count_violations(written, COST_RULES),
     }
-    return StageResult(written, reports)
+    return StageResult(folder, written, reports)
 
 
 def run_file_stages(

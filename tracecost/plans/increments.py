@@ -10,7 +10,12 @@ from tracecost.functions.money import COST, as_doubles, ratio, usd_sum, usd_tota
 from tracecost.functions.outcomes import CALL_OK
 from tracecost.operators.pricing import price
 from tracecost.operators.repeats import DELIVERY_ORDER, first_per_key, last_per_key
-from tracecost.operators.spans import extract_calls, flatten_keeping_sessions, with_call_date
+from tracecost.operators.spans import (
+    extract_calls,
+    flatten_keeping_sessions,
+    flatten_spans,
+    with_call_date,
+)
 from tracecost.quality.rules import obeys, sql_text
 from tracecost.sources.tables import Table, Warehouse
 
@@ -31,7 +36,8 @@ def merge_new_calls(table: Table, arrivals: DataFrame) -> None:
     """Insert the first delivery of each call id that the table lacks. Stored rows never change."""
     order = [*DELIVERY_ORDER, "span_index"]
     calls = extract_calls(arrivals, keep=order).where("call_id IS NOT NULL")
-    stored_ids = table.read_or_empty(calls.select("call_id").schema)
+    ids = flatten_spans(arrivals, ["call_id"]).select("call_id")
+    stored_ids = table.rows_with(ids, ids.schema)
     table.append(first_per_key(calls, "call_id", order).join(stored_ids, "call_id", "anti"))
 
 
@@ -45,7 +51,7 @@ def upsert_sessions(table: Table, arrivals: DataFrame) -> DataFrame:
     rules = {"session_id_not_null": "session_id IS NOT NULL", **table.current().constraints}
     latest = last_per_key(arrivals.where(obeys(rules)), "session_id")
     state = latest.selectExpr("session_id", *DELIVERY_ORDER, "'' AS row_state").schema
-    stored = table.read_or_empty(state).selectExpr(
+    stored = table.rows_with(arrivals.select("session_id"), state).selectExpr(
         "session_id",
         f"struct({', '.join(DELIVERY_ORDER)}) AS stored_delivery",
         "coalesce(row_state, 'replaced') AS row_state",
@@ -86,7 +92,8 @@ class DailyCosts:
     def fold_in(self, arrivals: DataFrame) -> None:
         """Count the first delivery of each unseen session, rewriting only the days it adds to."""
         fold = self._ledger.current().progress.get(_FOLD, 0) + 1
-        counted = self._ledger.read_or_empty(arrivals.select("session_id").schema)
+        ids = arrivals.select("session_id")
+        counted = self._ledger.rows_with(ids, ids.schema)
         first = first_per_key(arrivals.where("session_id IS NOT NULL"), "session_id")
         unseen = first.join(counted, "session_id", "anti")
         self._ledger.append(self._contributions(unseen, fold), progress={_FOLD: fold})

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tracecost import names
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.slices import join_null_safe
 from tracecost.quality.rules import count_violations, require_row_count, require_rules
 from tracecost.quality.sessions import session_constraints, violations_by_shard
@@ -72,7 +73,7 @@ def guarded_append(table: Table, arrivals: DataFrame) -> DataFrame:
     Returns one row per shard: its rows, those that break each constraint, and ``accepted``.
     """
     verdicts = violations_by_shard(arrivals, table.current().constraints)
-    verdicts = materialize(verdicts, "shard-verdicts", as_lookup=True)
-    accepted = verdicts.where("accepted").select("shard")
+    verdicts = materialize(verdicts, "shard-verdicts")
+    accepted = broadcast_if_small(verdicts).where("accepted").select("shard")
     table.append(join_null_safe(arrivals, accepted, ["shard"], "semi"))
     return verdicts

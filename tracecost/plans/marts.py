@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from tracecost import names
 from tracecost.functions.outcomes import outcome_state
 from tracecost.operators import marts
 from tracecost.operators.pricing import price
-from tracecost.plans.overlap import together
+from tracecost.overlap import together
 from tracecost.quality.coverage import describe_gaps
 from tracecost.quality.marts import check_marts
+from tracecost.sources.frames import small_frame
 from tracecost.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,18 +41,39 @@ ANALYST_COLUMNS = (
 
 
 def price_for_marts(attempts: DataFrame, card: DataFrame) -> DataFrame:
-    """Unpriced attempts with their cost and outcome, warning of models left out for no price."""
+    """Unpriced attempts with their cost and outcome, without those whose model lacks a price."""
+    return price(attempts, card).withColumn("outcome_state", outcome_state())
+
+
+def _warn_of_unpriced(attempts: DataFrame, card: DataFrame) -> None:
     gaps = describe_gaps(attempts, card=card)
     if gaps:
         log.warning("left out for lack of a price: %s", gaps)
-    return price(attempts, card).withColumn("outcome_state", outcome_state())
 
 
-def store_mart(warehouse: Warehouse, name: str, attempts: DataFrame) -> DataFrame:
-    """Rebuild one of `MARTS`, replacing its rows and schema, and return it as stored."""
-    table = warehouse.table(name)
-    table.replace(MARTS[name](attempts))
-    return table.read()
+def store_marts(
+    warehouse: Warehouse,
+    attempts: DataFrame,
+    *,
+    card: DataFrame | None = None,
+    only: Sequence[str] = tuple(MARTS),
+) -> dict[str, DataFrame]:
+    """Rebuild marts, replacing their rows and schema, and return them by name as stored.
+
+    Give a ``card`` if the attempts are not priced yet. Models that it lacks are left out of the
+    cost marts with a warning; the reconciliation uses no cost and counts their sessions too.
+    """
+    priced = attempts if card is None else price_for_marts(attempts, card)
+
+    def store(name: str) -> None:
+        rows = attempts if name == names.RECONCILIATION_MART else priced
+        warehouse.table(name).replace(MARTS[name](rows))
+
+    steps = [partial(store, name) for name in only]
+    if card is not None:
+        steps.append(partial(_warn_of_unpriced, attempts, card))
+    together(warehouse.spark, *steps)
+    return {name: warehouse.table(name).read() for name in only}
 
 
 def build_and_test_marts(
@@ -60,23 +83,19 @@ def build_and_test_marts(
     card: DataFrame | None = None,
     expected_sessions: int | None = None,
 ) -> DataFrame:
-    """Rebuild the three marts and return the results of all their assertions.
+    """`store_marts`, then run all assertions on the stored tables and return their results.
 
-    Give a ``card`` if the attempts are not priced yet. ``expected_sessions`` defaults to the
-    distinct tasks of the attempts. Pass the results to `require_passed` to fail the run on them.
+    ``expected_sessions`` defaults to the distinct tasks of the attempts. Failures are logged;
+    pass the results to `require_passed` to stop on them.
     """
-    priced = attempts if card is None else price_for_marts(attempts, card)
-    # Reconciliation uses no cost, so it also counts the sessions of unpriced models.
-    inputs = {**dict.fromkeys(MARTS, priced), names.RECONCILIATION_MART: attempts}
-
-    def count_sessions() -> int:
-        if expected_sessions is None:
-            return attempts.select("task_id").distinct().count()
-        return expected_sessions
-
-    builds = [partial(store_mart, warehouse, name, rows) for name, rows in inputs.items()]
-    *stored, sessions = together(warehouse.spark, *builds, count_sessions)
-    return check_marts(dict(zip(inputs, stored)), sessions)
+    stored = store_marts(warehouse, attempts, card=card)
+    if expected_sessions is None:
+        expected_sessions = attempts.select("task_id").distinct().count()
+    checks = check_marts(stored, expected_sessions)
+    results = checks.collect()
+    for failed in (row for row in results if not row.passed):
+        log.error("%s: %d rows fail %s", failed.mart, failed.failing_rows, failed.assertion)
+    return small_frame(warehouse.spark, (row.asDict() for row in results), checks.schema)
 
 
 def publish_analyst_view(attempts: Table, view_name: str) -> None:

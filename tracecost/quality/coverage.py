@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.errors import Refused
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.pricing import HAS_BOTH_PRICES, standard_prices
 from tracecost.settings import FailureRates
 
@@ -30,15 +31,15 @@ _BOTH_KEYS = "stack(2, 'harness', harness, 'model', model) AS (kind, key_value)"
 
 def _with_rate_state(keys: DataFrame, rates: FailureRates) -> DataFrame:
     for kind, table in (("harness", rates.harnesses), ("model", rates.models)):
-        rated = table.where("failure_rate IS NOT NULL").select(kind)
+        rated = broadcast_if_small(table).where("failure_rate IS NOT NULL").select(kind)
         keys = keys.join(rated, F.expr(f"kind = '{kind}' AND key_value = {kind}"), "left")
     has_rate = "harness IS NOT NULL OR model IS NOT NULL AS has_rate"
     return keys.selectExpr("* EXCEPT (harness, model)", has_rate)
 
 
 def _with_price_state(keys: DataFrame, card: DataFrame) -> DataFrame:
-    entries = keys.join(standard_prices(card), F.expr("key_value = model"), "left")
-    return entries.selectExpr(
+    prices = standard_prices(broadcast_if_small(card))
+    return keys.join(prices, F.expr("key_value = model"), "left").selectExpr(
         *keys.columns,
         f"""CASE
             WHEN kind = 'harness' THEN NULL

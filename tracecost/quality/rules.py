@@ -54,7 +54,7 @@ def count_violations(
 def require_rules(rows: DataFrame, rules: Mapping[str, str], subject: str) -> int:
     """Count the rows, and refuse them if any breaks a rule, saying how many break which."""
     results = count_violations(rows, rules).collect()
-    broken = [f"{row.violating_rows} rows break {row.rule}" for row in results if row.violating_rows]
+    broken = [f"{count} rows break {rule}" for _, rule, _, count in results if count]
     if broken:
         raise Refused(f"{subject}: {', '.join(broken)}")
     return results[0].checked_rows

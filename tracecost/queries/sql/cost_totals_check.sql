@@ -4,7 +4,8 @@ WITH grains AS (
     UNION ALL
     SELECT 'model', count(DISTINCT model), count(*), sum(pico) FROM priced_attempts
     UNION ALL
-    SELECT 'model_harness', count(DISTINCT (model, harness)), count(*), sum(pico) FROM priced_attempts
+    SELECT 'model_harness', count(DISTINCT (model, harness)), count(*), sum(pico)
+    FROM priced_attempts
     UNION ALL
     SELECT 'task', count(DISTINCT task_id), count(*), sum(pico) FROM priced_attempts
     UNION ALL

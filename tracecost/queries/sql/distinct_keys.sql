@@ -1,4 +1,5 @@
-SELECT 'harness' AS kind, harness AS key_value, count(*) AS calls, count(DISTINCT task_id) AS sessions
+SELECT
+    'harness' AS kind, harness AS key_value, count(*) AS calls, count(DISTINCT task_id) AS sessions
 FROM call_attempts
 GROUP BY harness
 UNION ALL

@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY task_id ORDER BY started NULLS LAST, call_id) AS call_no,
-        row_number() OVER (PARTITION BY task_id, ok ORDER BY started NULLS LAST, call_id) AS kind_no,
+        row_number() OVER (PARTITION BY task_id, ok ORDER BY started NULLS LAST, call_id)
+            AS kind_no,
         count(*) OVER (PARTITION BY task_id) AS task_calls
     FROM distinct_calls
 )

@@ -2,7 +2,7 @@ WITH usage AS (
     SELECT max(model) AS model, max(agent_cost) AS c, sum(billed_in) / 1e6 AS x,
         sum(billed_out) / 1e6 AS y
     FROM session_calls
-    WHERE agent_cost > 0 AND NOT isnan(agent_cost)
+    WHERE agent_cost > 0 AND agent_cost::VARCHAR <> 'nan'
     GROUP BY task_id
     HAVING count(DISTINCT model) = 1 AND count(model) = count(*)
 ),

@@ -12,7 +12,9 @@ SELECT
 FROM (
     SELECT *,
         unnest(['session_id_not_null', 'run_id_not_null', 'harness_known_value']) AS constraint_name
-    FROM (VALUES ('agent_sessions', 'sessions'), ('session_arrivals', 'arrivals')) t (table_name, tag)
+    FROM (VALUES
+        ('agent_sessions', 'sessions'), ('session_arrivals', 'arrivals')
+    ) t (table_name, tag)
 )
 LEFT JOIN sized_sessions ON source = tag
 GROUP BY table_name, constraint_name

@@ -1,4 +1,5 @@
 -- The steps that the definitions in this folder share. Money is counted in whole picodollars.
+-- NaN is told by its text, because DuckDB can answer isnan from Parquet statistics, which omit it.
 WITH all_sessions AS (
     SELECT 'sessions' AS source, * FROM agent_sessions
     UNION ALL BY NAME
@@ -70,8 +71,8 @@ described_rows AS (
         status_code IS NOT DISTINCT FROM 1 AS ok,
         ok AND is_synthetic_retry IS NOT TRUE AS succeeded,
         CASE WHEN succeeded THEN 'SUCCESS' ELSE 'FAILED' END AS outcome_state,
-        CASE WHEN NOT isnan(input_tokens) THEN input_tokens END AS tokens_in,
-        CASE WHEN NOT isnan(output_tokens) THEN output_tokens END AS tokens_out,
+        CASE WHEN input_tokens::VARCHAR <> 'nan' THEN input_tokens END AS tokens_in,
+        CASE WHEN output_tokens::VARCHAR <> 'nan' THEN output_tokens END AS tokens_out,
         coalesce(tokens_in, 0)::HUGEINT AS billed_in,
         coalesce(tokens_out, 0)::HUGEINT AS billed_out,
         billed_in * round(p.input_token_price_per_million * 1e6)::HUGEINT AS input_pico,
@@ -108,7 +109,7 @@ revisions AS (
 ),
 
 -- The keyed draws. DuckDB has neither CRC-32 nor XXH64, so both are spelt out from their
--- specifications; XXH64 for ids shorter than 32 bytes. A 64-bit rotation is a shift modulo 2^64 - 1.
+-- specifications; XXH64 for ids under 32 bytes. A 64-bit rotation is a shift modulo 2^64 - 1.
 id_bytes AS (
     SELECT
         call_id,
@@ -241,7 +242,9 @@ daily_baselines AS (
         coalesce(days_in_window >= 3 AND micro_stddev > 0
             AND abs(micro_per_success - micro_mean) > 2 * micro_stddev, false) AS is_anomaly
     FROM daily_costs
-    WINDOW earlier AS (PARTITION BY model ORDER BY call_date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY model ORDER BY call_date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING
+    )
 ),
 aligned_sessions AS (
     SELECT
@@ -250,7 +253,7 @@ aligned_sessions AS (
         max(success) AS session_success,
         count(*) AS total_calls,
         count(*) FILTER (ok) AS successful_calls,
-        coalesce((session_success AND bool_and(ok)) OR (NOT session_success AND NOT bool_or(ok)), false)
+        ((session_success AND bool_and(ok)) OR (NOT session_success AND NOT bool_or(ok))) IS TRUE
             AS fully_aligned
     FROM attempts
     WHERE NOT is_synthetic_retry

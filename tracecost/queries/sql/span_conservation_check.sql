@@ -8,7 +8,9 @@ WITH nested AS (
     FROM arrivals
     GROUP BY shard
 ),
-flat AS (SELECT shard, count(*) AS n, count(DISTINCT call_id) AS ids FROM arrival_calls GROUP BY shard)
+flat AS (
+    SELECT shard, count(*) AS n, count(DISTINCT call_id) AS ids FROM arrival_calls GROUP BY shard
+)
 SELECT
     nested.*, coalesce(n, 0) AS call_rows, coalesce(ids, 0) AS distinct_call_ids,
     call_rows + null_spans = nested.listed_spans AS conserved

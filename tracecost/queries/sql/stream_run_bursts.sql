@@ -5,7 +5,8 @@ WITH gaps AS (
     WHERE pico IS NOT NULL AND run_id IS NOT NULL AND started IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY run_id ORDER BY started) AS burst
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY run_id ORDER BY started)
+        AS burst
     FROM gaps
 )
 SELECT

@@ -10,7 +10,8 @@ WITH parsed AS (
     WHERE pico IS NOT NULL
 )
 SELECT
-    harness, tool_name, count(tool_name) AS tool_uses, count(DISTINCT (task_id, span_index)) AS calls,
+    harness, tool_name, count(tool_name) AS tool_uses,
+    count(DISTINCT (task_id, span_index)) AS calls,
     fsum(pico / 1e12 / greatest(len(tools), 1)) AS attributed_cost_usd
 FROM (SELECT *, unnest(if(len(tools) > 0, tools, [NULL])) AS tool_name FROM parsed)
 GROUP BY harness, tool_name

@@ -15,7 +15,9 @@ from tracecost.streaming import attempts, bursts, monitors, sessions
 from tracecost.streaming.landing import Landing
 
 
-def _set_up(spark: SparkSession, data_dir: str, table: str) -> tuple[TraceFolder, Landing, Warehouse]:
+def _set_up(
+    spark: SparkSession, data_dir: str, table: str
+) -> tuple[TraceFolder, Landing, Warehouse]:
     data, warehouse = TraceFolder(spark, data_dir), scratch_warehouse(spark)
     return data, Landing(spark, data.path(table), f"{warehouse.root}/_progress"), warehouse
 

@@ -22,6 +22,9 @@ from tracecost.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# Holds the catalog entries of trial runs, apart from real ones. It can be dropped at any time.
+SCRATCH_DATABASE = "tracecost_scratch"
+
 
 def _constrained_sessions(data: TraceFolder) -> Table:
     """A table of the accepted sessions whose constraints bind all further writes."""
@@ -89,25 +92,26 @@ def quarantine_bad_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_mart(data: TraceFolder, name: str, card: DataFrame | None = None) -> DataFrame:
+    warehouse = scratch_warehouse(data.spark)
+    return marts.store_marts(warehouse, data.attempts(), card=card, only=[name])[name]
+
+
 def cost_per_success_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what one successful call costs for each model and harness."""
     data = TraceFolder(spark, data_dir)
-    priced = marts.price_for_marts(data.attempts(), data.card)
-    return marts.store_mart(scratch_warehouse(spark), names.COST_MART, priced)
+    return _stored_mart(data, names.COST_MART, data.card)
 
 
 def cost_anomalies_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each model's daily cost per success with its baseline, and list it in date order."""
     data = TraceFolder(spark, data_dir)
-    priced = marts.price_for_marts(data.attempts(), data.card)
-    stored = marts.store_mart(scratch_warehouse(spark), names.ANOMALY_MART, priced)
-    return stored.orderBy("model", "call_date")
+    return _stored_mart(data, names.ANOMALY_MART, data.card).orderBy("model", "call_date")
 
 
 def success_reconciliation_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how often a task's outcome disagrees with the outcomes of its real calls."""
-    rows = TraceFolder(spark, data_dir).attempts()
-    return marts.store_mart(scratch_warehouse(spark), names.RECONCILIATION_MART, rows)
+    return _stored_mart(TraceFolder(spark, data_dir), names.RECONCILIATION_MART)
 
 
 def build_and_test_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the priced attempts, and read them through the analysts' restricted view."""
     data, table = TraceFolder(spark, data_dir), scratch_warehouse(spark).table(names.ATTEMPTS)
     table.replace(marts.price_for_marts(data.attempts(), data.card))
-    view_name = f"analyst_view_{unique_name()}"
+    view_name = f"{SCRATCH_DATABASE}.analyst_view_{unique_name()}"
     marts.publish_analyst_view(table, view_name)
     return spark.table(view_name)
 

@@ -36,26 +36,26 @@ def _real_and_synthetic(attempts: DataFrame, *keys: str) -> DataFrame:
 def injection_summary(attempts: DataFrame, rates: FailureRates) -> DataFrame:
     """Retries per real call for each shard, and on the row with a null shard for all of them."""
     counts = with_subtotals(_real_and_synthetic(attempts, "shard"), ["shard"])
-    return counts.selectExpr(
-        "* EXCEPT (depth)",
-        "coalesce(try_divide(synthetic_rows, real_rows), 0) AS injection_rate",
-        f"{rates.mean_model_rate!r}D AS mean_model_rate",
-    )
+    rate = F.expr("coalesce(try_divide(synthetic_rows, real_rows), 0) AS injection_rate")
+    mean = F.lit(rates.mean_model_rate).cast("double").alias("mean_model_rate")
+    return counts.drop("depth").select("*", rate, mean)
 
 
 def _drift(attempts: DataFrame, rates: FailureRates, *keys: str) -> DataFrame:
     pairs = with_probability(_real_and_synthetic(attempts, "harness", "model"), rates).where(_RATED)
+    expected_retries = "sum(real_rows * injection_probability)"
+    threshold = rates.calibration.drift_warning_threshold
     return (
         pairs.groupBy(*map(F.expr, keys))
         .agg(
             F.expr("sum(real_rows) AS real_rows"),
             F.expr("sum(synthetic_rows) AS synthetic_rows"),
             ratio("sum(synthetic_rows)", "sum(real_rows)").alias("actual_rate"),
-            ratio("sum(real_rows * injection_probability)", "sum(real_rows)").alias("expected_rate"),
+            ratio(expected_retries, "sum(real_rows)").alias("expected_rate"),
         )
         .where("real_rows > 0")
         .selectExpr("*", "actual_rate - expected_rate AS drift")
-        .selectExpr("*", f"abs(drift) > {rates.calibration.drift_warning_threshold}D AS is_drifting")
+        .selectExpr("*", f"abs(drift) > {threshold}D AS is_drifting")
     )
 
 
@@ -65,9 +65,10 @@ def drift_by_harness(attempts: DataFrame, rates: FailureRates) -> DataFrame:
 
 
 def drift_by_model(attempts: DataFrame, rates: FailureRates) -> DataFrame:
-    """Each model's achieved retry rate against the expected one, and whether its risk was clipped."""
+    """Each model's achieved against its expected retry rate, and if its risk was clipped."""
     raw = raw_relative_risk(rates)
-    risks = (f"{raw} AS raw_relative_risk", "relative_risk", f"relative_risk <> {raw} AS was_clipped")
+    was_clipped = f"relative_risk <> {raw} AS was_clipped"
+    risks = (f"{raw} AS raw_relative_risk", "relative_risk", was_clipped)
     return _drift(attempts, rates, "model", "model_rate", *risks)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracecost.functions.money import COST, as_doubles, known, or_zero, ratio, token_cost, usd_sum
 from tracecost.functions.spans import span_value, sum_over_spans
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.pricing import (
     complete_prices,
     join_prices,
@@ -51,7 +52,9 @@ def long_context_pricing(
 ) -> DataFrame:
     """Each pair's spend at flat prices, and with long prompts at the long-context prices."""
     prices = complete_prices(
-        card, f"{known(LONG_INPUT_PRICE)} AS long_input", f"{known(LONG_OUTPUT_PRICE)} AS long_output"
+        broadcast_if_small(card),
+        f"{known(LONG_INPUT_PRICE)} AS long_input",
+        f"{known(LONG_OUTPUT_PRICE)} AS long_output",
     )
     is_long = f"{or_zero('input_tokens')} > {threshold:d}"
     tiers = (

@@ -1,4 +1,4 @@
-"""Spend per task and per run. A task that uses two models counts under each, with its rows there."""
+"""Spend per task and per run. A task that uses two models is split between them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracecost.functions.money import as_doubles, ratio, usd_sum, usd_total
 from tracecost.functions.outcomes import SOLVED, SYNTHETIC
 from tracecost.operators.running import place, with_running
+from tracecost.operators.slices import Slices
 from tracecost.operators.spans import with_instants
 from tracecost.sources.storage import materialize
 
@@ -103,7 +104,8 @@ def spend_concentration(attempts: DataFrame, bands: int = 100) -> DataFrame:
     """
     costs = attempts.groupBy("task_id").agg(usd_sum().alias("cost"), F.expr("0 AS ranking"))
     tasks = materialize(costs, "task-costs")
-    ranked = with_running(tasks, ["ranking"], ["-cost", "task_id"], {"place": place()})
+    slices = Slices.plan(tasks, ["ranking"], ["-cost", "task_id"])
+    ranked = with_running(tasks, slices, {"place": place()})
     band = f"INT({bands:d} * (place - 1) DIV {max(tasks.count(), 1)}L + 1) AS band"
     totals = ranked.groupBy("ranking", F.expr(band)).agg(
         F.expr("count(*) AS tasks"),

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from tracecost.functions.money import COST, as_doubles, known, or_zero, usd_sum, usd_total
 from tracecost.functions.outcomes import CALL_FAILED, SOLVED, SYNTHETIC, outcome_state
 from tracecost.functions.times import MICROS_PER_SECOND, micros_between, utc_date
+from tracecost.operators.repeats import once
 from tracecost.operators.running import (
-    Running,
-    drop_copies,
     greatest_before,
     in_start_order,
     place,
@@ -24,22 +23,16 @@ from tracecost.operators.running import (
     running_usd,
     with_running,
 )
-from tracecost.operators.spans import dated_calls, with_instants
+from tracecost.operators.slices import Slices
+from tracecost.operators.spans import dated_calls
 
 CALL_LIMITS = (5, 10, 25, 50, 100)
-
-
-def _follow(
-    rows: DataFrame, keys: Sequence[str], row_id: str, columns: Sequence[str], **running: Running
-) -> DataFrame:
-    """Each key's distinct rows in start order, with the given columns and running values."""
-    narrow = with_instants(rows).selectExpr(*keys, row_id, "start_time", *columns)
-    return with_running(narrow, keys, in_start_order(row_id), running, merge_ties=drop_copies)
+_LOADS = ("in_flight", "calls_per_minute", "tokens_per_minute")
 
 
 def attempt_timeline(attempts: DataFrame) -> DataFrame:
     """Each task's attempts in time order, with the wait since the previous one ended."""
-    ordered = _follow(
+    ordered = in_start_order(
         attempts.withColumn("outcome_state", outcome_state()),
         ["task_id"],
         "attempt_id",
@@ -61,21 +54,20 @@ def attempt_timeline(attempts: DataFrame) -> DataFrame:
 
 def run_spend_curve(attempts: DataFrame) -> DataFrame:
     """The running total of each run's spend, attempt by attempt."""
-    placed = dated_calls(attempts.where("run_id IS NOT NULL"))
-    curve = with_running(
-        placed.select("run_id", "attempt_id", "start_time", COST),
-        ["run_id"],
-        ["start_time", "attempt_id"],
-        {"attempt_no": place(), "running_cost_usd": running_usd()},
-        merge_ties=drop_copies,
-        like=with_instants(attempts),
-    )
-    return as_doubles(curve.selectExpr("run_id", "attempt_no", "* EXCEPT (run_id, attempt_no)"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        in_runs = dated_calls(rows.where("run_id IS NOT NULL"))
+        return in_runs.select("run_id", "attempt_id", "start_time", COST)
+
+    slices = Slices.plan(attempts, ["run_id"], ["start_time", "attempt_id"], placed)
+    running = {"attempt_no": place(), "running_cost_usd": running_usd()}
+    curve = with_running(placed(attempts), slices, running, drop_copies=True)
+    return curve.selectExpr("run_id", "attempt_no", "* EXCEPT (run_id, attempt_no)")
 
 
 def call_limit_tradeoff(calls: DataFrame, limits: Sequence[int] = CALL_LIMITS) -> DataFrame:
     """What a limit on calls per task would have saved, and the solved tasks it would have cut."""
-    numbered = _follow(
+    numbered = in_start_order(
         calls, ["task_id", "harness"], "call_id", [f"{SOLVED} AS solved", COST], call_no=place()
     )
     savings = [usd_sum(where=f"call_no > {limit:d}") for limit in limits]
@@ -105,7 +97,7 @@ def failure_streaks(calls: DataFrame) -> DataFrame:
 
     Pass unpriced calls too, with a null cost, or the stretches around them would be wrong.
     """
-    numbered = _follow(
+    numbered = in_start_order(
         calls,
         ["task_id"],
         "call_id",
@@ -134,7 +126,7 @@ def failure_streaks(calls: DataFrame) -> DataFrame:
 
 def context_growth(calls: DataFrame) -> DataFrame:
     """How prompt size and cost per call grow as each harness gets deeper into a task."""
-    numbered = _follow(
+    numbered = in_start_order(
         calls,
         ["task_id", "harness"],
         "call_id",
@@ -152,7 +144,7 @@ def context_growth(calls: DataFrame) -> DataFrame:
 
 def session_wall_clock(calls: DataFrame) -> DataFrame:
     """Each task's reported duration beside the time its calls cover and the time any call ran."""
-    ordered = _follow(
+    ordered = in_start_order(
         calls,
         ["task_id"],
         "call_id",
@@ -163,7 +155,8 @@ def session_wall_clock(calls: DataFrame) -> DataFrame:
         covered_until=greatest_before("timed_end"),
     )
     # A call adds to the busy time only what reaches past the ends of all earlier calls.
-    newly_busy = micros_between("least(greatest(start_time, covered_until), timed_end)", "timed_end")
+    uncovered_from = "least(greatest(start_time, covered_until), timed_end)"
+    newly_busy = micros_between(uncovered_from, "timed_end")
     first_start = "min(IF(timed_end IS NULL, NULL, start_time))"
     tasks = ordered.groupBy("task_id").agg(
         F.expr("count(*) AS calls"),
@@ -177,41 +170,40 @@ def session_wall_clock(calls: DataFrame) -> DataFrame:
     return tasks.withColumn("coverage_share", F.expr(share))
 
 
-def provider_load_peaks(calls: DataFrame) -> DataFrame:
-    """Each provider's daily peaks of calls in flight, calls per minute and tokens per minute.
-
-    A call raises the loads when it starts, and lowers them when it ends or is a minute old. So the
-    loads are running sums over three events per call, and calls are never compared pairwise.
-    """
-    spans = dated_calls(calls).selectExpr(
+def _load_changes(calls: DataFrame) -> DataFrame:
+    """Three rows per distinct call: when it starts, when it ends, and when it is a minute old."""
+    spans = once(
+        dated_calls(calls),
         "provider",
         "call_id",
         "unix_micros(start_time) AS starts",
         "unix_micros(greatest(start_time, end_time)) AS ends",
         f"{or_zero('input_tokens')} + {or_zero('output_tokens')} AS tokens",
     )
-    changes = ("started", "in_flight", "recent_calls", "recent_tokens")
-    events = spans.selectExpr(
+    return spans.selectExpr(
         "provider",
-        "call_id",
         f"""stack(3,
             starts, 1, 1, 1, tokens,
             ends, 0, -1, 0, 0D,
             starts + {60 * MICROS_PER_SECOND}, 0, 0, -1, -tokens
-        ) AS (moment, {', '.join(changes)})""",
+        ) AS (moment, started, {', '.join(_LOADS)})""",
     )
 
-    def sum_each_moment(rows: DataFrame) -> DataFrame:
-        moments = drop_copies(rows).groupBy(rows.drop("call_id", *changes).columns)
-        return moments.agg(*(F.expr(f"sum({name}) AS {name}") for name in changes))
 
-    peaks = {
-        "peak_in_flight": running_sum("in_flight"),
-        "peak_calls_per_minute": running_sum("recent_calls"),
-        "peak_tokens_per_minute": running_sum("recent_tokens"),
-    }
+def provider_load_peaks(calls: DataFrame) -> DataFrame:
+    """Each provider's daily peaks of calls in flight, calls per minute and tokens per minute.
+
+    The loads are running sums of their changes, so calls are never compared pairwise.
+    """
+    slices = Slices.plan(calls, ["provider"], ["moment"], _load_changes)
+    # Without a hot provider, one shuffle can serve both dropping copies and the running sums.
+    changes = _load_changes(calls if slices.are_needed else calls.repartition("provider"))
+    if slices.has_hot_ties:
+        sums = (F.expr(f"sum({name}) AS {name}") for name in ("started", *_LOADS))
+        changes = changes.groupBy("provider", "moment").agg(*sums)
+    peaks = {f"peak_{load}": running_sum(load, with_ties=True) for load in _LOADS}
     return (
-        with_running(events, ["provider"], ["moment"], peaks, merge_ties=sum_each_moment)
+        with_running(changes, slices, peaks)
         .where("started > 0")
         .groupBy("provider", F.expr(f"{utc_date('timestamp_micros(moment)')} AS call_date"))
         .agg(F.expr("sum(started) AS calls"), *(F.expr(f"max({name}) AS {name}") for name in peaks))

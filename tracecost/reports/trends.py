@@ -16,7 +16,7 @@ LATE_AFTER_SECONDS = 86_400
 
 
 def calendar_cost_anomalies(attempts: DataFrame) -> DataFrame:
-    """Unusual daily cost per success against the seven calendar days before, empty days included."""
+    """Unusual daily cost per success against the calendar week before, empty days included."""
     next_date = "lead(call_date) OVER (PARTITION BY model ORDER BY call_date)"
     calendar = (
         marts.daily_totals(attempts)

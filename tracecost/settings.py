@@ -43,13 +43,10 @@ class FailureRates:
     fixed_mean: float | None = None
 
     @cached_property
-    def mean_model_rate(self) -> float:
-        """The unweighted mean over all configured models, used in the data or not."""
-        mean = self.fixed_mean
-        if mean is None:
-            # Averaged as decimals, so the order of the rows cannot change the last digit.
-            exact_mean = "CAST(avg(CAST(failure_rate AS DECIMAL(24, 20))) AS DOUBLE)"
-            mean = self.models.selectExpr(exact_mean).first()[0]
-        if mean is None or not mean > 0:
-            raise Refused(f"the mean model failure rate must be positive, got {mean}")
-        return mean
+    def mean_model_rate(self) -> float | None:
+        """The unweighted mean over all configured models, used or not; None without any."""
+        if self.fixed_mean is not None:
+            return self.fixed_mean
+        # Averaged as decimals, so the order of the rows cannot change the last digit.
+        exact_mean = "DOUBLE(avg(CAST(failure_rate AS DECIMAL(24, 20))))"
+        return self.models.selectExpr(exact_mean).first()[0]

@@ -12,7 +12,6 @@ from tracecost.operators.spans import flatten_spans
 from tracecost.settings import FailureRates
 from tracecost.sources import schemas
 from tracecost.sources.files import read_sessions
-from tracecost.sources.storage import broadcast_if_small
 
 SESSIONS = "agent_sessions"
 ARRIVALS = "session_arrivals"
@@ -48,11 +47,11 @@ class TraceFolder:
 
     def calls(self) -> DataFrame:
         """Flat real calls, before retries are added."""
-        return self.spark.read.schema(schemas.CALLS).parquet(self.path(CALLS))
+        return self._read(CALLS, schemas.CALLS)
 
     def attempts(self) -> DataFrame:
         """Real and synthetic attempts, not yet priced."""
-        return self.spark.read.schema(schemas.ATTEMPTS).parquet(self.path(ATTEMPTS))
+        return self._read(ATTEMPTS, schemas.ATTEMPTS)
 
     def priced_calls(self) -> DataFrame:
         """The calls whose model has both standard prices, with their cost."""
@@ -65,18 +64,17 @@ class TraceFolder:
     @cached_property
     def rates(self) -> FailureRates:
         return FailureRates(
-            self._settings("harness_rates", schemas.HARNESS_RATES),
-            self._settings("model_rates", schemas.MODEL_RATES),
+            self._read("harness_rates", schemas.HARNESS_RATES),
+            self._read("model_rates", schemas.MODEL_RATES),
         )
 
     @cached_property
     def card(self) -> DataFrame:
-        return self._settings("model_prices", schemas.RATE_CARD)
+        return self._read("model_prices", schemas.RATE_CARD)
 
     @cached_property
     def price_changes(self) -> DataFrame:
-        return self._settings("price_changes", schemas.PRICE_CHANGES)
+        return self._read("price_changes", schemas.PRICE_CHANGES)
 
-    def _settings(self, table: str, schema: StructType) -> DataFrame:
-        path = self.path(table)
-        return broadcast_if_small(self.spark.read.schema(schema).parquet(path), path)
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(table))

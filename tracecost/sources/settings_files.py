@@ -1,4 +1,4 @@
-"""Failure rates, calibration and the rate card from YAML files. See ``examples/`` for the layout."""
+"""Failure rates, calibration and the rate card from YAML files like those in ``examples/``."""
 
 from __future__ import annotations
 

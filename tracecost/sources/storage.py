@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
 class Location:
@@ -27,7 +26,7 @@ class Location:
         return self._files.isFile(self._path)
 
     def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+        return self._files.getFileStatus(self._path).getLen()
 
     def matches(self) -> Iterator[str]:
         """The files and folders that this path matches as a pattern, last name first."""
@@ -74,18 +73,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.uri()
 
 
-def broadcast_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Mark rows read from ``path`` for broadcasting if its files are small; else joins shuffle."""
-    is_small = Location(rows.sparkSession, path).size_in_bytes() <= MAX_BROADCAST_BYTES
-    return rows.hint("broadcast") if is_small else rows
-
-
-def materialize(rows: DataFrame, label: str, *, as_lookup: bool = False) -> DataFrame:
-    """Compute rows once into shared scratch space, where losing an executor cannot lose them.
-
-    With ``as_lookup`` the result is broadcast in joins if it turns out to be small.
-    """
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into shared scratch space, where losing an executor cannot lose them."""
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return broadcast_if_small(stored, path) if as_lookup else stored
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

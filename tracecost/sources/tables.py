@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracecost.errors import Refused
+from tracecost.operators.lookups import key_filter
 from tracecost.quality.rules import require_rules, sql_text
 from tracecost.sources.frames import empty_frame
 from tracecost.sources.schemas import widen
@@ -88,6 +89,12 @@ class Table:
         """The current rows in the given schema; none if the table was never written."""
         return self._scan(self.current().paths, schema)
 
+    def rows_with(self, keys: DataFrame, schema: StructType) -> DataFrame:
+        """The part of `read_or_empty` whose key is among ``keys``."""
+        paths = self.current().paths
+        rows = self._scan(paths, schema)
+        return rows.join(key_filter(keys), keys.columns, "semi") if paths else rows
+
     def stage(self, rows: DataFrame, *, split_by: str | None = None) -> Staged:
         """Write rows aside, to check or reuse them before they are published.
 
@@ -147,7 +154,7 @@ class Table:
         before = self.current()
         staged = self._checked(rows, before.constraints)
         outgoing = (staged.rows if replacing is None else replacing).select(*key)
-        kept = self._paths_without(before, outgoing) if before.paths else []
+        kept = self._paths_without(before, key_filter(outgoing)) if before.paths else []
         self._extend(before, staged, kept, progress)
 
     def reset(self, progress: Progress) -> None:
@@ -161,7 +168,7 @@ class Table:
         self._publish(before, paths=[staged.folder])
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and failed runs, which may go once no job is using the table."""
+        """Folders of older versions and failed runs, which may go once no job uses the table."""
         used = {f"{self.location}/{path.split('/')[0]}" for path in self.current().paths}
         written = Location(self.spark, f"{self.location}/data-*").matches()
         return [folder for folder in written if folder not in used]

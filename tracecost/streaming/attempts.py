@@ -12,12 +12,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecost.functions.money import COST, USD
+from tracecost.functions.money import COST
 from tracecost.functions.outcomes import REAL, SYNTHETIC
 from tracecost.functions.times import MICROS_PER_SECOND, micros_between
+from tracecost.operators.lookups import sharing_key
 from tracecost.operators.pricing import price
 from tracecost.operators.running import place, running_usd, with_running
-from tracecost.operators.slices import look_up
+from tracecost.operators.slices import Slices
 from tracecost.operators.spans import dated_calls
 from tracecost.settings import Calibration
 from tracecost.sources import schemas
@@ -40,7 +41,7 @@ def _follow_new_attempts(
     result: Table,
     update: Callable[[DataFrame, DataFrame, Progress], None],
 ) -> None:
-    """For each batch, call ``update(new attempts, known attempts, progress)`` to publish ``result``."""
+    """Have ``update(new attempts, known attempts, progress)`` publish each batch's result."""
 
     def apply(batch: Batch) -> None:
         if batch.is_in(ledger):
@@ -59,12 +60,13 @@ def _follow_new_attempts(
 
 
 def budget_crossings(attempts: DataFrame, budget_usd: float) -> DataFrame:
-    """For each task of distinct, dated, priced attempts, the first that takes it over the budget."""
+    """Of distinct, dated, priced attempts, each task's first that takes it over the budget."""
+    slices = Slices.plan(attempts, ["task_id"], ["start_time", "attempt_id"])
     running = {"attempt_no": place(), "spent_usd": running_usd()}
     first = "min(struct(attempt_no, attempt_id, start_time, spent_usd)) AS crossing"
     return (
-        with_running(attempts, ["task_id"], ["start_time", "attempt_id"], running)
-        .where(f"spent_usd > CAST({budget_usd} AS {USD})")
+        with_running(attempts, slices, running)
+        .where(f"spent_usd > {budget_usd}D")
         .groupBy("task_id")
         .agg(F.expr(first))
         .selectExpr(
@@ -72,7 +74,7 @@ def budget_crossings(attempts: DataFrame, budget_usd: float) -> DataFrame:
             "crossing.attempt_id",
             "crossing.attempt_no",
             "crossing.start_time AS crossed_at",
-            "DOUBLE(crossing.spent_usd) AS spent_usd",
+            "crossing.spent_usd",
         )
     )
 
@@ -83,10 +85,10 @@ def budget_alerts_stream(
     """Keep one alert per task that went over budget. A late attempt can move or withdraw it."""
 
     def recheck_tasks(new: DataFrame, known: DataFrame, progress: Progress) -> None:
-        tasks = new.select("task_id").distinct()
-        earlier = look_up(known, tasks, "task_id", "semi", spread_by="attempt_id")
-        crossings = budget_crossings(new.unionByName(earlier), budget_usd)
-        alerts.upsert(crossings, ["task_id"], replacing=tasks, progress=progress)
+        if ledger.exists():
+            known = sharing_key(known, new, "task_id", spread_by="attempt_id")
+        crossings = budget_crossings(new.unionByName(known), budget_usd)
+        alerts.upsert(crossings, ["task_id"], replacing=new, progress=progress)
 
     priced = dated_calls(price(landing.read(schemas.ATTEMPTS), card))
     attempts = priced.select("attempt_id", "task_id", "start_time", "call_date", COST)
@@ -137,7 +139,8 @@ def retry_pairing_stream(
     longest_lead = calibration.retry_duration_seconds[1] + calibration.retry_buffer_seconds[1]
 
     def append_pairs(new: DataFrame, known: DataFrame, progress: Progress) -> None:
-        known = _near(known, new, margin_days=int(longest_lead // 86_400) + 1)
+        if ledger.exists():
+            known = _near(known, new, margin_days=int(longest_lead // 86_400) + 1)
         all_real = new.unionByName(known).where(REAL)
         of_new_retries = pair_in_time(new.where(SYNTHETIC), all_real, longest_lead)
         of_known_retries = pair_in_time(known.where(SYNTHETIC), new.where(REAL), longest_lead)

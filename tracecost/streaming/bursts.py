@@ -17,7 +17,7 @@ from tracecost.operators.pricing import price
 from tracecost.operators.spans import dated_calls
 from tracecost.sources import schemas
 from tracecost.sources.tables import Table
-from tracecost.streaming.landing import Batch, Landing
+from tracecost.streaming.landing import Batch, Landing, cached
 
 GAP_SECONDS = 30 * 60
 
@@ -38,7 +38,8 @@ def activity_cells(calls: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFram
 def merge_bursts(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Unite a run's cells and bursts that overlap or lie no more than the gap apart."""
     in_order = "PARTITION BY run_id ORDER BY first_start"
-    active_until = f"max(last_start) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    active_until = f"max(last_start) OVER ({earlier})"
     opens = f"{micros_between(active_until, 'first_start')} > {gap_seconds * MICROS_PER_SECOND}"
     return (
         pieces.withColumn("opens", F.expr(opens))
@@ -61,12 +62,9 @@ def run_bursts_stream(landing: Landing, table: Table, card: DataFrame) -> None:
     def merge(batch: Batch) -> None:
         if batch.is_in(table):
             return
-        cells = activity_cells(batch.rows).persist()
-        try:
-            stored = table.read_or_empty(cells.schema).join(cells, "run_id", "semi")
+        with cached(activity_cells(batch.rows)) as cells:
+            stored = table.rows_with(cells.select("run_id"), cells.schema)
             table.upsert(merge_bursts(stored.union(cells)), ["run_id"], progress=batch.progress)
-        finally:
-            cells.unpersist()
 
     calls = dated_calls(price(landing.read(schemas.CALLS).where("run_id IS NOT NULL"), card))
     landing.drain(calls.select("run_id", "start_time", "status_code", "execution_cost_usd"), merge)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tracecost.errors import Refused
 from tracecost.sources.storage import Location
 from tracecost.sources.tables import Table
 
@@ -16,6 +19,15 @@ from tracecost.sources.tables import Table
 _NEVER_TOO_OLD = "36500d"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a batch for several uses. What a lost executor held is read from files again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows of one micro-batch, and the mark that a table gets when it takes them in.
@@ -58,16 +70,30 @@ class Landing:
         folder, slash, name = self.source.rpartition("/")
         return reader.parquet(f"{folder}{slash}{{{name}}}")
 
-    def drain(self, stream: DataFrame, apply: Callable[[Batch], None], mode: str = "append") -> None:
-        """Pass ``apply`` the batches of all files not seen yet, then stop."""
+    def drain(
+        self, stream: DataFrame, apply: Callable[[Batch], None], mode: str = "append"
+    ) -> None:
+        """Pass ``apply`` the batches of all files not seen yet, then stop.
+
+        If ``apply`` refuses a batch, the stream stops with that refusal and offers it again later.
+        """
+        refusals = []
 
         def apply_batch(rows: DataFrame, number: int) -> None:
             metadata = json.loads(Location(self.spark, f"{self.checkpoint}/metadata").read_text())
-            apply(Batch(rows, metadata["id"], number))
+            try:
+                apply(Batch(rows, metadata["id"], number))
+            except Refused as refusal:
+                refusals.append(refusal)
+                raise
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch)
         query = writer.trigger(availableNow=True).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if refusals:
+                raise refusals[0] from None
+            raise
         finally:
             query.stop()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.functions.outcomes import CALL_FAILED
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.marts import daily_cost_per_success
 from tracecost.operators.pricing import price
 from tracecost.operators.spans import dated_calls
@@ -39,7 +40,7 @@ def failure_windows(
     )
     # Compared as decimals, so an hour exactly on the limit is not an alert.
     limit = f"CAST(failure_rate AS DECIMAL(16, 14)) + CAST({margin} AS DECIMAL(16, 14))"
-    return windows.join(rates.models, "model", "left").selectExpr(
+    return windows.join(broadcast_if_small(rates.models), "model", "left").selectExpr(
         "model",
         "window.start AS window_start",
         "calls",

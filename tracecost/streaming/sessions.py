@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import dataclasses
+import functools
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tracecost.errors import Refused
 from tracecost.functions.money import COST
 from tracecost.operators.repeats import DELIVERY_ORDER, first_per_key
 from tracecost.operators.retries import TABLE_POLICY, RetryPolicy, priced_attempts
@@ -18,24 +20,47 @@ from tracecost.sources import schemas
 from tracecost.sources.files import read_raw
 from tracecost.sources.storage import unique_name
 from tracecost.sources.tables import Table
-from tracecost.streaming.landing import Batch, Landing
+from tracecost.streaming.landing import Batch, Landing, cached
 
 _GENERATION = "generation"
 
 
-def _landed_schema(landing: Landing) -> StructType:
+def _with_landed_columns(known: StructType, landing: Landing) -> StructType:
     try:
-        return read_raw(landing.spark, landing.source).schema
+        return schemas.widen(known, read_raw(landing.spark, landing.source).schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return StructType()
+        return known
+
+
+def _append_landed(landing: Landing, table: Table, schema: StructType) -> StructType:
+    """Stream in the unseen files, and return the schema that they turned out to need.
+
+    If that is wider than ``schema``, a file with new columns landed while the stream started. The
+    stream then stops before its first write, which would have dropped those columns.
+    """
+    needed = functools.cache(lambda: _with_landed_columns(schema, landing))
+
+    def append(batch: Batch) -> None:
+        if needed() != schema:
+            raise Refused("a file with new columns has just landed")
+        if not batch.is_in(table):
+            table.append(batch.rows, progress=batch.progress)
+
+    try:
+        landing.drain(landing.read(schema), append)
+    except Refused:
+        if needed() == schema:
+            raise
+        return needed()
+    return schema
 
 
 def ingest_stream(landing: Landing, table: Table, *, full_refresh: bool = False) -> int:
     """Append each landed file once, unchanged, and return the table's row count.
 
-    The table remembers the schema, and columns that newer files bring widen it when a run starts.
+    The table remembers the schema, and columns that newer files bring widen it.
     ``full_refresh`` first gives up rows, schema and progress in one step: the table names the
     generation of the checkpoint that belongs to it, so the two cannot get out of step.
     """
@@ -45,13 +70,9 @@ def ingest_stream(landing: Landing, table: Table, *, full_refresh: bool = False)
     generation = version.progress.get(_GENERATION, "initial")
     landing = dataclasses.replace(landing, checkpoint=f"{landing.checkpoint}/{generation}")
 
-    def append(batch: Batch) -> None:
-        if not batch.is_in(table):
-            table.append(batch.rows, progress=batch.progress)
-
-    schema = schemas.widen(version.schema, _landed_schema(landing))
-    if schema.names:
-        landing.drain(landing.read(schema), append)
+    used, schema = StructType(), _with_landed_columns(version.schema, landing)
+    while schema != used:
+        used, schema = schema, _append_landed(landing, table, schema)
     return table.read_or_empty(schema).count()
 
 
@@ -64,14 +85,12 @@ def unique_sessions_stream(landing: Landing, table: Table) -> None:
     delivery = f"struct({', '.join(DELIVERY_ORDER)})"
 
     def keep_first(batch: Batch) -> None:
-        stored = table.read_or_empty(schemas.ARRIVALS)
-        earlier = (
-            first_per_key(batch.rows, "session_id")
-            .join(stored.selectExpr("session_id", f"{delivery} AS stored"), "session_id", "left")
-            .where(f"stored IS NULL OR {delivery} < stored")
-            .drop("stored")
-        )
-        table.upsert(earlier, ["session_id"])
+        with cached(first_per_key(batch.rows, "session_id")) as firsts:
+            stored = table.rows_with(firsts.select("session_id"), schemas.ARRIVALS)
+            stored = stored.selectExpr("session_id", f"{delivery} AS stored")
+            compared = firsts.join(stored, "session_id", "left")
+            earlier = compared.where(f"stored IS NULL OR {delivery} < stored").drop("stored")
+            table.upsert(earlier, ["session_id"])
 
     landing.drain(landing.read(schemas.ARRIVALS).where("session_id IS NOT NULL"), keep_first)
 
@@ -91,8 +110,7 @@ def attempts_stream(
 
     def split(batch: Batch) -> None:
         # Both tables are fed from the flat calls, so that the payloads are read once.
-        calls = batch.rows.persist()
-        try:
+        with cached(batch.rows) as calls:
             usable = calls.where(ACCEPTED).drop("reject_reason")
             outputs = (
                 (attempts, priced_attempts(usable, rates, card, policy)),
@@ -101,8 +119,6 @@ def attempts_stream(
             for table, rows in outputs:
                 if not batch.is_in(table):
                     table.append(rows, progress=batch.progress)
-        finally:
-            calls.unpersist()
 
     keep = ("arrival_id", "span_index", *BOTH_MODEL_NAMES)
     calls = extract_calls(landing.read(schemas.ARRIVALS), keep=keep)
