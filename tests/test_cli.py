@@ -54,6 +54,7 @@ def test_building_a_warehouse_step_by_step(run, spark):
     run("check-grain {out}/sessions --expected-rows 1")
     run("publish-view {out} finance.spend")
     run("expose {out} cost_per_success_mart finance.cost_per_success")
+    run("check-totals table:finance.spend table:finance.cost_per_success")
     mart = spark.table("finance.cost_per_success")
     assert spark.table("finance.spend").count() == mart.first().total_calls
 

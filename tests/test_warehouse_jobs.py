@@ -158,12 +158,13 @@ def test_the_analyst_view_is_current_and_hides_other_columns(spark, warehouse, c
         spark.sql("SELECT input_tokens FROM reporting.spend")
 
 
-def test_a_delivered_file_is_appended_whole_or_not_at_all(spark, warehouse, source, rates):
+def test_a_delivered_file_is_appended_whole_and_once_or_not_at_all(spark, warehouse, source, rates):
     ingest_sessions(warehouse, source("good", SOUND), rates.harnesses)
     clean = [arrival(1, "", [span("a"), None], shard="clean"), arrival(2, "s1", shard="clean")]
     spoilt = [arrival(3, "s3", shard="spoilt"), arrival(4, None, harness=None, shard="spoilt")]
     table = warehouse.table(names.SESSIONS)
-    verdicts = guarded_append(table, arrivals_frame(spark, clean + spoilt))
+    for _ in range(2):
+        verdicts = guarded_append(table, arrivals_frame(spark, clean + spoilt))
     assert rows_of(verdicts) == [("clean", 2, 0, 0, 0, True), ("spoilt", 2, 1, 0, 1, False)]
     appended = table.read().where("arrival_id IS NOT NULL").select(schemas.ARRIVALS.names)
     assert_same_rows(appended, arrivals_frame(spark, clean))

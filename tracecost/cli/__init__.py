@@ -7,6 +7,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tracecost.cli import batch, checks, inspection, streams
 from tracecost.cli.context import Context, add_command
 from tracecost.errors import Refused
@@ -27,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tracecost").setLevel(logging.INFO)
     try:
         options.run(Context(options), options)
-    except (Refused, FileNotFoundError) as failure:
+    except (Refused, FileNotFoundError, AnalysisException) as failure:
         print(f"failed: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -54,7 +54,7 @@ def daily_spend_forecast(
     seen, prior = f"count(cost) {by_weekday}", _WEEKDAY_PRIOR_DAYS
     factor = f"coalesce(({average_days} + {prior}) / ({seen} + {prior}), 1)"
     level = f"try_divide(sum(weight * cost) {by_model}, sum(weight * factor) {by_model})"
-    # The fit has seen the days that it is judged on, so their errors are scaled up.
+    # The fit has seen the days that it is measured on, so their errors are scaled up.
     parameters = "least(history_days / 2, 7)"
     variance = f"""sum(weight * pow(cost - expected, 2)) {by_model} / sum(weight) {by_model}
         * (history_days + {parameters}) / (history_days - {parameters})"""

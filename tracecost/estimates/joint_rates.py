@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracecost.reports.calibration import failures_by_pair
 from tracecost.sources.storage import materialize
 
-TOLERANCE = 1e-13
+TOLERANCE = 1e-12
 MAX_SWEEPS = 1_000_000
 
 # Half a failure in one call is added to each pair, so that no rate is fitted as 0.

@@ -25,7 +25,7 @@ from tracecost.quality.retries import TIMING_RULES
 from tracecost.quality.rules import count_violations, not_null, require_rules
 from tracecost.reports import calibration, spend
 from tracecost.settings import FailureRates
-from tracecost.sources.files import read_stage
+from tracecost.sources.files import read_stage, stage_version
 from tracecost.sources.tables import Table
 
 # Each stage's folder below the output of `run_file_stages`, in running order.
@@ -48,7 +48,7 @@ def _write_shards(rows: DataFrame, source: str, target: str) -> tuple[str, DataF
     spark = rows.sparkSession
     table = Table(spark, target)
     staged = table.stage(rows, split_by="shard")
-    table.replace(staged, progress={_BUILT_FROM: Table(spark, source).current().number})
+    table.replace(staged, progress={_BUILT_FROM: stage_version(spark, source)})
     return f"{table.location}/{staged.folder}", staged.rows
 
 
@@ -147,4 +147,4 @@ def run_file_stages(
 
 def _is_up_to_date(spark: SparkSession, source: str, target: str) -> bool:
     built_from = Table(spark, target).current().progress.get(_BUILT_FROM)
-    return built_from == Table(spark, source).current().number
+    return built_from == stage_version(spark, source)

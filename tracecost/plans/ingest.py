@@ -71,9 +71,14 @@ def guarded_append(table: Table, arrivals: DataFrame) -> DataFrame:
     """Append the shards in which every row obeys the table's constraints, in one write.
 
     Returns one row per shard: its rows, those that break each constraint, and ``accepted``.
+    Deliveries whose ``arrival_id`` is stored already are skipped, so a rerun adds nothing.
     """
     verdicts = violations_by_shard(arrivals, table.current().constraints)
     verdicts = materialize(verdicts, "shard-verdicts")
     accepted = broadcast_if_small(verdicts).where("accepted").select("shard")
-    table.append(join_null_safe(arrivals, accepted, ["shard"], "semi"))
+    rows = join_null_safe(arrivals, accepted, ["shard"], "semi")
+    if "arrival_id" in set(arrivals.columns) & set(table.current().schema.names):
+        ids = arrivals.select("arrival_id")
+        rows = rows.join(table.rows_with(ids, ids.schema), "arrival_id", "anti")
+    table.append(rows)
     return verdicts

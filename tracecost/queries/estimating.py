@@ -47,7 +47,7 @@ def call_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_task_success_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's probability of being solved, judged after three calls."""
+    """Each session's probability of being solved, as seen after three calls."""
     data = TraceFolder(spark, data_dir)
     return outcomes.early_task_success_model(data.sessions(*outcomes.EARLY_FIELDS))
 

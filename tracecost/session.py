@@ -12,6 +12,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A session can hold megabytes of messages, and a reader's batch cannot spill. The default of
+    # 4096 rows runs out of memory on such files; this costs scans of flat tables about a tenth.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    # For the same reason the writer must not buffer 100 rows before it first checks a page's size.
+    "spark.hadoop.parquet.page.size.row.check.min": "1",
     # Recording a Python call site for each expression costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,0 +1,31 @@
+"""Names in Spark's catalog for Parquet folders that jobs write, so that SQL users can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from tracecost.errors import Refused
+from tracecost.quality.rules import sql_text
+
+
+def point_at(spark: SparkSession, name: str, files: str, schema: StructType, owner: str) -> None:
+    """Make ``[database.]name`` an external table over ``files``, creating it if need be.
+
+    The entry records its ``owner``, and one that another table made is never touched. An empty
+    ``schema`` keeps the columns as they are.
+    """
+    note = f"The current version of {owner}"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).description != note:
+            raise Refused(f"the catalog name {name} belongs to another table")
+        if not schema.names or spark.table(name).schema == schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(files)}")
+            spark.catalog.refreshTable(name)
+            return
+        # The entry is external, so dropping it leaves every file in place.
+        spark.sql(f"DROP TABLE {name}")
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+    if schema.names:
+        spark.catalog.createTable(name, files, "parquet", schema, note, recursiveFileLookup="true")

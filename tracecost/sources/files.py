@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from tracecost.sources import schemas
 from tracecost.sources.tables import Table
 
+CATALOG_PREFIX = "table:"
+
 CallFields = Iterable[str] | None
 
 
@@ -53,9 +55,15 @@ def read_table(table: Table, call_fields: CallFields = None) -> DataFrame:
     return table.read(_narrowed(table.current().schema, call_fields))
 
 
-def read_stage(spark: SparkSession, path: str, call_fields: CallFields = None) -> DataFrame:
-    """The output of one of this library's jobs, or else plain Parquet shards from elsewhere."""
-    table = Table(spark, path)
-    if table.exists():
-        return read_table(table, call_fields)
-    return read_shards(spark, path, call_fields=call_fields)
+def stage_version(spark: SparkSession, source: str) -> int:
+    """How often one of this library's jobs has published ``source``; 0 if it is from elsewhere."""
+    return 0 if source.startswith(CATALOG_PREFIX) else Table(spark, source).current().number
+
+
+def read_stage(spark: SparkSession, source: str, call_fields: CallFields = None) -> DataFrame:
+    """A job's output folder, plain Parquet shards, or ``table:`` and a name in the catalog."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(source.removeprefix(CATALOG_PREFIX))
+    if stage_version(spark, source):
+        return read_table(Table(spark, source), call_fields)
+    return read_shards(spark, source, call_fields=call_fields)

@@ -51,6 +51,13 @@ class Location:
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):
             raise FileExistsError(f"another writer created {self.uri()} first")
 
+    def create_temporary_folder(self) -> None:
+        """Create this folder and have it removed when the application ends. It must be new."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self.uri())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex
@@ -68,8 +75,7 @@ def _scratch_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = Location(spark, f"{_scratch_root(spark)}/tracecost-{label}-{unique_name()}")
-    folder._files.mkdirs(folder._path)
-    folder._files.deleteOnExit(folder._path)
+    folder.create_temporary_folder()
     return folder.uri()
 
 

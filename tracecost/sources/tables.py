@@ -24,17 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracecost.errors import Refused
 from tracecost.operators.lookups import key_filter
-from tracecost.quality.rules import require_rules, sql_text
+from tracecost.quality.rules import require_rules
+from tracecost.sources.catalog import point_at
 from tracecost.sources.frames import empty_frame
 from tracecost.sources.schemas import widen
 from tracecost.sources.storage import Location, unique_name
 
 Progress = Mapping[str, int | str]
 
-_READ_OPTIONS = {"recursiveFileLookup": "true"}
-
 
 @dataclass(frozen=True)
 class Version:
@@ -174,7 +172,7 @@ class Table:
         return [folder for folder in written if folder not in used]
 
     def keep_constraints(self, constraints: Mapping[str, str]) -> None:
-        """Bind later writes by these rules too. The caller has checked the stored rows."""
+        """Bind later writes by these rules too. The stored rows are not checked."""
         before = self.current()
         self._publish(before, constraints={**before.constraints, **constraints})
 
@@ -195,7 +193,7 @@ class Table:
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(**_READ_OPTIONS)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._full_path, paths))
 
     def _full_path(self, path: str) -> str:
@@ -210,6 +208,7 @@ class Table:
         stored = self._scan(version.paths, version.schema)
         located = stored.select(*keys.columns, "_metadata.file_path")
         holders = located.join(keys, keys.columns, "semi").select("file_path").distinct()
+        # One name per file, which planning the scan has listed already.
         touched = {self._kept_path(row.file_path) for row in holders.collect()}
         if not touched:
             return list(version.paths)
@@ -218,10 +217,9 @@ class Table:
         siblings = map(self._kept_path, self._scan(sorted(opened), version.schema).inputFiles())
         kept = sorted({*version.paths, *siblings} - opened - touched)
 
-        folder = f"data-{unique_name()}"
-        survivors = self._scan(sorted(touched), version.schema).join(keys, keys.columns, "anti")
-        survivors.write.parquet(f"{self.location}/{folder}")
-        return [*kept, folder]
+        rewritten = self._scan(sorted(touched), version.schema).join(keys, keys.columns, "anti")
+        survivors = self.stage(rewritten)
+        return kept if survivors.rows.isEmpty() else [*kept, survivors.folder]
 
     def _extend(
         self, before: Version, staged: Staged, kept: Sequence[str], progress: Progress | None
@@ -246,27 +244,10 @@ class Table:
         return version
 
     def _point_catalog_at(self, version: Version) -> None:
-        name, catalog = version.catalog_name, self.spark.catalog
         # A catalog entry has one location, so several folders are named by a pattern.
         paths = ",".join(version.paths) or "no-rows"
         files = self._full_path(f"{{{paths}}}" if len(version.paths) > 1 else paths)
-        if catalog.tableExists(name):
-            if catalog.getTable(name).description != self._catalog_note():
-                raise Refused(f"the catalog name {name} belongs to another table")
-            if not version.paths or self.spark.table(name).schema == version.schema:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(files)}")
-                catalog.refreshTable(name)
-                return
-            # The entry is an external table, so dropping it leaves every file in place.
-            self.spark.sql(f"DROP TABLE {name}")
-        if "." in name:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
-        if version.paths:
-            note = self._catalog_note()
-            catalog.createTable(name, files, "parquet", version.schema, note, **_READ_OPTIONS)
-
-    def _catalog_note(self) -> str:
-        return f"The current version of {self.location}"
+        point_at(self.spark, version.catalog_name, files, version.schema, owner=self.location)
 
 
 def _with_parents(path: str) -> list[str]:

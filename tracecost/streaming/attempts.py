@@ -27,7 +27,7 @@ from tracecost.streaming.landing import Batch, Landing
 
 
 def _near(known: DataFrame, rows: DataFrame, margin_days: int = 0) -> DataFrame:
-    """The known attempts within the dates of ``rows``. Files of other dates are not read."""
+    """The known attempts within the dates of ``rows``. Parquet statistics skip the others."""
     first, last = rows.selectExpr(
         f"date_sub(min(call_date), {margin_days})", f"date_add(max(call_date), {margin_days})"
     ).first()
@@ -51,7 +51,7 @@ def _follow_new_attempts(
         if ledger.exists():
             # A copy has the date of its original, so only the batch's dates need to be searched.
             unseen = unseen.join(_near(known, batch.rows), "attempt_id", "anti")
-        new = ledger.stage(unseen)
+        new = ledger.stage(unseen.sortWithinPartitions("call_date"))
         if not batch.is_in(result):
             update(new.rows, known, batch.progress)
         ledger.append(new, progress=batch.progress)
@@ -83,10 +83,15 @@ def budget_alerts_stream(
     landing: Landing, alerts: Table, ledger: Table, card: DataFrame, budget_usd: float = 1.0
 ) -> None:
     """Keep one alert per task that went over budget. A late attempt can move or withdraw it."""
+    # The days on which each task ran, so that its history is sought only on those. An entry is
+    # published before its attempts are, and one that a replay repeats does no harm.
+    task_days = Table(ledger.spark, f"{ledger.location}/_task_days")
 
     def recheck_tasks(new: DataFrame, known: DataFrame, progress: Progress) -> None:
         if ledger.exists():
-            known = sharing_key(known, new, "task_id", spread_by="attempt_id")
+            days = sharing_key(task_days.read(), new, "task_id", spread_by="call_date")
+            known = sharing_key(_near(known, days), new, "task_id", spread_by="attempt_id")
+        task_days.append(new.select("task_id", "call_date").distinct())
         crossings = budget_crossings(new.unionByName(known), budget_usd)
         alerts.upsert(crossings, ["task_id"], replacing=new, progress=progress)
 

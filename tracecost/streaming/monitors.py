@@ -6,6 +6,8 @@ groups that changed, and upserting those again after a restart changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,28 @@ from tracecost.sources import schemas
 from tracecost.sources.tables import Table
 from tracecost.streaming.landing import Landing
 
+MAX_STATE_PARTITIONS = 16
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _keep_current(landing: Landing, groups: DataFrame, table: Table, key: Sequence[str]) -> None:
+    # Every state partition writes a file per batch, and a stream keeps the number it starts with.
+    conf = landing.spark.conf
+    configured = conf.get(_PARTITIONS)
+    is_too_many = int(configured) > MAX_STATE_PARTITIONS
+    try:
+        if is_too_many:
+            conf.set(_PARTITIONS, MAX_STATE_PARTITIONS)
+        landing.drain(groups, lambda batch: table.upsert(batch.rows, key), "update")
+    finally:
+        if is_too_many:
+            conf.set(_PARTITIONS, configured)
+
 
 def daily_cost_stream(landing: Landing, table: Table, card: DataFrame) -> None:
     """Keep each model's daily cost per success current, reopening days for late attempts."""
     days = daily_cost_per_success(price(landing.read(schemas.ATTEMPTS), card))
-    landing.drain(days, lambda batch: table.upsert(batch.rows, ["model", "call_date"]), "update")
+    _keep_current(landing, days, table, ["model", "call_date"])
 
 
 def failure_windows(
@@ -53,5 +72,4 @@ def failure_windows(
 def failure_alerts_stream(landing: Landing, table: Table, rates: FailureRates) -> None:
     """Keep a table of `failure_windows` current."""
     hours = failure_windows(landing.read(schemas.CALLS), rates)
-    key = ["model", "window_start"]
-    landing.drain(hours, lambda batch: table.upsert(batch.rows, key), "update")
+    _keep_current(landing, hours, table, ["model", "window_start"])

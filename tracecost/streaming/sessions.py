@@ -85,12 +85,14 @@ def unique_sessions_stream(landing: Landing, table: Table) -> None:
     delivery = f"struct({', '.join(DELIVERY_ORDER)})"
 
     def keep_first(batch: Batch) -> None:
-        with cached(first_per_key(batch.rows, "session_id")) as firsts:
-            stored = table.rows_with(firsts.select("session_id"), schemas.ARRIVALS)
-            stored = stored.selectExpr("session_id", f"{delivery} AS stored")
-            compared = firsts.join(stored, "session_id", "left")
-            earlier = compared.where(f"stored IS NULL OR {delivery} < stored").drop("stored")
-            table.upsert(earlier, ["session_id"])
+        stored = table.read_or_empty(schemas.ARRIVALS)
+        earlier = (
+            first_per_key(batch.rows, "session_id")
+            .join(stored.selectExpr("session_id", f"{delivery} AS stored"), "session_id", "left")
+            .where(f"stored IS NULL OR {delivery} < stored")
+            .drop("stored")
+        )
+        table.upsert(earlier, ["session_id"])
 
     landing.drain(landing.read(schemas.ARRIVALS).where("session_id IS NOT NULL"), keep_first)
 
