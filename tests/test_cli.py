@@ -99,6 +99,8 @@ def test_every_report_fits_the_attempts_of_both_flows(run, spark, tmp_path):
         ("check-costs {arrivals}", "cost_is_known"),
         ("check-grain {arrivals}", "null_keys: 1"),
         ("check-retry-timing {attempts}", "1 no_real_call"),
+        ("inject {attempts} {out}", "not_injected_before"),
+        ("flatten {out}/nowhere {out}", "PATH_NOT_FOUND"),
         ("build-marts {out} --attempts {attempts}", "all_sessions_counted"),
     ],
 )

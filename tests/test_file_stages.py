@@ -1,6 +1,7 @@
 """The Parquet-to-Parquet stages."""
 
 import random
+from collections import ChainMap
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,7 +32,7 @@ def test_all_stages_write_by_shard_and_report(spark, raw, tmp_path, rates, card)
         shards = {path.parent.name for path in (tmp_path / folder).rglob("*.parquet")}
         assert shards == {"by_shard=0000", "by_shard=0001"}
 
-    reports = {title: rows for result in results.values() for title, rows in result.reports.items()}
+    reports = ChainMap(*(result.reports() for result in results.values()))
     by_shard = rows_of(reports["sessions and calls by shard"])
     assert by_shard == [("0000", 1, 30), ("0001", 1, 10), ("0002", 1, 0)]
     overall = reports["retries by shard"].where("shard IS NULL")

@@ -25,6 +25,9 @@ from tracecost.quality.marts import check_marts, require_passed
 from tracecost.quality.retries import require_retry_timing
 from tracecost.quality.rules import count_violations, one_of
 from tracecost.quality.sessions import require_schema_and_grain, require_span_conservation
+from tracecost.quality.settings import require_sound_card, require_sound_rates
+from tracecost.sources.schemas import INPUT_PRICE
+from tracecost.sources.settings_files import failure_rates, rate_card
 
 
 def test_coverage_names_every_gap_in_order(spark, rates, card):
@@ -51,6 +54,16 @@ def test_a_refusal_stays_short_however_many_keys_are_unknown(spark, card):
     assert str(refusal.value).count("m-") == MAX_NAMED_KEYS
 
 
+def test_settings_with_repeated_names_or_impossible_values(spark, rates, card):
+    require_sound_rates(rates)
+    require_sound_card(card)
+    with pytest.raises(Refused, match="model rates: 1 rows break rate_is_a_share"):
+        require_sound_rates(failure_rates(spark, {"shaky": 1}, {"small": 29.3}))
+    refund = rate_card(spark, {"small": {INPUT_PRICE: -1}})
+    with pytest.raises(Refused, match="2 rows break model_listed_once, 1 rows break price_is_not"):
+        require_sound_card(card.union(refund))
+
+
 def test_retry_timing_counts_each_problem_once_per_retry(spark):
     sound = [call("a", start_time=text(10)), retry("a", end_time=text(5))]
     require_retry_timing(attempts_frame(spark, sound))

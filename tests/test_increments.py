@@ -10,6 +10,7 @@ from tracecost.plans import increments
 from tracecost.plans.ingest import ingest_sessions
 from tracecost.queries.support import sql_definition
 from tracecost.sources.folder import SESSIONS, TraceFolder
+from tracecost.sources.tables import Table
 
 
 @pytest.fixture
@@ -84,6 +85,24 @@ def test_folding_counts_no_session_twice(
     assert_same_rows(daily.read(), run_sql(sql_definition("incremental_daily_costs"), data.folder))
 
 
+def test_a_rebuild_that_stops_half_way_is_completed_by_the_next_fold(
+    spark, warehouse, card, monkeypatch
+):
+    daily, replace = increments.DailyCosts(warehouse, card), Table.replace
+    daily.start(sessions_frame(spark, [session("old", [span("a", "large")])]))
+
+    def replace_only_the_ledger(table, *rows, **options):
+        if table.name == names.DAILY_COSTS:
+            raise OSError("stopped")
+        replace(table, *rows, **options)
+
+    monkeypatch.setattr(Table, "replace", replace_only_the_ledger)
+    with pytest.raises(OSError, match="stopped"):
+        daily.start(sessions_frame(spark, [session("new", [span("b")])]))
+    daily.fold_in(arrivals_frame(spark, [arrival(1, "late", [span("c")])]))
+    assert rows_of(daily.read(), "model", "calls", "added_calls") == [("small", 2, 1)]
+
+
 def test_folding_leaves_the_files_of_other_days_alone(spark, warehouse, card):
     daily, table = increments.DailyCosts(warehouse, card), warehouse.table(names.DAILY_COSTS)
     history = [session(f"s{day}", [span("a", start_time=text(days=day))]) for day in range(3)]

@@ -147,7 +147,11 @@ def test_the_example_settings_load(spark):
     assert rows_of(described, "injection_probability", "execution_cost_usd") == [(0.375, 0.006)]
 
 
-def test_faulty_settings_are_refused(spark):
+def test_faulty_settings_are_refused(spark, tmp_path):
+    misspelt = tmp_path / "rates.yaml"
+    misspelt.write_text((EXAMPLES / "failure_rates.yaml").read_text().replace("_cap", "_max"))
+    with pytest.raises(Refused, match="injection_probability_max"):
+        load_failure_rates(spark, str(misspelt))
     with pytest.raises(Refused, match="no section model_pricing"):
         load_rate_card(spark, str(EXAMPLES / "failure_rates.yaml"))
     with pytest.raises(Refused, match="relative_risk_bounds"):

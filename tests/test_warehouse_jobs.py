@@ -19,6 +19,7 @@ from tests.made_up import (
 )
 from tracecost import names
 from tracecost.errors import Refused
+from tracecost.functions.spans import REQUEST_MODEL_ONLY, UNKNOWN_LENGTHS_STAY_NULL
 from tracecost.plans.attempts import build_attempts, quarantine_bad_calls
 from tracecost.plans.ingest import guarded_append, ingest_sessions
 from tracecost.plans.marts import (
@@ -107,6 +108,17 @@ def test_every_gate_of_the_attempts_keeps_both_old_tables(spark, warehouse, rate
     assert attempts.current().number == audit.current().number == 1
 
 
+def test_the_stricter_readings_reach_both_the_gates_and_the_table(spark, warehouse, rates, card):
+    answered = span("a", "", (1000, None), attributes={"gen_ai.response.model": "small"})
+    rows = [session("s1", [answered], harness="never")]
+    warehouse.table(names.SESSIONS).replace(sessions_frame(spark, rows))
+    with pytest.raises(Refused, match="unrated_model: ''"):
+        build_attempts(warehouse, rates, card, overrides=REQUEST_MODEL_ONLY)
+    build_attempts(warehouse, rates, card, overrides=UNKNOWN_LENGTHS_STAY_NULL, fill_missing=False)
+    stored = warehouse.table(names.ATTEMPTS).read()
+    assert rows_of(stored, "input_message_length", "execution_cost_usd") == [(None, None)]
+
+
 def test_a_refresh_retries_a_stage_once_and_a_restart_doubles_nothing(
     warehouse, source, rates, card, stop_before_publishing
 ):

@@ -88,7 +88,7 @@ def publish_view(job: Context, options: Namespace) -> None:
 
 
 def _show_reports(job: Context, result: file_stages.StageResult) -> None:
-    for title, report in result.reports.items():
+    for title, report in result.reports().items():
         job.show(title, report)
     print(f"written to {result.folder}")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracecost.errors import Refused
 from tracecost.operators.retries import RetryPolicy
+from tracecost.quality.settings import require_sound_card, require_sound_rates
 from tracecost.session import build_session
 from tracecost.settings import FailureRates
 from tracecost.sources.folder import TraceFolder
@@ -80,14 +81,20 @@ class Context:
     @cached_property
     def rates(self) -> FailureRates:
         if self._options.failure_rates:
-            return load_failure_rates(self.spark, self._options.failure_rates)
-        return self._folder("--failure-rates").rates
+            rates = load_failure_rates(self.spark, self._options.failure_rates)
+        else:
+            rates = self._folder("--failure-rates").rates
+        require_sound_rates(rates)
+        return rates
 
     @cached_property
     def card(self) -> DataFrame:
         if self._options.rate_card:
-            return load_rate_card(self.spark, self._options.rate_card)
-        return self._folder("--rate-card").card
+            card = load_rate_card(self.spark, self._options.rate_card)
+        else:
+            card = self._folder("--rate-card").card
+        require_sound_card(card)
+        return card
 
     def _folder(self, alternative: str) -> TraceFolder:
         if not self._options.settings:

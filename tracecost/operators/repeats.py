@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tracecost.operators.slices import sort_position
 
 DELIVERY_ORDER = ("arrived_at", "arrival_id")
+# SQL for one value by which any two deliveries compare in that order.
+DELIVERY = sort_position(DELIVERY_ORDER)
 
 
 def once(rows: DataFrame, *columns: str) -> DataFrame:

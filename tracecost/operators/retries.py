@@ -140,14 +140,20 @@ def inject_retries(
 
 
 def priced_attempts(
-    calls: DataFrame, rates: FailureRates, card: DataFrame, policy: RetryPolicy = TABLE_POLICY
+    calls: DataFrame,
+    rates: FailureRates,
+    card: DataFrame,
+    policy: RetryPolicy = TABLE_POLICY,
+    *,
+    fill_missing: bool = True,
 ) -> DataFrame:
     """The fact rows: real and synthetic attempts with their cost and ``outcome_state``.
 
     Pricing comes after injection, so a retry costs its input only.
     """
-    attempts = price(inject_retries(calls, rates, policy), card, keep_unpriced=True)
-    return attempts.withColumn("outcome_state", outcome_state())
+    attempts = inject_retries(calls, rates, policy)
+    priced = price(attempts, card, keep_unpriced=True, fill_missing=fill_missing)
+    return priced.withColumn("outcome_state", outcome_state())
 
 
 def _error_type(draws: Draws) -> Column:

@@ -43,12 +43,14 @@ def build_attempts(
     audit_table: str = names.AUDIT,
     policy: RetryPolicy = TABLE_POLICY,
     overrides: Mapping[str, CallField] | None = None,
+    fill_missing: bool = True,
     expected_rows: int | None = None,
 ) -> int:
     """Replace the attempts and audit tables, and return the number of attempts.
 
     Coverage, ids and retry times are checked before anything is written, and both row counts
     before either table is published. Payloads are read once, and no row is shuffled.
+    ``overrides`` goes to `flatten_spans`, and ``fill_missing`` to `price`.
     """
     spark, sessions = warehouse.spark, warehouse.table(sessions_table)
     without_payloads = read_table(sessions, DECIDING_FIELDS)
@@ -62,10 +64,11 @@ def build_attempts(
 
     with_payloads = read_table(sessions, LIGHT_FIELDS)
     calls = extract_calls(with_payloads, keep=BOTH_MODEL_NAMES, overrides=overrides)
+    facts = priced_attempts(calls, rates, card, policy, fill_missing=fill_missing)
     attempts, audit = warehouse.table(attempts_table), warehouse.table(audit_table)
     staged_attempts, staged_audit = together(
         spark,
-        lambda: attempts.stage(priced_attempts(calls, rates, card, policy)),
+        lambda: attempts.stage(facts),
         lambda: audit.stage(calibration_audit(deciding, rates, policy.draws)),
     )
     stored = require_row_count(staged_attempts.rows, expected_rows, attempts_table)

@@ -6,13 +6,14 @@ subfolder per shard. A rerun replaces the stage's output; read it with `read_sta
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracecost.functions.money import as_doubles
+from tracecost.functions.outcomes import REAL, SYNTHETIC
 from tracecost.functions.times import iso_text
 from tracecost.operators.pricing import price, with_known_tokens
 from tracecost.operators.retries import FILE_POLICY, RetryPolicy, inject_retries
@@ -37,11 +38,11 @@ _MIN_ROWS_PER_RANGE = 10_000
 
 @dataclass(frozen=True)
 class StageResult:
-    """A stage's new Parquet folder, its rows, and reports that are computed when shown."""
+    """A stage's new Parquet folder, its rows, and a function that gives its reports by title."""
 
     folder: str
     rows: DataFrame
-    reports: Mapping[str, DataFrame]
+    reports: Callable[[], dict[str, DataFrame]]
 
 
 def _write_shards(rows: DataFrame, source: str, target: str) -> tuple[str, DataFrame]:
@@ -67,9 +68,13 @@ def flatten_shards(spark: SparkSession, source: str, target: str) -> StageResult
     """Turn nested session shards into light call files without payloads."""
     sessions = read_stage(spark, source, LIGHT_FIELDS)
     folder, calls = _write_shards(extract_calls(sessions, keep=["shard"]), source, target)
-    each_session = sessions.selectExpr("shard", "1 AS sessions")
-    counts = side_by_side(each_session, calls.selectExpr("shard", "1 AS calls"), "shard")
-    return StageResult(folder, calls, {"sessions and calls by shard": counts.orderBy("shard")})
+
+    def reports() -> dict[str, DataFrame]:
+        each_session = sessions.selectExpr("shard", "1 AS sessions")
+        counts = side_by_side(each_session, calls.selectExpr("shard", "1 AS calls"), "shard")
+        return {"sessions and calls by shard": counts.orderBy("shard")}
+
+    return StageResult(folder, calls, reports)
 
 
 def inject_shards(
@@ -83,22 +88,28 @@ def inject_shards(
 ) -> StageResult:
     """Add synthetic retries to call files, and order each shard by task and start."""
     calls = read_stage(spark, source)
+    rules = not_null("call_id")
+    if SYNTHETIC in calls.columns:
+        rules["not_injected_before"] = REAL
     _, call_count = together(
         spark,
         lambda: require_coverage(calls, rates),
-        lambda: require_rules(calls, not_null("call_id"), source),
+        lambda: require_rules(calls, rules, source),
     )
     attempts = _in_file_order(inject_retries(calls, rates, policy), call_count)
     if times_as_text:
         times = ("start_time", "end_time", "original_start_time")
         attempts = attempts.withColumns({name: iso_text(name) for name in times})
     folder, written = _write_shards(attempts, source, target)
-    reports = {
-        "retries by shard": calibration.injection_summary(written, rates).orderBy("shard"),
-        "drift by harness": calibration.drift_by_harness(written, rates).orderBy("harness"),
-        "drift by model": calibration.drift_by_model(written, rates).orderBy("model"),
-        "retry timing": count_violations(written, TIMING_RULES),
-    }
+
+    def reports() -> dict[str, DataFrame]:
+        return {
+            "retries by shard": calibration.injection_summary(written, rates).orderBy("shard"),
+            "drift by harness": calibration.drift_by_harness(written, rates).orderBy("harness"),
+            "drift by model": calibration.drift_by_model(written, rates).orderBy("model"),
+            "retry timing": count_violations(written, TIMING_RULES),
+        }
+
     return StageResult(folder, written, reports)
 
 
@@ -107,12 +118,15 @@ def price_shards(spark: SparkSession, source: str, target: str, card: DataFrame)
     attempts = read_stage(spark, source)
     require_coverage(attempts, card=card)
     folder, written = _write_shards(price(with_known_tokens(attempts), card), source, target)
-    reports = {
-        "cost by shard": as_doubles(spend.cost_by(written, "shard")).orderBy("shard"),
-        "cost by model": spend.models_by_cost(written),
-        "total and synthetic share": spend.cost_summary(written),
-        "cost validity": count_violations(written, COST_RULES),
-    }
+
+    def reports() -> dict[str, DataFrame]:
+        return {
+            "cost by shard": as_doubles(spend.cost_by(written, "shard")).orderBy("shard"),
+            "cost by model": spend.models_by_cost(written),
+            "total and synthetic share": spend.cost_summary(written),
+            "cost validity": count_violations(written, COST_RULES),
+        }
+
     return StageResult(folder, written, reports)
 
 

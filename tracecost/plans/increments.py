@@ -9,7 +9,7 @@ from tracecost import names
 from tracecost.functions.money import COST, as_doubles, ratio, usd_sum, usd_total
 from tracecost.functions.outcomes import CALL_OK
 from tracecost.operators.pricing import price
-from tracecost.operators.repeats import DELIVERY_ORDER, first_per_key, last_per_key
+from tracecost.operators.repeats import DELIVERY, DELIVERY_ORDER, first_per_key, last_per_key
 from tracecost.operators.spans import (
     extract_calls,
     flatten_keeping_sessions,
@@ -50,15 +50,15 @@ def upsert_sessions(table: Table, arrivals: DataFrame) -> DataFrame:
     """
     rules = {"session_id_not_null": "session_id IS NOT NULL", **table.current().constraints}
     latest = last_per_key(arrivals.where(obeys(rules)), "session_id")
-    state = latest.selectExpr("session_id", *DELIVERY_ORDER, "'' AS row_state").schema
+    state = latest.select("session_id", *DELIVERY_ORDER).schema.add("row_state", "string")
     stored = table.rows_with(arrivals.select("session_id"), state).selectExpr(
         "session_id",
-        f"struct({', '.join(DELIVERY_ORDER)}) AS stored_delivery",
+        f"{DELIVERY} AS stored_delivery",
         "coalesce(row_state, 'replaced') AS row_state",
     )
     newer = (
         latest.join(stored, "session_id", "left")
-        .where(f"coalesce(struct({', '.join(DELIVERY_ORDER)}) > stored_delivery, true)")
+        .where(f"coalesce({DELIVERY} > stored_delivery, true)")
         .drop("stored_delivery")
         .fillna({"row_state": "inserted"})
     )
@@ -85,8 +85,11 @@ class DailyCosts:
 
     def start(self, sessions: DataFrame) -> None:
         """Rebuild both tables from sessions that have unique ids."""
-        self._ledger.replace(self._contributions(sessions, 0), progress={_FOLD: 0})
-        days = self._days.stage(_sum_days(self._ledger.read()), split_by="call_date")
+        ledger = self._ledger.stage(self._contributions(sessions, 0))
+        days = self._days.stage(_sum_days(ledger.rows), split_by="call_date")
+        # Old days must not outlive their ledger; empty ones are filled in by the next fold.
+        self._days.reset({})
+        self._ledger.replace(ledger, progress={_FOLD: 0})
         self._days.replace(days, progress={_FOLD: 0})
 
     def fold_in(self, arrivals: DataFrame) -> None:
@@ -99,16 +102,17 @@ class DailyCosts:
         self._ledger.append(self._contributions(unseen, fold), progress={_FOLD: fold})
 
         included = self._days.current().progress.get(_FOLD, -1)
-        gains = _sum_days(self._ledger.read().where(f"{_FOLD} > {included}"))
-        before = self._days.read_or_empty(gains.schema).join(gains, _DAY, "semi")
-        days = self._days.stage(_sum_days(before.unionByName(gains)), split_by="call_date")
+        is_pending = f"{_FOLD} > {included}"
+        gains = self._ledger.read().where(is_pending).drop("session_id")
+        changed = _sum_days(self._days.read_or_empty(gains.schema).union(gains)).where(is_pending)
+        days = self._days.stage(changed, split_by="call_date")
         self._days.upsert(days, _DAY, progress={_FOLD: fold})
 
     def read(self) -> DataFrame:
         """The daily figures; ``added_calls`` are those that came after `start`."""
         per_success = ratio("total_cost_usd", "successful_calls").alias("cost_per_success")
-        days = as_doubles(self._days.read())
-        return days.select(*days.drop("added_calls").columns, per_success, "added_calls")
+        totals = ("calls", "successful_calls", "total_cost_usd")
+        return as_doubles(self._days.read()).select(*_DAY, *totals, per_success, "added_calls")
 
     def _contributions(self, sessions: DataFrame, fold: int) -> DataFrame:
         """Each session's figures per day. One without usable calls gets a row of zeros."""
@@ -136,5 +140,6 @@ def _sum_days(figures: DataFrame) -> DataFrame:
             F.expr("sum(successful_calls) AS successful_calls"),
             usd_total("total_cost_usd").alias("total_cost_usd"),
             F.expr("sum(added_calls) AS added_calls"),
+            F.expr(f"max({_FOLD}) AS {_FOLD}"),
         )
     )

@@ -53,6 +53,9 @@ def load_failure_rates(spark: SparkSession, path: str) -> FailureRates:
         name: tuple(value) if isinstance(value, list) else value
         for name, value in (document.get("injection_calibration") or {}).items()
     }
+    unknown = sorted(choices.keys() - vars(Calibration()).keys())
+    if unknown:
+        raise Refused(f"{path} has unknown calibration settings: {', '.join(unknown)}")
     return failure_rates(
         spark,
         document["harness_failure_rates"],

@@ -25,13 +25,17 @@ from tracecost.sources import schemas
 from tracecost.sources.tables import Progress, Table
 from tracecost.streaming.landing import Batch, Landing
 
+_MAX_LISTED_DATES = 1_000
+
 
 def _near(known: DataFrame, rows: DataFrame, margin_days: int = 0) -> DataFrame:
-    """The known attempts within the dates of ``rows``. Parquet statistics skip the others."""
-    first, last = rows.selectExpr(
-        f"date_sub(min(call_date), {margin_days})", f"date_add(max(call_date), {margin_days})"
-    ).first()
-    return known.where(F.col("call_date").between(first, last))
+    """At least the known attempts on the dates of ``rows``. Parquet statistics skip the others."""
+    around = f"explode(sequence({-margin_days}, {margin_days})) AS later"
+    dates = rows.selectExpr("call_date", around).selectExpr("date_add(call_date, later)").distinct()
+    listed = [date for (date,) in dates.take(_MAX_LISTED_DATES + 1)]
+    if len(listed) > _MAX_LISTED_DATES:
+        return known
+    return known.where(F.col("call_date").isin(listed))
 
 
 def _follow_new_attempts(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tracecost.errors import Refused
 from tracecost.functions.money import COST
-from tracecost.operators.repeats import DELIVERY_ORDER, first_per_key
+from tracecost.operators.repeats import DELIVERY, first_per_key
 from tracecost.operators.retries import TABLE_POLICY, RetryPolicy, priced_attempts
 from tracecost.operators.spans import BOTH_MODEL_NAMES, extract_calls
 from tracecost.quality.screening import ACCEPTED, REJECTED, UNUSABLE, screen_calls
@@ -82,14 +82,13 @@ def unique_sessions_stream(landing: Landing, table: Table) -> None:
     The table is its own state: a batch reads three of its columns, and rewrites a stored file only
     if an earlier delivery of one of its sessions turns up late.
     """
-    delivery = f"struct({', '.join(DELIVERY_ORDER)})"
 
     def keep_first(batch: Batch) -> None:
         stored = table.read_or_empty(schemas.ARRIVALS)
         earlier = (
             first_per_key(batch.rows, "session_id")
-            .join(stored.selectExpr("session_id", f"{delivery} AS stored"), "session_id", "left")
-            .where(f"stored IS NULL OR {delivery} < stored")
+            .join(stored.selectExpr("session_id", f"{DELIVERY} AS stored"), "session_id", "left")
+            .where(f"stored IS NULL OR {DELIVERY} < stored")
             .drop("stored")
         )
         table.upsert(earlier, ["session_id"])
