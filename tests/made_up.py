@@ -189,6 +189,8 @@ RESPONSES = (
     json.dumps([{"parts": [{"type": "text", "name": "search", "content": "é😀"}]}]),
     json.dumps([{"parts": [_use("search"), _use("édit"), _use("search")]}, {"parts": [_use("")]}]),
     json.dumps([{"parts": ["plain", None, _use(7), _use(None), _use("Search")]}, {"parts": None}]),
+    '[{"parts": [{"type": "tool_call", "name": "twice", "arguments": {"x": 1, "x": 2}}]}]',
+    "[{'parts': [{'type': 'tool_call', 'name': 'misquoted'}]}]",
 )
 
 

@@ -155,6 +155,26 @@ def test_intervals_match_a_brute_force_bootstrap(spark, card, max_units):
     assert 0.005 < np.mean(spent / won > high) < 0.06
 
 
+def test_intervals_hold_for_every_pair_despite_runaway_tasks(spark, data_dir):
+    tasks = exact(
+        """SELECT model, harness, sum(pico) / 1e12 AS spent, count(*) FILTER (succeeded) AS won
+        FROM priced_attempts GROUP BY model, harness, task_id ORDER BY task_id""",
+        data_dir,
+    ).groupby(PAIR)
+    found = estimate(spark, "cost_per_success_intervals", data_dir)
+    assert len(found) == tasks.ngroups
+    for row in found.itertuples():
+        pair = tasks.get_group((row.model, row.harness))
+        assert row.tasks == len(pair)
+        if len(pair) < 30:
+            assert np.isnan([row.ci_low, row.ci_high]).all()
+            continue
+        drawn = np.random.default_rng(1).integers(len(pair), size=(10_000, len(pair)))
+        ratios = pair.spent.to_numpy()[drawn].sum(axis=1) / pair.won.to_numpy()[drawn].sum(axis=1)
+        assert 0.01 < np.mean(ratios < row.ci_low) < 0.05
+        assert 0.01 < np.mean(ratios > row.ci_high) < 0.05
+
+
 def test_joint_rates_are_products_that_match_both_marginals(spark, data_dir):
     fit = estimate(spark, "joint_failure_rate_fit", data_dir)
     fit["excess"] = (fit.calls + 1) * fit.fitted_rate - (fit.failed_calls + 0.5)

@@ -133,7 +133,7 @@ def test_known_draws_and_null_keys(spark, draws, expected):
 
 
 def test_tool_names_are_only_text_names_of_tool_calls_in_valid_json(spark):
-    expected = [[]] * 7 + [["", "search", "search", "édit"], ["Search"]]
+    expected = [[]] * 7 + [["", "search", "search", "édit"], ["Search"], ["twice"], []]
     assert evaluate(spark, tool_names("value"), RESPONSES) == expected
 
 

@@ -1,29 +1,60 @@
-"""Reading the JSON of a response."""
+"""Reading the JSON of a response.
+
+Spark's parsers ignore any text after a complete value. So responses are parsed inside brackets,
+where such text is an error, and must turn out to be the only element.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_USUAL_LAYOUT = "json array<array<struct<parts: array<struct<type: string, name: variant>>>>>"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-def tool_names(messages: str) -> Column:
-    """The sorted names of the tools that a response invoked, one for each use.
 
-    A use is an element of a message's ``parts`` with type ``tool_call`` and a string ``name``.
-    Null and invalid JSON give no names. The text is parsed as a variant, since with a fixed schema
-    one part of an unexpected shape would hide all the others.
-    """
-    # The parser ignores text after a complete value; inside brackets, such text is an error.
-    parsed = f"try_variant_get(try_parse_json(concat('[', {messages}, ']')), '$', 'array<variant>')"
-    listed = "IF(size(json) = 1, try_variant_get(json[0], '$', 'array<variant>'), NULL)"
-    parts = "coalesce(try_variant_get(message, '$.parts', 'array<variant>'), array())"
+def _once(value: str, name: str, use: str) -> str:
+    """SQL that computes ``value`` once, however often ``use`` refers to it by ``name``."""
+    return f"transform(array({value}), {name} -> {use})[0]"
+
+
+def _names_in_any_layout(messages: str) -> str:
+    """Tolerates parts of any shape, but gives null if some object repeats a key."""
+    as_list = "try_variant_get({}, '{}', 'array<variant>')".format
+    listed = f"IF(size(json) = 1, {as_list('json[0]', '$')}, NULL)"
+    parts = f"coalesce({as_list('message', '$.parts')}, array())"
     is_use = """try_variant_get(part, '$.type', 'string') = 'tool_call'
         AND schema_of_variant(try_variant_get(part, '$.name')) = 'STRING'"""
     names = f"""transform(
         filter(flatten(transform({listed}, message -> {parts})), part -> {is_use}),
         part -> variant_get(part, '$.name', 'string')
     )"""
-    return F.expr(f"coalesce(sort_array(transform(array({parsed}), json -> {names})[0]), array())")
+    return _once(as_list(f"try_parse_json(concat('[', {messages}, ']'))", "$"), "json", names)
+
+
+def _names_in_usual_layout(messages: str) -> str:
+    """Tolerates repeated keys, which models do write into tool arguments, but no odd shapes."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
+    text = f"""concat('{{"json": [', {messages}, ']}}')"""
+    parsed = f"from_json({text}, '{_USUAL_LAYOUT}, fault string', map({options}))"
+    parts = "IF(doc.fault IS NULL AND size(doc.json) = 1, array_compact(doc.json[0].parts), NULL)"
+    is_use = "part.type = 'tool_call' AND schema_of_variant(part.name) = 'STRING'"
+    names = f"transform(filter(flatten({parts}), part -> {is_use}), part -> STRING(part.name))"
+    return _once(parsed, "doc", names)
+
+
+def tool_names(messages: str) -> Column:
+    """The sorted names of the tools that a response invoked, one for each use.
+
+    A use is an element of a message's ``parts`` with type ``tool_call`` and a string ``name``.
+    Null and invalid JSON give no names.
+    """
+    readings = f"{_names_in_any_layout(messages)}, {_names_in_usual_layout(messages)}"
+    return F.expr(f"sort_array(coalesce({readings}, array()))")
 
 
 def finish_reasons(reasons: str) -> Column:
