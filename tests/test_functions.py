@@ -103,7 +103,7 @@ def test_ratios_are_rounded_half_up_from_the_exact_value(spark):
     assert evaluate(spark, rounded_ratio("value", "0L"), totals[:1], "decimal(28, 12)") == [None]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.text(max_size=80), min_size=20, max_size=50), st.integers(0, 2**30))
 def test_draws_equal_the_published_hashes(spark, keys, seed):
     def xxh(key):

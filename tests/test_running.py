@@ -127,7 +127,7 @@ def parent_links(size: int):
     return st.lists(st.integers(NO_PARENT, size - 1), min_size=size, max_size=size)
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.integers(1, 17).flatmap(parent_links))
 def test_rolling_up_any_parent_links_equals_walking_them(parents):
     depths, totals = [], [0] * len(parents)

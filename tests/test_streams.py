@@ -9,13 +9,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import arrival, at, call, calls_frame, costing, retry, span, text, write_rows
+from tests.made_up import (
+    RATE_CARD,
+    arrival,
+    at,
+    call,
+    calls_frame,
+    costing,
+    retry,
+    span,
+    text,
+    write_rows,
+)
 from tracecost.errors import Refused
 from tracecost.functions.money import as_doubles
 from tracecost.operators.spans import flatten_spans
 from tracecost.queries.support import sql_definition, with_session_sizes
 from tracecost.sources import schemas
-from tracecost.sources.settings_files import failure_rates
+from tracecost.sources.settings_files import failure_rates, rate_card
 from tracecost.streaming import attempts, bursts, monitors, sessions
 from tracecost.streaming.landing import Landing
 
@@ -165,6 +176,18 @@ def test_unusable_calls_are_quarantined_and_the_stream_goes_on(jobs, land, wareh
     assert reasons == [(1, "unpriced_model"), (2, "null_id")]
 
 
+def test_small_state_gets_few_partitions_without_changing_the_session(
+    spark, land, folder, tmp_path, result
+):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "5000")
+    land([call("a")], schemas.ATTEMPTS)
+    landing = Landing(wide, str(folder), str(tmp_path / "progress"))
+    monitors.daily_cost_stream(landing, result, rate_card(wide, RATE_CARD))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == monitors.MAX_STATE_PARTITIONS
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_late_call_unites_two_bursts(jobs, land, result):
     land([call("a"), call("c", start_time=text(3600)), call("d", run_id="r2")], schemas.CALLS)
     jobs["stream_run_bursts"]()

@@ -167,30 +167,31 @@ def _as_attempts(copies: DataFrame, rates: FailureRates, policy: RetryPolicy) ->
     A retry ends a buffer before the call's start, which is kept as ``original_start_time``.
     """
     choices, draws = rates.calibration, policy.draws
+    drawn = {
+        "retry_micros": draws.micros("call_id", "duration", choices.retry_duration_seconds),
+        "buffer_micros": draws.micros("call_id", "buffer", choices.retry_buffer_seconds),
+    }
+    retry_start = shifted("start_time", "-(retry_micros + buffer_micros)")
+    retry_end = shifted("start_time", "-buffer_micros")
     delay = f"IF({SELECTED}, retry_micros, 0)" if policy.delay_real else "0"
-    on_retries = {
+
+    is_retry = F.col(SYNTHETIC)
+    changes = {
+        "start_time": F.when(is_retry, retry_start).otherwise(shifted("start_time", delay)),
+        "end_time": F.when(is_retry, retry_end).otherwise(shifted("end_time", delay)),
+        "error_type": F.when(is_retry, _error_type(draws)),
+        "original_start_time": F.col("start_time"),
+    }
+    # The gates pass calls without these columns, so each is set only if it is there.
+    failure = {
         "attempt_id": f"concat(call_id, '{RETRY_ATTEMPT_SUFFIX}')",
         "status_code": STATUS_ERROR,
         "status_message": f"'{FAILURE_MESSAGE}'" if policy.label_failures else "status_message",
         "output_tokens": 0,
         "output_message_length": 0,
     }
-    lead = {"start_time": "retry_micros + buffer_micros", "end_time": "buffer_micros"}
+    for name in failure.keys() & copies.columns:
+        changes[name] = F.expr(f"IF({SYNTHETIC}, {failure[name]}, {name})")
 
-    present = set(copies.columns)
-    changes = {
-        "error_type": F.when(F.col(SYNTHETIC), _error_type(draws)),
-        "original_start_time": F.col("start_time"),
-    }
-    for name in present & on_retries.keys():
-        changes[name] = F.expr(f"IF({SYNTHETIC}, {on_retries[name]}, {name})")
-    for name in present & lead.keys():
-        anchor = f"IF({SYNTHETIC}, start_time, {name})"
-        changes[name] = shifted(anchor, f"IF({SYNTHETIC}, -({lead[name]}), {delay})")
-
-    spans = {
-        "retry_micros": draws.micros("call_id", "duration", choices.retry_duration_seconds),
-        "buffer_micros": draws.micros("call_id", "buffer", choices.retry_buffer_seconds),
-    }
-    attempts = with_known_tokens(copies).withColumns(spans).withColumns(changes)
-    return attempts.drop(*spans, *_DECISION)
+    attempts = with_known_tokens(copies).withColumns(drawn).withColumns(changes)
+    return attempts.drop(*drawn, *_DECISION)

@@ -11,13 +11,14 @@ from tracecost import names
 from tracecost.functions.spans import span_count
 from tracecost.operators.spans import LIGHT_FIELDS
 from tracecost.plans import attempts, increments, ingest, marts, refresh
+from tracecost.quality.rules import sql_text
 from tracecost.quality.sessions import session_constraints
 from tracecost.queries.support import gated, scratch_warehouse, with_session_sizes
 from tracecost.sources import schemas
 from tracecost.sources.files import read_raw
 from tracecost.sources.folder import ARRIVALS, SESSIONS, TraceFolder
 from tracecost.sources.frames import small_frame
-from tracecost.sources.storage import unique_name
+from tracecost.sources.storage import scratch_folder, unique_name
 from tracecost.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -125,6 +126,8 @@ def analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the priced attempts, and read them through the analysts' restricted view."""
     data, table = TraceFolder(spark, data_dir), scratch_warehouse(spark).table(names.ATTEMPTS)
     table.replace(marts.price_for_marts(data.attempts(), data.card))
+    location = sql_text(scratch_folder(spark, "database"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION {location}")
     view_name = f"{SCRATCH_DATABASE}.analyst_view_{unique_name()}"
     marts.publish_analyst_view(table, view_name)
     return spark.table(view_name)

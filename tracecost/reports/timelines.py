@@ -104,7 +104,8 @@ def failure_streaks(calls: DataFrame) -> DataFrame:
         [f"{CALL_FAILED} AS failed", COST],
         call_no=place(),
         successes=running_sum("INT(NOT failed)"),
-    )
+        follows_failure=previous("failed"),
+    ).where("failed OR follows_failure")
     # Counting earlier successes puts each stretch in one group with the success that ends it.
     stretches = numbered.groupBy("task_id", F.expr("successes - INT(NOT failed)")).agg(
         F.expr("min(call_no) AS first_call_no"),

@@ -17,6 +17,20 @@ from tracecost.sources.tables import Table
 
 # By default Spark skips files that are a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _shuffling_into_at_most(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    if partitions is None or configured <= partitions:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 @contextmanager
@@ -71,7 +85,12 @@ class Landing:
         return reader.parquet(f"{folder}{slash}{{{name}}}")
 
     def drain(
-        self, stream: DataFrame, apply: Callable[[Batch], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[Batch], None],
+        *,
+        mode: str = "append",
+        max_partitions: int | None = None,
     ) -> None:
         """Pass ``apply`` the batches of all files not seen yet, then stop.
 
@@ -88,7 +107,9 @@ class Landing:
                 raise
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch)
-        query = writer.trigger(availableNow=True).start(checkpointLocation=self.checkpoint)
+        # A stream copies the session's settings as it starts.
+        with _shuffling_into_at_most(self.spark, max_partitions):
+            query = writer.trigger(availableNow=True).start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         except StreamingQueryException:

@@ -19,24 +19,17 @@ from tracecost.operators.spans import dated_calls
 from tracecost.settings import FailureRates
 from tracecost.sources import schemas
 from tracecost.sources.tables import Table
-from tracecost.streaming.landing import Landing
+from tracecost.streaming.landing import Batch, Landing
 
+# Each state partition writes files on every batch, so a cluster's thousands would be wasted here.
 MAX_STATE_PARTITIONS = 16
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _keep_current(landing: Landing, groups: DataFrame, table: Table, key: Sequence[str]) -> None:
-    # Every state partition writes a file per batch, and a stream keeps the number it starts with.
-    conf = landing.spark.conf
-    configured = conf.get(_PARTITIONS)
-    is_too_many = int(configured) > MAX_STATE_PARTITIONS
-    try:
-        if is_too_many:
-            conf.set(_PARTITIONS, MAX_STATE_PARTITIONS)
-        landing.drain(groups, lambda batch: table.upsert(batch.rows, key), "update")
-    finally:
-        if is_too_many:
-            conf.set(_PARTITIONS, configured)
+    def upsert(batch: Batch) -> None:
+        table.upsert(batch.rows, key)
+
+    landing.drain(groups, upsert, mode="update", max_partitions=MAX_STATE_PARTITIONS)
 
 
 def daily_cost_stream(landing: Landing, table: Table, card: DataFrame) -> None:
