@@ -17,16 +17,18 @@ MAX_BROADCAST_KEYS_SETTING = "spark.tracecost.maxBroadcastKeys"
 DEFAULT_MAX_BROADCAST_KEYS = 1_000_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored lookup table, or a selection from it, for broadcasting if its files are small.
-
-    Rows that come from elsewhere are left to Spark's own estimate.
-    """
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, or a selection from it, lies in few enough bytes to be broadcast."""
     files = table.inputFiles()
     if not 0 < len(files) <= _MAX_BROADCAST_FILES:
-        return table
+        return False
     size = sum(Location(table.sparkSession, unquote(uri)).size_in_bytes() for uri in files)
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a small stored table for broadcasting. Other rows are left to Spark's own estimate."""
+    return F.broadcast(table) if is_small(table) else table
 
 
 def _are_few(keys: DataFrame) -> bool:

@@ -25,6 +25,11 @@ MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 16
 
 
+def min_slice_rows(rows: DataFrame) -> int:
+    """How many rows of one key a task may take, by the settings of the rows' session."""
+    return int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null is a key like any other. The left side's key columns stay."""
     renamed = {key: f"right_{key}" for key in keys}
@@ -66,8 +71,7 @@ class Slices:
         """
         spark = rows.sparkSession
         total = rows.count()
-        least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(least, total / MAX_SLICES)
+        slice_rows = max(min_slice_rows(rows), total / MAX_SLICES)
         if total <= 2 * slice_rows:
             return cls(keys, order)
 
