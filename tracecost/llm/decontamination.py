@@ -269,4 +269,5 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame, *, text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, in which no passage was found."""
-    return without_documents(docs, matches.select("document").distinct(), text_col)
+    contaminated = materialize(matches.select("document").distinct(), "contaminated")
+    return without_documents(docs, contaminated, text_col)

@@ -52,7 +52,14 @@ def look_up(
 
 
 def without_documents(docs: DataFrame, keys: DataFrame, text_col: str) -> DataFrame:
-    """The rows whose `document_key` is not in ``keys``, a single column of distinct keys."""
+    """The rows whose `document_key` is not in ``keys``, a stored column of distinct keys."""
     key = f"key_{unique_name()}"
     keyed = docs.withColumn(key, document_key(text_col))
-    return look_up(keyed, materialize(keys.toDF(key), "dropped"), key, "anti").drop(key)
+    return look_up(keyed, keys.toDF(key), key, "anti").drop(key)
+
+
+def one_row_of_each(docs: DataFrame, keys: DataFrame, text_col: str) -> DataFrame:
+    """One of the rows for each `document_key` in ``keys``, a stored column of distinct keys."""
+    key = f"key_{unique_name()}"
+    keyed = docs.withColumn(key, document_key(text_col))
+    return look_up(keyed, keys.toDF(key), key, "semi").dropDuplicates([key]).drop(key)
