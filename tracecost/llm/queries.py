@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from tracecost.llm import bpe, quality_rules
 from tracecost.llm.decontamination import contamination, find_matches, write_index
+from tracecost.llm.katz import fit_katz_model, score_texts
 from tracecost.llm.language import fit_language_model, identify_language
+from tracecost.llm.main_text import extract_main_text
+from tracecost.llm.near_duplicates import find_near_duplicates
 from tracecost.llm.quality_classifier import fit_quality_model, score_quality, with_features
 from tracecost.llm.secret_scan import FIXED_KINDS, find_secrets
 from tracecost.llm.token_counts import TokenCounter, count_tokens
@@ -66,6 +69,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its number of characters."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, failed rules, and verdicts under both policies."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -100,6 +109,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return classes.select("document.doc_id", "class_id", "kept")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and SentencePiece tokens, and whether it overflows the context."""
     counter = TokenCounter.load(tokenizer_file(PIECE_MODEL))
@@ -108,6 +123,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz bigram model, and under add-one unigrams."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(7, 2))
+    model = fit_katz_model(docs.where("NOT held_out"), scratch_folder(spark, "katz"))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being labelled good, and the label that this predicts."""
     docs = read_table(spark, data_dir, "documents")
