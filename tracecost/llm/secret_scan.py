@@ -8,7 +8,7 @@ that knows both stores them in a few bytes. A secret costs about as many bytes a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -70,6 +70,8 @@ IDENTIFIER_WORDS = tuple(
     """.split()
 )
 
+_LEVEL = 9
+_PIECE_BYTES = 48
 _FINDINGS = "array<struct<kind: string, start: long, end: long, novelty: double>>"
 
 
@@ -87,32 +89,27 @@ class SecretScanner:
     """The settings of a scan.
 
     A candidate's novelty is the number of compressed bytes that it adds, for each of its own,
-    after the ``identifiers`` and ``context_chars`` of text on either side. It is reported from
-    ``min_novelty`` on, unless a fixed pattern covers it already.
+    under a dictionary of the ``identifiers`` and ``context_chars`` of text on either side. It is
+    reported from ``min_novelty`` on, unless a fixed pattern covers it already.
     """
 
     identifiers: Sequence[str] = IDENTIFIER_WORDS
     context_chars: int = 600
-    min_novelty: float = 0.75
+    min_novelty: float = 0.9
 
     def scan(self, texts: pa.Array) -> list[list[Finding]]:
         """Each text's findings, by start and then by kind in the order of `FIXED_KINDS`."""
         styles = (str.upper, str.capitalize, str.lower)
         known = " ".join("_".join(map(style, self.identifiers)) for style in styles)
-        dictionary = zstandard.ZstdCompressionDict(known.encode(), zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(19, dictionary, write_content_size=False)
-
         findings = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)):
             text = texts[row].as_py()
             fixed = list(_fixed_findings(text))
-            novel = self._novel_findings(text, fixed, compressor)
+            novel = self._novel_findings(text, fixed, known)
             findings[row] = sorted([*fixed, *novel], key=lambda finding: finding.start)
         return findings
 
-    def _novel_findings(
-        self, text: str, fixed: list[Finding], compressor: zstandard.ZstdCompressor
-    ) -> Iterator[Finding]:
+    def _novel_findings(self, text: str, fixed: list[Finding], known: str) -> Iterator[Finding]:
         spans = {m.span(1) for place in _SENSITIVE_PLACES for m in re.finditer(place, text, re.A)}
         # Candidates are hidden from each other, or a secret given twice would explain itself.
         masked = _replace_spans(text, sorted(spans), lambda length: "\0" * length)
@@ -123,11 +120,24 @@ class SecretScanner:
             if reported[start:end].all():
                 continue
             nearby = masked[max(0, start - self.context_chars) : end + self.context_chars]
-            context, value = nearby.replace("\0", "").encode(), text[start:end].encode()
-            added = len(compressor.compress(context + value)) - len(compressor.compress(context))
-            if added >= self.min_novelty * len(value):
+            novelty = _novelty(text[start:end].encode(), (known + nearby.replace("\0", "")).encode())
+            if novelty >= self.min_novelty:
                 reported[start:end] = True
-                yield Finding(NOVEL, start, end, added / len(value))
+                yield Finding(NOVEL, start, end, novelty)
+
+
+def _novelty(value: bytes, known: bytes) -> float:
+    """The compressed bytes that ``value`` adds, for each of its own, with ``known`` as dictionary.
+
+    It is measured in pieces too short for entropy coding, so that a small alphabet does not pass for
+    familiarity, and after a known lead-in, so that the fixed costs of a frame are already paid.
+    """
+    dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
+    compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False).compress
+    lead_in = known[:_PIECE_BYTES]
+    pieces = (value[at : at + _PIECE_BYTES] for at in range(0, len(value), _PIECE_BYTES))
+    paid = len(compress(lead_in))
+    return sum(len(compress(lead_in + piece)) - paid for piece in pieces) / len(value)
 
 
 def _fixed_findings(text: str) -> Iterator[Finding]:
@@ -137,7 +147,7 @@ def _fixed_findings(text: str) -> Iterator[Finding]:
                 yield Finding(kind, *match.span())
 
 
-def _replace_spans(text: str, spans: Sequence[tuple[int, int]], filler) -> str:
+def _replace_spans(text: str, spans: Sequence[tuple], filler: Callable[[int], str]) -> str:
     """Put ``filler(length)`` for each run of overlapping spans, which come in order of start."""
     merged: list[list[int]] = []
     for start, end in spans:
