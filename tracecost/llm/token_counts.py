@@ -26,8 +26,9 @@ from tracecost.llm.blocks import annotate
 BATCH_BYTES = 8 << 20
 _LONG_TEXT_BYTES = 128
 _BYTES_PER_CALL = 1 << 18
-# A token in which a space, as either family of tokenizers writes it, follows something else.
-_SPANS_A_CUT = re.compile("[^ ▁Ġ][ ▁Ġ]")
+# A token in which a space follows something else. Byte-level vocabularies write a space as Ġ, and
+# the first byte of a no-break space, before which nothing is cut, as Â.
+_SPANS_A_CUT = re.compile("[^ ▁][ ▁]|[^Ġ]Ġ(?!Â)")
 # Made-up text on which a way of splitting must leave the count unchanged before it is used.
 _TRIAL = " It's 12 o'clock,  isn't it ?\n\tnaïve   café <s> x ▁ 語 . <|endoftext|> 1 's " * 4
 
