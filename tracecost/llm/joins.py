@@ -15,6 +15,11 @@ from tracecost.sources.storage import materialize, unique_name
 _MOST_SPREAD_KEYS = 100_000
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the rows' session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def look_up(
     rows: DataFrame,
     values: DataFrame,

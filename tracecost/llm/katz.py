@@ -25,21 +25,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracecost.llm.arrays import bounds_of, pack, row_numbers, row_sums, run_bounds, unpack
+from tracecost.llm.arrays import bounds_of, pack, row_numbers, row_sums, run_bounds
 from tracecost.llm.blocks import add_fields, map_blocks, whole_text
-from tracecost.llm.joins import look_up
-from tracecost.llm.ngrams import (
-    BOUNDARY,
-    Sharding,
-    compact_order,
-    count_distinct,
-    keys_of,
-    map_shards,
-    tokens,
-)
+from tracecost.llm.joins import look_up, shuffle_tasks
+from tracecost.llm.ngrams import BOUNDARY, Sharding, compact_order, count_distinct, tokens
+from tracecost.llm.shards import PACKED, PackedSums, keys_of, map_shards, subtotals, unpacked
 from tracecost.sources.frames import small_frame
 from tracecost.sources.storage import materialize, unique_name
 
@@ -57,6 +50,10 @@ _TABLES = {
         "freed double, discounts array<array<double>>"
     ),
 }
+_TOKEN_SUMS = (
+    "hash long, number long, tokens long, ends long, known long, "
+    "log_counts double, log_probability double"
+)
 # The kinds of rows that meet in a shard, in the order in which they arrive.
 _NGRAMS, _CONTEXTS, _RARE_WORDS, _REQUESTS = range(4)
 
@@ -114,10 +111,6 @@ class _Lookup:
         return [column[found] for column in self.columns]
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    return ([unpack(column) for column in row.as_py()] for row in batch["packed"])
-
-
 class _Shard:
     """The part of a model that a task holds."""
 
@@ -136,7 +129,7 @@ class _Shard:
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         if not self.stored:
             return np.zeros((order, 0), np.int64), np.zeros(0, np.int64)
-        *codes, counts = next(_unpacked(self.stored[0]))
+        *codes, counts = next(unpacked(self.stored))
         grams = np.stack(codes[-order:])
         return (grams, counts) if order == len(codes) else count_distinct(grams, counts)
 
@@ -280,11 +273,12 @@ def fit_katz_model(
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
+    counts = PackedSums(_TABLES["words"], 1, shuffle_tasks(texts))
+
     def count(block: pa.RecordBatch) -> tuple:
-        return np.unique(tokens(block["text"])[0], return_counts=True)
+        return counts.deal(np.unique(tokens(block["text"])[0], return_counts=True))
 
-    counts = map_blocks(texts, _TABLES["words"], count, _BLOCK_BYTES)
-    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return counts.totals(map_blocks(texts, PACKED, count, _BLOCK_BYTES))
 
 
 def _count_histogram(words: DataFrame) -> tuple[dict[int, int], int]:
@@ -321,27 +315,15 @@ def _count_ngrams(texts: DataFrame, sharding: Sharding, order: int) -> DataFrame
         dealt = [(shard, packed(grams[:, own], counts[own])) for shard, own in sharding.deal(grams)]
         return tuple(zip(*dealt))
 
-    def merged(parts: list[np.ndarray]) -> np.ndarray:
-        rows = np.concatenate(parts, axis=1)
-        parts.clear()
-        return np.vstack(count_distinct(rows[:-1], rows[-1]))
-
     def merge_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        parts, waiting = [], 0
-        for batch in batches:
-            for columns in _unpacked(batch):
-                parts.append(np.stack(columns))
-                waiting += len(columns[0])
-                if waiting > sharding.shard_tokens // 4:
-                    parts, waiting = [merged(parts)], 0
-        rows = merged(parts)
-        grams, counts = rows[:-1], rows[-1]
+        ((*codes, counts),) = subtotals(unpacked(batches), order, most_keys=math.inf)
+        grams = np.stack(codes)
         by_order = [*(count_distinct(grams[-n:], counts)[1] for n in range(2, order)), counts]
         tallies = [np.sum(own == count) for own in by_order for count in range(MAX_DISCOUNTED + 2)]
         rare = np.unique(grams[-1][grams[-1] < 0])
         yield [shard], [packed(grams, counts)], [counts.sum()], [rare], [tallies]
 
-    partial = map_blocks(texts, "shard int, packed array<binary>", count_block, _BLOCK_BYTES)
+    partial = map_blocks(texts, PACKED, count_block, _BLOCK_BYTES)
     partial = _of_kind(partial, _NGRAMS)
     return map_shards(partial, sharding.n_shards, F.col("shard"), _TABLES["ngrams"], merge_shard)
 
@@ -365,8 +347,9 @@ def _backoff_weights(model: KatzModel, order: int) -> DataFrame:
     else:
         totals = model.table("contexts").selectExpr("key AS shorter", "total AS lower_total")
         sums = look_up(materialize(sums, "context-sums"), totals.distinct(), "shorter")
+    shards = f"transform(sequence(first, first + width - 1), n -> n % {sharding.n_shards})"
     return sums.withColumn("total", F.expr("count + IF(freed = 0, 1, 0)")).selectExpr(
-        f"explode(transform(sequence(first, first + width - 1), s -> s % {sharding.n_shards})) shard",
+        f"explode({shards}) AS shard",
         "key",
         "total",
         "log10(IF(freed = 0, 1, freed) / total / (1 - lower / lower_total)) AS log_backoff",
@@ -385,7 +368,6 @@ def score_texts(docs: DataFrame, model: KatzModel, *, text_col: str = "text") ->
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
     keyed = docs.withColumn(key, F.struct(number.alias("number"), F.xxhash64(text).alias("hash")))
     sums = _score_tokens(keyed.select(f"{key}.*", text.alias("text")), model)
-    sums = sums.groupBy("number", "hash").agg(*(F.sum(n).alias(n) for n in sums.columns[2:]))
 
     # Repeated rows share their key, and each has added its end token and all its sums.
     base_total = math.log10(model.smoothing.n_tokens + model.n_types + 1)
@@ -407,8 +389,9 @@ def score_texts(docs: DataFrame, model: KatzModel, *, text_col: str = "text") ->
 
 
 def _score_tokens(texts: DataFrame, model: KatzModel) -> DataFrame:
-    """Sums over the tokens of each text that fall into each shard."""
+    """Sums over the tokens of each text, gathered from the shards that they fall into."""
     sharding, smoothing, order = model.sharding, model.smoothing, model.order
+    sums = PackedSums(_TOKEN_SUMS, 2, shuffle_tasks(texts))
 
     def rare_words(block: pa.RecordBatch) -> tuple:
         grams = sharding.ngrams(block["text"], 2)[0]
@@ -421,23 +404,23 @@ def _score_tokens(texts: DataFrame, model: KatzModel) -> DataFrame:
         text_of, dealt = row_numbers(bounds), []
         for shard, own in sharding.deal(grams):
             runs = run_bounds(text_of[own])
-            keys = (block[name].to_numpy()[text_of[own[runs[:-1]]]] for name in ("number", "hash"))
+            keys = (block[name].to_numpy()[text_of[own[runs[:-1]]]] for name in ("hash", "number"))
             dealt.append((shard, [pack(c) for c in (*keys, np.diff(runs), *grams[:, own])]))
         return tuple(zip(*dealt))
 
-    def answer(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         held, shard, end = [], None, sharding.codes(np.array([BOUNDARY]))
         for batch in batches:
             if batch["kind"][0].as_py() != _REQUESTS:
                 held.append(batch)
                 continue
             shard = shard or _Shard(sharding, smoothing, held)
-            for numbers, hashes, lengths, *codes in _unpacked(batch):
+            for hashes, numbers, lengths, *codes in unpacked([batch]):
                 grams, bounds = np.stack(codes), bounds_of(lengths)
                 counts = shard.count(grams[-1:])
                 yield (
-                    numbers,
                     hashes,
+                    numbers,
                     lengths,
                     row_sums(grams[-1] == end, bounds),
                     row_sums(counts > 0, bounds),
@@ -445,22 +428,22 @@ def _score_tokens(texts: DataFrame, model: KatzModel) -> DataFrame:
                     row_sums(shard.log_probability(grams), bounds, float),
                 )
 
+    def answer(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return map(sums.deal, subtotals(scores(batches), sums.n_keys))
+
     needs = map_blocks(texts, "shard int, rare array<long>", rare_words, _BLOCK_BYTES)
     stored = _stack(model.counts_by_shard(needs), _of_kind(model.table("contexts"), _CONTEXTS))
-    requests = map_blocks(texts, "shard int, packed array<binary>", request, _BLOCK_BYTES)
+    requests = map_blocks(texts, PACKED, request, _BLOCK_BYTES)
     copies = _shard_copies(model)
     rows = _stack(
         stored.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
         _of_kind(requests, _REQUESTS).withColumn("copy", F.spark_partition_id() % copies),
     )
-    columns = (
-        "number long, hash long, tokens long, ends long, known long, "
-        "log_counts double, log_probability double"
-    )
-    return map_shards(rows, sharding.n_shards, F.col("shard") + F.col("copy"), columns, answer)
+    task = F.col("shard") + F.col("copy")
+    return sums.totals(map_shards(rows, sharding.n_shards, task, PACKED, answer))
 
 
-def _shard_copies(model: KatzModel):
+def _shard_copies(model: KatzModel) -> Column:
     """How many tasks serve a row's shard: several where one very common n-gram overfills it."""
     copies = F.ceil(F.col("tokens") / (2 * model.sharding.shard_tokens)).cast("int")
     loads = model.table("ngrams").select("shard", copies.alias("copies")).where("copies > 1")

@@ -8,17 +8,15 @@ backs off to are in the same shard.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
 
-from tracecost.llm.arrays import mix, ranges, run_bounds
-from tracecost.llm.blocks import arrow_schema, record_batch
+from tracecost.llm.arrays import mix, ranges
+from tracecost.llm.shards import by_shard, sum_by_key
 from tracecost.llm.words import split_words
 
 _NEGATIVE = np.iinfo(np.int64).min
@@ -33,20 +31,11 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.bounds + np.arange(len(words.bounds))
 
 
-def keys_of(grams: np.ndarray) -> np.ndarray:
-    """One 64-bit number for each n-gram, which is a column of codes. A word's key is its code."""
-    keys = grams[-1]
-    for codes in grams[-2::-1]:
-        keys = mix(keys).view(np.int64) + codes
-    return keys
-
-
 def count_distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The distinct n-grams, and how often each occurs or the sum of its ``counts``."""
-    groups, keys = pd.factorize(keys_of(grams))
-    example = np.empty(len(keys), np.intp)
-    example[groups] = np.arange(len(groups))
-    return grams[:, example], np.bincount(groups, counts).astype(np.int64)
+    counts = np.ones(grams.shape[1], np.int64) if counts is None else counts
+    *codes, totals = sum_by_key([*grams, counts], len(grams))
+    return np.stack(codes), totals
 
 
 def compact_order(grams: np.ndarray) -> np.ndarray:
@@ -56,7 +45,7 @@ def compact_order(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Sharding:
-    """The hashes and counts of the frequent words by rank, and the number and size of the shards."""
+    """The hashes and counts of the frequent words by rank, and the shards' number and size."""
 
     frequent: pd.Index
     counts: np.ndarray
@@ -90,34 +79,8 @@ class Sharding:
     def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard that gets any of the n-grams, with their indexes in rising order."""
         first, width = self.spread(grams[-2])
-        shards = (first + _draw(grams[-1]) % width) % self.n_shards
-        order = np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
-        for start, end in pairwise(run_bounds(shards[order])):
-            yield int(shards[order[start]]), order[start:end]
+        return by_shard((first + _draw(grams[-1]) % width) % self.n_shards)
 
 
 def _draw(codes: np.ndarray) -> np.ndarray:
     return (mix(codes) >> np.uint64(1)).view(np.int64)
-
-
-def map_shards(
-    rows: DataFrame,
-    n_tasks: int,
-    task: Column,
-    columns: str,
-    work: Callable[[int, Iterator[pa.RecordBatch]], Iterator[tuple]],
-) -> DataFrame:
-    """Stream each ``shard``'s rows through ``work``, in batches of one ``kind``, lowest first."""
-    schema = arrow_schema(columns)
-
-    def uniform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            edges = [run_bounds(batch[name].to_numpy()) for name in ("shard", "kind")]
-            yield from (batch[start:end] for start, end in pairwise(np.union1d(*edges)))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, own in groupby(uniform(batches), lambda batch: batch["shard"][0].as_py()):
-            yield from (record_batch(result, schema) for result in work(shard, own))
-
-    dealt = rows.repartitionById(n_tasks, task).sortWithinPartitions("shard", "kind")
-    return dealt.mapInArrow(run, columns)
