@@ -1,12 +1,17 @@
 """Connected components of a graph that is too large for one machine.
 
-This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). It never adds edges, and takes a number of steps that grows with the logarithm of a
-component's size. Each step is written to shared storage, so a lost executor costs only that step.
+Each task first contracts the edges that it holds. What spans tasks is left to the alternating
+algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never adds
+edges and needs a number of steps that grows with the logarithm of a component's size. Each step is
+written to shared storage, so a lost executor costs only that step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,32 +19,57 @@ from tracecost.llm.joins import look_up
 from tracecost.sources.storage import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of node numbers, each ``node`` with the smallest one of its ``component``.
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """From two stored columns of node numbers, each ``node`` with the least of its ``component``.
 
-    The smallest node of a component, like a node without links, has no row.
+    The least node of a component, like a node without links, has no row.
     """
-    edges = links.toDF("a", "b").where("a != b")
-    edges = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(edges.distinct(), "edges")
+    n_tasks = links.count() // links_per_task + 1
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.array(batch.columns))
+            if sum(ends.shape[1] for ends in held) >= links_per_task:
+                yield _stars(np.hstack(held))
+                held = []
+        if held:
+            yield _stars(np.hstack(held))
+
+    def contracted(edges: DataFrame) -> DataFrame:
+        stars = edges.coalesce(n_tasks).mapInArrow(contract, "high long, low long")
+        return materialize(stars, "edges")
+
+    def with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+        smallest = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
+        return look_up(edges, materialize(smallest.coalesce(n_tasks), "neighbours"), end, "left")
+
+    edges = contracted(links)
     while not _are_stars(edges):
-        shortened = _with_smallest_neighbour(edges, "low").select(
+        shortened = with_smallest_neighbour(edges, "low").select(
             "high", F.coalesce("smallest", "low").alias("low")
         )
-        joined = _with_smallest_neighbour(shortened, "high").selectExpr(
+        joined = with_smallest_neighbour(shortened, "high").selectExpr(
             "IF(low = smallest, high, low) AS high", "smallest AS low"
         )
-        edges = materialize(joined.distinct(), "edges")
+        edges = contracted(joined.distinct())
     return edges.toDF("node", "component")
 
 
-def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
-    return look_up(edges, materialize(smallest, "neighbours"), end, "left")
+def _stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Edges that connect the same nodes as these do, each straight to the least of its group."""
+    nodes, places = np.unique(ends, return_inverse=True)
+    places, least = places.reshape(ends.shape), np.arange(len(nodes))
+    while np.ptp(roots := least[places], axis=0).any():
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while (least[least] != least).any():
+            least = least[least]
+    moved = nodes[least] != nodes
+    return pa.record_batch({"high": nodes[moved], "low": nodes[least][moved]})
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points)")
     degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("points").alias("points"))
-    return degrees.where("points AND edges > 1").isEmpty()
+    return degrees.where("points AND edges > 1").count() == 0

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.llm.alignment import within_edits
@@ -30,6 +30,7 @@ from tracecost.llm.words import occurrences, shingles, split_words
 from tracecost.sources.storage import materialize
 
 _SKETCH_BLOCK_BYTES = 1 << 18
+_DOCUMENTS_PER_TASK = 5_000
 # Keeps a product such as 0.2 * 15 from rounding to just under a whole number.
 _ROUNDING = 1e-9
 
@@ -63,13 +64,17 @@ class OrderMinHash:
         for number, seed in enumerate(mix(np.arange(self.signatures)) | np.uint64(1)):
             ranks, places = labelled * seed, np.empty((self.picks, len(starts)), np.intp)
             for place in places:
-                smallest = np.flatnonzero(ranks == np.minimum.reduceat(ranks, starts).repeat(lengths))
+                smallest = np.flatnonzero(
+                    ranks == np.minimum.reduceat(ranks, starts).repeat(lengths)
+                )
                 place[text_of[smallest]], ranks[smallest] = smallest, taken
             signature = np.full(len(starts), seed)
             for place in np.sort(places, axis=0):
                 signature = mix(signature + labelled[place])
             signatures[:, number] = signature
-        return [list_array(signatures.view(np.int64).ravel(), bounds_of(has_words * self.signatures))]
+        return [
+            list_array(signatures.view(np.int64).ravel(), bounds_of(has_words * self.signatures))
+        ]
 
     def shingles(self, codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = byte_view(codes)
@@ -109,21 +114,18 @@ def find_near_duplicates(
     sketches = annotate(rows, "text", "signatures array<long>", method.sketch, _SKETCH_BLOCK_BYTES)
     sketches = sketches.select("document", F.unhex(F.sha1("text")).alias("digest"), "signatures")
     sketches = materialize(sketches, "sketches")
-    texts = sketches.groupBy("digest").agg(
-        _first_document().alias("document"),
-        F.count("*").alias("copies"),
-        F.first("signatures").alias("signatures"),
-    )
-    texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
-
-    members = _shared_buckets(texts)
-    suspects = _suspects(rows, texts, members, method)
+    search = _Search(method, n_tasks=sketches.count() // _DOCUMENTS_PER_TASK + 1)
+    texts = search.distinct_texts(sketches)
+    members = search.shared_buckets(texts)
+    suspects = search.suspects(rows, texts, members)
     small = members.where(F.col("size") <= method.crowd).select("bucket", "node", F.lit(0.0))
-    components = _link(_by_rarest_shingles(suspects, method).union(small), suspects, method)
-    return _label(sketches, texts, components)
+    components = search.link(search.by_rarest_shingles(suspects).union(small), suspects)
+    return search.label(sketches, texts, components)
 
 
-def drop_near_duplicates(docs: DataFrame, classes: DataFrame, *, text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, classes: DataFrame, *, text_col: str = "text"
+) -> DataFrame:
     """One row of each class, with all its columns, even where that row is itself repeated."""
     counted = classes.where("class_size > 1").groupBy("document", "kept").count()
     counted = materialize(counted.where("NOT kept OR count > 1"), "duplicates")
@@ -134,132 +136,147 @@ def drop_near_duplicates(docs: DataFrame, classes: DataFrame, *, text_col: str =
     return remaining.union(one_row_of_each(docs, repeated, text_col))
 
 
-def _first_document():
-    return F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
-
-
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """The ``bucket``, ``node`` and bucket ``size`` of every signature that two texts have."""
-    members = texts.select(F.explode("signatures").alias("bucket"), "node")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    sizes = materialize(sizes, "bucket-sizes")
-    return materialize(look_up(members, sizes, "bucket", counts=sizes), "buckets")
-
-
-def _suspects(
-    rows: DataFrame, texts: DataFrame, members: DataFrame, method: OrderMinHash
-) -> DataFrame:
-    """The word ``codes`` of each ``node`` in a shared bucket, and whether one is ``crowded``."""
-    nodes = members.groupBy("node").agg((F.max("size") > method.crowd).alias("crowded"))
-    wanted = materialize(texts.select("node", "document", "copies").join(nodes, "node"), "wanted")
-    found = look_up(rows, wanted, "document", counts=wanted.select("document", "copies"))
-    coded = annotate(found, "text", "codes binary", lambda block: [_word_codes(block)])
-    return materialize(coded.select("node", "crowded", "codes").dropDuplicates(["node"]), "suspects")
+@dataclass(frozen=True)
+class _Search:
+    """The steps between sketches and classes. Their tables are narrow, so few tasks write each."""
+
+    method: OrderMinHash
+    n_tasks: int
+
+    def distinct_texts(self, sketches: DataFrame) -> DataFrame:
+        """Each text once, with its first ``document``, its ``copies`` and a ``node`` number."""
+        texts = sketches.groupBy("digest").agg(
+            _first_document().alias("document"),
+            F.count("*").alias("copies"),
+            F.first("signatures").alias("signatures"),
+        )
+        return self._store(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
+
+    def shared_buckets(self, texts: DataFrame) -> DataFrame:
+        """The ``bucket``, ``node`` and bucket ``size`` of every signature that two texts have."""
+        members = texts.select(F.explode("signatures").alias("bucket"), "node")
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = self._store(sizes, "bucket-sizes")
+        return self._store(look_up(members, sizes, "bucket", counts=sizes), "buckets")
+
+    def suspects(self, rows: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+        """The word ``codes`` of each ``node`` in a shared bucket, and if one is ``crowded``."""
+        nodes = members.groupBy("node").agg((F.max("size") > self.method.crowd).alias("crowded"))
+        wanted = texts.select("node", "document", "copies").join(nodes, "node")
+        wanted = self._store(wanted, "wanted")
+        found = look_up(rows, wanted, "document", counts=wanted.select("document", "copies"))
+        coded = annotate(found, "text", "codes binary", lambda block: [_word_codes(block)])
+        once = coded.select("node", "crowded", "codes").dropDuplicates(["node"])
+        return self._store(once, "suspects")
+
+    def by_rarest_shingles(self, suspects: DataFrame) -> DataFrame:
+        """New buckets for the crowded texts, with how typical each text is of its crowd.
+
+        A text that allows k edits lacks at most k of its shingles in any similar text. So, in one
+        order of all shingles, two similar texts share one of their first k + 1. Rarest come first,
+        and those that no other text has need no bucket.
+        """
+        method = self.method
+
+        def explode(block: pa.RecordBatch) -> tuple:
+            labelled, bounds = method.labelled_shingles(block["text"])
+            text = row_numbers(bounds)
+            return block["node"].take(text), np.diff(bounds)[text], labelled.view(np.int64)
+
+        crowded = suspects.where("crowded").select("node", F.col("codes").alias("text"))
+        held = map_blocks(crowded, "node long, length long, bucket long", explode)
+        shared = held.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+        shared = self._store(shared, "shared-shingles")
+        by_text = (
+            look_up(held, shared, "bucket", counts=shared)
+            .groupBy("node", "length")
+            .agg(
+                F.sort_array(F.collect_list(F.struct("texts", "bucket"))).alias("shared"),
+                (F.sum("texts") / F.col("length")).alias("centrality"),
+            )
+        )
+        private = F.col("length") - F.size("shared")
+        needed = F.greatest(F.floor(method.most_edits(F.col("length"))) + 1 - private, F.lit(0))
+        rarest = F.slice("shared.bucket", 1, needed.cast("int"))
+        return by_text.select(F.explode(rarest).alias("bucket"), "node", "centrality")
+
+    def link(self, members: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The components that aligning all pairs of each bucket would give."""
+        members = self._store(members, "members")
+        centres = members.groupBy("bucket").agg(
+            F.max_by("node", F.struct("centrality", -F.col("node"))).alias("centre"),
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("node")).alias("membership"),
+        )
+        centres = centres.where("size > 1").dropDuplicates(["centre", "membership"])
+        centres = self._store(centres.drop("membership"), "centres")
+        members = look_up(members, centres, "bucket", counts=centres.select("bucket", "size"))
+        others = members.where("node != centre").select("bucket", "node", "centre")
+        others = self._store(others, "others")
+
+        components = connected_components(self.verified(others.drop("bucket"), suspects))
+        more = self.verified(self._unsettled_pairs(others, components), suspects)
+        return components if more.isEmpty() else connected_components(components.union(more))
+
+    def verified(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+        """The distinct pairs of nodes whose texts align well enough."""
+        method = self.method
+
+        @F.arrow_udf("boolean")
+        def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            verdicts = [method.are_similar(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)]
+            return pa.array(verdicts, pa.bool_())
+
+        pairs = self._store(pairs.toDF("a", "b").distinct(), "candidates")
+        # A pair is a few bytes but much work, so its files say nothing about the tasks it needs.
+        loaded = pairs.repartition(self.n_tasks)
+        for end in ("a", "b"):
+            codes = suspects.select(F.col("node").alias(end), F.col("codes").alias(f"{end}_codes"))
+            loaded = look_up(loaded, codes, end, counts=pairs.groupBy(end).count())
+        return self._store(loaded.where(similar("a_codes", "b_codes")).select("a", "b"), "links")
+
+    def label(self, sketches: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
+        texts = _with_component(texts.drop("signatures"), components)
+        classes = texts.groupBy("component").agg(
+            _first_document().alias("first"), F.sum("copies").alias("class_size")
+        )
+        classes = self._store(classes.where("class_size > 1"), "classes")
+        grouped = look_up(texts, classes, "component", counts=classes.drop("first"))
+        grouped = self._store(grouped.select("digest", "copies", "first", "class_size"), "grouped")
+        rows, copies = sketches.select("digest", "document"), grouped.select("digest", "copies")
+        first = F.coalesce("first", "document")
+        return look_up(rows, grouped, "digest", "left", counts=copies).select(
+            "document",
+            first["doc_id"].alias("class_id"),
+            F.coalesce("class_size", F.lit(1)).alias("class_size"),
+            (first == F.col("document")).alias("kept"),
+        )
 
+    def _unsettled_pairs(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """Each member outside its bucket's largest component, with those of other components."""
+        members = _with_component(members.select("bucket", "node"), components)
+        mixed = (
+            members.groupBy("bucket", "component")
+            .count()
+            .groupBy("bucket")
+            .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+            .where("components > 1")
+        )
+        members = self._store(look_up(members, self._store(mixed, "mixed"), "bucket"), "unsettled")
+        strays = members.where("component != largest").selectExpr(
+            "bucket", "node AS stray", "component AS stray_component"
+        )
+        is_open = "component = largest OR component < stray_component"
+        return look_up(members, strays, "bucket").where(is_open).select("node", "stray")
 
-def _by_rarest_shingles(suspects: DataFrame, method: OrderMinHash) -> DataFrame:
-    """New buckets for the crowded texts, with how typical each text is of its crowd.
+    def _store(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows.coalesce(self.n_tasks), label)
 
-    A text that allows k edits lacks at most k of its shingles in any similar text. So, in one
-    order of all shingles, two similar texts share one of their first k + 1. Rarest come first, and
-    those that no other text has need no bucket.
-    """
 
-    def explode(block: pa.RecordBatch) -> tuple:
-        labelled, bounds = method.labelled_shingles(block["text"])
-        text = row_numbers(bounds)
-        return block["node"].take(text), np.diff(bounds)[text], labelled.view(np.int64)
-
-    crowded = suspects.where("crowded").select("node", F.col("codes").alias("text"))
-    held = map_blocks(crowded, "node long, length long, bucket long", explode)
-    shared = held.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = materialize(shared, "shared-shingles")
-    by_text = (
-        look_up(held, shared, "bucket", counts=shared)
-        .groupBy("node", "length")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("texts", "bucket"))).alias("shared"),
-            (F.sum("texts") / F.col("length")).alias("centrality"),
-        )
-    )
-    private = F.col("length") - F.size("shared")
-    needed = F.greatest(F.floor(method.most_edits(F.col("length"))) + 1 - private, F.lit(0))
-    rarest = F.slice("shared.bucket", 1, needed.cast("int"))
-    return by_text.select(F.explode(rarest).alias("bucket"), "node", "centrality")
-
-
-def _link(members: DataFrame, suspects: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The components that aligning all pairs of each bucket would give."""
-    members = materialize(members, "members")
-    centres = members.groupBy("bucket").agg(
-        F.max_by("node", F.struct("centrality", -F.col("node"))).alias("centre"),
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-    )
-    centres = centres.where("size > 1").dropDuplicates(["centre", "membership"])
-    centres = materialize(centres.drop("membership"), "centres")
-    members = look_up(members, centres, "bucket", counts=centres.select("bucket", "size"))
-    others = materialize(members.where("node != centre").select("bucket", "node", "centre"), "others")
-
-    components = connected_components(_verified(others.select("node", "centre"), suspects, method))
-    more = _verified(_unsettled_pairs(others, components), suspects, method)
-    return components if more.isEmpty() else connected_components(components.union(more))
-
-
-def _unsettled_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Each member outside its bucket's largest component, with the members of other components."""
-    members = _with_component(members.select("bucket", "node"), components)
-    mixed = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
-        .where("components > 1")
-    )
-    members = materialize(look_up(members, materialize(mixed, "mixed"), "bucket"), "unsettled")
-    strays = members.where("component != largest").selectExpr(
-        "bucket", "node AS stray", "component AS stray_component"
-    )
-    pairs = look_up(members, strays, "bucket")
-    return pairs.where("component = largest OR component < stray_component").select("node", "stray")
+def _first_document() -> Column:
+    return F.min_by("document", F.struct(F.isnull("document.doc_id"), "document"))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
     joined = look_up(nodes, components, "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The distinct pairs of nodes whose texts align well enough."""
-
-    @F.arrow_udf("boolean")
-    def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        verdicts = [method.are_similar(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)]
-        return pa.array(verdicts, pa.bool_())
-
-    pairs = materialize(pairs.toDF("a", "b").distinct(), "candidates")
-    # A pair is a few bytes but much work, so its files say nothing about the tasks it needs.
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    loaded = pairs.repartition(tasks, "a", "b")
-    for end in ("a", "b"):
-        codes = suspects.select(F.col("node").alias(end), F.col("codes").alias(f"{end}_codes"))
-        loaded = look_up(loaded, codes, end, counts=pairs.groupBy(end).count())
-    return materialize(loaded.where(similar("a_codes", "b_codes")).select("a", "b"), "links")
-
-
-def _label(sketches: DataFrame, texts: DataFrame, components: DataFrame) -> DataFrame:
-    texts = _with_component(texts.drop("signatures"), components)
-    classes = texts.groupBy("component").agg(
-        _first_document().alias("first"), F.sum("copies").alias("class_size")
-    )
-    classes = materialize(classes.where("class_size > 1"), "classes")
-    grouped = look_up(texts, classes, "component", counts=classes.select("component", "class_size"))
-    grouped = materialize(grouped.select("digest", "copies", "first", "class_size"), "grouped")
-    rows = sketches.select("digest", "document")
-    first = F.coalesce("first", "document")
-    return look_up(rows, grouped, "digest", "left", counts=grouped.select("digest", "copies")).select(
-        "document",
-        first["doc_id"].alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        (first == F.col("document")).alias("kept"),
-    )
