@@ -7,8 +7,8 @@ from tests import made_up
 from tracecost.operators.slices import MIN_SLICE_ROWS_SETTING
 from tracecost.session import build_session
 from tracecost.sources.settings_files import failure_rates, rate_card
-from tracecost.sources.storage import CHECKPOINT_DIR, Location
-from tracecost.sources.tables import Warehouse
+from tracecost.sources.storage import CHECKPOINT_DIR, unique_name
+from tracecost.sources.tables import Table, Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -66,21 +66,35 @@ def tiny_slices(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "ware house"))
+    return Warehouse(spark, f"test_{unique_name()}", str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def writes_to(tmp_path):
+    """How many folders have been written for a table of `warehouse`, published or not."""
+    return lambda name: len(list((tmp_path / "ware house" / name).glob("*")))
 
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
-    """Call it with a table's name to make that table's next publication fail, as a crash would."""
-    create_text, doomed = Location.create_text, []
+    """Call it with a table's name to make a publication to that table fail, as a crash would.
+
+    The next one fails, or the one ``after`` so many that succeed.
+    """
+    planned = []
+
+    def or_stop(publish):
+        def publish_or_stop(table, change):
+            name = table.name.rpartition(".")[2].removesuffix("_all_versions")
+            if planned and planned[0][0] == name and planned.pop(0)[1]:
+                raise OSError(f"stopped before publishing {name}")
+            publish(table, change)
 
-    def create_or_stop(location, text):
-        if doomed and f"/{doomed[0]}/_versions/" in location.uri():
-            raise OSError(f"stopped before publishing {doomed.pop(0)}")
-        create_text(location, text)
+        return publish_or_stop
 
-    monkeypatch.setattr(Location, "create_text", create_or_stop)
-    return doomed.append
+    monkeypatch.setattr(Table, "_publish", or_stop(Table._publish))
+    monkeypatch.setattr(Table, "_insert", or_stop(Table._insert))
+    return lambda name, after=0: planned.extend([(name, False)] * after + [(name, True)])
 
 
 @pytest.fixture(scope="session")

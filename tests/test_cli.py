@@ -12,7 +12,7 @@ from tracecost.sources.files import read_stage
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(spark, tmp_path, warehouse, capsys):
     """Runs a command line, checks its exit status, and returns what it printed."""
     data = write_folder(
         tmp_path / "data",
@@ -30,6 +30,7 @@ def run(spark, tmp_path, capsys):
         "calls": f"{data}/llm_calls.parquet",
         "attempts": f"{data}/call_attempts.parquet",
         "data": data,
+        "db": warehouse.database,
         "out": tmp_path / "out",
     }
     zone = f"spark.sql.session.timeZone={spark.conf.get('spark.sql.session.timeZone')}"
@@ -43,34 +44,37 @@ def run(spark, tmp_path, capsys):
     return run_line
 
 
-def test_building_a_warehouse_step_by_step(run, spark):
-    assert "no table" in run("build-attempts {out}", 1)
-    assert "expected 9" in run("ingest-sessions {sessions} {out} --expected-rows 9", 1)
-    assert "sessions: 1 rows" in run("ingest-sessions {sessions} {out}")
-    assert "attempts: " in run("build-attempts {out}")
-    assert "all_sessions_counted" in run("build-marts {out}")
-    run("check-totals {out}/attempts {out}/cost_per_success_mart")
-    run("check-retry-timing {out}/attempts")
-    run("check-grain {out}/sessions --expected-rows 1")
-    run("publish-view {out} finance.spend")
-    run("expose {out} cost_per_success_mart finance.cost_per_success")
-    run("check-totals table:finance.spend table:finance.cost_per_success")
-    mart = spark.table("finance.cost_per_success")
-    assert spark.table("finance.spend").count() == mart.first().total_calls
+def test_building_a_warehouse_step_by_step(run):
+    assert "no table" in run("build-attempts {db}", 1)
+    assert "expected 9" in run("ingest-sessions {sessions} {db} --expected-rows 9", 1)
+    assert "sessions: 1 rows" in run("ingest-sessions {sessions} {db}")
+    assert "attempts: " in run("build-attempts {db}")
+    assert "all_sessions_counted" in run("build-marts {db}")
+    run("check-totals table:{db}.attempts table:{db}.cost_per_success_mart")
+    run("check-retry-timing table:{db}.attempts")
+    run("check-grain table:{db}.sessions --expected-rows 1")
+    run("check-marts {db}")
+    run("publish-view {db} finance_spend")
+    run("build-catalog-tables {db}.sessions {db}_copy --location {out}")
+    run("check-totals table:finance_spend table:{db}_copy.cost_per_success_mart")
 
 
 def test_refreshing_and_then_applying_deliveries(run):
-    assert "successful_calls" in run("refresh-warehouse {sessions} {out}")
-    assert "graded: added" in run("add-constraint {out} sessions graded 'success IS NOT NULL'")
-    assert "1 stored rows break" in run("add-constraint {out} sessions scored 'score > 0'", 1)
-    assert "session_id_not_null" in run("upsert-sessions {arrivals} {out}")
-    assert "false" in run("append-sessions {arrivals} {out}")
-    assert "calls: 4 rows" in run("merge-calls {arrivals} {out} --start-from {sessions}")
-    assert "0.0036" in run("fold-daily-costs {arrivals} {out} --start-from {out}/sessions")
-    assert "null_id" in run("quarantine-calls {arrivals} {out}")
-    run("compact {out} calls")
-    assert run("list-unused {out} calls").count("/data-") == 2
-    assert "graded: success IS NOT NULL" in run("show {out} sessions")
+    assert "successful_calls" in run("refresh-warehouse {sessions} {db}")
+    assert "graded: added" in run("add-constraint {db} sessions graded 'success IS NOT NULL'")
+    assert "1 stored rows break" in run("add-constraint {db} sessions scored 'score > 0'", 1)
+    assert "session_id_not_null" in run("upsert-sessions {arrivals} {db}")
+    assert "false" in run("append-sessions {arrivals} {db}")
+    assert "calls: 4 rows" in run("merge-calls {arrivals} {db} --start-from {sessions}")
+    assert "0.0036" in run("fold-daily-costs {arrivals} {db} --start-from table:{db}.sessions")
+    assert "null_id" in run("quarantine-calls {arrivals} {db}")
+    assert "graded: success IS NOT NULL" in run("show {db} sessions")
+
+
+def test_carrying_a_delivery_through_to_the_marts(run):
+    assert "session_id_not_null" in run("apply-delivery {arrivals} {db} --start-from {sessions}")
+    assert "c3_attempt_1" in run("show {db} attempts")
+    run("check-marts {db}")
 
 
 def test_file_stages_one_by_one_and_together(run):
@@ -78,17 +82,18 @@ def test_file_stages_one_by_one_and_together(run):
     run("check-conservation {sessions} {out}/calls")
     assert "drift by model" in run("inject {out}/calls {out}/augmented --seed 7 --text-times")
     resumed = run("run-file-stages {sessions} {out} --resume")
-    assert "cost by model" in resumed and "drift by model" not in resumed
+    assert "cost by model" in resumed and "sessions and calls" not in resumed
+    assert "drift by model" in resumed, "the retries were drawn under another seed"
     assert "synthetic_pct" in run("price {attempts} {out}/priced")
     assert "c1_attempt_1" in run("report attempt_timeline {out}/final")
 
 
-def test_every_report_fits_the_attempts_of_both_flows(run, spark, tmp_path):
+def test_every_report_fits_the_attempts_of_both_flows(run, spark, tmp_path, warehouse):
     run("run-file-stages {sessions} {out}")
-    run("ingest-sessions {sessions} {out}")
-    run("build-attempts {out}")
-    for table in ("final", "attempts"):
-        attempts = read_stage(spark, str(tmp_path / "out" / table))
+    run("ingest-sessions {sessions} {db}")
+    run("build-attempts {db}")
+    for source in (str(tmp_path / "out" / "final"), f"table:{warehouse.database}.attempts"):
+        attempts = read_stage(spark, source)
         together(spark, *(report(attempts).collect for report in ATTEMPT_REPORTS.values()))
 
 
@@ -101,7 +106,7 @@ def test_every_report_fits_the_attempts_of_both_flows(run, spark, tmp_path):
         ("check-retry-timing {attempts}", "1 no_real_call"),
         ("inject {attempts} {out}", "not_injected_before"),
         ("flatten {out}/nowhere {out}", "PATH_NOT_FOUND"),
-        ("build-marts {out} --attempts {attempts}", "all_sessions_counted"),
+        ("build-marts {db} --attempts {attempts}", "all_sessions_counted"),
     ],
 )
 def test_a_failed_check_exits_with_its_reason(run, line, reason):
@@ -111,19 +116,19 @@ def test_a_failed_check_exits_with_its_reason(run, line, reason):
 @pytest.mark.parametrize(
     ("line", "stored"),
     [
-        ("stream-sessions {arrivals} {out} result --full-refresh", "s2"),
-        ("stream-unique-sessions {arrivals} {out} result", "s2"),
-        ("stream-attempts {arrivals} {out} result", "c3_attempt_1"),
-        ("stream-daily-costs {attempts} {out} result", "0.0012"),
-        ("stream-failure-alerts {calls} {out} result", "small"),
-        ("stream-run-bursts {calls} {out} result --max-files 1", "r1"),
-        ("stream-budget-alerts {attempts} {out} result --budget 0.002", "c1_attempt_1"),
-        ("stream-retry-pairs {attempts} {out} result", "c1_attempt_0"),
+        ("stream-sessions {arrivals} {db} result --full-refresh", "s2"),
+        ("stream-unique-sessions {arrivals} {db} result", "s2"),
+        ("stream-attempts {arrivals} {db} result", "c3_attempt_1"),
+        ("stream-daily-costs {attempts} {db} result", "0.0012"),
+        ("stream-failure-alerts {calls} {db} result", "small"),
+        ("stream-run-bursts {calls} {db} result --max-files 1", "r1"),
+        ("stream-budget-alerts {attempts} {db} result --budget 0.002", "c1_attempt_1"),
+        ("stream-retry-pairs {attempts} {db} result", "c1_attempt_0"),
     ],
 )
 def test_streams(run, line, stored):
     run(line)
-    assert stored in run("show {out} result")
+    assert stored in run("show {db} result")
 
 
 def test_queries(run, spark, tmp_path):

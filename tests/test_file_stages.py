@@ -10,10 +10,12 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import call, session, span, text, write_rows
 from tracecost.errors import Refused
+from tracecost.operators.slices import MIN_SLICE_ROWS_SETTING
 from tracecost.operators.spans import with_instants
 from tracecost.plans import file_stages
 from tracecost.sources import schemas
 from tracecost.sources.files import read_stage
+from tracecost.sources.storage import Location
 
 
 @pytest.fixture
@@ -27,12 +29,12 @@ def raw(tmp_path) -> str:
 
 
 def test_all_stages_write_by_shard_and_report(spark, raw, tmp_path, rates, card):
-    results = file_stages.run_file_stages(spark, raw, str(tmp_path), rates, card)
+    results = file_stages.run_file_stages(spark, raw, str(tmp_path), rates, card).stages
     for folder in file_stages.STAGE_FOLDERS.values():
-        shards = {path.parent.name for path in (tmp_path / folder).rglob("*.parquet")}
+        shards = {path.parent.name for path in (tmp_path / folder).glob("*/*.parquet")}
         assert shards == {"by_shard=0000", "by_shard=0001"}
 
-    reports = ChainMap(*(result.reports() for result in results.values()))
+    reports = ChainMap(*(result.reports for result in results.values()))
     by_shard = rows_of(reports["sessions and calls by shard"])
     assert by_shard == [("0000", 1, 30), ("0001", 1, 10), ("0002", 1, 0)]
     overall = reports["retries by shard"].where("shard IS NULL")
@@ -46,21 +48,57 @@ def test_all_stages_write_by_shard_and_report(spark, raw, tmp_path, rates, card)
 
 
 def test_resuming_runs_only_what_is_unfinished_or_out_of_date(
-    spark, raw, tmp_path, rates, card, stop_before_publishing
+    spark, raw, tmp_path, rates, card, monkeypatch
 ):
-    def run(**options):
-        return list(file_stages.run_file_stages(spark, raw, str(tmp_path), rates, card, **options))
+    def run(card=card, **options):
+        done = file_stages.run_file_stages(spark, raw, str(tmp_path), rates, card, **options)
+        return list(done.stages)
 
-    stop_before_publishing("augmented")
+    move_to = Location.move_to
+
+    def stop_between_two_shards(location, other):
+        if other.uri().endswith("augmented/by_shard=0001"):
+            monkeypatch.undo()
+            raise OSError("stopped")
+        move_to(location, other)
+
+    monkeypatch.setattr(Location, "move_to", stop_between_two_shards)
     with pytest.raises(OSError, match="stopped"):
         run()
+    with pytest.raises(Refused, match="has not finished"):
+        run(stages=["price"])
     assert run(resume=True) == ["inject", "price"]
-    first = read_stage(spark, str(tmp_path / "final"))
+    first = read_stage(spark, str(tmp_path / "final")).toArrow()
     assert run(resume=True) == []
     assert run(stages=["inject"]) == ["inject"]
     assert run(resume=True) == ["price"]
     assert_same_rows(read_stage(spark, str(tmp_path / "final")), first)
 
+    assert run(resume=True, card=card.where("model = 'small'")) == ["price"]
+    write_rows(Path(raw) / "0003.parquet", [session("s3", [span("c3")])], schemas.SESSION_RECORD)
+    assert run(resume=True) == ["flatten", "inject", "price"]
+
+
+def test_after_a_rerun_any_reader_sees_each_row_once(spark, raw, tmp_path):
+    target = str(tmp_path / "calls")
+    for _ in range(2):
+        file_stages.flatten_shards(spark, raw, target)
+    assert spark.read.parquet(target).count() == pq.read_table(target).num_rows == 40
+    file_stages.flatten_shards(spark, f"{raw}/0001.parquet", target)
+    assert set(pq.read_table(target)["shard"].to_pylist()) == {"0001"}
+
+
+def test_a_target_with_other_files_is_refused(spark, raw):
+    with pytest.raises(Refused, match="holds files that no stage wrote"):
+        file_stages.flatten_shards(spark, raw, raw)
+    assert len(list(Path(raw).iterdir())) == 3
+
+
+def test_the_run_itself_finds_negative_costs(spark, tmp_path, rates, card):
+    refund = session("s", [span("a", tokens=(-1000, 0)), span("b")], harness="never")
+    source = write_rows(tmp_path / "raw.parquet", [refund], schemas.SESSIONS)
+    assert file_stages.run_file_stages(spark, source, str(tmp_path), rates, card).invalid_costs == 1
+
 
 @pytest.mark.parametrize("stage", ["inject", "price"])
 def test_a_fault_in_the_last_shard_stops_a_stage_before_it_writes(
@@ -78,17 +116,20 @@ def test_a_fault_in_the_last_shard_stops_a_stage_before_it_writes(
     assert not (tmp_path / "out").exists()
 
 
-def test_a_shard_is_ordered_by_task_and_start_across_its_files(spark, tmp_path, rates):
+@pytest.mark.parametrize("slice_rows", [5_000, 50_000])
+def test_a_shard_is_ordered_by_task_and_start_across_its_files(spark, tmp_path, rates, slice_rows):
+    spark = spark.newSession()
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, slice_rows)
     rows = [
         call(f"c{n}", task_id=f"t{n % 3}", start_time=text(n), shard="big" if n % 10 else "small")
         for n in random.Random(0).sample(range(30_000), 30_000)
     ]
     source = write_rows(tmp_path / "in.parquet", rows, schemas.CALLS)
     file_stages.inject_shards(spark, source, str(tmp_path / "out"), rates)
-    files = sorted(Path(tmp_path / "out").glob("*/by_shard=big/*.parquet"))
+    files = sorted(Path(tmp_path / "out").glob("by_shard=big/*.parquet"))
     tables = (pq.read_table(path, columns=["task_id", "start_time"]) for path in files)
     order = [tuple(row.values()) for table in tables for row in table.to_pylist()]
-    assert len(files) > 1
+    assert (len(files) > 1) == (slice_rows < len(rows))
     assert order == sorted(order)
 
 

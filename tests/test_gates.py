@@ -23,7 +23,7 @@ from tracecost.quality.costs import require_same_total, require_valid_costs
 from tracecost.quality.coverage import MAX_NAMED_KEYS, require_coverage
 from tracecost.quality.marts import check_marts, require_passed
 from tracecost.quality.retries import require_retry_timing
-from tracecost.quality.rules import count_violations, one_of
+from tracecost.quality.rules import count_violations, sql_text
 from tracecost.quality.sessions import require_schema_and_grain, require_span_conservation
 from tracecost.quality.settings import require_sound_card, require_sound_rates
 from tracecost.sources.schemas import INPUT_PRICE
@@ -48,10 +48,14 @@ def test_coverage_ignores_unused_entries_and_settings_not_given(spark, rates, ca
     require_coverage(calls_frame(spark, [call("c", model="unrated", harness=None)]), card=card)
 
 
-def test_a_refusal_stays_short_however_many_keys_are_unknown(spark, card):
-    with pytest.raises(Refused, match="and more$") as refusal:
-        require_coverage(spark.range(5_000).selectExpr("concat('m-', id) AS model"), card=card)
-    assert str(refusal.value).count("m-") == MAX_NAMED_KEYS
+def test_a_refusal_stays_short_but_every_unknown_key_can_be_retrieved(spark, rates, card):
+    calls = spark.range(150).selectExpr("concat('h-', id) AS harness", "'new' AS model")
+    with pytest.raises(Refused, match="and 50 more; unpriced_model: 'new'; all are") as refusal:
+        require_coverage(calls, rates, card)
+    named, _, folder = str(refusal.value).rpartition("all are listed in ")
+    assert named.count("'h-") == MAX_NAMED_KEYS
+    counts = spark.read.parquet(folder).groupBy("problem").count()
+    assert rows_of(counts) == [("unknown_harness", 150), ("unpriced_model", 1)]
 
 
 def test_settings_with_repeated_names_or_impossible_values(spark, rates, card):
@@ -119,7 +123,7 @@ def test_span_conservation_notices_lost_and_invented_calls(spark):
 def test_listed_values_are_taken_literally(spark):
     odd = ["it's", "back\\slash", "${spark.app.name}", "') OR true --"]
     rows = spark.createDataFrame([(name,) for name in [*odd, "other", None]], "name string")
-    counts = count_violations(rows, {"known": one_of("name", odd)})
+    counts = count_violations(rows, {"known": f"name IN ({', '.join(map(sql_text, odd))})"})
     assert rows_of(counts, "violating_rows") == [(2,)]
 
 

@@ -1,16 +1,23 @@
 """Increments give the same tables in any batching, when repeated, and after a stop."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import arrival, arrivals_frame, session, sessions_frame, span, text
 from tracecost import names
 from tracecost.functions.spans import span_count
+from tracecost.operators.retries import priced_attempts
+from tracecost.operators.spans import extract_calls
 from tracecost.plans import increments
+from tracecost.plans.deliveries import LiveWarehouse
 from tracecost.plans.ingest import ingest_sessions
+from tracecost.plans.marts import MARTS
+from tracecost.quality.screening import ACCEPTED, UNUSABLE, screen_calls
 from tracecost.queries.support import sql_definition
 from tracecost.sources.folder import SESSIONS, TraceFolder
-from tracecost.sources.tables import Table
+from tracecost.sources.versions import best_deliveries, delivered_rows
 
 
 @pytest.fixture
@@ -58,7 +65,7 @@ def test_an_upsert_reports_what_it_keeps_out_and_a_failed_one_changes_nothing(
     spark, warehouse, stop_before_publishing
 ):
     table = warehouse.table(names.SESSIONS)
-    table.replace(sessions_frame(spark, [session("s1")]), constraints={"has_run": "run_id <> ''"})
+    table.replace(sessions_frame(spark, [session("s1")]), obeying={"has_run": "run_id <> ''"})
     rows = [arrival(1, "s1", success=None), arrival(2, "s1", run_id=None), arrival(3, None)]
     stop_before_publishing(names.SESSIONS)
     with pytest.raises(OSError, match="stopped"):
@@ -69,6 +76,46 @@ def test_an_upsert_reports_what_it_keeps_out_and_a_failed_one_changes_nothing(
     assert rows_of(table.read(), "session_id", "success") == [("s1", None)]
     reasons = rows_of(kept_out, "arrival_id", "broken_rules")
     assert reasons == [(2, ["has_run"]), (3, ["session_id_not_null"])]
+    assert rows_of(table.beside(names.KEPT_OUT).read(), "arrival_id", "broken_rules") == reasons
+
+
+def test_an_upsert_neither_rewrites_stored_files_nor_sorts_spans(data, warehouse, capsys):
+    table = warehouse.table(names.SESSIONS)
+    table.replace(data.sessions())
+    original_files = set(table.read().inputFiles())
+    increments.upsert_sessions(table, data.arrivals())
+    assert original_files < set(table.read().inputFiles())
+
+    delivered_rows(data.arrivals(), best_deliveries(data.arrivals(), latest=True)).explain()
+    assert not re.search("Sort|Exchange hash", capsys.readouterr().out)
+
+
+def test_copies_of_one_delivery_are_stored_once(spark, warehouse):
+    table = warehouse.table(names.SESSIONS)
+    increments.upsert_sessions(
+        table, arrivals_frame(spark, [arrival(1, "a"), *[arrival(2, "b")] * 3])
+    )
+    assert rows_of(table.read(), "session_id", "arrival_id") == [("a", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("stopped_at", [names.ATTEMPTS, names.MART_SUBTOTALS])
+def test_deliveries_in_any_order_with_a_stop_equal_a_rebuild(
+    data, deliveries, warehouse, stop_before_publishing, stopped_at
+):
+    live, (early, late) = LiveWarehouse(warehouse, data.rates, data.card), deliveries
+    first, second = (early, late) if stopped_at == names.ATTEMPTS else (late, data.arrivals())
+    live.start(data.sessions())
+    stop_before_publishing(stopped_at)
+    with pytest.raises(OSError, match="stopped"):
+        live.apply(first)
+    live.apply(second)
+
+    calls = extract_calls(warehouse.table(names.SESSIONS).read())
+    usable = screen_calls(calls, data.rates, data.card, UNUSABLE).where(ACCEPTED)
+    rebuilt = priced_attempts(usable.select(calls.columns), data.rates, data.card)
+    assert_same_rows(warehouse.table(names.ATTEMPTS).read().select(rebuilt.columns), rebuilt)
+    for name, build in MARTS.items():
+        assert_same_rows(warehouse.table(name).read(), build(rebuilt))
 
 
 @pytest.mark.parametrize("stopped_at", [names.COUNTED_SESSIONS, names.DAILY_COSTS])
@@ -86,17 +133,11 @@ def test_folding_counts_no_session_twice(
 
 
 def test_a_rebuild_that_stops_half_way_is_completed_by_the_next_fold(
-    spark, warehouse, card, monkeypatch
+    spark, warehouse, card, stop_before_publishing
 ):
-    daily, replace = increments.DailyCosts(warehouse, card), Table.replace
+    daily = increments.DailyCosts(warehouse, card)
     daily.start(sessions_frame(spark, [session("old", [span("a", "large")])]))
-
-    def replace_only_the_ledger(table, *rows, **options):
-        if table.name == names.DAILY_COSTS:
-            raise OSError("stopped")
-        replace(table, *rows, **options)
-
-    monkeypatch.setattr(Table, "replace", replace_only_the_ledger)
+    stop_before_publishing(names.DAILY_COSTS)
     with pytest.raises(OSError, match="stopped"):
         daily.start(sessions_frame(spark, [session("new", [span("b")])]))
     daily.fold_in(arrivals_frame(spark, [arrival(1, "late", [span("c")])]))

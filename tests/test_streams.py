@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import (
-    RATE_CARD,
     arrival,
     at,
     call,
@@ -26,7 +25,7 @@ from tracecost.functions.money import as_doubles
 from tracecost.operators.spans import flatten_spans
 from tracecost.queries.support import sql_definition, with_session_sizes
 from tracecost.sources import schemas
-from tracecost.sources.settings_files import failure_rates, rate_card
+from tracecost.sources.settings_files import failure_rates
 from tracecost.streaming import attempts, bursts, monitors, sessions
 from tracecost.streaming.landing import Landing
 
@@ -125,7 +124,7 @@ def test_ingestion_tracks_files_and_a_full_refresh_starts_over(landing, land, fo
     os.utime(copy, (86_400, 86_400))
     assert sessions.ingest_stream(landing, result) == 20
 
-    result.append(landing.spark.range(1).toDF("stray"))
+    result.append_batch(landing.spark.range(1).toDF("stray"), "stray")
     assert sessions.ingest_stream(landing, result, full_refresh=True) == 20
     assert "stray" not in result.read().columns
     land([arrival(10, "s10")], schemas.ARRIVALS)
@@ -146,14 +145,13 @@ def test_new_columns_and_span_fields_widen_the_table(landing, land, result):
 
 def test_a_column_that_lands_while_the_stream_starts_is_kept(landing, land, result, monkeypatch):
     land([arrival(0, "s")], StructType([f for f in schemas.ARRIVALS if f.name != "score"]))
-    read = Landing.read
+    paths = Landing.paths
 
-    def read_after_a_wider_file_lands(self, schema):
-        monkeypatch.setattr(Landing, "read", read)
+    def list_after_a_wider_file_lands(self):
         land([arrival(1, "s", score=0.5)], schemas.ARRIVALS)
-        return read(self, schema)
+        return paths(self)
 
-    monkeypatch.setattr(Landing, "read", read_after_a_wider_file_lands)
+    monkeypatch.setattr(Landing, "paths", list_after_a_wider_file_lands)
     sessions.ingest_stream(landing, result)
     assert rows_of(result.read(), "arrival_id", "score") == [(0, None), (1, 0.5)]
 
@@ -176,16 +174,25 @@ def test_unusable_calls_are_quarantined_and_the_stream_goes_on(jobs, land, wareh
     assert reasons == [(1, "unpriced_model"), (2, "null_id")]
 
 
-def test_small_state_gets_few_partitions_without_changing_the_session(
-    spark, land, folder, tmp_path, result
+def test_a_run_opens_no_file_that_landed_or_was_stored_before(landing, land, result, tmp_path):
+    land([arrival(0, "s")], schemas.ARRIVALS)
+    sessions.ingest_stream(landing, result)
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_text("spoilt on purpose, so that opening this file fails")
+    write_rows(tmp_path / "landing" / "new [1].parquet", [arrival(1, "s")], schemas.ARRIVALS)
+    assert sessions.ingest_stream(landing, result) == 2
+
+
+def test_monitors_keep_no_executor_state_and_refuse_to_resume_without_their_table(
+    jobs, land, result, tmp_path
 ):
-    wide = spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", "5000")
     land([call("a")], schemas.ATTEMPTS)
-    landing = Landing(wide, str(folder), str(tmp_path / "progress"))
-    monitors.daily_cost_stream(landing, result, rate_card(wide, RATE_CARD))
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == monitors.MAX_STATE_PARTITIONS
-    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+    jobs["stream_daily_cost_per_success"]()
+    assert not (tmp_path / "progress" / "state").exists()
+    result.drop()
+    land([call("b")], schemas.ATTEMPTS)
+    with pytest.raises(Refused, match="cannot be resumed"):
+        jobs["stream_daily_cost_per_success"]()
 
 
 def test_a_late_call_unites_two_bursts(jobs, land, result):
@@ -221,6 +228,7 @@ def test_an_alert_needs_enough_calls_and_more_than_the_margin(spark):
         for model, (failed, calls) in outcomes.items()
         for n in range(calls)
     ]
-    alerts = monitors.failure_windows(calls_frame(spark, rows), rates).where("is_alert")
+    hours = monitors.failure_counts(calls_frame(spark, rows))
+    alerts = monitors.with_alerts(hours, rates).where("is_alert")
     expected = [("above", at(seconds)) for seconds in (-2700, -1800, -900, 0)]
     assert rows_of(alerts, "model", "window_start") == expected

@@ -1,6 +1,6 @@
 """Stored tables: what a write changes, and what a failed one does not."""
 
-import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,7 @@ from tests.compare import rows_of
 from tracecost.errors import Refused
 from tracecost.plans.ingest import register_constraints
 from tracecost.sources import storage
+from tracecost.sources.days import add_to_days, replace_keys
 from tracecost.sources.tables import Table
 
 
@@ -52,65 +53,47 @@ def test_append_widens_the_schema_but_refuses_a_changed_type(table, things):
     assert rows_of(table.read()) == [(1, None), (2, "b")]
 
 
-def test_upsert_rewrites_only_the_files_that_hold_a_key(table, things):
-    table.replace(things(0, 7, "old", files=4))
+def test_a_batch_is_added_once_and_may_widen_the_table(spark, table, things):
+    for _ in range(2):
+        table.append_batch(things(1, 1, "a").drop("label"), "first")
+        table.append_batch(things(2, 2, "b"), "second")
+    assert rows_of(spark.table(table.name)) == [(1, None, "first"), (2, "b", "second")]
+    assert rows_of(table.read("second")) == [(2, "b")]
+
+
+def on_days(spark, *rows):
+    return spark.createDataFrame(
+        [
+            (key, amount, date(2026, 3, day)) for key, amount, day in rows
+        ], "key string, n long, day date"
+    )
+
+
+def test_a_late_day_touches_one_partition_and_a_key_can_move_or_go(spark, table):
+    first = on_days(spark, ("a", 1, 1), ("b", 2, 2), ("c", 3, 3), ("d", 4, 4), ("e", 5, 4))
+    replace_keys(table, first.select("key"), first, "day")
     before = set(table.read().inputFiles())
-    table.upsert(things(7, 8, "new"), ["id"])
-    assert len(before & set(table.read().inputFiles())) == 3
-    table.upsert(things(0, 0, "newer"), ["id"], replacing=things(0, 2, ""))
-    expected = [(0, "newer"), *((n, "old") for n in range(3, 7)), (7, "new"), (8, "new")]
-    assert rows_of(table.read()) == expected
-
-
-def test_split_values_survive_whatever_they_are(spark, table):
-    labels = ["", None, "007", "a/b=c%20 d", "{x,y}*", "é#?"]
-    rows = spark.createDataFrame(enumerate(labels), "id int, label string")
-    table.replace(table.stage(rows, split_by="label"))
-    table.upsert(rows.where("id = 3"), ["id"])
-    assert rows_of(table.read()) == list(enumerate(labels))
-
-
-def test_adopted_files_are_never_changed(table, things, tmp_path):
-    source = tmp_path / "else where"
-    things(0, 3, "old", files=2).write.parquet(str(source))
-    before = {path: path.read_bytes() for path in source.iterdir()}
-    table.adopt(str(source), things(0, 0, "").schema)
-    table.upsert(things(3, 3, "new"), ["id"])
-    assert rows_of(table.read()) == [(0, "old"), (1, "old"), (2, "old"), (3, "new")]
-    assert {path: path.read_bytes() for path in source.iterdir()} == before
-    assert table.unused_folders() == []
-
-
-def test_compacting_keeps_rows_and_progress_and_deletes_nothing(table, things):
-    for n in range(3):
-        table.append(things(n, n, "a"), progress={"job": n})
-    table.compact()
-    assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
-    assert (len(table.read().inputFiles()), table.current().progress) == (1, {"job": 2})
-    assert len(table.unused_folders()) == 3
-
-
-def test_a_copy_of_the_folder_is_a_table_of_its_own(spark, table, things, tmp_path):
-    table.replace(things(0, 3, "old", files=2))
-    table.upsert(things(3, 3, "new"), ["id"])
-    shutil.copytree(table.location.removeprefix("file:"), tmp_path / "copy")
-    copy = Table(spark, str(tmp_path / "copy")).read()
-    assert rows_of(copy) == rows_of(table.read())
-    assert all("/copy/" in path for path in copy.inputFiles())
-
-
-def test_of_two_writers_the_later_fails_instead_of_losing_rows(table, things, monkeypatch):
-    table.replace(things(1, 1, "a"))
-    stage = table.stage
+    add_to_days(table, on_days(spark, ("a", 10, 1)), "day", ["key"], "late")
+    assert len(before - set(table.read().inputFiles())) == 1
+
+    keys = first.where("key IN ('b', 'c', 'd')").select("key")
+    replace_keys(table, keys, on_days(spark, ("b", 2, 2), ("c", 30, 9)), "day")
+    expected = [("a", 11, 1), ("b", 2, 2), ("c", 30, 9), ("e", 5, 4)]
+    assert rows_of(table.read(), "key", "n", "day(day)") == expected
+    assert len(before & set(table.read().inputFiles())) == 1
 
-    def stage_while_another_writes(rows):
-        Table(table.spark, table.location).append(things(2, 2, "b"))
-        return stage(rows)
 
-    monkeypatch.setattr(table, "stage", stage_while_another_writes)
-    with pytest.raises(FileExistsError):
-        table.append(things(3, 3, "c"))
-    assert rows_of(table.read(), "id") == [(1,), (2,)]
+def test_a_batch_that_stops_between_two_days_is_added_to_each_once(
+    spark, table, stop_before_publishing
+):
+    gains = on_days(spark, ("a", 1, 1), ("a", 1, 2))
+    add_to_days(table, gains, "day", ["key"], "first")
+    stop_before_publishing("things", after=1)
+    with pytest.raises(OSError, match="stopped"):
+        add_to_days(table, gains, "day", ["key"], "second")
+    assert rows_of(table.read(), "n") == [(1,), (2,)]
+    add_to_days(table, gains, "day", ["key"], "second")
+    assert rows_of(table.read(), "n") == [(2,), (2,)]
 
 
 def test_constraints_are_added_once_survive_a_replace_and_bind_every_write(table, things):
@@ -122,34 +105,32 @@ def test_constraints_are_added_once_survive_a_replace_and_bind_every_write(table
     rules = {"id_positive": "id > 0", "id_small": "id < 3"}
     assert outcomes(rules) == {"id_positive": "added", "id_small": "refused"}
     assert outcomes(rules) == {"id_positive": "skipped", "id_small": "refused"}
-    assert outcomes({"id": "id < 100"}) == {"id": "added"}
+    assert outcomes({"id": "label != 'token'"}) == {"id": "added"}
 
     table.replace(things(5, 5, "b"))
-    for write in (table.replace, table.append, lambda rows: table.upsert(rows, ["id"])):
+    for write in (table.replace, table.append):
         with pytest.raises(Refused, match="1 rows break id_positive"):
             write(things(0, 5, "c"))
     assert rows_of(table.read()) == [(5, "b")]
 
 
-def test_an_exposed_table_follows_every_write(spark, table, things):
+def test_plain_sql_sees_every_write_and_no_file_is_deleted(spark, table, things, tmp_path):
     table.replace(things(1, 1, "a"))
-    table.expose("shop.things")
-    assert rows_of(spark.table("shop.things")) == [(1, "a")]
-    Table(spark, table.location).append(things(2, 2, "b"))
-    assert rows_of(spark.table("shop.things")) == [(1, "a"), (2, "b")]
+    assert rows_of(spark.sql(f"SELECT * FROM {table.name}")) == [(1, "a")]
+    Table(spark, table.name).append(things(2, 2, "b"))
+    assert rows_of(spark.sql(f"SELECT * FROM {table.name}")) == [(1, "a"), (2, "b")]
+    earlier_files = set(tmp_path.rglob("*.parquet"))
     table.replace(things(3, 3, "c").drop("label"))
-    assert rows_of(spark.table("shop.things")) == [(3,)]
-    table.reset({})
-    assert rows_of(spark.table("shop.things")) == []
+    assert rows_of(spark.sql(f"SELECT * FROM {table.name}")) == [(3,)]
+    table.drop()
+    assert not table.exists() and earlier_files < set(tmp_path.rglob("*.parquet"))
 
 
-def test_a_catalog_name_in_use_is_not_taken_over(spark, table, things):
-    things(9, 9, "theirs").write.saveAsTable("their_things")
-    table.replace(things(1, 1, "a"))
-    with pytest.raises(Refused, match="belongs to another table"):
-        table.expose("their_things")
-    table.append(things(2, 2, "b"))
-    assert rows_of(spark.table("their_things")) == [(9, "theirs")]
+def test_a_managed_table_is_not_taken_over(table, things):
+    things(9, 9, "theirs").write.saveAsTable(table.name)
+    with pytest.raises(Refused, match="managed table"):
+        table.replace(things(1, 1, "a"))
+    assert rows_of(table.read()) == [(9, "theirs")]
 
 
 def test_scratch_space_lies_in_the_folder_that_the_cluster_names(spark):

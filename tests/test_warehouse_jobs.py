@@ -21,18 +21,19 @@ from tracecost import names
 from tracecost.errors import Refused
 from tracecost.functions.spans import REQUEST_MODEL_ONLY, UNKNOWN_LENGTHS_STAY_NULL
 from tracecost.plans.attempts import build_attempts, quarantine_bad_calls
-from tracecost.plans.ingest import guarded_append, ingest_sessions
+from tracecost.plans.ingest import guarded_append, ingest_sessions, store_known_harnesses
 from tracecost.plans.marts import (
     ANALYST_COLUMNS,
     price_for_marts,
     publish_analyst_view,
     store_marts,
 )
-from tracecost.plans.refresh import refresh_warehouse
+from tracecost.plans.refresh import build_catalog_tables, refresh_warehouse
 from tracecost.queries.catalog import QUERIES
 from tracecost.settings import Calibration
 from tracecost.sources import schemas
 from tracecost.sources.settings_files import failure_rates
+from tracecost.sources.tables import Table
 
 # Under the made-up rates the call c1 gets a retry.
 SOUND = [session("s1", [span("c1"), None]), session("s2", None)]
@@ -54,7 +55,7 @@ def test_ingesting_stores_the_files_untouched_and_is_repeatable(spark, data_root
     assert counts == [raw.count()] * 2
     assert_same_rows(table.read(), raw)
     rules = ["session_id_not_null", "run_id_not_null", "harness_known_value"]
-    assert list(table.current().constraints) == rules
+    assert list(table.constraints) == rules
 
 
 @pytest.mark.parametrize(
@@ -66,12 +67,24 @@ def test_ingesting_stores_the_files_untouched_and_is_repeatable(spark, data_root
         ({"harness": "shaky "}, "harness_known_value"),
     ],
 )
-def test_one_bad_session_refuses_the_load_before_any_write(warehouse, source, rates, fault, rule):
+def test_one_bad_session_refuses_the_load_before_any_write(
+    warehouse, writes_to, source, rates, fault, rule
+):
     ingest_sessions(warehouse, source("good", SOUND), rates.harnesses)
     with pytest.raises(Refused, match=rule):
         ingest_sessions(warehouse, source("bad", [*SOUND, session("s3") | fault]), rates.harnesses)
     table = warehouse.table(names.SESSIONS)
-    assert (table.read().count(), table.unused_folders()) == (2, [])
+    assert (table.read().count(), writes_to(names.SESSIONS)) == (2, 1)
+
+
+def test_any_number_of_harnesses_may_be_known_and_new_ones_count_at_once(spark, warehouse, source):
+    known = spark.range(10_001).selectExpr("concat('h', id) AS harness")
+    assert ingest_sessions(warehouse, source("good", [session("s", harness="h10000")]), known) == 1
+    table = warehouse.table(names.SESSIONS)
+    delivery = arrivals_frame(spark, [arrival(1, "t", harness="new")])
+    assert rows_of(guarded_append(table, delivery), "accepted") == [(False,)]
+    store_known_harnesses(warehouse, known.union(delivery.select("harness")))
+    assert rows_of(guarded_append(table, delivery), "accepted") == [(True,)]
 
 
 def test_a_load_of_another_size_than_expected_is_not_published(warehouse, source, rates):
@@ -80,7 +93,7 @@ def test_a_load_of_another_size_than_expected_is_not_published(warehouse, source
     assert not warehouse.table(names.SESSIONS).exists()
 
 
-def test_every_gate_of_the_attempts_keeps_both_old_tables(spark, warehouse, rates, card):
+def test_every_gate_of_the_attempts_keeps_both_old_tables(spark, warehouse, writes_to, rates, card):
     sessions, attempts, audit = map(warehouse.table, (names.SESSIONS, names.ATTEMPTS, names.AUDIT))
     sessions.replace(sessions_frame(spark, SOUND))
     assert build_attempts(warehouse, rates, card, expected_rows=2) == 2
@@ -100,12 +113,13 @@ def test_every_gate_of_the_attempts_keeps_both_old_tables(spark, warehouse, rate
         sessions.replace(sessions_frame(spark, [*SOUND, session("s3", [bad_span])]))
         with pytest.raises(Refused, match=message):
             build_attempts(warehouse, rates, card)
-    assert attempts.unused_folders() == audit.unused_folders() == []
+    assert writes_to(names.ATTEMPTS) == writes_to(names.AUDIT) == 1
+    published = (attempts.folder, audit.folder)
 
     sessions.replace(sessions_frame(spark, SOUND))
     with pytest.raises(Refused, match="expected 5"):
         build_attempts(warehouse, rates, card, expected_rows=5)
-    assert attempts.current().number == audit.current().number == 1
+    assert (attempts.folder, audit.folder) == published
 
 
 def test_the_stricter_readings_reach_both_the_gates_and_the_table(spark, warehouse, rates, card):
@@ -134,6 +148,35 @@ def test_a_refresh_retries_a_stage_once_and_a_restart_doubles_nothing(
     assert rows_of(mart.read(), "total_calls", "total_cost_usd") == [(2, 0.0022)]
 
 
+def test_a_stale_mart_is_caught_and_fails_the_refresh(warehouse, source, rates, card, monkeypatch):
+    refresh_warehouse(warehouse, source("good", SOUND), rates, card)
+    replace = Table.replace
+
+    def leave_the_anomalies_stale(table, rows, **options):
+        if not table.name.endswith(names.ANOMALY_MART):
+            replace(table, rows, **options)
+
+    monkeypatch.setattr(Table, "replace", leave_the_anomalies_stale)
+    more = source("more", [*SOUND, session("s3", [span("a", "large")], harness="never")])
+    with pytest.raises(Refused, match="cost_anomalies_mart differs .* in 1 groups, by -0.0075"):
+        refresh_warehouse(warehouse, more, rates, card)
+
+
+def test_a_users_own_table_becomes_tables_that_plain_sql_reads(spark, warehouse, rates, card):
+    own, database = f"{warehouse.database}.own", f"{warehouse.database}_out"
+    sessions_frame(spark, SOUND).write.partitionBy("run_id").saveAsTable(own)
+    for _ in range(2):
+        build_catalog_tables(spark, own, database, rates, card)
+    assert_same_rows(spark.table(own).select(schemas.SESSIONS.names), sessions_frame(spark, SOUND))
+
+    unknown = sessions_frame(spark, [session("s3", [span("a", "mystery")])])
+    unknown.write.partitionBy("run_id").saveAsTable(own, mode="append")
+    with pytest.raises(Refused, match="mystery"):
+        build_catalog_tables(spark, own, database, rates, card)
+    assert spark.table(f"{database}.analyst_view").count() == 2
+    assert rows_of(spark.table(f"{database}.{names.COST_MART}"), "total_cost_usd") == [(0.0022,)]
+
+
 def test_a_failed_assertion_fails_the_refresh(warehouse, source, rates, card):
     refund = source("refund", [session("s1", [span("c1", tokens=(-1000, 0))])])
     with pytest.raises(Refused, match="waste_not_negative"):
@@ -162,12 +205,12 @@ def test_the_analyst_view_is_current_and_hides_other_columns(spark, warehouse, c
     table = warehouse.table(names.ATTEMPTS)
     table.replace(price_for_marts(attempts_frame(spark, [call("a")]), card))
     for _ in range(2):
-        publish_analyst_view(table, "reporting.spend")
+        publish_analyst_view(table, "spend")
     table.replace(price_for_marts(attempts_frame(spark, [call("b", status_code=2)] * 2), card))
-    assert spark.table("reporting.spend").columns == list(ANALYST_COLUMNS)
-    assert rows_of(spark.table("reporting.spend"), "outcome_state") == [("FAILED",)] * 2
+    assert spark.table("spend").columns == list(ANALYST_COLUMNS)
+    assert rows_of(spark.table("spend"), "outcome_state") == [("FAILED",)] * 2
     with pytest.raises(AnalysisException):
-        spark.sql("SELECT input_tokens FROM reporting.spend")
+        spark.sql("SELECT input_tokens FROM spend")
 
 
 def test_a_delivered_file_is_appended_whole_and_once_or_not_at_all(spark, warehouse, source, rates):

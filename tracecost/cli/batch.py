@@ -15,13 +15,15 @@ from tracecost.cli.context import (
     argument,
     command,
 )
+from tracecost.errors import Refused
 from tracecost.functions.money import COST
 from tracecost.operators.retries import FILE_POLICY, TABLE_POLICY
 from tracecost.operators.spans import LIGHT_FIELDS
 from tracecost.plans import attempts, file_stages, increments, ingest, marts, refresh
-from tracecost.quality.costs import require_valid_costs
+from tracecost.plans.deliveries import LiveWarehouse
 from tracecost.quality.marts import require_passed
 from tracecost.sources.files import read_stage
+from tracecost.sources.tables import Table
 
 _SESSIONS_TABLE = argument("--table", "name of the sessions table", default=names.SESSIONS)
 _START_FROM = argument("--start-from", "first rebuild the table from these accepted sessions")
@@ -87,10 +89,20 @@ def publish_view(job: Context, options: Namespace) -> None:
     marts.publish_analyst_view(job.warehouse.table(names.ATTEMPTS), options.view)
 
 
+@command(argument("sessions", "catalog table of sessions, as [database.]name"), WAREHOUSE, SEED)
+def build_catalog_tables(job: Context, options: Namespace) -> None:
+    """Publish attempts, audit, marts and the analysts' view from your own sessions table."""
+    database, policy = job.warehouse.database, job.seeded(TABLE_POLICY)
+    refresh.build_catalog_tables(
+        job.spark, options.sessions, database, job.rates, job.card, policy=policy
+    )
+    job.show(names.COST_MART, job.warehouse.table(names.COST_MART).read())
+
+
 def _show_reports(job: Context, result: file_stages.StageResult) -> None:
-    for title, report in result.reports().items():
-        job.show(title, report)
-    print(f"written to {result.folder}")
+    for title, report in result.reports.items():
+        job.show(title, report.orderBy(report.columns[0]))
+    print(f"the whole reports are in {result.report_folder}")
 
 
 @command(SOURCE, TARGET)
@@ -129,7 +141,7 @@ def price(job: Context, options: Namespace) -> None:
 )
 def run_file_stages(job: Context, options: Namespace) -> None:
     """Run the file stages into calls/, augmented/ and final/, and check the final costs."""
-    results = file_stages.run_file_stages(
+    run = file_stages.run_file_stages(
         job.spark,
         options.source,
         options.target,
@@ -139,26 +151,42 @@ def run_file_stages(job: Context, options: Namespace) -> None:
         policy=job.seeded(FILE_POLICY),
         resume=options.resume,
     )
-    for result in results.values():
+    for result in run.stages.values():
         _show_reports(job, result)
-    if options.only in (None, "price"):
-        final = f"{options.target}/{file_stages.STAGE_FOLDERS['price']}"
-        require_valid_costs(read_stage(job.spark, final))
+    if run.invalid_costs:
+        raise Refused(f"{run.invalid_costs} final costs are negative or missing")
+
+
+def _sessions_table(job: Context, options: Namespace) -> Table:
+    """The table to deliver into. If rates are given, their harnesses become the known ones."""
+    if job.has_rates:
+        ingest.store_known_harnesses(job.warehouse, job.rates.harnesses)
+    return job.warehouse.table(options.table)
 
 
 @command(SOURCE, WAREHOUSE, _SESSIONS_TABLE)
 def append_sessions(job: Context, options: Namespace) -> None:
-    """Append the delivered files in which no row breaks a constraint."""
-    table = job.warehouse.table(options.table)
-    verdicts = ingest.guarded_append(table, read_stage(job.spark, options.source))
+    """Append the files that break no constraint, and list the rest in TABLE_rejected_files."""
+    arrivals = read_stage(job.spark, options.source)
+    verdicts = ingest.guarded_append(_sessions_table(job, options), arrivals)
     job.show("files", verdicts.orderBy("accepted", "shard"))
 
 
 @command(SOURCE, WAREHOUSE, _SESSIONS_TABLE)
 def upsert_sessions(job: Context, options: Namespace) -> None:
-    """Bring the sessions table up to the latest valid delivery of each session."""
-    table = job.warehouse.table(options.table)
-    job.show("kept out", increments.upsert_sessions(table, read_stage(job.spark, options.source)))
+    """Keep the latest valid delivery of each session, and invalid ones in TABLE_kept_out."""
+    arrivals = read_stage(job.spark, options.source)
+    job.show("kept out", increments.upsert_sessions(_sessions_table(job, options), arrivals))
+
+
+@command(SOURCE, WAREHOUSE, _START_FROM, SEED)
+def apply_delivery(job: Context, options: Namespace) -> None:
+    """Carry new, resent and regraded sessions through to the attempts and marts."""
+    live = LiveWarehouse(job.warehouse, job.rates, job.card, job.seeded(TABLE_POLICY))
+    if options.start_from:
+        live.start(read_stage(job.spark, options.start_from))
+    job.show("kept out", live.apply(read_stage(job.spark, options.source)))
+    job.show(names.COST_MART, job.warehouse.table(names.COST_MART).read())
 
 
 @command(SOURCE, WAREHOUSE, _START_FROM)
@@ -196,12 +224,14 @@ COMMANDS = (
     build_attempts,
     build_marts,
     publish_view,
+    build_catalog_tables,
     run_file_stages,
     flatten,
     inject,
     price,
     append_sessions,
     upsert_sessions,
+    apply_delivery,
     merge_calls,
     fold_daily_costs,
     quarantine_calls,

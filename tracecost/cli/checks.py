@@ -6,11 +6,11 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
-from tracecost.cli.context import EXPECTED_ROWS, SOURCE, Context, argument, command
+from tracecost.cli.context import EXPECTED_ROWS, SOURCE, WAREHOUSE, Context, argument, command
 from tracecost.functions.money import COST
 from tracecost.operators.pricing import price
 from tracecost.operators.spans import flatten_spans
-from tracecost.quality import costs, coverage, retries, sessions
+from tracecost.quality import costs, coverage, retries, sessions, stored_marts
 from tracecost.sources.files import read_stage
 from tracecost.sources.schemas import SESSION_RECORD
 
@@ -73,6 +73,12 @@ def check_totals(job: Context, options: Namespace) -> None:
     costs.require_same_total(attempts, report, options.column)
 
 
+@command(WAREHOUSE)
+def check_marts(job: Context, options: Namespace) -> None:
+    """Fail if any group of a stored cost mart differs from the stored attempts."""
+    stored_marts.require_current_marts(job.warehouse)
+
+
 COMMANDS = (
     check_coverage,
     check_costs,
@@ -80,4 +86,5 @@ COMMANDS = (
     check_grain,
     check_conservation,
     check_totals,
+    check_marts,
 )

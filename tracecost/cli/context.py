@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from tracecost.sources.folder import TraceFolder
 from tracecost.sources.settings_files import load_failure_rates, load_rate_card
 from tracecost.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 Argument = tuple[str, dict[str, Any]]
 
 
@@ -29,7 +32,7 @@ def argument(name: str, meaning: str, **details: Any) -> Argument:
 
 SOURCE = argument("source", "Parquet file or folder to read")
 TARGET = argument("target", "folder to write")
-WAREHOUSE = argument("warehouse", "folder that holds the tables")
+WAREHOUSE = argument("warehouse", "database of the catalog that holds the tables")
 SEED = argument("--seed", "seed of the retry draws (default 42)", type=int, default=42)
 EXPECTED_ROWS = argument("--expected-rows", "fail on any other row count", type=int)
 
@@ -37,6 +40,7 @@ _COMMON = (
     argument("--settings", "data folder with harness_rates, model_rates and model_prices"),
     argument("--failure-rates", "YAML file of rates and calibration, instead of --settings"),
     argument("--rate-card", "YAML file of prices, instead of --settings"),
+    argument("--location", "folder for the warehouse's files, if its database is new"),
     argument("--master", "Spark master; leave it out under spark-submit"),
     argument("--conf", "Spark setting", action="append", default=[], metavar="KEY=VALUE"),
     argument("--rows", "rows to print of each result (default 50)", type=int, default=50),
@@ -76,7 +80,13 @@ class Context:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self._options.warehouse)
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("there is no metastore, so later commands will not find these tables")
+        return Warehouse(self.spark, self._options.warehouse, self._options.location)
+
+    @property
+    def has_rates(self) -> bool:
+        return bool(self._options.failure_rates or self._options.settings)
 
     @cached_property
     def rates(self) -> FailureRates:

@@ -73,7 +73,7 @@ def query(job: Context, options: Namespace) -> None:
 
 @command(
     argument("name", "one of: %(choices)s", choices=ATTEMPT_REPORTS, metavar="name"),
-    argument("attempts", "a stored attempts table, or the output of the price stage"),
+    argument("attempts", "table:DATABASE.NAME, or the output of the price stage"),
     _OUTPUT,
 )
 def report(job: Context, options: Namespace) -> None:
@@ -86,7 +86,7 @@ def report(job: Context, options: Namespace) -> None:
 def show(job: Context, options: Namespace) -> None:
     """Print a table's constraints and first rows."""
     table = job.warehouse.table(options.table)
-    for name, rule in table.current().constraints.items():
+    for name, rule in table.constraints.items():
         print(f"{name}: {rule}")
     job.show(table.name, table.read())
 
@@ -101,23 +101,4 @@ def add_constraint(job: Context, options: Namespace) -> None:
     print(f"{options.name}: {result.outcome}")
 
 
-@command(*_TABLE, argument("name", "catalog name, as [database.]name"))
-def expose(job: Context, options: Namespace) -> None:
-    """Make a table readable from SQL under a catalog name."""
-    job.warehouse.table(options.table).expose(options.name)
-
-
-@command(*_TABLE)
-def compact(job: Context, options: Namespace) -> None:
-    """Rewrite a table's many small files into few."""
-    job.warehouse.table(options.table).compact()
-
-
-@command(*_TABLE)
-def list_unused(job: Context, options: Namespace) -> None:
-    """List a table's folders of older versions and failed runs. Nothing is deleted."""
-    for folder in job.warehouse.table(options.table).unused_folders():
-        print(folder)
-
-
-COMMANDS = (list_queries, query, report, show, add_constraint, expose, compact, list_unused)
+COMMANDS = (list_queries, query, report, show, add_constraint)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 
 from tracecost.cli.context import WAREHOUSE, Context, argument, command
-from tracecost.sources.tables import Table
+from tracecost.sources.tables import Table, database_folder
 from tracecost.streaming import attempts, bursts, monitors, sessions
 from tracecost.streaming.landing import Landing
 
@@ -13,14 +13,15 @@ _STREAM = (
     argument("source", "folder in which Parquet files land"),
     WAREHOUSE,
     argument("table", "name of the table to keep current"),
-    argument("--checkpoint", "where to keep progress (default: in the table's folder)"),
-    argument("--max-files", "files per batch (default: all that are new)", type=int),
+    argument("--checkpoint", "where to keep progress (default: in the database's folder)"),
+    argument("--max-files", "files per batch", type=int, default=Landing.max_files_per_batch),
 )
 
 
 def _set_up(job: Context, options: Namespace) -> tuple[Landing, Table]:
     table = job.warehouse.table(options.table)
-    checkpoint = options.checkpoint or f"{table.location}/_progress"
+    root = database_folder(job.spark, job.warehouse.database)
+    checkpoint = options.checkpoint or f"{root}/_progress/{options.table}"
     return Landing(job.spark, options.source, checkpoint, options.max_files), table
 
 

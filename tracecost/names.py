@@ -8,7 +8,14 @@ ACCEPTED_CALLS = "accepted_calls"
 QUARANTINE = "quarantined_calls"
 DAILY_COSTS = "daily_costs"
 COUNTED_SESSIONS = "counted_sessions"
+KNOWN_HARNESSES = "known_harnesses"
+MART_SUBTOTALS = "mart_subtotals"
+ANALYST_VIEW = "analyst_view"
 
 COST_MART = "cost_per_success_mart"
 ANOMALY_MART = "cost_anomalies_mart"
 RECONCILIATION_MART = "success_reconciliation_mart"
+
+# What is appended to a table's name for the rows, and for the files, that it did not take.
+KEPT_OUT = "kept_out"
+REJECTED_FILES = "rejected_files"

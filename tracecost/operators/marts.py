@@ -16,17 +16,27 @@ from tracecost.operators.spans import dated_calls
 BASELINE_ROWS = 6
 MIN_BASELINE_DAYS = 3
 ANOMALY_DEVIATIONS = 2
+SESSION_COUNTS = ("total_sessions", "mismatched_sessions")
 
 
 def cost_per_success(attempts: DataFrame) -> DataFrame:
     """What one successful call costs for each model and harness, with and without the waste."""
-    totals = attempts.groupBy("model", "harness").agg(
+    return with_cost_ratios(cost_subtotals(attempts, "model", "harness"))
+
+
+def cost_subtotals(attempts: DataFrame, *keys: str) -> DataFrame:
+    """The exact sums behind `cost_per_success`, at any grain."""
+    return attempts.groupBy(*keys).agg(
         usd_sum().alias("total_cost_usd"),
         usd_sum(where=SUCCESSFUL).alias("successful_cost_usd"),
         F.expr(f"count_if({SUCCESSFUL}) AS successful_calls"),
         F.expr("count(*) AS total_calls"),
         usd_sum(where=SYNTHETIC).alias("wasted_retry_cost_usd"),
     )
+
+
+def with_cost_ratios(totals: DataFrame) -> DataFrame:
+    """The cost mart from one row of `cost_subtotals` per model and harness."""
     with_waste = rounded_ratio("total_cost_usd", "successful_calls")
     without_waste = rounded_ratio("successful_cost_usd", "successful_calls")
     ratios = {
@@ -144,8 +154,19 @@ def session_alignment(attempts: DataFrame, *also: str) -> DataFrame:
 
 def success_reconciliation(attempts: DataFrame) -> DataFrame:
     """One row: how many sessions there are, and how many of them are not aligned."""
-    counts = session_alignment(attempts).selectExpr(
-        "count(*) AS total_sessions", "sum(IF(fully_aligned, 0, 1)) AS mismatched_sessions"
-    )
+    return with_mismatch_rate(session_counts(attempts))
+
+
+def session_counts(attempts: DataFrame) -> DataFrame:
+    counts = session_alignment(attempts).selectExpr("count(*)", "count_if(NOT fully_aligned)")
+    return counts.toDF(*SESSION_COUNTS)
+
+
+def with_mismatch_rate(counts: DataFrame) -> DataFrame:
+    """The reconciliation mart from `session_counts`. Without sessions, the rest is null."""
     percent = "try_divide(CAST(mismatched_sessions * 100 AS DECIMAL(19, 0)), total_sessions)"
-    return counts.withColumn("mismatch_rate_pct", F.expr(f"DOUBLE(round({percent}, 2))"))
+    return counts.selectExpr(
+        "total_sessions",
+        "IF(total_sessions > 0, mismatched_sessions, NULL) AS mismatched_sessions",
+        f"DOUBLE(round({percent}, 2)) AS mismatch_rate_pct",
+    )

@@ -119,6 +119,14 @@ def synthetic_retries(
     return _as_attempts(with_instants(selected).withColumn(SYNTHETIC, F.lit(True)), rates, policy)
 
 
+def first_attempts(
+    calls: DataFrame, rates: FailureRates, policy: RetryPolicy = TABLE_POLICY
+) -> DataFrame:
+    """One row per call, rated or not: its retry if it gets one, and otherwise the call itself."""
+    decided = with_selection(with_instants(calls), rates, policy.draws)
+    return _as_attempts(decided.withColumn(SYNTHETIC, F.expr(f"{SELECTED} IS TRUE")), rates, policy)
+
+
 def inject_retries(
     calls: DataFrame, rates: FailureRates, policy: RetryPolicy = TABLE_POLICY
 ) -> DataFrame:

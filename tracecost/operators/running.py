@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracecost.functions.money import COST, HIGH_UNIT, picodollar_parts
 from tracecost.operators.slices import SLICE, Slices, join_null_safe, sort_position
 from tracecost.operators.spans import with_instants
+from tracecost.sources.storage import materialize
 
 _UP_TO_HERE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 _BEFORE_HERE = "OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -102,7 +103,8 @@ def with_running(
     """
     kept, partition = rows.columns, list(slices.keys)
     if slices.are_needed:
-        rows, partition = slices.assign(rows), [*partition, SLICE]
+        # Both the carries and the window need the sliced rows, which are narrow and parsed.
+        rows, partition = materialize(slices.assign(rows), "sliced"), [*partition, SLICE]
     if drop_copies:
         rows = (rows if slices.has_hot_ties else rows.repartition(*partition)).distinct()
     if slices.are_needed:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,10 @@ def with_subtotals(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     grand_total = groups.sparkSession.sql("SELECT 0 AS depth")
     return _sum_by(levels.unionByName(grand_total, allowMissingColumns=True), "depth", *keys)
+
+
+def add_up(subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with the sum of every other column, which keeps its type."""
+    figures = [field for field in subtotals.schema if field.name not in keys]
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures)
+    return subtotals.groupBy(*keys).agg(*sums)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tracecost import names
 from tracecost.functions.draws import Draws, XxHashDraws
@@ -15,14 +16,14 @@ from tracecost.operators.retries import (
     TABLE_POLICY,
     RetryPolicy,
     calibration_audit,
+    first_attempts,
     priced_attempts,
-    synthetic_retries,
 )
 from tracecost.operators.spans import BOTH_MODEL_NAMES, LIGHT_FIELDS, extract_calls, flatten_spans
 from tracecost.overlap import together
-from tracecost.quality.coverage import require_coverage
+from tracecost.quality.coverage import require_sound_calls
 from tracecost.quality.retries import TIMING_RULES
-from tracecost.quality.rules import not_null, require_row_count, require_rules
+from tracecost.quality.rules import not_null, require_row_count
 from tracecost.quality.screening import ACCEPTED, REJECTED, screen_calls
 from tracecost.settings import FailureRates
 from tracecost.sources.files import read_table
@@ -48,31 +49,31 @@ def build_attempts(
 ) -> int:
     """Replace the attempts and audit tables, and return the number of attempts.
 
-    Coverage, ids and retry times are checked before anything is written, and both row counts
+    ``sessions_table`` may be any table or view of the catalog, as ``database.name``. Coverage, ids
+    and retry times are checked in one pass before anything is written, and both row counts
     before either table is published. Payloads are read once, and no row is shuffled.
     ``overrides`` goes to `flatten_spans`, and ``fill_missing`` to `price`.
     """
     spark, sessions = warehouse.spark, warehouse.table(sessions_table)
     without_payloads = read_table(sessions, DECIDING_FIELDS)
     deciding = flatten_spans(without_payloads, DECIDING_FIELDS, overrides)
-    together(
-        spark,
-        lambda: require_coverage(deciding, rates, card),
-        lambda: require_rules(deciding, not_null("call_id"), sessions_table),
-        lambda: require_rules(synthetic_retries(deciding, rates, policy), TIMING_RULES, "retries"),
-    )
+    rules = not_null("call_id") | TIMING_RULES
+    require_sound_calls(first_attempts(deciding, rates, policy), rules, sessions_table, rates, card)
 
     with_payloads = read_table(sessions, LIGHT_FIELDS)
     calls = extract_calls(with_payloads, keep=BOTH_MODEL_NAMES, overrides=overrides)
     facts = priced_attempts(calls, rates, card, policy, fill_missing=fill_missing)
     attempts, audit = warehouse.table(attempts_table), warehouse.table(audit_table)
+    decisions = calibration_audit(deciding, rates, policy.draws)
+    built, audited = Observation(), Observation()
+    facts = facts.observe(built, F.expr("count(*) AS total"), F.expr(f"count_if({REAL}) AS real"))
     staged_attempts, staged_audit = together(
         spark,
         lambda: attempts.stage(facts),
-        lambda: audit.stage(calibration_audit(deciding, rates, policy.draws)),
+        lambda: audit.stage(decisions.observe(audited, F.expr("count(*) AS total"))),
     )
-    stored = require_row_count(staged_attempts.rows, expected_rows, attempts_table)
-    require_row_count(staged_audit.rows, staged_attempts.rows.where(REAL).count(), audit_table)
+    stored = require_row_count(built.get["total"], expected_rows, attempts_table)
+    require_row_count(audited.get["total"], built.get["real"], audit_table)
 
     audit.replace(staged_audit)
     attempts.replace(staged_attempts)
@@ -84,7 +85,7 @@ def store_calibration_audit(
 ) -> None:
     """Replace the audit table alone, provided that it has one row for each real call."""
     staged = table.stage(calibration_audit(calls, rates, draws))
-    require_row_count(staged.rows, calls.count(), table.name)
+    require_row_count(staged.rows.count(), calls.count(), table.name)
     table.replace(staged)
 
 

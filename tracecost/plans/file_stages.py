@@ -1,13 +1,16 @@
 """Three Parquet-to-Parquet stages that need no catalog: flatten, inject retries, price.
 
-Each stage handles all shards in one Spark job, checks them all before writing any, and writes one
-subfolder per shard. A rerun replaces the stage's output; read it with `read_stage`.
+Each stage handles all shards in one Spark job, checks them all before writing any, writes one
+subfolder per shard, and stores its reports. A rerun replaces the stage's output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import hashlib
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,64 +20,112 @@ from tracecost.functions.outcomes import REAL, SYNTHETIC
 from tracecost.functions.times import iso_text
 from tracecost.operators.pricing import price, with_known_tokens
 from tracecost.operators.retries import FILE_POLICY, RetryPolicy, inject_retries
-from tracecost.operators.spans import LIGHT_FIELDS, extract_calls
+from tracecost.operators.slices import SLICE, Slices
+from tracecost.operators.spans import LIGHT_FIELDS, extract_calls, with_instants
 from tracecost.operators.subtotals import side_by_side
 from tracecost.overlap import together
-from tracecost.quality.costs import COST_RULES
-from tracecost.quality.coverage import require_coverage
+from tracecost.quality.costs import COST_RULES, invalid_costs
+from tracecost.quality.coverage import require_coverage, require_sound_calls
 from tracecost.quality.retries import TIMING_RULES
-from tracecost.quality.rules import count_violations, not_null, require_rules
+from tracecost.quality.rules import count_violations, not_null
 from tracecost.reports import calibration, spend
 from tracecost.settings import FailureRates
-from tracecost.sources.files import read_stage, stage_version
-from tracecost.sources.tables import Table
+from tracecost.sources.files import list_files, read_stage
+from tracecost.sources.stages import StageFolder
+
+log = logging.getLogger(__name__)
 
 # Each stage's folder below the output of `run_file_stages`, in running order.
 STAGE_FOLDERS = {"flatten": "calls", "inject": "augmented", "price": "final"}
 
-_BUILT_FROM = "input_version"
-_MIN_ROWS_PER_RANGE = 10_000
+_FILE_ORDER = ("shard", "task_id", "start_time IS NULL", "start_time", "attempt_id")
 
 
 @dataclass(frozen=True)
 class StageResult:
-    """A stage's new Parquet folder, its rows, and a function that gives its reports by title."""
+    """A stage's rows and its reports by title, as stored. The reports lie in ``report_folder``."""
 
-    folder: str
     rows: DataFrame
-    reports: Callable[[], dict[str, DataFrame]]
+    reports: Mapping[str, DataFrame]
+    report_folder: str
+
+
+@dataclass(frozen=True)
+class StagesRun:
+    """The stages that ran, and how many final costs are negative or missing, if checked."""
+
+    stages: Mapping[str, StageResult]
+    invalid_costs: int | None
+
+
+def _fingerprint(spark: SparkSession, source: str, *settings: object) -> str:
+    """A hash of the names, sizes and times of the input files, and of the settings' values."""
+    tables = [list_files(spark, source), *(s for s in settings if isinstance(s, DataFrame))]
+    digests = (
+        table.selectExpr(str(number), "count(*)", "bit_xor(xxhash64(to_json(struct(*))))")
+        for number, table in enumerate(tables)
+    )
+    contents = sorted(map(tuple, reduce(DataFrame.union, digests).collect()))
+    options = [setting for setting in settings if not isinstance(setting, DataFrame)]
+    return hashlib.sha256(repr([contents, options]).encode()).hexdigest()
+
+
+def _injection_settings(rates: FailureRates, policy: RetryPolicy, times_as_text: bool) -> tuple:
+    return rates.harnesses, rates.models, rates.calibration, rates.fixed_mean, policy, times_as_text
 
 
-def _write_shards(rows: DataFrame, source: str, target: str) -> tuple[str, DataFrame]:
+def _write_shards(
+    rows: DataFrame,
+    target: str,
+    fingerprint: str,
+    make_reports: Callable[[DataFrame], Mapping[str, DataFrame]],
+) -> StageResult:
     spark = rows.sparkSession
-    table = Table(spark, target)
-    staged = table.stage(rows, split_by="shard")
-    table.replace(staged, progress={_BUILT_FROM: stage_version(spark, source)})
-    return f"{table.location}/{staged.folder}", staged.rows
+    output = StageFolder(spark, target)
+    written, run_folder = output.replace(rows)
+
+    def store(title: str, report: DataFrame) -> DataFrame:
+        path = f"{run_folder}/reports/{title.replace(' ', '_')}"
+        report.write.parquet(path)
+        return spark.read.schema(report.schema).parquet(path)
+
+    reports = make_reports(written)
+    stored = together(spark, *(partial(store, *report) for report in reports.items()))
+    output.finish(fingerprint)
+    return StageResult(written, dict(zip(reports, stored)), f"{run_folder}/reports")
+
 
+def _in_file_order(attempts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Sort by shard, task and start, in ranges that split even a huge shard or task evenly.
 
-def _in_file_order(attempts: DataFrame, about_rows: int) -> DataFrame:
-    """Sort by shard, task and start, in ranges that split even a huge shard or task evenly."""
-    order = ["shard", "task_id", F.asc_nulls_last("start_time"), "attempt_id"]
-    most = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(about_rows // _MIN_ROWS_PER_RANGE + 1, most)
-    # Copies of one row tie on every column, so where they were read is the last tie-break.
-    spread = attempts.withColumn("input_split", F.spark_partition_id())
-    spread = spread.repartitionByRange(ranges, *order, "input_split").drop("input_split")
-    return spread.sortWithinPartitions(*order)
+    The ranges come from the key columns of the calls, so the retries are not drawn to sample them.
+    """
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # Copies of one row tie on every column, so where they were read is the last tie-break.
+        return with_instants(rows).selectExpr(
+            "*", "0 AS every_row", "spark_partition_id() AS split"
+        )
+
+    slices = Slices.plan(calls, ["every_row"], [*_FILE_ORDER, "split"], placed)
+    if slices.are_needed:
+        ranges = slices.assign(placed(attempts)).repartitionById(slices.most_cuts + 1, SLICE)
+    else:
+        ranges = attempts.repartition("shard")
+    return ranges.select(attempts.columns).sortWithinPartitions(*map(F.expr, _FILE_ORDER))
 
 
 def flatten_shards(spark: SparkSession, source: str, target: str) -> StageResult:
     """Turn nested session shards into light call files without payloads."""
+    fingerprint = _fingerprint(spark, source)
     sessions = read_stage(spark, source, LIGHT_FIELDS)
-    folder, calls = _write_shards(extract_calls(sessions, keep=["shard"]), source, target)
 
-    def reports() -> dict[str, DataFrame]:
+    def reports(calls: DataFrame) -> dict[str, DataFrame]:
         each_session = sessions.selectExpr("shard", "1 AS sessions")
         counts = side_by_side(each_session, calls.selectExpr("shard", "1 AS calls"), "shard")
-        return {"sessions and calls by shard": counts.orderBy("shard")}
+        return {"sessions and calls by shard": counts}
 
-    return StageResult(folder, calls, reports)
+    return _write_shards(extract_calls(sessions, keep=["shard"]), target, fingerprint, reports)
 
 
 def inject_shards(
@@ -87,47 +138,43 @@ def inject_shards(
     times_as_text: bool = False,
 ) -> StageResult:
     """Add synthetic retries to call files, and order each shard by task and start."""
+    fingerprint = _fingerprint(spark, source, *_injection_settings(rates, policy, times_as_text))
     calls = read_stage(spark, source)
     rules = not_null("call_id")
     if SYNTHETIC in calls.columns:
         rules["not_injected_before"] = REAL
-    _, call_count = together(
-        spark,
-        lambda: require_coverage(calls, rates),
-        lambda: require_rules(calls, rules, source),
-    )
-    attempts = _in_file_order(inject_retries(calls, rates, policy), call_count)
+    require_sound_calls(calls, rules, source, rates)
+    attempts = _in_file_order(inject_retries(calls, rates, policy), calls)
     if times_as_text:
         times = ("start_time", "end_time", "original_start_time")
         attempts = attempts.withColumns({name: iso_text(name) for name in times})
-    folder, written = _write_shards(attempts, source, target)
 
-    def reports() -> dict[str, DataFrame]:
+    def reports(written: DataFrame) -> dict[str, DataFrame]:
         return {
-            "retries by shard": calibration.injection_summary(written, rates).orderBy("shard"),
-            "drift by harness": calibration.drift_by_harness(written, rates).orderBy("harness"),
-            "drift by model": calibration.drift_by_model(written, rates).orderBy("model"),
+            "retries by shard": calibration.injection_summary(written, rates),
+            "drift by harness": calibration.drift_by_harness(written, rates),
+            "drift by model": calibration.drift_by_model(written, rates),
             "retry timing": count_violations(written, TIMING_RULES),
         }
 
-    return StageResult(folder, written, reports)
+    return _write_shards(attempts, target, fingerprint, reports)
 
 
 def price_shards(spark: SparkSession, source: str, target: str, card: DataFrame) -> StageResult:
     """Add the cost to every real and synthetic attempt, giving the final files."""
+    fingerprint = _fingerprint(spark, source, card)
     attempts = read_stage(spark, source)
     require_coverage(attempts, card=card)
-    folder, written = _write_shards(price(with_known_tokens(attempts), card), source, target)
 
-    def reports() -> dict[str, DataFrame]:
+    def reports(written: DataFrame) -> dict[str, DataFrame]:
         return {
-            "cost by shard": as_doubles(spend.cost_by(written, "shard")).orderBy("shard"),
+            "cost by shard": as_doubles(spend.cost_by(written, "shard")),
             "cost by model": spend.models_by_cost(written),
             "total and synthetic share": spend.cost_summary(written),
             "cost validity": count_violations(written, COST_RULES),
         }
 
-    return StageResult(folder, written, reports)
+    return _write_shards(price(with_known_tokens(attempts), card), target, fingerprint, reports)
 
 
 def run_file_stages(
@@ -140,25 +187,29 @@ def run_file_stages(
     stages: Sequence[str] = tuple(STAGE_FOLDERS),
     policy: RetryPolicy = FILE_POLICY,
     resume: bool = False,
-) -> dict[str, StageResult]:
-    """Run some or all stages into the subfolders of ``target``, and return those that ran.
+) -> StagesRun:
+    """Run some or all stages into the subfolders of ``target``, and check the final costs.
 
-    With ``resume``, a stage is skipped if it finished and the stage before has not run since.
+    With ``resume``, a stage is skipped if it finished on the same input files and settings.
     """
     steps = {
-        "flatten": lambda before, after: flatten_shards(spark, before, after),
-        "inject": lambda before, after: inject_shards(spark, before, after, rates, policy=policy),
-        "price": lambda before, after: price_shards(spark, before, after, card),
+        "flatten": (flatten_shards, ()),
+        "inject": (
+            partial(inject_shards, rates=rates, policy=policy),
+            _injection_settings(rates, policy, times_as_text=False),
+        ),
+        "price": (partial(price_shards, card=card), (card,)),
     }
     results = {}
     for name, folder in STAGE_FOLDERS.items():
-        output = f"{target}/{folder}"
-        if name in stages and not (resume and _is_up_to_date(spark, source, output)):
-            results[name] = steps[name](source, output)
+        (run, settings), output = steps[name], f"{target}/{folder}"
+        if name in stages:
+            built_from = StageFolder(spark, output).built_from() if resume else None
+            if not built_from or built_from != _fingerprint(spark, source, *settings):
+                results[name] = run(spark, source, output)
         source = output
-    return results
-
 
-def _is_up_to_date(spark: SparkSession, source: str, target: str) -> bool:
-    built_from = Table(spark, target).current().progress.get(_BUILT_FROM)
-    return built_from == stage_version(spark, source)
+    invalid = invalid_costs(read_stage(spark, source)).count() if "price" in stages else None
+    if invalid:
+        log.error("%d costs in %s are negative or missing", invalid, source)
+    return StagesRun(results, invalid)

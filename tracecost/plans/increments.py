@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost import names
-from tracecost.functions.money import COST, as_doubles, ratio, usd_sum, usd_total
+from tracecost.functions.money import COST, as_doubles, ratio, usd_sum
 from tracecost.functions.outcomes import CALL_OK
 from tracecost.operators.pricing import price
-from tracecost.operators.repeats import DELIVERY, DELIVERY_ORDER, first_per_key, last_per_key
+from tracecost.operators.repeats import DELIVERY_ORDER, first_per_key
 from tracecost.operators.spans import (
     extract_calls,
     flatten_keeping_sessions,
@@ -17,13 +17,14 @@ from tracecost.operators.spans import (
     with_call_date,
 )
 from tracecost.quality.rules import obeys, sql_text
+from tracecost.sources.days import add_to_days
 from tracecost.sources.tables import Table, Warehouse
+from tracecost.sources.versions import best_deliveries, delivered_rows, keep_deliveries
 
 # The call fields that the daily cost table needs.
 DAILY_FIELDS = ("model", "input_tokens", "output_tokens", "status_code", "start_time")
 
 _DAY = ["model", "call_date"]
-_FOLD = "fold_no"
 
 
 def start_calls_table(table: Table, sessions: DataFrame) -> None:
@@ -44,38 +45,27 @@ def merge_new_calls(table: Table, arrivals: DataFrame) -> None:
 def upsert_sessions(table: Table, arrivals: DataFrame) -> DataFrame:
     """Keep the latest delivery of each session, and return the deliveries that were kept out.
 
-    Those break a constraint of the table; ``broken_rules`` says which. Stored rows remember their
-    delivery, so a late or repeated batch cannot bring back an older one. ``row_state`` is
-    ``inserted`` or ``replaced``, and null on the rows that the table was loaded with.
+    Those break a constraint of the table. They are stored whole in ``<table>_kept_out``, where
+    ``broken_rules`` says why. Stored rows remember their delivery, so a late or repeated batch
+    cannot bring back an older one. ``row_state`` is null on the rows of the first load.
     """
-    rules = {"session_id_not_null": "session_id IS NOT NULL", **table.current().constraints}
-    latest = last_per_key(arrivals.where(obeys(rules)), "session_id")
-    state = latest.select("session_id", *DELIVERY_ORDER).schema.add("row_state", "string")
-    stored = table.rows_with(arrivals.select("session_id"), state).selectExpr(
-        "session_id",
-        f"{DELIVERY} AS stored_delivery",
-        "coalesce(row_state, 'replaced') AS row_state",
-    )
-    newer = (
-        latest.join(stored, "session_id", "left")
-        .where(f"coalesce({DELIVERY} > stored_delivery, true)")
-        .drop("stored_delivery")
-        .fillna({"row_state": "inserted"})
-    )
-    table.upsert(newer, ["session_id"])
-
+    rules = {"session_id_not_null": "session_id IS NOT NULL", **table.constraints}
     broken = ", ".join(f"IF({rule}, NULL, {sql_text(name)})" for name, rule in rules.items())
-    return arrivals.where(f"NOT {obeys(rules)}").selectExpr(
-        "arrival_id", "shard", "session_id", f"array_compact(array({broken})) AS broken_rules"
-    )
+    invalid = arrivals.selectExpr("*", f"array_compact(array({broken})) AS broken_rules")
+    invalid = invalid.where("size(broken_rules) > 0")
+    kept_out, ids = table.beside(names.KEPT_OUT), invalid.select("arrival_id")
+    kept_out.append(invalid.join(kept_out.rows_with(ids, ids.schema), "arrival_id", "anti"))
+
+    keep_deliveries(table, arrivals.where(obeys(rules)), latest=True)
+    return invalid.select("arrival_id", "shard", "session_id", "broken_rules")
 
 
 class DailyCosts:
     """Real calls and cost per model and day, kept current without rereading old sessions.
 
-    A ledger holds what each counted session adds to each day, numbered by the fold that counted
-    it. The ledger is published first, and the daily table notes the last fold that it includes.
-    So a run that stops between the two is completed by the next, and no session counts twice.
+    A ledger holds what each counted session adds to each day, in one partition per fold. The
+    ledger is published first, and the daily table notes how many folds it includes. So a run that
+    stops between the two is completed by the next, and no session counts twice.
     """
 
     def __init__(self, warehouse: Warehouse, card: DataFrame) -> None:
@@ -86,27 +76,20 @@ class DailyCosts:
     def start(self, sessions: DataFrame) -> None:
         """Rebuild both tables from sessions that have unique ids."""
         ledger = self._ledger.stage(self._contributions(sessions, 0))
-        days = self._days.stage(_sum_days(ledger.rows), split_by="call_date")
-        # Old days must not outlive their ledger; empty ones are filled in by the next fold.
-        self._days.reset({})
-        self._ledger.replace(ledger, progress={_FOLD: 0})
-        self._days.replace(days, progress={_FOLD: 0})
+        # Old days must not outlive their ledger; the next fold fills in those that are missing.
+        self._days.drop()
+        self._ledger.replace(ledger, batch_id="0")
+        self._catch_up()
 
     def fold_in(self, arrivals: DataFrame) -> None:
         """Count the first delivery of each unseen session, rewriting only the days it adds to."""
-        fold = self._ledger.current().progress.get(_FOLD, 0) + 1
-        ids = arrivals.select("session_id")
-        counted = self._ledger.rows_with(ids, ids.schema)
-        first = first_per_key(arrivals.where("session_id IS NOT NULL"), "session_id")
-        unseen = first.join(counted, "session_id", "anti")
-        self._ledger.append(self._contributions(unseen, fold), progress={_FOLD: fold})
-
-        included = self._days.current().progress.get(_FOLD, -1)
-        is_pending = f"{_FOLD} > {included}"
-        gains = self._ledger.read().where(is_pending).drop("session_id")
-        changed = _sum_days(self._days.read_or_empty(gains.schema).union(gains)).where(is_pending)
-        days = self._days.stage(changed, split_by="call_date")
-        self._days.upsert(days, _DAY, progress={_FOLD: fold})
+        fold = len(self._ledger.partitions())
+        first = best_deliveries(arrivals, latest=False)
+        ids = first.select("session_id")
+        unseen = first.join(self._ledger.rows_with(ids, ids.schema), "session_id", "anti")
+        contributions = self._contributions(delivered_rows(arrivals, unseen), fold)
+        self._ledger.append_batch(contributions, str(fold))
+        self._catch_up()
 
     def read(self) -> DataFrame:
         """The daily figures; ``added_calls`` are those that came after `start`."""
@@ -114,6 +97,12 @@ class DailyCosts:
         totals = ("calls", "successful_calls", "total_cost_usd")
         return as_doubles(self._days.read()).select(*_DAY, *totals, per_success, "added_calls")
 
+    def _catch_up(self) -> None:
+        for fold in range(self._days.notes.get("folds", 0), len(self._ledger.partitions())):
+            gains = self._ledger.read(str(fold)).where("calls > 0").drop("session_id")
+            add_to_days(self._days, gains, "call_date", ["model"], str(fold))
+            self._days.note(folds=fold + 1)
+
     def _contributions(self, sessions: DataFrame, fold: int) -> DataFrame:
         """Each session's figures per day. One without usable calls gets a row of zeros."""
         spans = flatten_keeping_sessions(sessions, DAILY_FIELDS)
@@ -126,20 +115,5 @@ class DailyCosts:
                 F.expr(f"count_if({usable} AND {CALL_OK}) AS successful_calls"),
                 usd_sum(where=usable).alias("total_cost_usd"),
                 F.expr(f"count_if({usable} AND {fold} > 0) AS added_calls"),
-                F.expr(f"{fold} AS {_FOLD}"),
             )
         )
-
-
-def _sum_days(figures: DataFrame) -> DataFrame:
-    return (
-        figures.where("calls > 0")
-        .groupBy(*_DAY)
-        .agg(
-            F.expr("sum(calls) AS calls"),
-            F.expr("sum(successful_calls) AS successful_calls"),
-            usd_total("total_cost_usd").alias("total_cost_usd"),
-            F.expr("sum(added_calls) AS added_calls"),
-            F.expr(f"max({_FOLD}) AS {_FOLD}"),
-        )
-    )

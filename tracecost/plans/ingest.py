@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tracecost import names
 from tracecost.operators.lookups import broadcast_if_small
@@ -32,16 +33,24 @@ def ingest_sessions(
     """
     table = warehouse.table(table_name)
     sessions = read_raw(warehouse.spark, source)
-    constraints = {**table.current().constraints, **session_constraints(harness_rates)}
+    constraints = {**table.constraints, **session_constraints(harness_rates)}
     offered = require_rules(sessions, constraints, source)
 
-    staged = table.stage(sessions)
+    written = Observation()
+    staged = table.stage(sessions.observe(written, F.expr("count(*) AS sessions")))
     expected = offered if expected_rows is None else expected_rows
-    stored = require_row_count(staged.rows, expected, table_name)
-    table.replace(staged, constraints=constraints)
+    stored = require_row_count(written.get["sessions"], expected, table_name)
+    table.replace(staged, obeying=constraints | store_known_harnesses(warehouse, harness_rates))
     return stored
 
 
+def store_known_harnesses(warehouse: Warehouse, harness_rates: DataFrame) -> dict[str, str]:
+    """Replace the table of known harnesses, and return the session constraints that consult it."""
+    known = warehouse.table(names.KNOWN_HARNESSES)
+    known.replace(harness_rates.select("harness"))
+    return session_constraints(known.name)
+
+
 @dataclass(frozen=True)
 class Registration:
     """What became of one rule: ``added``, ``refused``, or ``skipped`` as already there."""
@@ -55,7 +64,7 @@ def register_constraints(table: Table, rules: Mapping[str, str]) -> dict[str, Re
 
     All new rules are checked in one scan, and one that is refused does not hold back the others.
     """
-    kept = table.current().constraints
+    kept = table.constraints
     new = {name: rule for name, rule in rules.items() if name not in kept}
     results = dict.fromkeys(rules, Registration("skipped"))
     for row in count_violations(table.read(), new).collect() if new else ():
@@ -70,15 +79,18 @@ def register_constraints(table: Table, rules: Mapping[str, str]) -> dict[str, Re
 def guarded_append(table: Table, arrivals: DataFrame) -> DataFrame:
     """Append the shards in which every row obeys the table's constraints, in one write.
 
-    Returns one row per shard: its rows, those that break each constraint, and ``accepted``.
+    Returns one row per shard: its rows, those that break each constraint, and ``accepted``. The
+    rows of the rejected shards are also kept in ``<table>_rejected_files``.
     Deliveries whose ``arrival_id`` is stored already are skipped, so a rerun adds nothing.
     """
-    verdicts = violations_by_shard(arrivals, table.current().constraints)
+    verdicts = violations_by_shard(arrivals, table.constraints)
     verdicts = materialize(verdicts, "shard-verdicts")
     accepted = broadcast_if_small(verdicts).where("accepted").select("shard")
     rows = join_null_safe(arrivals, accepted, ["shard"], "semi")
-    if "arrival_id" in set(arrivals.columns) & set(table.current().schema.names):
+    if "arrival_id" in arrivals.columns:
         ids = arrivals.select("arrival_id")
         rows = rows.join(table.rows_with(ids, ids.schema), "arrival_id", "anti")
     table.append(rows)
+    record = table.beside(names.REJECTED_FILES)
+    record.append(verdicts.where("NOT accepted").subtract(record.read_or_empty(verdicts.schema)))
     return verdicts

@@ -103,7 +103,5 @@ def publish_analyst_view(attempts: Table, view_name: str) -> None:
 
     Grant analysts the view and not the table to keep the other columns from them.
     """
-    table_name = attempts.current().catalog_name or f"{view_name}_source"
-    attempts.expose(table_name)
-    columns = ", ".join(ANALYST_COLUMNS)
-    attempts.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS SELECT {columns} FROM {table_name}")
+    select = f"SELECT {', '.join(ANALYST_COLUMNS)} FROM {attempts.name}"
+    attempts.spark.sql(f"CREATE OR REPLACE VIEW {view_name} AS {select}")

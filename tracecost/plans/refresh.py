@@ -5,27 +5,49 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tracecost import names
 from tracecost.operators.retries import TABLE_POLICY, RetryPolicy
 from tracecost.plans.attempts import build_attempts
 from tracecost.plans.ingest import ingest_sessions
-from tracecost.plans.marts import build_and_test_marts
+from tracecost.plans.marts import build_and_test_marts, publish_analyst_view, store_marts
 from tracecost.quality.marts import require_passed
+from tracecost.quality.stored_marts import require_current_marts
 from tracecost.settings import FailureRates
 from tracecost.sources.files import read_table
-from tracecost.sources.tables import Warehouse
+from tracecost.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def refresh_marts(warehouse: Warehouse) -> None:
-    """Rebuild the marts from the stored attempts, which must cover every session with a call."""
+    """Rebuild and test the marts. They must cover every session with a call, and every attempt."""
     sessions = read_table(warehouse.table(names.SESSIONS), ["call_id"])
     expected = sessions.where("exists(spans, span -> span IS NOT NULL)").count()
     attempts = warehouse.table(names.ATTEMPTS).read()
     require_passed(build_and_test_marts(warehouse, attempts, expected_sessions=expected))
+    require_current_marts(warehouse)
+
+
+def build_catalog_tables(
+    spark: SparkSession,
+    sessions_table: str,
+    database: str,
+    rates: FailureRates,
+    card: DataFrame,
+    *,
+    policy: RetryPolicy = TABLE_POLICY,
+) -> None:
+    """From any catalog table of sessions, publish attempts, audit, marts and the analysts' view.
+
+    They replace those of the same names in ``database``. The sessions are only read.
+    """
+    warehouse, source = Warehouse(spark, database), Table(spark, sessions_table)
+    build_attempts(warehouse, rates, card, sessions_table=source.name, policy=policy)
+    attempts = warehouse.table(names.ATTEMPTS)
+    store_marts(warehouse, attempts.read())
+    publish_analyst_view(attempts, f"{database}.{names.ANALYST_VIEW}")
 
 
 def refresh_warehouse(

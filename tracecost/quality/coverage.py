@@ -5,7 +5,8 @@ Names match exactly. Faulty settings that no call uses do no harm and are not re
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ from pyspark.sql import functions as F
 from tracecost.errors import Refused
 from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.pricing import HAS_BOTH_PRICES, standard_prices
+from tracecost.overlap import together
+from tracecost.quality.rules import refuse_violations
 from tracecost.settings import FailureRates
+from tracecost.sources.storage import lasting_folder, materialize
 
+# How many keys a message names for each problem.
 MAX_NAMED_KEYS = 100
 
 _NAMED_MODEL = "kind = 'model' AND key_value IS NOT NULL"
@@ -87,14 +92,29 @@ def unmapped_keys(
 def describe_gaps(
     calls: DataFrame, rates: FailureRates | None = None, card: DataFrame | None = None
 ) -> str:
-    """`unmapped_keys` as one line for a person to read; empty if everything is covered."""
-    severity = F.expr(f"find_in_set(problem, '{','.join(_PROBLEMS)}')")
-    gaps = unmapped_keys(calls, rates, card).orderBy(severity, "key_value").take(MAX_NAMED_KEYS + 1)
-    parts = [
-        f"{problem}: {', '.join(repr(row.key_value) for row in rows)}"
-        for problem, rows in groupby(gaps[:MAX_NAMED_KEYS], key=lambda row: row.problem)
-    ]
-    return "; ".join(parts + ["and more"] * (len(gaps) > MAX_NAMED_KEYS))
+    """`unmapped_keys` as one line for a person to read; empty if everything is covered.
+
+    Where a problem has too many keys to name, the line gives their number and a Parquet folder
+    that lists all the gaps.
+    """
+    gaps = unmapped_keys(calls, rates, card)
+    named = gaps.orderBy("key_value").take(MAX_NAMED_KEYS + 1)
+    counts, where = Counter(row.problem for row in named), []
+    if len(named) > MAX_NAMED_KEYS:
+        folder = lasting_folder(calls.sparkSession, "unmapped-keys")
+        gaps.write.parquet(folder)
+        gaps, where = calls.sparkSession.read.parquet(folder), [f"all are listed in {folder}"]
+        counts = dict(gaps.groupBy("problem").count().collect())
+        place = F.expr("row_number() OVER (PARTITION BY problem ORDER BY key_value)")
+        first = gaps.withColumn("place", place).where(F.col("place") <= MAX_NAMED_KEYS)
+        named = first.orderBy("key_value").collect()
+
+    def describe(problem: str) -> str:
+        keys = [repr(row.key_value) for row in named if row.problem == problem]
+        unnamed = counts[problem] - len(keys)
+        return f"{problem}: {', '.join(keys)}" + (f" and {unnamed} more" if unnamed else "")
+
+    return "; ".join([*(describe(problem) for problem in _PROBLEMS if problem in counts), *where])
 
 
 def require_coverage(
@@ -104,3 +124,24 @@ def require_coverage(
     gaps = describe_gaps(calls, rates, card)
     if gaps:
         raise Refused(f"the settings do not cover the data: {gaps}")
+
+
+def require_sound_calls(
+    calls: DataFrame,
+    rules: Mapping[str, str],
+    subject: str,
+    rates: FailureRates,
+    card: DataFrame | None = None,
+) -> int:
+    """`require_coverage` and then `require_rules`, from a single pass over the calls."""
+    broken = {name: F.expr(f"({rule}) IS NOT TRUE") for name, rule in rules.items()}
+    kinds = calls.select("harness", "model", *(flag.alias(name) for name, flag in broken.items()))
+    kinds = materialize(kinds.groupBy(kinds.columns).count(), "gates")
+    sums = ("sum(count)", *(f"sum(IF({name}, count, 0))" for name in rules))
+    _, (total, *violations) = together(
+        calls.sparkSession,
+        lambda: require_coverage(kinds, rates, card),
+        kinds.selectExpr(*sums).first,
+    )
+    refuse_violations(dict(zip(rules, violations)), subject)
+    return total or 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +20,6 @@ def sql_text(value: str) -> str:
     return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
 
 
-def one_of(column: str, values: Iterable[str]) -> str:
-    """The rule that a column equals one of the given strings."""
-    listed = ", ".join(sql_text(value) for value in sorted(values))
-    return f"{column} IN ({listed})" if listed else "false"
-
-
 def obeys(rules: Mapping[str, str]) -> str:
     """SQL that is true where a row obeys every rule, and false, never null, elsewhere."""
     return "(" + " AND ".join(f"({rule}) IS TRUE" for rule in rules.values()) + ")"
@@ -54,15 +48,19 @@ def count_violations(
 def require_rules(rows: DataFrame, rules: Mapping[str, str], subject: str) -> int:
     """Count the rows, and refuse them if any breaks a rule, saying how many break which."""
     results = count_violations(rows, rules).collect()
-    broken = [f"{count} rows break {rule}" for _, rule, _, count in results if count]
+    refuse_violations({row.rule: row.violating_rows for row in results}, subject)
+    return results[0].checked_rows
+
+
+def refuse_violations(counts: Mapping[str, int | None], subject: str) -> None:
+    """Refuse if any of the named rules has violating rows."""
+    broken = [f"{count} rows break {rule}" for rule, count in counts.items() if count]
     if broken:
         raise Refused(f"{subject}: {', '.join(broken)}")
-    return results[0].checked_rows
 
 
-def require_row_count(rows: DataFrame, expected: int | None, subject: str) -> int:
-    """Count the rows, and refuse them if another number was expected."""
-    found = rows.count()
+def require_row_count(found: int, expected: int | None, subject: str) -> int:
+    """Refuse a number of rows if another was expected, and otherwise return it."""
     if expected is not None and found != expected:
         raise Refused(f"{subject}: found {found} rows, expected {expected}")
     return found

@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 
 from tracecost.errors import Refused
 from tracecost.functions.spans import span_count, sum_over_spans
+from tracecost.operators.lookups import broadcast_if_small
 from tracecost.operators.spans import flatten_spans
 from tracecost.operators.subtotals import side_by_side
-from tracecost.quality.rules import not_null, one_of, require_rules, sql_text
+from tracecost.quality.rules import not_null, require_rules, sql_text
 from tracecost.sources.schemas import SESSION_RECORD
+from tracecost.sources.storage import unique_name
 
-MAX_KNOWN_HARNESSES = 10_000
 
-
-def session_constraints(harness_rates: DataFrame) -> dict[str, str]:
+def session_constraints(known_harnesses: DataFrame | str) -> dict[str, str]:
     """What every stored session must obey: it can be identified, and its harness is known.
 
-    There are no rules on numbers, because the raw table keeps what was reported, however odd.
+    The harness is looked up in the given rows, or in the catalog table of the given name as it is
+    at the time of each check. There are no rules on numbers, because the raw table keeps what was
+    reported, however odd.
     """
-    known = harness_rates.select("harness").take(MAX_KNOWN_HARNESSES + 1)
-    if len(known) > MAX_KNOWN_HARNESSES:
-        raise Refused(f"a constraint cannot list more than {MAX_KNOWN_HARNESSES} harnesses")
-    harness_rule = one_of("harness", (row.harness for row in known))
+    if isinstance(known_harnesses, DataFrame):
+        view = f"harnesses_{unique_name()}"
+        broadcast_if_small(known_harnesses).createTempView(view)
+        return session_constraints(view)
+    harness_rule = f"harness IN (SELECT harness FROM {known_harnesses})"
     return {**not_null("session_id", "run_id"), "harness_known_value": harness_rule}
 
 

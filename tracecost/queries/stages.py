@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tracecost.operators import spans
 from tracecost.plans import file_stages
-from tracecost.quality.costs import invalid_costs
 from tracecost.queries.support import gated
 from tracecost.reports.spend import shard_summary
 from tracecost.sources.folder import ATTEMPTS, CALLS, SESSIONS, TraceFolder
 from tracecost.sources.storage import scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def extract_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered spans as flat calls, with their place, parent and both model names."""
@@ -59,8 +54,5 @@ def price_attempt_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_file_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw sessions through all three stages, and summarise each shard."""
     data, target = TraceFolder(spark, data_dir), scratch_folder(spark, "stages")
-    results = file_stages.run_file_stages(spark, data.path(SESSIONS), target, data.rates, data.card)
-    final = results["price"].rows
-    if not invalid_costs(final).isEmpty():
-        log.error("the final files hold negative or missing costs")
-    return shard_summary(data.sessions(), final)
+    run = file_stages.run_file_stages(spark, data.path(SESSIONS), target, data.rates, data.card)
+    return shard_summary(data.sessions(), run.stages["price"].rows)

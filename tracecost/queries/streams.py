@@ -10,6 +10,7 @@ from tracecost.functions.money import as_doubles
 from tracecost.functions.spans import span_count
 from tracecost.queries.support import scratch_warehouse, with_session_sizes
 from tracecost.sources.folder import ARRIVALS, ATTEMPTS, CALLS, TraceFolder
+from tracecost.sources.storage import scratch_folder
 from tracecost.sources.tables import Warehouse
 from tracecost.streaming import attempts, bursts, monitors, sessions
 from tracecost.streaming.landing import Landing
@@ -19,7 +20,7 @@ def _set_up(
     spark: SparkSession, data_dir: str, table: str
 ) -> tuple[TraceFolder, Landing, Warehouse]:
     data, warehouse = TraceFolder(spark, data_dir), scratch_warehouse(spark)
-    return data, Landing(spark, data.path(table), f"{warehouse.root}/_progress"), warehouse
+    return data, Landing(spark, data.path(table), scratch_folder(spark, "progress")), warehouse
 
 
 def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def stream_daily_cost_per_success(spark: SparkSession, data_dir: str) -> DataFra
     data, landing, warehouse = _set_up(spark, data_dir, ATTEMPTS)
     table = warehouse.table("daily_cost_per_success")
     monitors.daily_cost_stream(landing, table, data.card)
-    return table.read()
+    return as_doubles(table.read()).selectExpr("model", "call_date", "* EXCEPT (model, call_date)")
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, landing, warehouse = _set_up(spark, data_dir, CALLS)
     table = warehouse.table("failure_alerts")
     monitors.failure_alerts_stream(landing, table, data.rates)
-    return table.read()
+    return table.read().drop("window_date")
 
 
 def stream_run_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def stream_run_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, landing, warehouse = _set_up(spark, data_dir, CALLS)
     table = warehouse.table("run_bursts")
     bursts.run_bursts_stream(landing, table, data.card)
-    return as_doubles(table.read())
+    return as_doubles(table.read().drop("burst_date"))
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     data, landing, warehouse = _set_up(spark, data_dir, ATTEMPTS)
     table = warehouse.table("budget_alerts")
     attempts.budget_alerts_stream(landing, table, warehouse.table("ledger"), data.card, 1.0)
-    return table.read()
+    return table.read().drop("alert_date")
 
 
 def stream_retry_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import functools
 import logging
 from collections.abc import Callable
 from importlib.resources import files
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,7 +18,7 @@ from tracecost.errors import Refused
 from tracecost.functions.spans import message_chars, span_count
 from tracecost.sources.files import read_table
 from tracecost.sources.frames import empty_frame
-from tracecost.sources.storage import scratch_folder
+from tracecost.sources.storage import scratch_folder, unique_name
 from tracecost.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +27,17 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    """A new database in scratch space, which is dropped when the application ends."""
+    database = f"tracecost_scratch_{unique_name()}"
+    atexit.register(_drop_database, spark, database)
+    return Warehouse(spark, database, scratch_folder(spark, "warehouse"))
+
+
+def _drop_database(spark: SparkSession, database: str) -> None:
+    # Only a metastore would remember it. A session that was stopped can no longer be asked.
+    with contextlib.suppress(Py4JError, PySparkException, OSError):
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def with_session_sizes(table: Table) -> DataFrame:

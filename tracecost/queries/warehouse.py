@@ -9,29 +9,27 @@ from pyspark.sql import functions as F
 
 from tracecost import names
 from tracecost.functions.spans import span_count
+from tracecost.operators.marts import SESSION_COUNTS
 from tracecost.operators.spans import LIGHT_FIELDS
 from tracecost.plans import attempts, increments, ingest, marts, refresh
-from tracecost.quality.rules import sql_text
-from tracecost.quality.sessions import session_constraints
+from tracecost.plans.deliveries import LiveWarehouse
 from tracecost.queries.support import gated, scratch_warehouse, with_session_sizes
 from tracecost.sources import schemas
 from tracecost.sources.files import read_raw
 from tracecost.sources.folder import ARRIVALS, SESSIONS, TraceFolder
 from tracecost.sources.frames import small_frame
-from tracecost.sources.storage import scratch_folder, unique_name
+from tracecost.sources.storage import Location
 from tracecost.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Holds the catalog entries of trial runs, apart from real ones. It can be dropped at any time.
-SCRATCH_DATABASE = "tracecost_scratch"
-
 
 def _constrained_sessions(data: TraceFolder) -> Table:
     """A table of the accepted sessions whose constraints bind all further writes."""
-    table = scratch_warehouse(data.spark).table(names.SESSIONS)
+    warehouse = scratch_warehouse(data.spark)
+    table = warehouse.table(names.SESSIONS)
     table.replace(data.sessions())
-    table.keep_constraints(session_constraints(data.rates.harnesses))
+    table.keep_constraints(ingest.store_known_harnesses(warehouse, data.rates.harnesses))
     return table
 
 
@@ -56,7 +54,8 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the priced table of real and synthetic attempts, and its audit, behind their gates."""
     data, warehouse = TraceFolder(spark, data_dir), scratch_warehouse(spark)
-    warehouse.table(names.SESSIONS).adopt(data.path(SESSIONS), schemas.SESSIONS)
+    files = Location(spark, data.path(SESSIONS)).uri()
+    spark.catalog.createTable(warehouse.table(names.SESSIONS).name, files, schema=schemas.SESSIONS)
     attempts.build_attempts(warehouse, data.rates, data.card)
     return warehouse.table(names.ATTEMPTS).read()
 
@@ -126,9 +125,7 @@ def analyst_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the priced attempts, and read them through the analysts' restricted view."""
     data, table = TraceFolder(spark, data_dir), scratch_warehouse(spark).table(names.ATTEMPTS)
     table.replace(marts.price_for_marts(data.attempts(), data.card))
-    location = sql_text(scratch_folder(spark, "database"))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SCRATCH_DATABASE} LOCATION {location}")
-    view_name = f"{SCRATCH_DATABASE}.analyst_view_{unique_name()}"
+    view_name = table.beside("for_analysts").name
     marts.publish_analyst_view(table, view_name)
     return spark.table(view_name)
 
@@ -153,7 +150,7 @@ def guarded_session_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try twice to attach the session constraints to the accepted and the delivered sessions."""
     data, warehouse = TraceFolder(spark, data_dir), scratch_warehouse(spark)
-    rules = session_constraints(data.rates.harnesses)
+    rules = ingest.store_known_harnesses(warehouse, data.rates.harnesses)
     records = []
     for name in (SESSIONS, ARRIVALS):
         table = warehouse.table(name)
@@ -221,3 +218,25 @@ def incremental_daily_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.start(data.sessions(*increments.DAILY_FIELDS))
     daily.fold_in(data.arrivals(*increments.DAILY_FIELDS))
     return daily.read()
+
+
+def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the deliveries through to the stored attempts and marts, and summarise the marts."""
+    data, warehouse = TraceFolder(spark, data_dir), scratch_warehouse(spark)
+    live = LiveWarehouse(warehouse, data.rates, data.card)
+    live.start(data.sessions())
+    live.apply(data.arrivals())
+    costs, days, sessions = (warehouse.table(name).read() for name in marts.MARTS)
+    by_model = days.groupBy("model").agg(
+        F.expr("count(*) AS model_days"), F.expr("count_if(is_anomaly) AS anomaly_days")
+    )
+    return costs.join(by_model, "model", "left").select(
+        "model",
+        "harness",
+        "total_calls",
+        "successful_calls",
+        "total_cost_usd",
+        "wasted_retry_cost_usd",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("model_days", "anomaly_days")),
+        *(sessions.agg(F.max(name)).scalar().alias(name) for name in SESSION_COUNTS),
+    )

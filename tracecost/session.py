@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on. The library itself works on any session."""
+"""The Spark session that the command line runs on. Jobs work on any classic session."""
 
 from __future__ import annotations
 

@@ -6,13 +6,16 @@ Those that take ``call_fields`` read only the span fields behind the named flat
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracecost.sources import schemas
+from tracecost.sources.stages import SHARD_FOLDER, StageFolder
 from tracecost.sources.tables import Table
+from tracecost.sources.versions import CURRENT_SESSIONS
 
 CATALOG_PREFIX = "table:"
 
@@ -51,19 +54,26 @@ def read_shards(spark: SparkSession, *paths: str, call_fields: CallFields = None
 
 
 def read_table(table: Table, call_fields: CallFields = None) -> DataFrame:
-    """A stored table."""
-    return table.read(_narrowed(table.current().schema, call_fields))
-
-
-def stage_version(spark: SparkSession, source: str) -> int:
-    """How often one of this library's jobs has published ``source``; 0 if it is from elsewhere."""
-    return 0 if source.startswith(CATALOG_PREFIX) else Table(spark, source).current().number
+    """A table or view of the catalog. Span fields can be left out only of plain Parquet tables."""
+    rows, spark = table.read(), table.spark
+    schema = _narrowed(rows.schema, call_fields)
+    if schema == rows.schema:
+        return rows
+    if table.base is not table:
+        return spark.sql(CURRENT_SESSIONS, rows=read_table(table.base, call_fields))
+    return spark.read.schema(schema).parquet(folder) if (folder := table.folder) else rows
 
 
 def read_stage(spark: SparkSession, source: str, call_fields: CallFields = None) -> DataFrame:
-    """A job's output folder, plain Parquet shards, or ``table:`` and a name in the catalog."""
+    """A stage's output folder, other Parquet shards, or ``table:`` and a name in the catalog."""
     if source.startswith(CATALOG_PREFIX):
-        return spark.table(source.removeprefix(CATALOG_PREFIX))
-    if stage_version(spark, source):
-        return read_table(Table(spark, source), call_fields)
-    return read_shards(spark, source, call_fields=call_fields)
+        return read_table(Table(spark, source.removeprefix(CATALOG_PREFIX)), call_fields)
+    StageFolder(spark, source).require_complete()
+    return read_shards(spark, source, call_fields=call_fields).drop(SHARD_FOLDER)
+
+
+def list_files(spark: SparkSession, source: str) -> DataFrame:
+    """The name, size and time of each file behind a source of `read_stage`. None is opened."""
+    paths = read_stage(spark, source).inputFiles() if source.startswith(CATALOG_PREFIX) else None
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(source if paths is None else list(map(unquote, paths))).drop("content")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,10 +27,13 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._files.getFileStatus(self._path).getLen()
 
-    def matches(self) -> Iterator[str]:
-        """The files and folders that this path matches as a pattern, last name first."""
-        for status in reversed(self._files.globStatus(self._path) or []):
-            yield status.getPath().toString()
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The names in this folder; none if there is no such folder."""
+        listed = self._files.listStatus(self._path) if self.exists() else []
+        return [status.getPath().getName() for status in listed]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -40,16 +42,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or none. It must not exist yet."""
-        draft = self._new_path(self._path.getParent(), f".{unique_name()}")
-        stream = self._files.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Create this file, which must not exist yet."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"another writer created {self.uri()} first")
+
+    def move_to(self, other: Location) -> None:
+        """Rename this file or folder to a path that must not exist yet."""
+        self._files.mkdirs(other._path.getParent())
+        if other.exists() or not self._files.rename(self._path, other._path):
+            raise OSError(f"could not move {self.uri()} to {other.uri()}")
 
     def create_temporary_folder(self) -> None:
         """Create this folder and have it removed when the application ends. It must be new."""
@@ -72,9 +77,14 @@ def _scratch_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Name a new folder under ``spark.checkpoint.dir`` for findings that must outlive the run."""
+    return f"{_scratch_root(spark)}/tracecost-{label}-{unique_name()}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, f"{_scratch_root(spark)}/tracecost-{label}-{unique_name()}")
+    folder = Location(spark, lasting_folder(spark, label))
     folder.create_temporary_folder()
     return folder.uri()
 

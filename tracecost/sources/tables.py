@@ -1,53 +1,35 @@
-"""Parquet tables that a failed or refused job cannot damage.
+"""Parquet tables in Spark's catalog that a failed or refused job cannot damage.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. So jobs here write
-into a new folder, check it, and only then publish it, by adding a small numbered JSON file that
-names the table's current folders::
-
-    sessions/data-3f0c.../part-00000....parquet
-    sessions/data-9b21.../part-00000....parquet
-    sessions/_versions/0000000002.json
-
-Nothing is ever deleted or overwritten. A table takes one writer at a time.
+Overwriting a Parquet table deletes the old rows before the new ones exist. So rows are written to
+a new folder and checked first, and then the catalog's entry for the table, or for one partition,
+is pointed at that folder. The tables are external and ordinary: any SQL reads them by name, and no
+file is ever deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import accumulate
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from datetime import date
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracecost.errors import Refused
 from tracecost.operators.lookups import key_filter
-from tracecost.quality.rules import require_rules
-from tracecost.sources.catalog import point_at
+from tracecost.quality.rules import require_rules, sql_text
 from tracecost.sources.frames import empty_frame
 from tracecost.sources.schemas import widen
 from tracecost.sources.storage import Location, unique_name
 
-Progress = Mapping[str, int | str]
-
-
-@dataclass(frozen=True)
-class Version:
-    """What a table holds at one moment. Number 0 is a table that was never written.
-
-    ``progress`` is where incremental jobs note how far they got. It is published together with
-    the rows, so a restarted job can tell whether its last step took effect.
-    """
+# Names the increment that wrote a row, so that a repeated increment is recognised.
+BATCH = "batch_id"
 
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    paths: Sequence[str] = ()
-    constraints: Mapping[str, str] = field(default_factory=dict)
-    progress: Progress = field(default_factory=dict)
-    catalog_name: str | None = None
+_NOTES = "tracecost.notes"
 
 
 @dataclass(frozen=True)
@@ -59,129 +41,175 @@ class Staged:
 
 
 class Table:
-    """A stored table at a location. Every write must obey the table's constraints."""
+    """The table ``database.name``. Every write through this class must obey its constraints."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
-        self.location = Location(spark, location).uri()
-        self.name = self.location.rsplit("/", 1)[-1]
-
-    def current(self) -> Version:
-        latest = next(Location(self.spark, f"{self.location}/_versions/*.json").matches(), None)
-        if latest is None:
-            return Version()
-        stored = json.loads(Location(self.spark, latest).read_text())
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        self.name = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
 
     def exists(self) -> bool:
-        return self.current().number > 0
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows, which later writes do not affect, optionally in a narrower schema."""
-        version = self.current()
-        if version.number == 0:
-            raise FileNotFoundError(f"there is no table at {self.location}")
-        return self._scan(version.paths, schema or version.schema)
+        return self.spark.catalog.tableExists(self.name)
+
+    def beside(self, suffix: str) -> Table:
+        """The table that goes with this one under the name ``<name>_<suffix>``."""
+        return Table(self.spark, f"{self.name}_{suffix}")
+
+    @property
+    def base(self) -> Table:
+        """The table that holds the rows: this one, unless `show_only` has made it a view."""
+        behind = self.beside("all_versions")
+        return behind if behind.exists() else self
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What jobs keep with the table as a catalog property, such as its constraints."""
+        stored = self.base._describe().get("table_properties", {}).get(_NOTES)
+        return json.loads(bytes.fromhex(stored)) if stored else {}
+
+    @property
+    def constraints(self) -> dict[str, str]:
+        return self.notes.get("constraints", {})
+
+    @property
+    def folder(self) -> str | None:
+        """Where the rows lie, if they are the Parquet files of a single folder."""
+        entry = self._describe()
+        is_parquet = entry.get("provider", "").lower() == "parquet"
+        return entry["location"] if is_parquet and "partition_columns" not in entry else None
+
+    def partitions(self) -> set[str]:
+        if not self.exists():
+            return set()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.base.name}").collect()
+        return {spec.partition("=")[2] for (spec,) in listed}
+
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """The current rows, or those that one batch wrote."""
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table {self.name}")
+        rows = self.spark.table(self.name)
+        return (rows if batch_id is None else rows.where(F.col(BATCH) == batch_id)).drop(BATCH)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
-        """The current rows in the given schema; none if the table was never written."""
-        return self._scan(self.current().paths, schema)
+        """The given columns, null where the table lacks them; no rows if it was never written."""
+        if not self.exists():
+            return empty_frame(self.spark, schema)
+        return self.spark.table(self.name).to(schema.toNullable())
 
     def rows_with(self, keys: DataFrame, schema: StructType) -> DataFrame:
         """The part of `read_or_empty` whose key is among ``keys``."""
-        paths = self.current().paths
-        rows = self._scan(paths, schema)
-        return rows.join(key_filter(keys), keys.columns, "semi") if paths else rows
+        rows = self.read_or_empty(schema)
+        return rows.join(key_filter(keys), keys.columns, "semi") if self.exists() else rows
 
-    def stage(self, rows: DataFrame, *, split_by: str | None = None) -> Staged:
-        """Write rows aside, to check or reuse them before they are published.
-
-        With ``split_by``, each value of that column gets a subfolder of its own.
-        """
-        folder = f"data-{unique_name()}"
-        writer = rows.write
-        if split_by:
-            # The column also stays in the files: a folder name cannot tell '' from null.
-            subfolder = f"by_{split_by}"
-            writer = rows.withColumn(subfolder, F.col(split_by)).write.partitionBy(subfolder)
-        writer.parquet(f"{self.location}/{folder}")
-        return Staged(folder, self._scan([folder], rows.schema))
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows aside, to check or reuse them before they are published."""
+        folder = self._new_folder()
+        rows.write.parquet(folder)
+        return Staged(folder, self.spark.read.schema(rows.schema).parquet(folder))
 
     def replace(
         self,
         rows: DataFrame | Staged,
         *,
-        constraints: Mapping[str, str] | None = None,
-        progress: Progress | None = None,
+        obeying: Mapping[str, str] | None = None,
+        batch_id: str | None = None,
+        **notes: Any,
     ) -> None:
-        """Replace rows, schema and progress. Constraints stay, and those given are added."""
-        before = self.current()
-        constraints = {**before.constraints, **(constraints or {})}
-        staged = self._checked(rows, constraints)
-        self._publish(
-            before,
-            schema=staged.rows.schema,
-            paths=[staged.folder],
-            constraints=constraints,
-            progress=progress or {},
-        )
-
-    def adopt(self, source: str, schema: StructType) -> None:
-        """Replace the rows with existing Parquet files, where they lie. They are only ever read."""
-        uri = Location(self.spark, source).uri()
-        self.replace(Staged(uri, self._scan([uri], schema)))
-
-    def append(self, rows: DataFrame | Staged, *, progress: Progress | None = None) -> None:
-        """Add rows. New columns widen the table, and read as null on the older rows."""
-        before = self.current()
-        self._extend(before, self._checked(rows, before.constraints), before.paths, progress)
-
-    def upsert(
-        self,
-        rows: DataFrame | Staged,
-        key: Sequence[str],
-        *,
-        replacing: DataFrame | None = None,
-        progress: Progress | None = None,
-    ) -> None:
-        """Add rows in place of the stored rows with the same non-null key.
+        """Replace rows, schema and notes. With a ``batch_id``, they become the table's first batch.
 
-        Give ``replacing`` to name the keys whose rows go, if some may get no new row. Only the
-        files that hold such a key are rewritten, and finding them reads just the key columns.
+        Constraints stay. ``obeying`` adds some that the caller has checked on these rows already.
         """
-        before = self.current()
-        staged = self._checked(rows, before.constraints)
-        outgoing = (staged.rows if replacing is None else replacing).select(*key)
-        kept = self._paths_without(before, key_filter(outgoing)) if before.paths else []
-        self._extend(before, staged, kept, progress)
-
-    def reset(self, progress: Progress) -> None:
-        """Give up rows, schema and progress in one step."""
-        self._publish(self.current(), schema=StructType(), paths=[], progress=progress)
-
-    def compact(self) -> None:
-        """Rewrite the many small files that increments leave into one folder of even files."""
-        before = self.current()
-        staged = self.stage(self._scan(before.paths, before.schema).hint("rebalance"))
-        self._publish(before, paths=[staged.folder])
-
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and failed runs, which may go once no job uses the table."""
-        used = {f"{self.location}/{path.split('/')[0]}" for path in self.current().paths}
-        written = Location(self.spark, f"{self.location}/data-*").matches()
-        return [folder for folder in written if folder not in used]
+        kept, obeying = self.constraints, obeying or {}
+        staged = self._checked(rows, {name: kept[name] for name in kept if name not in obeying})
+        if kept or obeying:
+            notes["constraints"] = {**kept, **obeying}
+        schema = staged.rows.schema
+        if batch_id is not None:
+            self._register(self._new_folder(), schema, notes, BATCH, {batch_id: staged.folder})
+        elif self.folder and self.notes == notes and self.spark.table(self.name).schema == schema:
+            self._require_external()
+            self._publish(f"ALTER TABLE {self.name} SET LOCATION {sql_text(staged.folder)}")
+        else:
+            self._register(staged.folder, schema, notes)
+
+    def append(self, rows: DataFrame) -> None:
+        """Insert rows. New columns widen the table, and read as null on the older rows."""
+        table = self.base
+        if not table.exists():
+            return self.replace(rows)
+        if constraints := table.constraints:
+            require_rules(rows, constraints, self.name)
+        table._insert(rows.to(table._widened(rows.schema)))
+
+    def append_batch(self, rows: DataFrame | Staged, batch_id: str) -> None:
+        """Like `append`, but as one partition, which a batch of the same id does not add again."""
+        table = self.base
+        if not table.exists():
+            return self.replace(rows, batch_id=batch_id)
+        if batch_id not in table.partitions():
+            staged = table._checked(rows, table.constraints)
+            table._widened(staged.rows.schema)
+            table._publish(_adding(table.name, BATCH, {batch_id: staged.folder}))
+
+    def replace_days(self, rows: DataFrame, column: str, days: Iterable[date]) -> None:
+        """Make ``rows`` the content of these partitions of the date ``column``, one by one."""
+        folder, days = self._new_folder(), sorted(day.isoformat() for day in days)
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        if constraints := self.constraints:
+            require_rules(
+                self.spark.read.schema(rows.schema).parquet(folder), constraints, self.name
+            )
+        written = set(Location(self.spark, folder).children())
+        folders = {day: f"{folder}/{column}={day}" for day in days if f"{column}={day}" in written}
+        if not self.exists():
+            return self._register(folder, rows.schema, {}, column, folders)
+        for day in sorted(self.partitions().intersection(days)):
+            partition = f"PARTITION ({column} = '{day}')"
+            if day in folders:
+                change = f"{partition} SET LOCATION {sql_text(folders.pop(day))}"
+            else:
+                change = f"DROP {partition}"
+            self._publish(f"ALTER TABLE {self.name} {change}")
+        if folders:
+            self._publish(_adding(self.name, column, folders))
+
+    def show_only(self, select: str) -> None:
+        """Make the name a view that selects from ``{rows}``. Writes go to the `base` behind it."""
+        behind = self.beside("all_versions")
+        if not behind.exists():
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {behind.name}")
+        view = f"VIEW {self.name} WITH SCHEMA EVOLUTION"
+        self.spark.sql(f"CREATE OR REPLACE {view} AS {select.format(rows=behind.name)}")
+
+    def note(self, **notes: Any) -> None:
+        properties = _properties({**self.notes, **notes})
+        self.spark.sql(f"ALTER TABLE {self.base.name} SET {properties}")
 
     def keep_constraints(self, constraints: Mapping[str, str]) -> None:
         """Bind later writes by these rules too. The stored rows are not checked."""
-        before = self.current()
-        self._publish(before, constraints={**before.constraints, **constraints})
-
-    def expose(self, catalog_name: str) -> None:
-        """Make the table readable from SQL as ``[database.]name``, now and after every write."""
-        before = self.current()
-        self._point_catalog_at(dataclasses.replace(before, catalog_name=catalog_name))
-        if before.catalog_name != catalog_name:
-            self._write_version(before, catalog_name=catalog_name)
+        self.note(constraints={**self.constraints, **constraints})
+
+    def drop(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        table = self.base
+        table._require_external()
+        if table is not self:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+
+    def _describe(self, partition: str = "") -> dict[str, Any]:
+        if not self.exists():
+            return {}
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {partition} AS JSON")
+        return json.loads(description.collect()[0][0])
+
+    def _require_external(self) -> None:
+        if self._describe().get("type", "EXTERNAL") != "EXTERNAL":
+            raise Refused(f"{self.name} is a managed table or a view, which jobs never replace")
+
+    def _new_folder(self) -> str:
+        database, _, name = self.name.rpartition(".")
+        return f"{database_folder(self.spark, database)}/{name}/{unique_name()}"
 
     def _checked(self, rows: DataFrame | Staged, constraints: Mapping[str, str]) -> Staged:
         # Checking the written files reads a few columns, where checking first would compute twice.
@@ -190,76 +218,77 @@ class Table:
             require_rules(staged.rows, constraints, self.name)
         return staged
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._full_path, paths))
-
-    def _full_path(self, path: str) -> str:
-        """The table's own paths are kept relative, so that its folder can be moved."""
-        return path if ":/" in path else f"{self.location}/{path}"
-
-    def _kept_path(self, file_uri: str) -> str:
-        return unquote(file_uri).replace(":///", ":/", 1).removeprefix(f"{self.location}/")
-
-    def _paths_without(self, version: Version, keys: DataFrame) -> list[str]:
-        """Paths that hold the version's rows except those with one of the keys."""
-        stored = self._scan(version.paths, version.schema)
-        located = stored.select(*keys.columns, "_metadata.file_path")
-        holders = located.join(keys, keys.columns, "semi").select("file_path").distinct()
-        # One name per file, which planning the scan has listed already.
-        touched = {self._kept_path(row.file_path) for row in holders.collect()}
-        if not touched:
-            return list(version.paths)
-        # A folder that loses a file is from now on listed by the files that it keeps.
-        opened = {path for file in touched for path in _with_parents(file)} & set(version.paths)
-        siblings = map(self._kept_path, self._scan(sorted(opened), version.schema).inputFiles())
-        kept = sorted({*version.paths, *siblings} - opened - touched)
-
-        rewritten = self._scan(sorted(touched), version.schema).join(keys, keys.columns, "anti")
-        survivors = self.stage(rewritten)
-        return kept if survivors.rows.isEmpty() else [*kept, survivors.folder]
-
-    def _extend(
-        self, before: Version, staged: Staged, kept: Sequence[str], progress: Progress | None
+    def _widened(self, needed: StructType) -> StructType:
+        """Give the table the columns and nested fields that it lacks, and return its schema."""
+        stored = self.read().schema
+        schema = widen(stored, needed)
+        if schema.simpleString() == stored.simpleString():
+            return schema
+        if self.folder:
+            self._register(self.folder, schema, self.notes)
+        elif self._describe().get("partition_columns") == [BATCH]:
+            folders = {
+                batch: self._describe(f"PARTITION ({BATCH} = '{batch}')")["location"]
+                for batch in self.partitions()
+            }
+            self._register(self._new_folder(), schema, self.notes, BATCH, folders)
+        else:
+            raise Refused(f"add the new columns to {self.name} first: {needed.simpleString()}")
+        return schema
+
+    def _register(
+        self,
+        folder: str,
+        schema: StructType,
+        notes: Mapping[str, Any],
+        partitioned_by: str | None = None,
+        partitions: Mapping[str, str] | None = None,
     ) -> None:
-        self._publish(
-            before,
-            schema=widen(before.schema, staged.rows.schema),
-            paths=[*kept, staged.folder],
-            progress={**before.progress, **(progress or {})},
-        )
+        """Complete a new entry under another name, and then put it in place of the old one."""
+        self.base._require_external()
+        draft = f"{self.name}_{unique_name()}"
+        columns = schema.toNullable().toDDL() + (f", {BATCH} STRING" * (partitioned_by == BATCH))
+        layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+        definition = f"USING PARQUET {layout} LOCATION {sql_text(folder)} {_properties(notes)}"
+        self._publish(f"CREATE TABLE {draft} ({columns}) {definition}")
+        if partitions:
+            self.spark.sql(_adding(draft, partitioned_by, partitions))
+        if self.base.exists():
+            self.drop()
+        self._publish(f"ALTER TABLE {draft} RENAME TO {self.name}")
+
+    def _insert(self, rows: DataFrame) -> None:
+        rows.write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def _publish(self, statement: str) -> None:
+        self.spark.sql(statement)
+        if self.exists():
+            self.spark.catalog.refreshTable(self.name)
 
-    def _publish(self, before: Version, **changes) -> None:
-        version = self._write_version(before, **changes)
-        if version.catalog_name:
-            self._point_catalog_at(version)
 
-    def _write_version(self, before: Version, **changes) -> Version:
-        version = dataclasses.replace(before, number=before.number + 1, **changes)
-        text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        path = f"{self.location}/_versions/{version.number:010d}.json"
-        Location(self.spark, path).create_text(text)
-        return version
+def database_folder(spark: SparkSession, database: str) -> str:
+    return unquote(spark.catalog.getDatabase(database).locationUri)
 
-    def _point_catalog_at(self, version: Version) -> None:
-        # A catalog entry has one location, so several folders are named by a pattern.
-        paths = ",".join(version.paths) or "no-rows"
-        files = self._full_path(f"{{{paths}}}" if len(version.paths) > 1 else paths)
-        point_at(self.spark, version.catalog_name, files, version.schema, owner=self.location)
 
+def _properties(notes: Mapping[str, Any]) -> str:
+    # In hex, because Spark masks a property that contains a word such as "token" when it is read.
+    return f"TBLPROPERTIES ('{_NOTES}' = '{json.dumps(notes).encode().hex()}')"
 
-def _with_parents(path: str) -> list[str]:
-    return list(accumulate(path.split("/"), "{}/{}".format))
+
+def _adding(name: str, column: str, folders: Mapping[str, str]) -> str:
+    added = (f"PARTITION ({column} = '{v}') LOCATION {sql_text(f)}" for v, f in folders.items())
+    return f"ALTER TABLE {name} ADD {' '.join(added)}"
 
 
 class Warehouse:
-    """A folder of named tables."""
+    """A database of the catalog. If it is new, it is made at ``location`` or Spark's default."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
+        self.spark, self.database = spark, database
+        place = f"LOCATION {sql_text(Location(spark, location).uri())}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        """A table of this database, or of another if the name says so."""
+        return Table(self.spark, name if "." in name else f"{self.database}.{name}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracecost.functions.money import COST
 from tracecost.functions.outcomes import REAL, SYNTHETIC
-from tracecost.functions.times import MICROS_PER_SECOND, micros_between
+from tracecost.functions.times import MICROS_PER_SECOND, micros_between, utc_date
 from tracecost.operators.lookups import sharing_key
 from tracecost.operators.pricing import price
 from tracecost.operators.running import place, running_usd, with_running
@@ -22,7 +22,8 @@ from tracecost.operators.slices import Slices
 from tracecost.operators.spans import dated_calls
 from tracecost.settings import Calibration
 from tracecost.sources import schemas
-from tracecost.sources.tables import Progress, Table
+from tracecost.sources.days import replace_keys
+from tracecost.sources.tables import Table
 from tracecost.streaming.landing import Batch, Landing
 
 _MAX_LISTED_DATES = 1_000
@@ -43,12 +44,12 @@ def _follow_new_attempts(
     attempts: DataFrame,
     ledger: Table,
     result: Table,
-    update: Callable[[DataFrame, DataFrame, Progress], None],
+    update: Callable[[DataFrame, DataFrame, str], None],
 ) -> None:
-    """Have ``update(new attempts, known attempts, progress)`` publish each batch's result."""
+    """Have ``update(new attempts, known attempts, batch id)`` publish a result, repeatably."""
 
     def apply(batch: Batch) -> None:
-        if batch.is_in(ledger):
+        if batch.id in ledger.partitions():
             return
         known = ledger.read_or_empty(attempts.schema)
         unseen = batch.rows.distinct()
@@ -56,11 +57,10 @@ def _follow_new_attempts(
             # A copy has the date of its original, so only the batch's dates need to be searched.
             unseen = unseen.join(_near(known, batch.rows), "attempt_id", "anti")
         new = ledger.stage(unseen.sortWithinPartitions("call_date"))
-        if not batch.is_in(result):
-            update(new.rows, known, batch.progress)
-        ledger.append(new, progress=batch.progress)
+        update(new.rows, known, batch.id)
+        ledger.append_batch(new, batch.id)
 
-    landing.drain(attempts, apply)
+    landing.drain(attempts, apply, ledger)
 
 
 def budget_crossings(attempts: DataFrame, budget_usd: float) -> DataFrame:
@@ -87,17 +87,17 @@ def budget_alerts_stream(
     landing: Landing, alerts: Table, ledger: Table, card: DataFrame, budget_usd: float = 1.0
 ) -> None:
     """Keep one alert per task that went over budget. A late attempt can move or withdraw it."""
-    # The days on which each task ran, so that its history is sought only on those. An entry is
-    # published before its attempts are, and one that a replay repeats does no harm.
-    task_days = Table(ledger.spark, f"{ledger.location}/_task_days")
+    # The days on which each task ran, so that its history is sought only on those.
+    task_days = ledger.beside("task_days")
 
-    def recheck_tasks(new: DataFrame, known: DataFrame, progress: Progress) -> None:
+    def recheck_tasks(new: DataFrame, known: DataFrame, batch_id: str) -> None:
         if ledger.exists():
             days = sharing_key(task_days.read(), new, "task_id", spread_by="call_date")
             known = sharing_key(_near(known, days), new, "task_id", spread_by="attempt_id")
-        task_days.append(new.select("task_id", "call_date").distinct())
+        task_days.append_batch(new.select("task_id", "call_date").distinct(), batch_id)
         crossings = budget_crossings(new.unionByName(known), budget_usd)
-        alerts.upsert(crossings, ["task_id"], replacing=new, progress=progress)
+        dated = crossings.selectExpr("*", f"{utc_date('crossed_at')} AS alert_date")
+        replace_keys(alerts, task_days.read(batch_id).select("task_id"), dated, "alert_date")
 
     priced = dated_calls(price(landing.read(schemas.ATTEMPTS), card))
     attempts = priced.select("attempt_id", "task_id", "start_time", "call_date", COST)
@@ -147,13 +147,13 @@ def retry_pairing_stream(
     """Append each pair of a retry and its real call once, when the second of the two arrives."""
     longest_lead = calibration.retry_duration_seconds[1] + calibration.retry_buffer_seconds[1]
 
-    def append_pairs(new: DataFrame, known: DataFrame, progress: Progress) -> None:
+    def append_pairs(new: DataFrame, known: DataFrame, batch_id: str) -> None:
         if ledger.exists():
             known = _near(known, new, margin_days=int(longest_lead // 86_400) + 1)
         all_real = new.unionByName(known).where(REAL)
         of_new_retries = pair_in_time(new.where(SYNTHETIC), all_real, longest_lead)
         of_known_retries = pair_in_time(known.where(SYNTHETIC), new.where(REAL), longest_lead)
-        pairs.append(of_new_retries.union(of_known_retries), progress=progress)
+        pairs.append_batch(of_new_retries.union(of_known_retries), batch_id)
 
     attempts = dated_calls(landing.read(schemas.ATTEMPTS)).select(
         "attempt_id", "call_id", "start_time", "end_time", "call_date", SYNTHETIC

@@ -2,7 +2,7 @@
 
 Spark's session windows would need a watermark to emit, and would merge a hot run's calls in one
 task. Here calls are first totalled in cells as long as the gap, within which they always belong to
-one burst. Only those cells, 48 a day at most for a run, are merged with its stored bursts.
+one burst. Only those cells, 48 a day at most for a run, are stored and merged into bursts.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tracecost.functions.money import usd_sum, usd_total
 from tracecost.functions.outcomes import CALL_FAILED
-from tracecost.functions.times import MICROS_PER_SECOND, micros_between
+from tracecost.functions.times import MICROS_PER_SECOND, micros_between, utc_date
 from tracecost.operators.pricing import price
 from tracecost.operators.spans import dated_calls
 from tracecost.sources import schemas
+from tracecost.sources.days import replace_keys
 from tracecost.sources.tables import Table
-from tracecost.streaming.landing import Batch, Landing, cached
+from tracecost.streaming.landing import Batch, Landing
 
 GAP_SECONDS = 30 * 60
 
@@ -58,13 +59,15 @@ def merge_bursts(pieces: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame
 
 def run_bursts_stream(landing: Landing, table: Table, card: DataFrame) -> None:
     """Keep a table of each run's bursts, with exact decimal costs, replacing superseded ones."""
+    cells = table.beside("cells")
 
     def merge(batch: Batch) -> None:
-        if batch.is_in(table):
-            return
-        with cached(activity_cells(batch.rows)) as cells:
-            stored = table.rows_with(cells.select("run_id"), cells.schema)
-            table.upsert(merge_bursts(stored.union(cells)), ["run_id"], progress=batch.progress)
+        cells.append_batch(activity_cells(batch.rows), batch.id)
+        runs = cells.read(batch.id).select("run_id")
+        bursts = merge_bursts(cells.rows_with(runs, cells.read().schema))
+        dated = bursts.selectExpr("*", f"{utc_date('first_start')} AS burst_date")
+        replace_keys(table, runs, dated, "burst_date")
 
     calls = dated_calls(price(landing.read(schemas.CALLS).where("run_id IS NOT NULL"), card))
-    landing.drain(calls.select("run_id", "start_time", "status_code", "execution_cost_usd"), merge)
+    calls = calls.select("run_id", "start_time", "status_code", "execution_cost_usd")
+    landing.drain(calls, merge, table)

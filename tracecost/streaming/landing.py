@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,20 +16,7 @@ from tracecost.sources.tables import Table
 
 # By default Spark skips files that are a week older than the newest one it has seen.
 _NEVER_TOO_OLD = "36500d"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _shuffling_into_at_most(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    if partitions is None or configured <= partitions:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
 @contextmanager
@@ -44,22 +30,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one micro-batch, and the mark that a table gets when it takes them in.
-
-    After a stop, Spark delivers the last batch again. Publishing ``progress`` with the rows lets
-    a job ask each table whether it has that batch already.
-    """
+    """The rows of one micro-batch. After a stop, the last comes again under the same id."""
 
     rows: DataFrame
-    stream_id: str
-    number: int
-
-    @property
-    def progress(self) -> dict[str, int]:
-        return {self.stream_id: self.number}
-
-    def is_in(self, table: Table) -> bool:
-        return table.current().progress.get(self.stream_id, -1) >= self.number
+    id: str
 
 
 @dataclass(frozen=True)
@@ -72,26 +46,17 @@ class Landing:
     spark: SparkSession
     source: str
     checkpoint: str
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = 10_000
 
     def read(self, schema: StructType) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", _NEVER_TOO_OLD)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        if not Location(self.spark, self.source).is_file():
-            return reader.parquet(self.source)
-        # A stream takes folders and patterns only, so a single file is named by a pattern.
-        folder, slash, name = self.source.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
-
-    def drain(
-        self,
-        stream: DataFrame,
-        apply: Callable[[Batch], None],
-        *,
-        mode: str = "append",
-        max_partitions: int | None = None,
-    ) -> None:
+        """The rows of the landed files."""
+        return self._stream("parquet", schema)
+
+    def paths(self) -> DataFrame:
+        """The ``path`` of each landed file, none of which is opened."""
+        return self._stream("binaryFile", _FILE_COLUMNS).select("path")
+
+    def drain(self, stream: DataFrame, apply: Callable[[Batch], None], into: Table) -> None:
         """Pass ``apply`` the batches of all files not seen yet, then stop.
 
         If ``apply`` refuses a batch, the stream stops with that refusal and offers it again later.
@@ -99,17 +64,17 @@ class Landing:
         refusals = []
 
         def apply_batch(rows: DataFrame, number: int) -> None:
-            metadata = json.loads(Location(self.spark, f"{self.checkpoint}/metadata").read_text())
+            stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             try:
-                apply(Batch(rows, metadata["id"], number))
+                if number > 0 and not into.exists():
+                    raise Refused(f"{into.name} is gone, so {self.checkpoint} cannot be resumed")
+                apply(Batch(rows, f"{stream_id}-{number}"))
             except Refused as refusal:
                 refusals.append(refusal)
                 raise
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(apply_batch)
-        # A stream copies the session's settings as it starts.
-        with _shuffling_into_at_most(self.spark, max_partitions):
-            query = writer.trigger(availableNow=True).start(checkpointLocation=self.checkpoint)
+        writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+        query = writer.start(checkpointLocation=self.checkpoint)
         try:
             query.awaitTermination()
         except StreamingQueryException:
@@ -118,3 +83,14 @@ class Landing:
             raise
         finally:
             query.stop()
+
+    def _stream(self, file_format: str, schema: StructType | str) -> DataFrame:
+        reader = self.spark.readStream.format(file_format).schema(schema)
+        reader = reader.options(
+            maxFileAge=_NEVER_TOO_OLD, maxFilesPerTrigger=self.max_files_per_batch
+        )
+        if not Location(self.spark, self.source).is_file():
+            return reader.load(self.source)
+        # A stream takes folders and patterns only, so a single file is named by a pattern.
+        folder, slash, name = self.source.rpartition("/")
+        return reader.load(f"{folder}{slash}{{{name}}}")

@@ -1,68 +1,78 @@
 """Aggregates that stay current as calls stream in.
 
-Spark keeps their state, which grows with models and time but not with rows. Each batch emits the
-groups that changed, and upserting those again after a restart changes nothing.
+Calls may come any time late, so no window could ever be evicted from executor state. There is
+none: each batch's subtotals are added to the stored days that they belong to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.functions.outcomes import CALL_FAILED
+from tracecost.functions.times import utc_date
 from tracecost.operators.lookups import broadcast_if_small
-from tracecost.operators.marts import daily_cost_per_success
+from tracecost.operators.marts import daily_totals, with_daily_ratio
 from tracecost.operators.pricing import price
 from tracecost.operators.spans import dated_calls
 from tracecost.settings import FailureRates
 from tracecost.sources import schemas
+from tracecost.sources.days import add_to_days
 from tracecost.sources.tables import Table
 from tracecost.streaming.landing import Batch, Landing
 
-# Each state partition writes files on every batch, so a cluster's thousands would be wasted here.
-MAX_STATE_PARTITIONS = 16
 
+def daily_cost_stream(landing: Landing, table: Table, card: DataFrame) -> None:
+    """Keep each model's daily cost per success in exact decimals, late attempts included."""
 
-def _keep_current(landing: Landing, groups: DataFrame, table: Table, key: Sequence[str]) -> None:
-    def upsert(batch: Batch) -> None:
-        table.upsert(batch.rows, key)
+    def add(batch: Batch) -> None:
+        gains = daily_totals(batch.rows).drop("daily_attempts")
+        add_to_days(table, gains, "call_date", ["model"], batch.id, with_daily_ratio)
 
-    landing.drain(groups, upsert, mode="update", max_partitions=MAX_STATE_PARTITIONS)
+    attempts = price(landing.read(schemas.ATTEMPTS), card).select(
+        "model", "start_time", "status_code", "is_synthetic_retry", "execution_cost_usd"
+    )
+    landing.drain(attempts, add, table)
 
 
-def daily_cost_stream(landing: Landing, table: Table, card: DataFrame) -> None:
-    """Keep each model's daily cost per success current, reopening days for late attempts."""
-    days = daily_cost_per_success(price(landing.read(schemas.ATTEMPTS), card))
-    _keep_current(landing, days, table, ["model", "call_date"])
+def failure_counts(calls: DataFrame) -> DataFrame:
+    """Each model's calls and failures in hours that begin every 15 minutes."""
+    return (
+        dated_calls(calls.where("model IS NOT NULL"))
+        .groupBy("model", F.window("start_time", "1 hour", "15 minutes"))
+        .agg(F.expr("count(*) AS calls"), F.expr(f"count_if({CALL_FAILED}) AS failed_calls"))
+        .selectExpr("model", "window.start AS window_start", "calls", "failed_calls")
+    )
 
 
-def failure_windows(
-    calls: DataFrame, rates: FailureRates, min_calls: int = 20, margin: float = 0.05
+def with_alerts(
+    windows: DataFrame, rates: FailureRates, min_calls: int = 20, margin: float = 0.05
 ) -> DataFrame:
-    """Each model's failure rate over hours that begin every 15 minutes.
+    """Add ``failure_rate`` and ``is_alert`` to `failure_counts`.
 
     An hour with enough calls is an alert if it exceeds the configured rate by more than the margin.
     """
-    windows = (
-        dated_calls(calls.where("model IS NOT NULL"))
-        .groupBy("model", F.window("start_time", "1 hour", "15 minutes"))
-        .agg(F.expr("count(*) AS calls"), F.expr(f"count_if({CALL_FAILED}) AS failed_calls"))
-    )
+    configured = broadcast_if_small(rates.models).selectExpr("model", "failure_rate AS configured")
     # Compared as decimals, so an hour exactly on the limit is not an alert.
-    limit = f"CAST(failure_rate AS DECIMAL(16, 14)) + CAST({margin} AS DECIMAL(16, 14))"
-    return windows.join(broadcast_if_small(rates.models), "model", "left").selectExpr(
-        "model",
-        "window.start AS window_start",
-        "calls",
-        "failed_calls",
+    limit = f"CAST(configured AS DECIMAL(16, 14)) + CAST({margin} AS DECIMAL(16, 14))"
+    return windows.join(configured, "model", "left").selectExpr(
+        *windows.columns,
         "failed_calls / calls AS failure_rate",
         f"(calls >= {min_calls:d} AND failed_calls > ({limit}) * calls) IS TRUE AS is_alert",
     )
 
 
 def failure_alerts_stream(landing: Landing, table: Table, rates: FailureRates) -> None:
-    """Keep a table of `failure_windows` current."""
-    hours = failure_windows(landing.read(schemas.CALLS), rates)
-    _keep_current(landing, hours, table, ["model", "window_start"])
+    """Keep a table of sliding hours `with_alerts` current."""
+
+    def add(batch: Batch) -> None:
+        gains = failure_counts(batch.rows).selectExpr(
+            "*", f"{utc_date('window_start')} window_date"
+        )
+        keys, finish = ["model", "window_start"], partial(with_alerts, rates=rates)
+        add_to_days(table, gains, "window_date", keys, batch.id, finish)
+
+    calls = landing.read(schemas.CALLS).select("model", "start_time", "status_code")
+    landing.drain(calls, add, table)

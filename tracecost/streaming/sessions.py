@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import dataclasses
-import functools
+import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tracecost.errors import Refused
 from tracecost.functions.money import COST
-from tracecost.operators.repeats import DELIVERY, first_per_key
 from tracecost.operators.retries import TABLE_POLICY, RetryPolicy, priced_attempts
 from tracecost.operators.spans import BOTH_MODEL_NAMES, extract_calls
 from tracecost.quality.screening import ACCEPTED, REJECTED, UNUSABLE, screen_calls
@@ -20,80 +17,64 @@ from tracecost.sources import schemas
 from tracecost.sources.files import read_raw
 from tracecost.sources.storage import unique_name
 from tracecost.sources.tables import Table
+from tracecost.sources.versions import keep_deliveries
 from tracecost.streaming.landing import Batch, Landing, cached
 
-_GENERATION = "generation"
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def _with_landed_columns(known: StructType, landing: Landing) -> StructType:
-    try:
-        return schemas.widen(known, read_raw(landing.spark, landing.source).schema)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return known
-
+def ingest_stream(landing: Landing, table: Table, *, full_refresh: bool = False) -> int:
+    """Append each landed file once, unchanged, and return the table's row count.
 
-def _append_landed(landing: Landing, table: Table, schema: StructType) -> StructType:
-    """Stream in the unseen files, and return the schema that they turned out to need.
+    The stream hands out the names of unseen files, and each batch is read under the layout of just
+    its own files. So columns that newer files bring widen the table, and no old file is opened.
 
-    If that is wider than ``schema``, a file with new columns landed while the stream started. The
-    stream then stops before its first write, which would have dropped those columns.
+    The table names the generation of the checkpoint that belongs to it. ``full_refresh`` starts a
+    new generation, whose first batch replaces rows, schema and progress in one step.
     """
-    needed = functools.cache(lambda: _with_landed_columns(schema, landing))
+    if table.exists() and "generation" not in table.notes and not full_refresh:
+        raise Refused(f"{table.name} was not streamed; only a full refresh may replace it")
+    generation = (None if full_refresh else table.notes.get("generation")) or unique_name()
 
     def append(batch: Batch) -> None:
-        if needed() != schema:
-            raise Refused("a file with new columns has just landed")
-        if not batch.is_in(table):
-            table.append(batch.rows, progress=batch.progress)
-
-    try:
-        landing.drain(landing.read(schema), append)
-    except Refused:
-        if needed() == schema:
-            raise
-        return needed()
-    return schema
-
+        notes = table.notes
+        is_first = notes.get("generation") != generation
+        if not is_first and batch.id in table.partitions():
+            return
+        # At most `Landing.max_files_per_batch` names.
+        paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", row.path) for row in batch.rows.collect()]
+        staged = table.stage(read_raw(landing.spark, *paths))
+        added = staged.rows.count()
+        if is_first:
+            table.replace(staged, batch_id=batch.id, generation=generation, counted=added)
+        else:
+            table.note(counted=_row_count(table), adding=[batch.id, added])
+            table.append_batch(staged, batch.id)
 
-def ingest_stream(landing: Landing, table: Table, *, full_refresh: bool = False) -> int:
-    """Append each landed file once, unchanged, and return the table's row count.
-
-    The table remembers the schema, and columns that newer files bring widen it.
-    ``full_refresh`` first gives up rows, schema and progress in one step: the table names the
-    generation of the checkpoint that belongs to it, so the two cannot get out of step.
-    """
-    if full_refresh:
-        table.reset({_GENERATION: unique_name()})
-    version = table.current()
-    generation = version.progress.get(_GENERATION, "initial")
     landing = dataclasses.replace(landing, checkpoint=f"{landing.checkpoint}/{generation}")
+    landing.drain(landing.paths(), append, table)
+    if full_refresh and table.notes.get("generation") != generation:
+        table.drop()
+    return _row_count(table)
+
 
-    used, schema = StructType(), _with_landed_columns(version.schema, landing)
-    while schema != used:
-        used, schema = schema, _append_landed(landing, table, schema)
-    return table.read_or_empty(schema).count()
+def _row_count(table: Table) -> int:
+    """The running count. The last batch is noted beforehand, and counts once it is published."""
+    notes = table.notes
+    batch_id, added = notes.get("adding", (None, 0))
+    return notes.get("counted", 0) + (added if batch_id in table.partitions() else 0)
 
 
 def unique_sessions_stream(landing: Landing, table: Table) -> None:
     """Keep each session's first delivery, however much later or in whichever order repeats come.
 
-    The table is its own state: a batch reads three of its columns, and rewrites a stored file only
-    if an earlier delivery of one of its sessions turns up late.
+    The table is its own state, of which a batch reads only the id and delivery columns.
     """
 
     def keep_first(batch: Batch) -> None:
-        stored = table.read_or_empty(schemas.ARRIVALS)
-        earlier = (
-            first_per_key(batch.rows, "session_id")
-            .join(stored.selectExpr("session_id", f"{DELIVERY} AS stored"), "session_id", "left")
-            .where(f"stored IS NULL OR {DELIVERY} < stored")
-            .drop("stored")
-        )
-        table.upsert(earlier, ["session_id"])
+        keep_deliveries(table, batch.rows, latest=False)
 
-    landing.drain(landing.read(schemas.ARRIVALS).where("session_id IS NOT NULL"), keep_first)
+    landing.drain(landing.read(schemas.ARRIVALS), keep_first, table)
 
 
 def attempts_stream(
@@ -113,14 +94,9 @@ def attempts_stream(
         # Both tables are fed from the flat calls, so that the payloads are read once.
         with cached(batch.rows) as calls:
             usable = calls.where(ACCEPTED).drop("reject_reason")
-            outputs = (
-                (attempts, priced_attempts(usable, rates, card, policy)),
-                (quarantine, calls.where(REJECTED)),
-            )
-            for table, rows in outputs:
-                if not batch.is_in(table):
-                    table.append(rows, progress=batch.progress)
+            attempts.append_batch(priced_attempts(usable, rates, card, policy), batch.id)
+            quarantine.append_batch(calls.where(REJECTED), batch.id)
 
     keep = ("arrival_id", "span_index", *BOTH_MODEL_NAMES)
     calls = extract_calls(landing.read(schemas.ARRIVALS), keep=keep)
-    landing.drain(screen_calls(calls, rates, card, UNUSABLE).drop(COST), split)
+    landing.drain(screen_calls(calls, rates, card, UNUSABLE).drop(COST), split, attempts)
