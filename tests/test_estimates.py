@@ -25,7 +25,6 @@ from tracecost.operators.pricing import price
 from tracecost.queries import estimating
 from tracecost.queries.catalog import QUERIES
 from tracecost.queries.support import with_shared_steps
-from tracecost.sources.folder import TraceFolder
 
 ESTIMATES = [name for name, query in QUERIES.items() if query.__module__ == estimating.__name__]
 PAIR = ["model", "harness"]
@@ -130,8 +129,8 @@ def test_sampled_spend_is_within_its_standard_error(spark, data_dir):
     assert (abs(both.estimated_cost_usd - both.total) <= 4 * both.error).all()
 
 
-@pytest.mark.parametrize("max_units", [16_384, 256], ids=["single tasks", "grouped tasks"])
-def test_intervals_match_a_brute_force_bootstrap(spark, card, max_units):
+@pytest.mark.parametrize("seed", [42, 7])
+def test_intervals_match_a_brute_force_bootstrap(spark, card, seed):
     draw = random.Random(3)
     costs = np.array([round(draw.lognormvariate(0, 0.8), 6) for _ in range(3_000)])
     worked = np.array([draw.random() < 0.7 for _ in costs])
@@ -142,7 +141,7 @@ def test_intervals_match_a_brute_force_bootstrap(spark, card, max_units):
     rows += [call(f"few{n}", task_id=f"t{n}", harness="few") for n in range(29)]
     rows += [call(f"bad{n}", task_id=f"t{n}", harness="bad", status_code=2) for n in range(40)]
     attempts = price(attempts_frame(spark, rows), card)
-    bad, few, shaky = rows_of(intervals.cost_per_success_intervals(attempts, max_units=max_units))
+    bad, few, shaky = rows_of(intervals.cost_per_success_intervals(attempts, seed=seed))
     assert bad[2:] == (40, None, None, None)
     assert few[2:] == (29, pytest.approx(0.0012), None, None)
 
@@ -184,12 +183,33 @@ def test_joint_rates_are_products_that_match_both_marginals(spark, data_dir):
     assert np.allclose(factors @ np.linalg.lstsq(factors, logs)[0], logs, atol=1e-10)
 
 
-def test_joint_rates_are_the_same_when_fitted_without_collecting(spark, awkward_dir):
-    calls = TraceFolder(spark, awkward_dir).calls()
-    spread_out = joint_rates.joint_failure_rate_fit(calls, max_local_pairs=3, tolerance=1e-4)
-    expected = rows_of(joint_rates.joint_failure_rate_fit(calls))
-    close_to_expected = [(*pair, pytest.approx(rate, rel=1e-3)) for *pair, rate in expected]
-    assert rows_of(spread_out) == close_to_expected
+def test_joint_rates_settle_where_groups_are_barely_connected(spark):
+    # Made up: each harness has its own model, and a single call links it to the next one.
+    calls = spark.range(60_000).selectExpr(
+        "STRING(id % 6) AS harness",
+        "STRING(id % 6 + INT(id < 5)) AS model",
+        "IF(id DIV 6 % (2 + id % 6 * 9) = 0, 2, 1) AS status_code",
+    )
+    fit = joint_rates.joint_failure_rate_fit(calls).toPandas()
+    fit["excess"] = (fit.calls + 1) * fit.fitted_rate - (fit.failed_calls + 0.5)
+    # The pairs form a chain, so each must meet its own target.
+    assert np.allclose(fit.excess, 0, atol=1e-7)
+
+
+def test_every_one_of_thousands_of_category_values_is_learned(spark):
+    rows = [
+        call(f"c{n}", task_id=f"t{n}", benchmark=f"b{n % 2_000}", status_code=1 + n % 2)
+        for n in range(20_000)
+    ]
+    scored = outcomes.call_failure_model(calls_frame(spark, rows)).toPandas()
+    assert loss_against_the_base_rate(scored, "failed", "failure_probability")[True] < 0.5
+
+
+def test_points_that_lie_close_together_still_fill_five_clusters(spark):
+    tokens = [*(10_000.0 + n for n in range(200)), *[None] * 20]
+    rows = [call(f"c{n}", task_id=f"t{n}", input_tokens=count) for n, count in enumerate(tokens)]
+    found = clusters.task_usage_clusters(calls_frame(spark, rows)).select("cluster").distinct()
+    assert rows_of(found) == [(n,) for n in range(5)]
 
 
 def loss_against_the_base_rate(rows: pd.DataFrame, label: str, probability: str) -> pd.Series:

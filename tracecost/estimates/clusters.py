@@ -15,11 +15,7 @@ from tracecost.operators.repeats import once
 from tracecost.overlap import together
 from tracecost.sources.storage import materialize
 
-# Tasks within the same tenth of a standard deviation on every axis are fitted as one weighted
-# point. Their number levels off as tasks grow, and so does the cost of the iterations.
-_CELL_WIDTH = 0.1
-_POINTS_PER_PARTITION = 50_000
-_MAX_PARTITIONS = 256
+_POINTS_PER_PARTITION = 200_000
 # Sizes span orders of magnitude, so they are compared on a log scale.
 _AXES = (
     "log1p(calls)",
@@ -65,7 +61,7 @@ def task_usage_clusters(calls: DataFrame, clusters: int = 5, restarts: int = 3)
 
     points = _weighted_points(tasks, axes, count)
     tries = [
-        KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, weightCol="tasks")
+        KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-6, weightCol="tasks")
         for seed in range(restarts)
     ]
     fits = together(calls.sparkSession, *(partial(kmeans.fit, points) for kmeans in tries))
@@ -81,13 +77,12 @@ def task_usage_clusters(calls: DataFrame, clusters: int = 5, restarts: int = 3)
 
 
 def _weighted_points(tasks: DataFrame, axes: list[str], count: int) -> DataFrame:
-    cell = [F.expr(f"floor({axis} / {_CELL_WIDTH})") for axis in axes]
-    centroid = f"array({', '.join(f'round(avg({axis}), 9)' for axis in axes)}) AS centroid"
+    """Every distinct point with its number of tasks."""
     # Seeding draws rows by position, so a layout that depends only on the data makes it repeatable.
     return (
-        tasks.groupBy(*cell)
-        .agg(F.expr(centroid), F.expr("count(*) AS tasks"))
-        .repartition(min(count // _POINTS_PER_PARTITION + 1, _MAX_PARTITIONS), "centroid")
-        .sortWithinPartitions("centroid")
-        .select(array_to_vector(F.col("centroid")).alias("features"), "tasks")
+        tasks.groupBy(F.expr(f"array({', '.join(axes)}) AS point"))
+        .agg(F.expr("count(*) AS tasks"))
+        .repartition(count // _POINTS_PER_PARTITION + 1, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector(F.col("point")).alias("features"), "tasks")
     )

@@ -1,61 +1,92 @@
-"""Bootstrap intervals, to tell real differences in cost per success from small-sample noise."""
+"""Bootstrap intervals, to tell real differences in cost per success from small-sample noise.
+
+Redrawing n tasks gives each a count that is nearly Poisson with mean 1. So every task draws its
+own count for each resample from a hash of its id, wherever it lies, and only sums are shuffled.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecost.functions.money import as_doubles, usd_sum, usd_total
+from tracecost.functions.money import USD, ratio, usd_sum, usd_total
 from tracecost.functions.outcomes import SUCCESSFUL
+from tracecost.operators.slices import join_null_safe
+from tracecost.sources.storage import materialize
 
 MIN_TASKS = 30
 
-_COLUMNS = """model string, harness string, tasks bigint, cost_per_success double,
-    ci_low double, ci_high double"""
+_PAIR = ["model", "harness"]
+_SUMS = "model string, harness string, costs array<double>, successes array<double>"
+_TASKS_AT_ONCE = 256
 
 
 def cost_per_success_intervals(
-    attempts: DataFrame, resamples: int = 2_000, max_units: int = 16_384, seed: int = 42
+    attempts: DataFrame, resamples: int = 2_000, seed: int = 42
 ) -> DataFrame:
-    """A 95% interval around each pair's cost per success, from redrawing whole tasks.
-
-    Tasks are first hashed into at most ``max_units`` random groups per pair, and the groups are
-    redrawn. A small pair has one task per group, and for a large one random groups have the same
-    sampling variance as its tasks. So the resampling work has a fixed bound at any data size.
-    """
-    units = (
-        attempts.groupBy("model", "harness", "task_id")
-        .agg(usd_sum().alias("cost"), F.expr(f"count_if({SUCCESSFUL}) AS successes"))
-        .groupBy("model", "harness", F.expr(f"pmod(xxhash64(task_id), {max_units:d}) AS unit"))
-        .agg(
-            F.expr("count(*) AS tasks"),
-            usd_total("cost").alias("cost"),
-            F.expr("sum(successes) AS successes"),
-        )
+    """A 95% interval around each pair's cost per success, from redrawing whole tasks."""
+    tasks = attempts.groupBy(*_PAIR, "task_id").agg(
+        usd_sum().alias("cost"), F.expr(f"count_if({SUCCESSFUL}) AS successes")
     )
+    tasks = tasks.withColumn("task_id", F.xxhash64("task_id", F.lit(seed)))
+    tasks = materialize(tasks.sortWithinPartitions(*_PAIR, "task_id"), "task-costs")
 
-    def interval(pair: pa.Table) -> pa.Table:
-        pair = pair.sort_by("unit")
-        cost, successes, tasks = (pair[name].to_numpy() for name in ("cost", "successes", "tasks"))
-        estimate = cost.sum() / successes.sum() if successes.any() else None
-        bounds = (None, None)
-        if estimate is not None and tasks.sum() >= MIN_TASKS:
-            random, ratios = np.random.default_rng(seed), []
-            for block in np.array_split(np.arange(resamples), max(resamples // 100, 1)):
-                drawn = random.integers(len(cost), size=(len(block), len(cost)))
-                spent, won = cost[drawn].sum(axis=1), successes[drawn].sum(axis=1)
-                ratios.append(spent[won > 0] / won[won > 0])
-            bounds = np.quantile(np.concatenate(ratios), [0.025, 0.975], method="inverted_cdf")
-        figures = zip(("cost_per_success", "ci_low", "ci_high"), (estimate, *bounds))
-        return pa.table(
-            {
-                "model": pair["model"][:1],
-                "harness": pair["harness"][:1],
-                "tasks": [tasks.sum()],
-                **{name: pa.array([value], pa.float64()) for name, value in figures},
-            }
+    ratios = (
+        tasks.withColumn("cost", F.expr("DOUBLE(cost)"))
+        .mapInArrow(_resampler(resamples), _SUMS)
+        .select(*_PAIR, F.posexplode(F.arrays_zip("costs", "successes")))
+        .groupBy(*_PAIR, "pos")
+        .agg(ratio(f"sum(CAST(col.costs AS {USD}))", "sum(col.successes)").alias("ratio"))
+    )
+    point = "percentile_disc({}) WITHIN GROUP (ORDER BY ratio) AS {}".format
+    bounds = ratios.groupBy(*_PAIR).agg(F.expr(point(0.025, "low")), F.expr(point(0.975, "high")))
+    totals = tasks.groupBy(*_PAIR).agg(
+        F.count("*").alias("tasks"), usd_total("cost").alias("cost"), F.sum("successes").alias(
+            "won"
         )
+    )
+    bounded = partial(F.when, F.expr(f"tasks >= {MIN_TASKS}"))
+    return join_null_safe(totals, bounds, _PAIR, "inner").select(
+        *_PAIR,
+        "tasks",
+        ratio("cost", "won").alias("cost_per_success"),
+        bounded(F.col("low")).alias("ci_low"),
+        bounded(F.col("high")).alias("ci_high"),
+    )
+
+
+def _resampler(resamples: int):
+    """A task function that sums each pair's weighted costs and successes for every resample."""
+    poisson_cdf = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(16)])
+    limits = (poisson_cdf * 2.0**64).astype(np.uint64)
+    # The increment and the multipliers of the SplitMix64 generator.
+    offsets = np.arange(resamples, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    rounds = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
+    def weights(task_hashes: np.ndarray) -> np.ndarray:
+        draws = task_hashes.view(np.uint64)[:, None] + offsets
+        for shift, multiplier in rounds:
+            draws = (draws ^ draws >> np.uint64(shift)) * np.uint64(multiplier)
+        return np.searchsorted(limits, draws)
+
+    def resample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = [(name, "list") for name in ("task_id", "cost", "successes")]
+            pairs = pa.table(batch).group_by(_PAIR, use_threads=False).aggregate(lists)
+            for number in range(pairs.num_rows):
+                hashes, *figures = (pairs[f"{name}_list"][number].values for name, _ in lists)
+                hashes, figures = hashes.to_numpy(), np.array([f.to_numpy() for f in figures])
+                sums = np.zeros((2, resamples))
+                for first in range(0, len(hashes), _TASKS_AT_ONCE):
+                    part = slice(first, first + _TASKS_AT_ONCE)
+                    sums += figures[:, part] @ weights(hashes[part])
+                keys = {name: pairs[name].take([number]).combine_chunks() for name in _PAIR}
+                yield pa.record_batch({**keys, "costs": [sums[0]], "successes": [sums[1]]})
 
-    return as_doubles(units).groupBy("model", "harness").applyInArrow(interval, _COLUMNS)
+    return resample

@@ -1,11 +1,16 @@
 """Joint harness and model failure rates that agree with both observed marginals.
 
-Iterative proportional fitting rescales the rates of each harness, then of each model, to their
-observed failures until nothing moves. It works on one row per pair, never on the calls.
+Given a factor for each model, every harness's factor follows from its own total. The model factors
+that also meet the models' totals minimise a convex function, whose slope is each model's excess of
+fitted over observed failures. Each slope is one Spark job over the stored pairs, and only the
+parameters, one number per model, pass through the driver.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,53 +20,80 @@ from tracecost.reports.calibration import failures_by_pair
 from tracecost.sources.storage import materialize
 
 TOLERANCE = 1e-12
-MAX_SWEEPS = 1_000_000
+MAX_STEPS = 10_000
 
 # Half a failure in one call is added to each pair, so that no rate is fitted as 0.
-_PRIOR_FAILURES, _PRIOR_CALLS = 0.5, 1
+_TARGET, _FITTED = "sum(failed_calls + 0.5D)", "sum((calls + 1) * fitted_rate)"
+_REMEMBERED_STEPS = 100
+_LONGEST_STEP = 2.0
+
+
+def joint_failure_rate_fit(calls: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Each pair's calls, failures and ``fitted_rate``: a harness factor times a model factor."""
+    pairs = materialize(failures_by_pair(calls).withColumn("fitted_rate", F.lit(1.0)), "pairs")
+    models = _by_model(pairs)
+    if not models.num_rows:
+        return pairs
+    targets = models["target"].to_numpy()
+
+    def fit(log_factors: np.ndarray) -> DataFrame:
+        """The rates under these model factors, scaled so that every harness meets its target."""
+        factors = pa.table({"model": models["model"], "factor": np.exp(log_factors)})
+        rates = _scaled(pairs, calls.sparkSession.createDataFrame(factors), "model")
+        shortfalls = rates.groupBy("harness").agg(F.expr(f"{_TARGET} / {_FITTED} AS factor"))
+        return _scaled(rates, shortfalls, "harness")
+
+    def excess(log_factors: np.ndarray) -> np.ndarray:
+        return _by_model(fit(log_factors))["fitted"].to_numpy() - targets
+
+    start = np.log(targets / models["fitted"].to_numpy())
+    return fit(_minimise(excess, start, targets, tolerance)).select(pairs.columns)
 
 
-def joint_failure_rate_fit(
-    calls: DataFrame, max_local_pairs: int = 50_000, tolerance: float = TOLERANCE
-) -> DataFrame:
-    """Each pair's calls, failures and ``fitted_rate``: a harness factor times a model factor.
+def _by_model(rates: DataFrame) -> pa.Table:
+    totals = (F.expr(f"{_TARGET} AS target"), F.expr(f"{_FITTED} AS fitted"))
+    return rates.groupBy("model").agg(*totals).toArrow().sort_by("model")
 
-    A small table of pairs is fitted in memory. A larger one stays distributed.
+
+def _scaled(rates: DataFrame, factors: DataFrame, key: str) -> DataFrame:
+    scaled = rates.join(factors, key).withColumn("fitted_rate", F.expr("fitted_rate * factor"))
+    return scaled.drop("factor")
+
+
+def _minimise(
+    slope_at: Callable[[np.ndarray], np.ndarray],
+    point: np.ndarray,
+    scale: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """L-BFGS, until every slope is within ``tolerance`` of its ``scale``.
+
+    Rescaling harnesses and models in turn needs thousands of steps where few calls connect them.
     """
-    pairs = failures_by_pair(calls)
-    first_pairs = pairs.orderBy("harness", "model").limit(max_local_pairs + 1).toArrow()
-    if first_pairs.num_rows > max_local_pairs:
-        return _fit_distributed(pairs, tolerance)
-    fitted = first_pairs.append_column("fitted_rate", [_fit_in_memory(first_pairs, tolerance)])
-    return calls.sparkSession.createDataFrame(fitted)
-
-
-def _fit_in_memory(pairs: pa.Table, tolerance: float) -> np.ndarray:
-    target = pairs["failed_calls"].to_numpy() + _PRIOR_FAILURES
-    weight = pairs["calls"].to_numpy() + _PRIOR_CALLS
-    margins = [np.unique(pairs[key], return_inverse=True)[1] for key in ("harness", "model")]
-    rate = np.ones(pairs.num_rows)
-    for _ in range(MAX_SWEEPS):
-        before = rate
-        for group in margins:
-            rate = rate * (np.bincount(group, target) / np.bincount(group, weight * rate))[group]
-        if np.all(np.abs(rate / before - 1) < tolerance):
-            return rate
-    raise ArithmeticError(f"the joint rates did not settle in {MAX_SWEEPS} sweeps")
-
-
-def _fit_distributed(pairs: DataFrame, tolerance: float) -> DataFrame:
-    factor = F.expr(
-        f"""sum(failed_calls + {_PRIOR_FAILURES}D) / sum((calls + {_PRIOR_CALLS}) * fitted_rate)
-            AS factor"""
-    )
-    fit = materialize(pairs.withColumn("fitted_rate", F.lit(1.0)), "joint-rates")
-    for _ in range(MAX_SWEEPS):
-        fit = fit.withColumn("before", F.col("fitted_rate"))
-        for key in ("harness", "model"):
-            scaled = fit.join(fit.groupBy(key).agg(factor), key)
-            fit = scaled.withColumn("fitted_rate", F.expr("fitted_rate * factor")).drop("factor")
-        fit = materialize(fit, "joint-rates")
-        if fit.where(f"abs(fitted_rate / before - 1) >= {tolerance}").isEmpty():
-            return fit.select(*pairs.columns, "fitted_rate")
-    raise ArithmeticError(f"the joint rates did not settle in {MAX_SWEEPS} sweeps")
+    history, slope = deque(maxlen=_REMEMBERED_STEPS), slope_at(point)
+    step = _direction(slope, history, scale)
+    for _ in range(MAX_STEPS):
+        if np.abs(slope / scale).max() < tolerance:
+            return point
+        change = slope_at(point + step) - slope
+        if change @ step > -1.5 * (slope @ step):
+            # The step went well past the lowest point of its line.
+            step = step * max(0.1, -(slope @ step) / (change @ step))
+            continue
+        if change @ step > 0:
+            history.append((step, change))
+        point, slope = point + step, slope + change
+        step = _direction(slope, history, scale)
+    raise ArithmeticError(f"the joint rates did not settle in {MAX_STEPS} steps")
+
+
+def _direction(slope: np.ndarray, history: Sequence[tuple], scale: np.ndarray) -> np.ndarray:
+    """The Newton step under the curvature that earlier steps and their changes of slope show."""
+    direction, weights = -slope, []
+    for step, change in reversed(history):
+        weights.append(step @ direction / (step @ change))
+        direction = direction - weights[-1] * change
+    direction = direction / scale
+    for (step, change), weight in zip(history, reversed(weights)):
+        direction = direction + step * (weight - change @ direction / (step @ change))
+    return direction / max(1, np.abs(direction).max() / _LONGEST_STEP)

@@ -1,43 +1,41 @@
-"""Logistic regression that passes over the large table once to fit, and scores as an expression."""
+"""Logistic regression on sparse hashed features, so that every category value has a weight."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecost.quality.rules import sql_text
 from tracecost.sources.storage import materialize
 
-# The most frequent values of all categories get a weight each; rarer ones are treated as unseen.
-MAX_CATEGORY_VALUES = 256
 _SMALLEST_PROBABILITY = 1e-6
+# With this many slots per value, about one value in 64 shares its weight with another.
+_SLOTS_PER_VALUE = 64
+_FEWEST_SLOTS = 1 << 14
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Log odds as an intercept plus a weight for each term, which is a SQL expression."""
+    """A fitted model, or just ``base_rate`` where the training rows lack an outcome."""
 
-    intercept: float
-    weights: dict[str, float] = field(default_factory=dict)
+    base_rate: float
+    fitted: PipelineModel | None = None
 
-    def probability(self) -> Column:
-        """A value strictly between 0 and 1 for every row. Null and unseen values add nothing."""
-        terms = [f"{weight!r}D * {term}" for term, weight in self.weights.items()]
-        odds = _balanced_sum([f"{self.intercept!r}D", *terms])
-        low, high = _SMALLEST_PROBABILITY, 1 - _SMALLEST_PROBABILITY
-        return F.expr(f"least(greatest(1 / (1 + exp(-({odds}))), {low}D), {high}D)")
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """A sum nested as a shallow tree, since Spark plans a long chain of additions recursively."""
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a value strictly between 0 and 1 to every row. Null values have no effect."""
+        if self.fitted is None:
+            return rows.withColumn(name, F.lit(self.base_rate))
+        # Rounding drops the digits that depend on the order in which tasks finish.
+        chance = F.round(vector_to_array(F.col("probability"))[1], 7)
+        low, high = F.lit(_SMALLEST_PROBABILITY), F.lit(1 - _SMALLEST_PROBABILITY)
+        bounded = F.least(F.greatest(chance, low), high)
+        return self.fitted.transform(rows).select(*rows.columns, bounded.alias(name))
 
 
 def fit_logistic(
@@ -48,7 +46,7 @@ def fit_logistic(
     numbers: Sequence[str],
     prior_precision: float = 1.0,
 ) -> LogisticModel:
-    """Fit the probability that the boolean column ``label`` is true.
+    """Fit the probability that the boolean column ``label`` is true, on all the rows.
 
     The optimizer iterates over the distinct combinations of the columns, each weighted by its
     rows, so keep ``numbers`` coarse. ``prior_precision`` pulls poorly supported weights towards 0.
@@ -56,36 +54,26 @@ def fit_logistic(
     columns = [*categories, *numbers, label]
     # In a fixed order the optimizer adds up the same numbers the same way on every run.
     cells = materialize(training.groupBy(columns).count().sortWithinPartitions(columns), "training")
-    total, positive = cells.selectExpr("sum(count)", f"sum(count * INT({label}))").first()
-    if not positive or positive == total:
-        # With one outcome or none there is nothing to learn; half a row of each keeps odds finite.
-        total, positive = total or 0, positive or 0
-        return LogisticModel(math.log((positive + 0.5) / (total - positive + 0.5)))
-
-    terms = [f"coalesce(DOUBLE({name}), 0)" for name in numbers] + [
-        f"DOUBLE(STRING({row.category}) <=> {sql_text(row.value)})"
-        for row in _frequent_values(cells, categories)
-    ]
-    features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
-    fitted = LogisticRegression(
+    values = " + ".join(["0", *(f"approx_count_distinct({name})" for name in categories)])
+    sums = ("coalesce(sum(count), 0)", f"coalesce(sum(count * INT({label})), 0)")
+    total, positive, n_values = cells.selectExpr(*sums, values).first()
+    # Half a row of each outcome keeps the odds finite.
+    base_rate = (positive + 0.5) / (total + 1)
+    if positive in (0, total):
+        return LogisticModel(base_rate)
+
+    slots = max(_FEWEST_SLOTS, 1 << (_SLOTS_PER_VALUE * n_values).bit_length())
+    hasher = FeatureHasher(
+        numFeatures=slots,
+        inputCols=[*categories, *numbers],
+        categoricalCols=list(categories),
+        outputCol="features",
+    )
+    regression = LogisticRegression(
         family="binomial",
         weightCol="count",
         regParam=prior_precision / total,
         standardization=False,
         tol=1e-5,
-    ).fit(cells.select(features, F.expr(f"DOUBLE({label}) AS label"), "count"))
-    # Rounding drops the digits that depend on the order in which tasks finish.
-    weights = fitted.coefficients.toArray().round(6).tolist()
-    return LogisticModel(round(fitted.intercept, 6), dict(zip(terms, weights)))
-
-
-def _frequent_values(cells: DataFrame, categories: Sequence[str]) -> list:
-    values = ", ".join(f"'{name}', STRING({name})" for name in categories)
-    return (
-        cells.selectExpr(f"explode(map({values})) AS (category, value)", "count")
-        .where("value IS NOT NULL")
-        .groupBy("category", "value")
-        .agg(F.expr("sum(count) AS count"))
-        .orderBy(F.desc("count"), "category", "value")
-        .take(MAX_CATEGORY_VALUES)
-    )
+    ).fit(hasher.transform(cells).selectExpr("features", f"DOUBLE({label}) AS label", "count"))
+    return LogisticModel(base_rate, PipelineModel([hasher, regression]))

@@ -66,8 +66,8 @@ def call_failure_model(calls: DataFrame) -> DataFrame:
         categories=("harness", "model", "provider", "benchmark", "tools", "after_failure"),
         numbers=("prompt_size", "failing_share"),
     )
-    probability = model.probability().alias("failure_probability")
-    return examples.select("call_id", "failed", "is_holdout", probability)
+    scored = model.with_probability(examples, "failure_probability")
+    return scored.select("call_id", "failed", "is_holdout", "failure_probability")
 
 
 def early_task_success_model(sessions: DataFrame) -> DataFrame:
@@ -96,5 +96,5 @@ def early_task_success_model(sessions: DataFrame) -> DataFrame:
         categories=("harness", "benchmark", "benchmark_subset", "model"),
         numbers=("prompt_size", "failures"),
     )
-    probability = model.probability().alias("solve_probability")
-    return examples.select("session_id", "success", "is_holdout", probability)
+    scored = model.with_probability(examples, "solve_probability")
+    return scored.select("session_id", "success", "is_holdout", "solve_probability")
