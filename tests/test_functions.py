@@ -141,3 +141,24 @@ def test_a_tool_use_at_the_end_of_a_huge_response_is_found(spark):
     # A made-up response of a million characters.
     parts = [{"type": "text", "content": "x" * 10**6}, {"type": "tool_call", "name": "last"}]
     assert evaluate(spark, tool_names("value"), [json.dumps([{"parts": parts}])]) == [["last"]]
+
+
+def test_tool_uses_survive_repeated_keys_beside_odd_parts_but_not_trailing_text(spark):
+    # Made-up responses, some of them broken on purpose.
+    use = '{"type":"tool_call","name":"a","arguments":{"k":1,"k":2}}'
+    quoted = json.dumps('{"type":"tool_call","name":"only text"}')
+    cases = {
+        f'[{{"parts":["hi",{use}]}}]': ["a"],
+        f'[7,null,{{"parts":3}},{{"parts":[{quoted},[{use}],{use},{use}]}}]': ["a", "a"],
+        '[{"parts":[{"type":"tool_call","name":"{x { y\\\\","k":1,"k":2}]}]': ["{x { y\\"],
+        '[{"parts":[{"type":"tool_call","name":5,"k":1,"k":2}]}]': [],
+        '[{"parts":[{"type":"tool_call","name":"a"}]}]] junk': [],
+        f'[{{"parts":[{use}]}}], "x"] junk': [],
+        json.dumps(f'[{{"parts":[{use}]}}]'): [],
+    }
+    assert evaluate(spark, tool_names("value"), list(cases)) == list(cases.values())
+
+
+def test_a_price_finer_than_six_decimals_is_not_rounded(spark):
+    rows = spark.sql("SELECT 1e6 input_tokens, 0 output_tokens, 4e-7 input_price, 1e0 output_price")
+    assert rows.select(token_cost()).first()[0] == pytest.approx(4e-7, rel=1e-12)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tracecost.operators import lookups
 from tracecost.operators.marts import cost_anomalies, cost_per_success
 from tracecost.operators.retries import priced_attempts
@@ -78,6 +79,14 @@ def test_settings_beyond_the_size_limit_are_not_broadcast(data, plan_of, monkeyp
     assert "Broadcast" not in plan_of(data.priced_attempts())
 
 
+def test_span_trees_join_a_card_beyond_the_size_limit(spark, awkward_dir, plan_of, monkeypatch):
+    in_place = spending.span_subtree_costs(spark, awkward_dir)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
+    joined = spending.span_subtree_costs(spark, awkward_dir)
+    assert "Subquery" in plan_of(in_place) and "Subquery" not in plan_of(joined)
+    assert_same_rows(joined, in_place)
+
+
 def test_top_tasks_are_limited_before_the_shuffle(data, plan_of):
     plan = plan_of(spending.costliest_tasks(data.spark, data.folder))
     assert re.search("WindowGroupLimit.*10, Partial", plan)

@@ -1,50 +1,75 @@
 """Reading the JSON of a response.
 
-Spark's parsers ignore any text after a complete value. So responses are parsed inside brackets,
-where such text is an error, and must turn out to be the only element.
+Spark's parsers ignore any text after a complete value. So a response is parsed inside a list that
+ends with the response's own hash, which the parser reaches only if there is no such text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_USUAL_LAYOUT = "json array<array<struct<parts: array<struct<type: string, name: variant>>>>>"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _parse_whole(text: Column, parse_list: Callable[[Column], Column]) -> Column:
+    """The one JSON value that ``text`` consists of; null if it holds anything else."""
+    listed = parse_list(F.concat(F.lit("["), text, F.lit(', "'), F.md5(text), F.lit('"]')))
+
+    def first_if_alone(both: Column) -> Column:
+        is_alone = (F.size(both) == 2) & (F.get(both, 1).cast("string") == F.md5(text))
+        return F.when(is_alone, F.get(both, 0))
+
+    return F.transform(F.array(listed), first_if_alone)[0]
+
+
+def _text_or_null(variant: Column) -> Column:
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def _once(value: str, name: str, use: str) -> str:
-    """SQL that computes ``value`` once, however often ``use`` refers to it by ``name``."""
-    return f"transform(array({value}), {name} -> {use})[0]"
+def _names_in_one_parse(messages: Column) -> Column:
+    """Each part's tool name or null. The whole is null if some object repeats a key."""
+
+    def elements(variant: Column, path: str = "$") -> Column:
+        return F.try_variant_get(variant, path, "array<variant>")
+
+    def name(part: Column) -> Column:
+        is_use = F.try_variant_get(part, "$.type", "string") == "tool_call"
+        return F.when(is_use, _text_or_null(F.try_variant_get(part, "$.name", "variant")))
+
+    response = _parse_whole(messages, lambda text: elements(F.try_parse_json(text)))
+    parts = F.transform(elements(response), lambda message: elements(message, "$.parts"))
+    return F.transform(F.flatten(F.array_compact(parts)), name)
+
+
+def _names_level_by_level(messages: Column) -> Column:
+    """The same, more slowly, but also with repeated keys, which models do write into arguments.
+
+    Each level is read as a list of strings, in which an object appears as its compact JSON. To tell
+    that from a string which merely holds JSON, every brace is given a space that only strings keep.
+    """
 
+    def objects(values: Column) -> Column:
+        return F.filter(values, lambda value: value.startswith('{"'))
 
-def _names_in_any_layout(messages: str) -> str:
-    """Tolerates parts of any shape, but gives null if some object repeats a key."""
-    as_list = "try_variant_get({}, '{}', 'array<variant>')".format
-    listed = f"IF(size(json) = 1, {as_list('json[0]', '$')}, NULL)"
-    parts = f"coalesce({as_list('message', '$.parts')}, array())"
-    is_use = """try_variant_get(part, '$.type', 'string') = 'tool_call'
-        AND schema_of_variant(try_variant_get(part, '$.name')) = 'STRING'"""
-    names = f"""transform(
-        filter(flatten(transform({listed}, message -> {parts})), part -> {is_use}),
-        part -> variant_get(part, '$.name', 'string')
-    )"""
-    return _once(as_list(f"try_parse_json(concat('[', {messages}, ']'))", "$"), "json", names)
+    def name(part: Column) -> Column:
+        fields = F.from_json(part, "type string, name variant", _STRICT)
+        unspaced = F.replace(_text_or_null(fields["name"]), F.lit("{ "), F.lit("{"))
+        return F.when(fields["type"] == "tool_call", unspaced)
 
+    def strings(text: Column) -> Column:
+        return F.from_json(text, "array<string>", _STRICT)
 
-def _names_in_usual_layout(messages: str) -> str:
-    """Tolerates repeated keys, which models do write into tool arguments, but no odd shapes."""
-    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
-    text = f"""concat('{{"json": [', {messages}, ']}}')"""
-    parsed = f"from_json({text}, '{_USUAL_LAYOUT}, fault string', map({options}))"
-    parts = "IF(doc.fault IS NULL AND size(doc.json) = 1, array_compact(doc.json[0].parts), NULL)"
-    is_use = "part.type = 'tool_call' AND schema_of_variant(part.name) = 'STRING'"
-    names = f"transform(filter(flatten({parts}), part -> {is_use}), part -> STRING(part.name))"
-    return _once(parsed, "doc", names)
+    plain_escapes = F.replace(messages, F.lit(r"\\"), F.lit(r"\u005c"))
+    spaced = F.regexp_replace(plain_escapes, r"\{|\\u007[bB]", "$0 ")
+    response = F.when(messages.rlike(r"^\s*\["), _parse_whole(spaced, strings))
+    parts = F.transform(
+        objects(strings(response)),
+        lambda message: F.from_json(message, "parts array<string>", _STRICT)["parts"],
+    )
+    return F.transform(objects(F.flatten(F.array_compact(parts))), name)
 
 
 def tool_names(messages: str) -> Column:
@@ -53,8 +78,8 @@ def tool_names(messages: str) -> Column:
     A use is an element of a message's ``parts`` with type ``tool_call`` and a string ``name``.
     Null and invalid JSON give no names.
     """
-    readings = f"{_names_in_any_layout(messages)}, {_names_in_usual_layout(messages)}"
-    return F.expr(f"sort_array(coalesce({readings}, array()))")
+    readings = (read(F.col(messages)) for read in (_names_in_one_parse, _names_level_by_level))
+    return F.sort_array(F.array_compact(F.coalesce(*readings, F.array())))
 
 
 def finish_reasons(reasons: str) -> Column:

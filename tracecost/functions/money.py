@@ -41,11 +41,17 @@ def token_cost_sql(
     """
     count = or_zero if fill_missing else known
     return (
-        f"({count(input_tokens)} * rint({input_price} * 1e6)"
-        f" + {count(output_tokens)} * rint({output_price} * 1e6)) / 1e12"
+        f"({count(input_tokens)} * {_picodollars_per_token(input_price)}"
+        f" + {count(output_tokens)} * {_picodollars_per_token(output_price)}) / 1e12"
     )
 
 
+def _picodollars_per_token(price: str) -> str:
+    """A price of up to six decimals loses its binary rounding error; a finer one stays as it is."""
+    scaled = f"({price} * 1e6)"
+    return f"IF(rint({scaled}) / 1e6 = {price}, rint({scaled}), {scaled})"
+
+
 def token_cost(*prices: str, **options: str | bool) -> Column:
     """`token_cost_sql` as a Column."""
     return F.expr(token_cost_sql(*prices, **options))

@@ -9,7 +9,9 @@ from tracecost.functions.messages import finish_reasons, tool_names
 from tracecost.functions.money import COST, as_doubles, token_cost_sql, usd_sum
 from tracecost.functions.spans import span_value
 from tracecost.operators.forest import subtree_batches
-from tracecost.operators.pricing import complete_prices
+from tracecost.operators.lookups import is_small
+from tracecost.operators.pricing import complete_prices, price
+from tracecost.operators.spans import flatten_spans
 from tracecost.reports.prices import USAGE_FIELDS
 
 # The call fields that each report needs.
@@ -56,9 +58,24 @@ def tool_call_spend(calls: DataFrame) -> DataFrame:
 def span_subtree_costs(sessions: DataFrame, card: DataFrame) -> DataFrame:
     """Each call's depth below its ancestors, and its cost together with all it set off.
 
-    Parent links stay within a session, and a session is one row, so this needs no shuffle. Calls
-    without a price cost 0 here, so that they still connect their parents and children.
+    Parent links stay within a session, and a session is one row, so this needs no shuffle while the
+    card is small. Calls without a price cost 0, so that they still connect parents and children.
     """
+    with_costs = _priced_in_place if is_small(card) else _priced_by_join
+    return with_costs(sessions, card).mapInArrow(subtree_batches, _SUBTREE_COLUMNS)
+
+
+def _priced_by_join(sessions: DataFrame, card: DataFrame) -> DataFrame:
+    calls = flatten_spans(sessions, SUBTREE_FIELDS).where("call_id IS NOT NULL")
+    call = f"struct(call_id, parent_span_id, coalesce({COST}, 0) AS cost)"
+    return (
+        price(calls, card, keep_unpriced=True)
+        .groupBy(F.col("task_id").alias("session_id"))
+        .agg(F.expr(f"sort_array(collect_list(struct(span_index, {call} AS item))).item AS calls"))
+    )
+
+
+def _priced_in_place(sessions: DataFrame, card: DataFrame) -> DataFrame:
     entries = "collect_list(struct(model, struct(input_price, output_price)))"
     prices = complete_prices(card).selectExpr(f"map_from_entries({entries})").scalar()
     entry = f"try_element_at(prices, {span_value('model')})"
@@ -76,5 +93,4 @@ def span_subtree_costs(sessions: DataFrame, card: DataFrame) -> DataFrame:
             coalesce({cost}, 0) AS cost
         )
     ) AS calls"""
-    linked = sessions.withColumn("prices", prices).selectExpr("session_id", calls)
-    return linked.mapInArrow(subtree_batches, _SUBTREE_COLUMNS)
+    return sessions.withColumn("prices", prices).selectExpr("session_id", calls)
