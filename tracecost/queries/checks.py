@@ -8,6 +8,7 @@ from tracecost.operators import marts
 from tracecost.operators.pricing import price
 from tracecost.operators.spans import with_time_state
 from tracecost.quality import costs, coverage, retries, sessions
+from tracecost.quality.profile import column_profile
 from tracecost.quality.rules import count_violations
 from tracecost.sources.files import read_raw
 from tracecost.sources.folder import ARRIVALS, SESSIONS, TraceFolder
@@ -82,3 +83,8 @@ def parse_call_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_time_state(
         calls.select("arrival_id", "span_index", "call_id", "start_time", "end_time")
     )
+
+
+def attempt_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the real and the synthetic attempts: gaps, ranges and variation."""
+    return column_profile(TraceFolder(spark, data_dir).attempts())

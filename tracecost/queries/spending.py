@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracecost.operators.pricing import price, price_as_of
-from tracecost.reports import prices, responses, spend, tasks
+from tracecost.reports import caching, prices, responses, spend, tasks
 from tracecost.sources.folder import TraceFolder
 
 
@@ -129,3 +129,9 @@ def span_subtree_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each call cost together with all the calls that it set off."""
     data = TraceFolder(spark, data_dir)
     return responses.span_subtree_costs(data.sessions(*responses.SUBTREE_FIELDS), data.card)
+
+
+def cacheable_prompt_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input spend on context that a task had sent within the last five minutes."""
+    data = TraceFolder(spark, data_dir)
+    return caching.cacheable_prompt_spend(data.calls(), data.card)
