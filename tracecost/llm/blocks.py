@@ -78,7 +78,7 @@ def annotate(
     kernel: Callable[[pa.Array], Sequence],
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add the ``columns`` that ``kernel`` computes for a block of texts. Only texts reach Python."""
+    """Add the ``columns`` that ``kernel`` computes for a block of texts, which is all it gets."""
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
 

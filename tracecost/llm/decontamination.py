@@ -172,7 +172,7 @@ class _Segment:
         return np.repeat(window, slop + 1), starts.ravel()
 
     def _confirm(self, terms: np.ndarray, start: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:
-        """Whether the terms follow in order from each start, and the shortest span that has them."""
+        """Whether the terms follow in order from each start, and their shortest span."""
         end = start
         for term in terms.T:
             end = np.where(term == _NO_TERM, end, self._next(term, end) + 1)

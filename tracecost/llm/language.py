@@ -206,7 +206,8 @@ def _descend(
         error = _softmax(output @ average)
         error[label] -= 1
         # Scaled so that the average moves as far for a long passage as for a short one.
-        embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), error @ output)
+        steps = shares * (rate / (shares @ shares))
+        embeddings[buckets] = vectors - np.outer(steps, error @ output)
         output -= np.outer(rate / _DIMENSIONS * error, average)
     return output @ embeddings.T
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tracecost.sources.storage import materialize
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _NUMBER = re.compile(r"\d+")
 _SHORT_RUN = 80
+_BLOCKS = "layout long, blocks array<struct<node: int, text: string>>"
 _OUTLINES = """layout long, content long,
     tree array<struct<
         node: long, parent: int, in_article: boolean, is_title: boolean, is_furniture: boolean>>,
@@ -76,9 +78,9 @@ class Pruning:
                 informative[node["parent"]] += informative[place]
                 has_title[node["parent"]] |= has_title[place]
 
-        cut = [False] * len(tree)
+        cut, negligible = [False] * len(tree), self.negligible_share * informative[0]
         for place, node in list(enumerate(tree))[1:]:
-            matters = has_title[place] or informative[place] > self.negligible_share * informative[0]
+            matters = has_title[place] or informative[place] > negligible
             cut[place] = cut[node["parent"]] or (composite[place] < self.threshold and not matters)
         return [place for place, own in enumerate(content) if cut[place] or own < self.threshold]
 
@@ -192,8 +194,7 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
 
     verdicts = materialize(trees.select("layout", noisy_nodes("tree").alias("noisy")), "noise")
     id_type = pages.schema["page_id"].dataType.simpleString()
-    columns = f"page_id {id_type}, url string, layout long, blocks array<struct<node: int, text: string>>"
-    parsed = map_blocks(_sources(pages), columns, blocks)
+    parsed = map_blocks(_sources(pages), f"page_id {id_type}, url string, {_BLOCKS}", blocks)
     kept = F.filter("blocks", lambda block: ~F.array_contains("noisy", block["node"]))
     return look_up(parsed, verdicts, "layout").select(
         "page_id", "url", F.array_join(kept["text"], "\n").alias("text")
@@ -206,5 +207,5 @@ def _sources(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", site.alias("site"), whole_text("html").alias("text"))
 
 
-def _parsed(block: pa.RecordBatch):
+def _parsed(block: pa.RecordBatch) -> Iterator[Page]:
     return map(Page, block["site"].to_pylist(), block["text"].to_pylist())

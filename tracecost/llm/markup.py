@@ -87,7 +87,7 @@ def hash_of(text: str, seed: int = 0) -> int:
 
 
 class Page:
-    """``nodes`` has parents before children; ``blocks`` has each block's node and text, in order."""
+    """``nodes`` has parents before children; ``blocks`` has each block's node and text."""
 
     def __init__(self, site: int, source: str) -> None:
         self.nodes = [Node(hash_of(str(site)), parent=-1)]
@@ -189,7 +189,7 @@ class Page:
 
 
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role without their digits, and whether it is hidden."""
+    """The words of an element's class, id and role, and whether it is hidden."""
     if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
         return [], False
     values = dict(_ATTRIBUTE.findall(attributes.lower()))

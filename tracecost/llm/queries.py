@@ -8,6 +8,7 @@ Long outputs are reduced to digests, so that two runs can be compared cheaply.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,10 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A file in ``folder``, by default the one that ``TOKENIZER_DIR`` names. Executors need none."""
+    """A file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def sql_definition(name: str) -> str:
+    """The query of that name in DuckDB SQL, for documents with unique ids. It tests the query."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document is in one of some folds drawn by its id. One without an id always is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
@@ -93,7 +99,7 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each document's findings as ``kind:start:end``, with counts and digest of fixed kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
@@ -152,7 +158,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     docs = read_table(spark, data_dir, "documents")
     index = write_index(docs, f"{scratch_folder(spark, 'index')}/segments")
     matches = find_matches(index, read_table(spark, data_dir, "benchmark"))

@@ -120,7 +120,9 @@ class SecretScanner:
             if reported[start:end].all():
                 continue
             nearby = masked[max(0, start - self.context_chars) : end + self.context_chars]
-            novelty = _novelty(text[start:end].encode(), (known + nearby.replace("\0", "")).encode())
+            novelty = _novelty(
+                text[start:end].encode(), (known + nearby.replace("\0", "")).encode()
+            )
             if novelty >= self.min_novelty:
                 reported[start:end] = True
                 yield Finding(NOVEL, start, end, novelty)
@@ -129,8 +131,8 @@ class SecretScanner:
 def _novelty(value: bytes, known: bytes) -> float:
     """The compressed bytes that ``value`` adds, for each of its own, with ``known`` as dictionary.
 
-    It is measured in pieces too short for entropy coding, so that a small alphabet does not pass for
-    familiarity, and after a known lead-in, so that the fixed costs of a frame are already paid.
+    It is measured in pieces too short for entropy coding, so that a small alphabet does not pass
+    for familiarity, and after a known lead-in, so that the fixed costs of a frame are paid.
     """
     dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False).compress
@@ -179,7 +181,7 @@ def redact_secrets(
     text_col: str = "text",
     marker: str = "[REDACTED]",
 ) -> DataFrame:
-    """Add ``secrets``, and ``redacted``: the text with the marker for them, or null if it has none."""
+    """Add ``secrets``, and ``redacted``: the text with a marker for each; null if it has none."""
 
     def redact(texts: pa.Array) -> tuple:
         findings = scanner.scan(texts)
