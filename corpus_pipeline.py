@@ -60,7 +60,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether decoding gives the text back."""
+    """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to the text."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_LEVEL_RANKS))
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     original = F.coalesce("text", F.lit("")).cast("binary")
@@ -97,4 +97,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="gets one new Parquet folder for each stage")
     arguments = parser.parse_args()
-    print(f"{run(build_session(), arguments.data_dir, arguments.output_dir).count()} documents kept")
+    encoded = run(build_session(), arguments.data_dir, arguments.output_dir)
+    print(f"{encoded.count()} documents kept")
