@@ -104,7 +104,7 @@ def _word_codes(texts: pa.Array) -> pa.Array:
 def find_near_duplicates(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), *, text_col: str = "text"
 ) -> DataFrame:
-    """For each row: ``document`` (id and text hash), ``class_id``, ``class_size`` and ``kept``.
+    """For each row: ``doc_id``, its ``document`` key, ``class_id``, ``class_size`` and ``kept``.
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text of fewer words than
     a shingle is one shingle. Texts without words are alike only if equal, null being empty. The
@@ -246,6 +246,7 @@ class _Search:
         rows, copies = sketches.select("digest", "document"), grouped.select("digest", "copies")
         first = F.coalesce("first", "document")
         return look_up(rows, grouped, "digest", "left", counts=copies).select(
+            "document.doc_id",
             "document",
             first["doc_id"].alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),

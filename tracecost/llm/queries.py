@@ -118,7 +118,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
     classes = find_near_duplicates(read_table(spark, data_dir, "documents"))
-    return classes.select("document.doc_id", "class_id", "kept")
+    return classes.select("doc_id", "class_id", "kept")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
