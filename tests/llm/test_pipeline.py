@@ -41,7 +41,7 @@ CLASHING = """score Kept rejected held_out lang_pred token_ids decoded n_tokens
 
 
 def document(doc_id, text, lang="north") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "n_chars": text and len(text)}
+    return {"doc_id": doc_id, "text": text, "lang": lang, "n_chars": len(text or "")}
 
 
 def test_each_stage_removes_or_changes_just_its_own_cases(spark, tmp_path):

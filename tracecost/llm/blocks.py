@@ -87,6 +87,9 @@ def annotate(
         batches = (pa.record_batch([texts], ["text"]) for texts in arrays)
         for block in balanced(batches, block_bytes):
             yield record_batch(kernel(block["text"]), schema).to_struct_array()
+        # The worker lives on, and would hold its peak memory through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return add_fields(docs, annotations(whole_text(text_col)), fields.names)
 

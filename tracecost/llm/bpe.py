@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.llm.arrays import binary_array, bounds_of, byte_view, chunks, list_array, run_bounds
-from tracecost.llm.blocks import BLOCK_BYTES, annotate
+from tracecost.llm.blocks import annotate
 
 # How the public byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 REPLAY_BYTES = 8 << 20
+_IDS_AT_ONCE = 1 << 18
 _NO_TOKEN = -1
 
 
@@ -109,8 +110,8 @@ class _MergeReplay:
 
     def run(self) -> pa.Array:
         """The token ids of each word after all merges."""
-        for start in range(0, self.edge, 1 << 18):
-            self._index(np.arange(start, min(start + (1 << 18), self.edge), dtype=np.int32))
+        for start in range(0, self.edge, _IDS_AT_ONCE):
+            self._index(np.arange(start, min(start + _IDS_AT_ONCE, self.edge), dtype=np.int32))
         while self.pending:
             rank = heapq.heappop(self.pending)
             self._merge(rank, np.concatenate(self.positions.pop(rank)))
@@ -168,6 +169,11 @@ def encode_block(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def decode_block(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The bytes of each list of ids."""
+    parts = chunks(pc.list_value_length(ids).fill_null(0).to_numpy(), _IDS_AT_ONCE)
+    return pa.concat_arrays([_decode_part(ids[part], vocabulary) for part in parts])
+
+
+def _decode_part(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     flat = ids.flatten().fill_null(_NO_TOKEN).to_numpy()
     tokens = vocabulary.tokens.take(
         pa.array(flat, mask=(flat < 0) | (flat >= len(vocabulary.tokens)))
@@ -207,9 +213,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids
     """
 
     @F.arrow_udf("binary")
-    def decoded(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in arrays:
-            for part in chunks(pc.list_value_length(ids).fill_null(0).to_numpy(), BLOCK_BYTES // 4):
-                yield decode_block(ids[part], vocabulary)
+    def decoded(ids: pa.Array) -> pa.Array:
+        return decode_block(ids, vocabulary)
 
     return rows.withColumn("decoded", decoded(ids_col))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one step, which needs half the Python workers of the two."""
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        ids = encode_block(texts, vocabulary)
+        return ids, decode_block(ids, vocabulary)
+
+    columns = "token_ids array<int>, decoded binary"
+    return annotate(docs, text_col, columns, there_and_back, REPLAY_BYTES)
