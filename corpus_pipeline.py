@@ -62,11 +62,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to the text."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file(BYTE_LEVEL_RANKS))
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == original}
-    ).drop("decoded")
+    rows = _wrapped(docs.drop("token_ids", "n_tokens", "round_trips"))
+    return bpe.round_trip(rows, vocabulary).select(
+        "row.*",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
+    )
 
 
 STAGES = [
