@@ -7,6 +7,8 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import (
@@ -205,6 +207,14 @@ def test_every_one_of_thousands_of_category_values_is_learned(spark):
     assert loss_against_the_base_rate(scored, "failed", "failure_probability")[True] < 0.5
 
 
+def test_models_score_on_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    calls = calls_frame(
+        spark, [call(f"c{n}", task_id=f"t{n}", status_code=n % 2) for n in range(20)]
+    )
+    assert len(outcomes.call_failure_model(calls).collect()) == 20
+
+
 def test_points_that_lie_close_together_still_fill_five_clusters(spark):
     tokens = [*(10_000.0 + n for n in range(200)), *[None] * 20]
     rows = [call(f"c{n}", task_id=f"t{n}", input_tokens=count) for n, count in enumerate(tokens)]

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracecost.sources.storage import materialize
+from tracecost.sources.storage import materialize, scratch_folder
 
 _SMALLEST_PROBABILITY = 1e-6
 # With this many slots per value, about one value in 64 shares its weight with another.
@@ -76,4 +76,8 @@ def fit_logistic(
         standardization=False,
         tol=1e-5,
     ).fit(hasher.transform(cells).selectExpr("features", f"DOUBLE({label}) AS label", "count"))
-    return LogisticModel(base_rate, PipelineModel([hasher, regression]))
+    # A freshly fitted model refers to its session, which cannot always be sent to executors.
+    path = f"{scratch_folder(cells.sparkSession, 'regression')}/model"
+    regression.write().session(cells.sparkSession).save(path)
+    detached = LogisticRegressionModel.read().session(cells.sparkSession).load(path)
+    return LogisticModel(base_rate, PipelineModel([hasher, detached]))
