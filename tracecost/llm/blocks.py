@@ -16,6 +16,7 @@ from tracecost.llm.arrays import chunks
 BLOCK_BYTES = 1 << 20
 # Charged for every row, so that a block of empty texts is bounded too.
 _ROW_BYTES = 64
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_900_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -71,6 +72,17 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def _use_small_batches(rows: DataFrame) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    A batch is held several times over outside the heap, which at Spark's 64 MB takes more memory
+    than any of the operators.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def annotate(
     docs: DataFrame,
     text_col: str,
@@ -79,6 +91,7 @@ def annotate(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the ``columns`` that ``kernel`` computes for a block of texts, which is all it gets."""
+    _use_small_batches(docs)
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
 
@@ -101,6 +114,7 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn each block of rows, which have a non-null ``text``, into any number of new rows."""
+    _use_small_batches(rows)
     schema = arrow_schema(columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

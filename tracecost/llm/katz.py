@@ -7,7 +7,7 @@ Nothing is pruned. A model is a folder of Parquet tables:
 ``ngrams``
     The counts of the longest n-grams, packed and partitioned by shard. Shorter ones are their sums.
 ``contexts``
-    Each context's total and its backoff weight, partitioned by shard. The weight makes the
+    Each context's total and its backoff weight, stored likewise. The weight makes the
     probabilities of all words after the context, and of one unknown word, add up to exactly 1.
 ``summary``
     One row with the sizes and the Good-Turing discounts.
@@ -18,9 +18,10 @@ Scoring sends each token's n-gram to its shard, so a task holds one shard and ne
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -28,11 +29,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracecost.llm.arrays import bounds_of, pack, row_numbers, row_sums, run_bounds
+from tracecost.llm.arrays import bounds_of, pack, ranges, row_numbers, row_sums, run_bounds
 from tracecost.llm.blocks import add_fields, map_blocks, whole_text
 from tracecost.llm.joins import look_up, shuffle_tasks
 from tracecost.llm.ngrams import BOUNDARY, Sharding, compact_order, count_distinct, tokens
-from tracecost.llm.shards import PACKED, PackedSums, keys_of, map_shards, subtotals, unpacked
+from tracecost.llm.shards import (
+    PACKED,
+    add_up,
+    by_shard,
+    deal,
+    deal_rows,
+    keys_of,
+    map_shards,
+    subtotals,
+    sum_by_key,
+    unpacked,
+)
 from tracecost.sources.frames import small_frame
 from tracecost.sources.storage import materialize, unique_name
 
@@ -40,11 +52,12 @@ from tracecost.sources.storage import materialize, unique_name
 MAX_DISCOUNTED = 5
 
 _BLOCK_BYTES = 4 << 20
+_NGRAMS_AT_ONCE = 1 << 17
 _MOST_COPIED_SHARDS = 1_000
 _TABLES = {
     "words": "word long, count long",
     "ngrams": "shard int, packed array<binary>, tokens long, rare array<long>, tallies array<long>",
-    "contexts": "shard int, key long, total long, log_backoff double",
+    "contexts": PACKED,
     "summary": (
         "n_tokens long, n_types long, frequent_from long, n_shards int, shard_tokens long, "
         "freed double, discounts array<array<double>>"
@@ -87,13 +100,14 @@ class Smoothing:
     n_tokens: int
     freed: float
 
-    @property
-    def word_total(self) -> int:
-        return self.n_tokens + (self.freed == 0)
-
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts * self.discounts[order - 1].take(counts, mode="clip")
 
+    def word_log_probability(self, counts: np.ndarray) -> np.ndarray:
+        """Of words with these counts and no context. The unknown word has all the freed mass."""
+        mass = np.where(counts > 0, self.discounted(1, counts), self.freed or 1)
+        return np.log10(mass / (self.n_tokens + (self.freed == 0)))
+
 
 class _Lookup:
     """Columns of values by distinct 64-bit keys. A missing key has zeros."""
@@ -102,28 +116,35 @@ class _Lookup:
         self.keys, self.columns = pd.Index(keys), [np.append(column, 0) for column in columns]
 
     @classmethod
-    def of(cls, batches: Sequence[pa.RecordBatch], *names: str) -> _Lookup:
-        none = np.zeros(0, np.int64)
-        return cls(*(np.concatenate([none, *(batch[name] for batch in batches)]) for name in names))
+    def of(cls, batches: Sequence[pa.RecordBatch], floats: int = 0) -> _Lookup:
+        """From packed records of a key, a count and so many floats."""
+        none = [np.zeros(0, np.int64)] * (2 + floats)
+        return cls(*map(np.concatenate, zip(none, *unpacked(batches, floats))))
 
     def get(self, keys: np.ndarray) -> list[np.ndarray]:
         found = self.keys.get_indexer(keys)
         return [column[found] for column in self.columns]
 
 
+def _by_kind(batches: Iterator[pa.RecordBatch]) -> dict[int, Iterable[pa.RecordBatch]]:
+    """A shard's batches: lists of the stored kinds, and the requests as a stream."""
+    found = defaultdict(list)
+    for kind, own in groupby(batches, lambda batch: batch["kind"][0].as_py()):
+        if kind == _REQUESTS:
+            found[kind] = own
+            break
+        found[kind] = list(own)
+    return found
+
+
 class _Shard:
     """The part of a model that a task holds."""
 
-    def __init__(
-        self, sharding: Sharding, smoothing: Smoothing, batches: Sequence[pa.RecordBatch]
-    ) -> None:
-        def of_kind(kind: int) -> list[pa.RecordBatch]:
-            return [batch for batch in batches if batch["kind"][0].as_py() == kind]
-
+    def __init__(self, sharding: Sharding, smoothing: Smoothing, stored: dict) -> None:
         self.sharding, self.smoothing = sharding, smoothing
-        self.rare_words = _Lookup.of(of_kind(_RARE_WORDS), "key", "total")
-        self.contexts = _Lookup.of(of_kind(_CONTEXTS), "key", "total", "log_backoff")
-        self.stored = of_kind(_NGRAMS)
+        self.rare_words = _Lookup.of(stored[_RARE_WORDS])
+        self.contexts = _Lookup.of(stored[_CONTEXTS], floats=1)
+        self.stored = stored[_NGRAMS]
         self.counts: dict[int, _Lookup] = {}
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,28 +167,28 @@ class _Shard:
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
         """log10 of the chance of each n-gram's last word after its other words."""
+        if len(grams) == 1:
+            return self.smoothing.word_log_probability(self.count(grams))
         mass = self.smoothing.discounted(len(grams), self.count(grams))
         seen = mass > 0
-        if len(grams) == 1:
-            unknown = self.smoothing.freed or 1
-            return np.log10(np.where(seen, mass, unknown) / self.smoothing.word_total)
         total, log_backoff = self.contexts.get(keys_of(grams[:-1]))
         result = np.empty(len(mass))
         result[seen] = np.log10(mass[seen] / total[seen])
         result[~seen] = log_backoff[~seen] + self.log_probability(grams[1:, ~seen])
         return result
 
-    def context_sums(self, order: int) -> tuple:
-        """This shard's part of each context's count, freed mass, and mass one order lower."""
-        grams, counts = self.ngrams(order)
-        freed = counts - self.smoothing.discounted(order, counts)
-        lower = self.smoothing.discounted(order - 1, self.count(grams[1:]))
-        context, keys = pd.factorize(keys_of(grams[:-1]))
-        words = np.empty((order - 1, len(keys)), np.int64)
-        words[:, context] = grams[:-1]
-        shorter = keys_of(words[1:]) if order > 2 else np.zeros_like(keys)
-        sums = (np.bincount(context, values) for values in (counts, freed, lower))
-        return keys, shorter, *self.sharding.spread(words[-1]), *sums
+    def context_sums(self, order: int) -> Iterator[list[np.ndarray]]:
+        """Each context's words, with parts of its count, freed mass and lower mass.
+
+        The last is the probability, one order lower, of the words that were seen after it.
+        """
+        all_grams, all_counts = self.ngrams(order)
+        for first in range(0, len(all_counts), _NGRAMS_AT_ONCE):
+            part = slice(first, first + _NGRAMS_AT_ONCE)
+            grams, counts = all_grams[:, part], all_counts[part]
+            freed = counts - self.smoothing.discounted(order, counts)
+            lower = 10 ** self.log_probability(grams[1:])
+            yield sum_by_key([*grams[:-1], counts, freed, lower], order - 1)
 
 
 @dataclass(frozen=True)
@@ -196,15 +217,17 @@ class KatzModel:
     def table(self, name: str) -> DataFrame:
         return _read(self.spark, self.path, name)
 
-    def counts_by_shard(self, needs: DataFrame) -> DataFrame:
-        """The n-gram counts, and the counts of the ``rare`` words that each ``shard`` needs."""
-        wanted = needs.select("shard", F.explode("rare").alias("word"))
-        # A word goes to each shard once. Being rare, it cannot be a hot key.
-        wanted = wanted.repartition("word").distinct()
-        words = self.table("words").where(F.col("count") < self.frequent_from)
-        rare = wanted.join(words, "word").selectExpr("shard", "word AS key", "count AS total")
-        ngrams = self.table("ngrams").select("shard", "packed")
-        return _stack(_of_kind(ngrams, _NGRAMS), _of_kind(rare, _RARE_WORDS))
+    def with_rare_counts(self, requests: DataFrame, answer: Callable[..., Iterator]) -> DataFrame:
+        """Bring packed rows that were dealt by word to ``answer(counts of rare words, rows)``."""
+
+        def work(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            found = _by_kind(batches)
+            return answer(_Lookup.of(found[_RARE_WORDS]), found[_REQUESTS])
+
+        n_shards = self.sharding.n_shards
+        rare = deal_rows(self.table("words").where(F.col("count") < self.frequent_from), n_shards)
+        rows = _of_kind(rare, _RARE_WORDS).union(_of_kind(requests, _REQUESTS))
+        return map_shards(rows, n_shards, PACKED, work)
 
 
 def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -212,11 +235,7 @@ def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _of_kind(rows: DataFrame, kind: int) -> DataFrame:
-    return rows.withColumn("kind", F.lit(kind))
-
-
-def _stack(*frames: DataFrame) -> DataFrame:
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+    return rows.select("shard", "packed", F.lit(kind).alias("kind"))
 
 
 def fit_katz_model(
@@ -273,12 +292,13 @@ def fit_katz_model(
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    counts = PackedSums(_TABLES["words"], 1, shuffle_tasks(texts))
+    n_tasks = shuffle_tasks(texts)
 
     def count(block: pa.RecordBatch) -> tuple:
-        return counts.deal(np.unique(tokens(block["text"])[0], return_counts=True))
+        words, counts = np.unique(tokens(block["text"])[0], return_counts=True)
+        return deal(words % n_tasks, [words, counts])
 
-    return counts.totals(map_blocks(texts, PACKED, count, _BLOCK_BYTES))
+    return add_up(map_blocks(texts, PACKED, count, _BLOCK_BYTES), n_tasks, _TABLES["words"], 1)
 
 
 def _count_histogram(words: DataFrame) -> tuple[dict[int, int], int]:
@@ -312,8 +332,8 @@ def _count_ngrams(texts: DataFrame, sharding: Sharding, order: int) -> DataFrame
 
     def count_block(block: pa.RecordBatch) -> tuple:
         grams, counts = count_distinct(sharding.ngrams(block["text"], order)[0])
-        dealt = [(shard, packed(grams[:, own], counts[own])) for shard, own in sharding.deal(grams)]
-        return tuple(zip(*dealt))
+        dealt = dict(by_shard(sharding.shards(grams)))
+        return list(dealt), [packed(grams[:, own], counts[own]) for own in dealt.values()]
 
     def merge_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         ((*codes, counts),) = subtotals(unpacked(batches), order, most_keys=math.inf)
@@ -324,36 +344,35 @@ def _count_ngrams(texts: DataFrame, sharding: Sharding, order: int) -> DataFrame
         yield [shard], [packed(grams, counts)], [counts.sum()], [rare], [tallies]
 
     partial = map_blocks(texts, PACKED, count_block, _BLOCK_BYTES)
-    partial = _of_kind(partial, _NGRAMS)
-    return map_shards(partial, sharding.n_shards, F.col("shard"), _TABLES["ngrams"], merge_shard)
+    return map_shards(partial, sharding.n_shards, _TABLES["ngrams"], merge_shard)
 
 
 def _backoff_weights(model: KatzModel, order: int) -> DataFrame:
     """The rows of ``contexts`` for n-grams of one order. Those of lower orders must be stored."""
-    sharding, smoothing = model.sharding, model.smoothing
+    sharding, smoothing, n_shards = model.sharding, model.smoothing, model.sharding.n_shards
 
     def sum_shard(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        yield _Shard(sharding, smoothing, list(batches)).context_sums(order)
-
-    columns = "key long, shorter long, first int, width int, count long, freed double, lower double"
-    rows = model.counts_by_shard(model.table("ngrams"))
-    sums = (
-        map_shards(rows, sharding.n_shards, F.col("shard"), columns, sum_shard)
-        .groupBy("key", "shorter", "first", "width")
-        .agg(*(F.sum(name).alias(name) for name in ("count", "freed", "lower")))
-    )
-    if order == 2:
-        sums = sums.withColumn("lower_total", F.lit(smoothing.word_total))
-    else:
-        totals = model.table("contexts").selectExpr("key AS shorter", "total AS lower_total")
-        sums = look_up(materialize(sums, "context-sums"), totals.distinct(), "shorter")
-    shards = f"transform(sequence(first, first + width - 1), n -> n % {sharding.n_shards})"
-    return sums.withColumn("total", F.expr("count + IF(freed = 0, 1, 0)")).selectExpr(
-        f"explode({shards}) AS shard",
-        "key",
-        "total",
-        "log10(IF(freed = 0, 1, freed) / total / (1 - lower / lower_total)) AS log_backoff",
-    )
+        for sums in _Shard(sharding, smoothing, _by_kind(batches)).context_sums(order):
+            yield deal(keys_of(sums[: order - 1]) % n_shards, sums)
+
+    def weigh(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        ((*words, count, freed, lower),) = subtotals(unpacked(batches, 2), order - 1, math.inf)
+        total = count + (freed == 0)
+        log_backoff = np.log10(np.where(freed == 0, 1, freed) / total / (1 - lower))
+        first, width = sharding.spread(words[-1])
+        copies = [column.repeat(width) for column in (keys_of(words), total, log_backoff)]
+        yield deal(ranges(first, width) % n_shards, copies)
+
+    def supply(counts: _Lookup, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for words, shards in subtotals(unpacked(batches), 2):
+            yield deal(shards, [words, *counts.get(words)])
+
+    needs = deal_rows(model.table("ngrams").selectExpr("explode(rare)", "BIGINT(shard)"), n_shards)
+    rows = _of_kind(model.with_rare_counts(needs, supply), _RARE_WORDS)
+    rows = rows.union(_of_kind(model.table("ngrams"), _NGRAMS))
+    if order > 2:
+        rows = rows.union(_of_kind(model.table("contexts"), _CONTEXTS))
+    return map_shards(map_shards(rows, n_shards, PACKED, sum_shard), n_shards, PACKED, weigh)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, *, text_col: str = "text") -> DataFrame:
@@ -389,58 +408,80 @@ def score_texts(docs: DataFrame, model: KatzModel, *, text_col: str = "text") ->
 
 
 def _score_tokens(texts: DataFrame, model: KatzModel) -> DataFrame:
-    """Sums over the tokens of each text, gathered from the shards that they fall into."""
-    sharding, smoothing, order = model.sharding, model.smoothing, model.order
-    sums = PackedSums(_TOKEN_SUMS, 2, shuffle_tasks(texts))
+    """Sums over the tokens of each text, gathered from the shards that they fall into.
 
-    def rare_words(block: pa.RecordBatch) -> tuple:
-        grams = sharding.ngrams(block["text"], 2)[0]
-        grams = grams[:, grams[-1] < 0]
-        dealt = list(sharding.deal(grams))
-        return [shard for shard, _ in dealt], [np.unique(grams[-1, own]) for _, own in dealt]
+    A shard does not know how often a rare word occurs, and scores it as unknown. It notes where it
+    did, and the task that holds that word's count adds the difference.
+    """
+    sharding, smoothing = model.sharding, model.smoothing
+    n_shards, n_tasks = sharding.n_shards, shuffle_tasks(texts)
+    end = sharding.codes(np.array([BOUNDARY]))
+
+    def score_shard(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        found = _by_kind(batches)
+        shard, notes = _Shard(sharding, smoothing, found), []
+
+        def score(request: list[np.ndarray]) -> tuple:
+            hashes, numbers, lengths, *codes = request
+            grams, bounds = np.stack(codes), bounds_of(lengths)
+            counts, rare = shard.count(grams[-1:]), np.flatnonzero(grams[-1] < 0)
+            text = np.searchsorted(bounds, rare, "right") - 1
+            alone = (shard.count(grams[-2:, rare]) == 0).astype(np.int64)
+            notes.append(np.stack([grams[-1, rare], hashes[text], numbers[text], alone]))
+            return (
+                hashes,
+                numbers,
+                lengths,
+                row_sums(grams[-1] == end, bounds),
+                row_sums(counts > 0, bounds),
+                row_sums(np.log10(counts + 1), bounds, float),
+                row_sums(shard.log_probability(grams), bounds, float),
+            )
+
+        for batch in found[_REQUESTS]:
+            for sums in subtotals(map(score, unpacked([batch])), 2):
+                yield deal(sums[0] % n_shards, sums)
+            noted = np.hstack(notes)
+            notes.clear()
+            yield deal(noted[0] % n_shards, noted)
+
+    def settle(rare_words: _Lookup, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        def as_sums(columns: list[np.ndarray]) -> list[np.ndarray]:
+            match columns:
+                case [words, hashes, numbers, alone]:
+                    (counts,), none = rare_words.get(words), np.zeros_like(words)
+                    gain = np.subtract(*map(smoothing.word_log_probability, (counts, none)))
+                    differences = np.sign(counts), np.log10(counts + 1), alone * gain
+                    return [hashes, numbers, none, none, *differences]
+                case [*integers, log_counts, log_probability]:
+                    return [*integers, log_counts.view(float), log_probability.view(float)]
+
+        for sums in subtotals(map(as_sums, unpacked(batches)), 2):
+            yield deal(sums[0] % n_tasks, sums)
+
+    answers = map_shards(_requests_by_shard(texts, model), n_shards, PACKED, score_shard)
+    return add_up(model.with_rare_counts(answers, settle), n_tasks, _TOKEN_SUMS, 2)
+
+
+def _requests_by_shard(texts: DataFrame, model: KatzModel) -> DataFrame:
+    """Each shard's stored rows, and the n-grams of the texts that fall into it."""
+    sharding, order, copies = model.sharding, model.order, _shard_copies(model)
 
     def request(block: pa.RecordBatch) -> tuple:
         grams, bounds = sharding.ngrams(block["text"], order)
         text_of, dealt = row_numbers(bounds), []
-        for shard, own in sharding.deal(grams):
+        for shard, own in by_shard(sharding.shards(grams)):
             runs = run_bounds(text_of[own])
             keys = (block[name].to_numpy()[text_of[own[runs[:-1]]]] for name in ("hash", "number"))
-            dealt.append((shard, [pack(c) for c in (*keys, np.diff(runs), *grams[:, own])]))
+            columns = (*keys, np.diff(runs), *(codes[own] for codes in grams))
+            dealt.append((shard, list(map(pack, columns))))
         return tuple(zip(*dealt))
 
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        held, shard, end = [], None, sharding.codes(np.array([BOUNDARY]))
-        for batch in batches:
-            if batch["kind"][0].as_py() != _REQUESTS:
-                held.append(batch)
-                continue
-            shard = shard or _Shard(sharding, smoothing, held)
-            for hashes, numbers, lengths, *codes in unpacked([batch]):
-                grams, bounds = np.stack(codes), bounds_of(lengths)
-                counts = shard.count(grams[-1:])
-                yield (
-                    hashes,
-                    numbers,
-                    lengths,
-                    row_sums(grams[-1] == end, bounds),
-                    row_sums(counts > 0, bounds),
-                    row_sums(np.log10(counts + 1), bounds, float),
-                    row_sums(shard.log_probability(grams), bounds, float),
-                )
-
-    def answer(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return map(sums.deal, subtotals(scores(batches), sums.n_keys))
-
-    needs = map_blocks(texts, "shard int, rare array<long>", rare_words, _BLOCK_BYTES)
-    stored = _stack(model.counts_by_shard(needs), _of_kind(model.table("contexts"), _CONTEXTS))
-    requests = map_blocks(texts, PACKED, request, _BLOCK_BYTES)
-    copies = _shard_copies(model)
-    rows = _stack(
-        stored.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
-        _of_kind(requests, _REQUESTS).withColumn("copy", F.spark_partition_id() % copies),
-    )
-    task = F.col("shard") + F.col("copy")
-    return sums.totals(map_shards(rows, sharding.n_shards, task, PACKED, answer))
+    stored = _of_kind(model.table("ngrams"), _NGRAMS)
+    stored = stored.union(_of_kind(model.table("contexts"), _CONTEXTS))
+    stored = stored.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    requests = _of_kind(map_blocks(texts, PACKED, request, _BLOCK_BYTES), _REQUESTS)
+    return stored.union(requests.withColumn("copy", F.spark_partition_id() % copies))
 
 
 def _shard_copies(model: KatzModel) -> Column:

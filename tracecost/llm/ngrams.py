@@ -8,17 +8,19 @@ backs off to are in the same shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tracecost.llm.arrays import mix, ranges
-from tracecost.llm.shards import by_shard, sum_by_key
+from tracecost.llm.arrays import bounds_of, chunks, mix, ranges
+from tracecost.llm.shards import sum_by_key
 from tracecost.llm.words import split_words
 
+# Splitting and hashing are much faster on pieces that stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
 _NEGATIVE = np.iinfo(np.int64).min
 # The hash of the token that ends every text. It also stands for what precedes a text.
 BOUNDARY = -1
@@ -26,9 +28,13 @@ BOUNDARY = -1
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The negative hashes of each text's words and end, and the bounds of the texts."""
-    words = split_words(texts)
-    hashes = np.insert(words.hashes().view(np.int64) | _NEGATIVE, words.bounds[1:], BOUNDARY)
-    return hashes, words.bounds + np.arange(len(words.bounds))
+    hashes, lengths = [], []
+    for part in chunks(pc.binary_length(texts).to_numpy(), _CACHED_BYTES):
+        words = split_words(texts[part])
+        negative = words.hashes().view(np.int64) | _NEGATIVE
+        hashes.append(np.insert(negative, words.bounds[1:], BOUNDARY))
+        lengths.append(np.diff(words.bounds) + 1)
+    return np.concatenate(hashes), bounds_of(np.concatenate(lengths))
 
 
 def count_distinct(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -76,10 +82,9 @@ class Sharding:
         width = 1 + self.frequent_counts(context_words) * 8 // self.shard_tokens
         return _draw(context_words) % self.n_shards, np.minimum(width, self.n_shards)
 
-    def deal(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard that gets any of the n-grams, with their indexes in rising order."""
+    def shards(self, grams: np.ndarray) -> np.ndarray:
         first, width = self.spread(grams[-2])
-        return by_shard((first + _draw(grams[-1]) % width) % self.n_shards)
+        return (first + _draw(grams[-1]) % width) % self.n_shards
 
 
 def _draw(codes: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracecost.llm.arrays import mix, pack, run_bounds, unpack
@@ -65,6 +65,12 @@ def subtotals(
         yield held.pop()
 
 
+def deal(shards: np.ndarray, columns: Columns) -> tuple[list, list]:
+    """Records, each with the shard that it goes to, as the two columns of `PACKED` rows."""
+    dealt = dict(by_shard(shards))
+    return list(dealt), [[pack(c[own].view(np.int64)) for c in columns] for own in dealt.values()]
+
+
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard number that occurs, with its indexes in rising order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -72,56 +78,60 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[order[start]]), order[start:end]
 
 
-def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-    return (list(map(unpack, row.as_py())) for batch in batches for row in batch["packed"])
-
-
-class PackedSums:
-    """Sums by key of records with the given 64-bit ``columns``, of which the first is a hash."""
-
-    def __init__(self, columns: str, n_keys: int, n_tasks: int) -> None:
-        self.columns, self.n_keys, self.n_tasks = columns, n_keys, n_tasks
-
-    def deal(self, columns: Columns) -> tuple[list, list]:
-        """Inside a task: records as the two columns of `PACKED` rows."""
-        dealt = dict(by_shard(columns[0] % self.n_tasks))
-        packed = [
-            [pack(column[own].view(np.int64)) for column in columns] for own in dealt.values()
-        ]
-        return list(dealt), packed
-
-    def totals(self, rows: DataFrame) -> DataFrame:
-        """One ordinary row per key from all the dealt rows."""
-        types = [field.type.to_pandas_dtype() for field in arrow_schema(self.columns)]
-
-        def add(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            typed = ([c.view(kind) for c, kind in zip(part, types)] for part in unpacked(batches))
-            return subtotals(typed, self.n_keys)
-
-        rows = rows.withColumn("kind", F.lit(0))
-        sums = map_shards(rows, self.n_tasks, F.col("shard"), self.columns, add)
-        keys, values = sums.columns[: self.n_keys], sums.columns[self.n_keys :]
-        return sums.groupBy(keys).agg(*(F.sum(name).alias(name) for name in values))
+def unpacked(batches: Iterable[pa.RecordBatch], floats: int = 0) -> Iterator[list[np.ndarray]]:
+    """The columns of each row. They are integers, but for the last so many ``floats``."""
+    for batch in batches:
+        for row in batch["packed"]:
+            columns, n_integers = list(map(unpack, row.as_py())), len(row) - floats
+            yield columns[:n_integers] + [column.view(float) for column in columns[n_integers:]]
 
 
 def map_shards(
     rows: DataFrame,
-    n_tasks: int,
-    task: Column,
+    n_shards: int,
     columns: str,
     work: Callable[[int, Iterator[pa.RecordBatch]], Iterator[Sequence]],
 ) -> DataFrame:
-    """Stream each ``shard``'s rows through ``work``, in batches of one ``kind``, lowest first."""
-    schema = arrow_schema(columns)
+    """Stream each ``shard``'s rows through ``work``, in a task of its own.
+
+    Rows that have a ``kind`` come in batches of one kind, lowest first. They may also have a
+    ``copy`` number, to send parts of one shard to different tasks.
+    """
+    schema, order = arrow_schema(columns), [n for n in ("shard", "kind") if n in rows.columns]
 
     def uniform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            edges = [run_bounds(batch[name].to_numpy()) for name in ("shard", "kind")]
-            yield from (batch[start:end] for start, end in pairwise(np.union1d(*edges)))
+            edges = np.unique(np.hstack([run_bounds(batch[name].to_numpy()) for name in order]))
+            yield from (batch[start:end] for start, end in pairwise(edges))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, own in groupby(uniform(batches), lambda batch: batch["shard"][0].as_py()):
             yield from (record_batch(result, schema) for result in work(shard, own))
 
-    dealt = rows.repartitionById(n_tasks, task).sortWithinPartitions("shard", "kind")
+    task = F.expr("shard + copy" if "copy" in rows.columns else "shard")
+    dealt = rows.repartitionById(n_shards, task)
+    if "kind" in order:
+        dealt = dealt.sortWithinPartitions(order)
     return dealt.mapInArrow(run, columns)
+
+
+def add_up(rows: DataFrame, n_shards: int, columns: str, n_keys: int) -> DataFrame:
+    """One ordinary row per key, with the sums of the records that were dealt by that key."""
+    floats = sum(pa.types.is_floating(field.type) for field in arrow_schema(columns))
+    sums = map_shards(
+        rows, n_shards, columns, lambda _, own: subtotals(unpacked(own, floats), n_keys)
+    )
+    keys, values = sums.columns[:n_keys], sums.columns[n_keys:]
+    return sums.groupBy(keys).agg(*(F.sum(name).alias(name) for name in values))
+
+
+def deal_rows(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Ordinary rows of non-null long columns as `PACKED` ones, dealt by the first, a hash."""
+    schema = arrow_schema(PACKED)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_numpy() for column in batch.columns]
+            yield record_batch(deal(columns[0] % n_shards, columns), schema)
+
+    return rows.mapInArrow(run, PACKED)
