@@ -3,7 +3,7 @@
 Given a factor for each model, every harness's factor follows from its own total. The model factors
 that also meet the models' totals minimise a convex function, whose slope is each model's excess of
 fitted over observed failures. Each slope is one Spark job over the stored pairs, and only the
-parameters, one number per model, pass through the driver.
+parameters, one number per model, are collected.
 """
 
 from __future__ import annotations
